@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.models import clustering, complaints, promises, propensity, recommendations, thresholds
-from tillmark.schema import PERSON
 from tillmark.segmentation.queries import rfm_customer_segments, rfm_values
 from tillmark.sources.scratch import scratch_path
 from tillmark.sources.shop import open_shop
@@ -11,10 +10,7 @@ from tillmark.sources.shop import open_shop
 
 def kmeans_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's learnt cluster beside their rule-based segment."""
-    customers = rfm_customer_segments(spark, data_dir).select(PERSON, "recency", "monetary", "segment")
-    model = clustering.learn_clusters(customers)
-    model.save(spark, scratch_path(spark, "clusters"))
-    return model.assign(customers)
+    return clustering.train_customer_clusters(open_shop(spark, data_dir), scratch_path(spark, "clusters"))
 
 
 def kmeans_from_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,11 @@ FROM (
     UNION ALL BY NAME
     SELECT 'shop_products' AS table_name, count(*) - count(COLUMNS(*))
     FROM (
-        SELECT product_id, product_category_name, nullif(COLUMNS('_(lenght|qty|g|cm)$'), 'NaN') FROM shop_products
+        SELECT
+            product_id,
+            product_category_name,
+            nullif(isnan(COLUMNS(* EXCLUDE (product_id, product_category_name))), true)
+        FROM shop_products
     )
     UNION ALL BY NAME
     SELECT 'shop_orders' AS table_name, count(*) - count(COLUMNS(*)) FROM shop_orders

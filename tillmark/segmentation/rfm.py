@@ -97,14 +97,19 @@ def customer_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
-def rfm_values(totals: DataFrame, anchor: dt.date | None = None) -> DataFrame:
-    """The persons of :func:`customer_totals` who have paid, with their ``recency`` in days.
+def rfm_values(totals: DataFrame) -> DataFrame:
+    """The persons of :func:`customer_totals` who have paid, with their recency.
 
-    It counts to ``anchor``, by default anyone's latest purchase, paid or not. Finding that reads ``totals``
-    once more, so they should be a stored table.
+    It counts to anyone's latest purchase, paid or not. Finding that reads ``totals`` once more, so they
+    should be a stored table.
     """
-    anchor_day = f"date({literal(anchor or anchor_date(totals, 'last_seen_date'))})"
-    return totals.where("frequency > 0").selectExpr(
+    return with_recency(totals.where("frequency > 0"), anchor_date(totals, "last_seen_date"))
+
+
+def with_recency(totals: DataFrame, anchor: dt.date | None) -> DataFrame:
+    """Add ``recency``, the calendar days from each ``last_purchase`` to ``anchor``, and those two dates."""
+    anchor_day = f"date({literal(anchor)})"
+    return totals.selectExpr(
         "*",
         "date(last_purchase) AS last_purchase_date",
         f"{anchor_day} AS anchor_date",

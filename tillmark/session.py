@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Joins are on long random ids, which are costly to sort: hash them wherever the partitions prove small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A job runs dozens of similar queries. Let them share compiled code, also across a stream's batches.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column costs some twenty gateway calls each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,35 +7,57 @@ an ordinary character and nothing is trimmed. A "file" may also be a folder of p
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark.functions.casting import TIMESTAMP_FORMAT, blank_missing, parse
 from tillmark.functions.expressions import literal, named
 from tillmark.schema import TableSpec
 from tillmark.session import run_together
-from tillmark.sources.files import Files
+from tillmark.sources.files import FileInfo, Files
+from tillmark.sources.multiline import has_multiline_records, read_records
 from tillmark.sources.snapshots import Snapshot
 
 QUOTING = {"quote": '"', "escape": '"'}
 
-_MAX_HEADER_BYTES = 65_536
+_MAX_HEADER_BYTES = 4096
+# One task may read a file of up to this many ordinary splits whole.
+_MAX_SPLITS_PER_TASK = 4
 
 
 def header_line(spark: SparkSession, path: str) -> str:
-    """The first line of a CSV file, or of the first part file of a folder."""
+    """The first line of a CSV file, or of the first part file of a folder; empty if there is none."""
     files = Files(spark, path)
-    parts = files.data_files(path)
-    return files.read(parts[0].path, _MAX_HEADER_BYTES).partition(b"\n")[0].decode("utf-8-sig") if parts else ""
+    return _first_line(files, files.data_files(path))
+
+
+def _first_line(files: Files, parts: Sequence[FileInfo]) -> str:
+    start = files.read(parts[0].path, _MAX_HEADER_BYTES) if parts else b""
+    return start.partition(b"\n")[0].decode("utf-8-sig", errors="replace")
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read every field as text. Another header, or a record of another length, fails the read."""
-    if not Files(spark, path).exists(path):
+    """Read every field as text. Another header, or a record of another length, fails the read.
+
+    Spark's multi-line mode is used where it does no harm. It reads each file in a single task, and in a file
+    with CRLF line ends it turns a CRLF inside a field into LF. Files that are large or have such line ends
+    are therefore read by splits, and records that span lines are put together again.
+    """
+    files = Files(spark, path)
+    if not files.exists(path):
         raise FileNotFoundError(f"{path} does not exist")
-    return (
-        spark.read.schema(", ".join(f"{column} string" for column in columns))
-        .options(**QUOTING, header=True, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        .csv(path)
-    )
+    parts = files.data_files(path)
+    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    is_large = any(part.size > _MAX_SPLITS_PER_TASK * split_size for part in parts)
+    by_splits = is_large or _first_line(files, parts).endswith("\r")
+
+    layout = ", ".join(f"{column} string" for column in columns)
+    options = {**QUOTING, "mode": "FAILFAST"}
+    if by_splits and has_multiline_records(spark, path):
+        complaint = literal(f"the header of {path} does not conform to its columns: ")
+        check = f"""assert_true(replace(text, '"') = {literal(",".join(columns))}, concat({complaint}, text))"""
+        records = read_records(spark, path).where(f"IF(is_header, {check} IS NOT NULL, true)")
+        return records.select(F.inline(F.array(F.from_csv("text", layout, options))))
+    return spark.read.schema(layout).csv(path, header=True, enforceSchema=False, multiLine=not by_splits, **options)
 
 
 def conform_types(text: DataFrame, spec: TableSpec) -> DataFrame:

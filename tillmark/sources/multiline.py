@@ -1,0 +1,60 @@
+"""Find the records of a CSV file whose quoted fields hold line breaks, without giving one task the whole file.
+
+Spark cannot split such a file, since a split cannot tell whether it starts inside quotes. But a line with an
+odd number of quotes must open or close a field that spans lines, and such lines alternate. Counting them per
+split therefore tells every split where it stands.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillmark.functions.arithmetic import position
+from tillmark.functions.expressions import named, over
+
+_SPLIT = ["file", "split"]
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "value AS text",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
+    )
+
+
+def has_multiline_records(spark: SparkSession, path: str) -> bool:
+    """Whether any quoted field holds a line break. The scan stops at the first."""
+    return not _lines(spark, path).where("toggles = 1").isEmpty()
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record's ``text``, without its closing line break, and whether it ``is_header`` of its file."""
+    lines = _lines(spark, path)
+    earlier_splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(*named(n="sum(toggles)"))
+        .selectExpr(*_SPLIT, f"sum(n) {over(['file'], 'split')} - n AS toggles_before")
+    )
+    placed = (
+        lines.selectExpr("*", "monotonically_increasing_id() AS line")
+        .join(earlier_splits, _SPLIT)
+        .selectExpr(
+            "*",
+            f"toggles_before + sum(toggles) {over(_SPLIT, 'line')} AS toggled",
+            f"split = 0 AND {position('line', by=_SPLIT)} = 1 AS is_header",
+        )
+    )
+    is_whole = "toggles = 0 AND toggled % 2 = 0"
+    rejoined = (
+        placed.where(f"NOT ({is_whole})")
+        .groupBy("file", *named(record="(toggled + 1) div 2"))
+        .agg(*named(text=r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n')"))
+        .selectExpr("text", "false AS is_header")
+    )
+    return (
+        placed.where(is_whole)
+        .select("text", "is_header")
+        .union(rejoined)
+        .selectExpr(r"trim(TRAILING '\r' FROM text) AS text", "is_header")
+        .where("text <> ''")
+    )

@@ -19,7 +19,7 @@ from tillmark.segmentation.purchases import (
     order_value,
     with_person,
 )
-from tillmark.segmentation.rfm import SEGMENT_COLUMNS, rfm_values, score_customers
+from tillmark.segmentation.rfm import SEGMENT_COLUMNS, score_customers, with_recency
 from tillmark.sources.scratch import cached, materialize
 from tillmark.sources.shop import open_shop
 from tillmark.sources.snapshots import Draft, Snapshot
@@ -45,7 +45,7 @@ def start_rfm_segments(stream: Stream) -> StreamingQuery:
         with cached(order_value(payments)) as values, cached(_as_totals(draft, values, purchases)) as gains:
             draft.upsert(PAID_ORDERS, gains.where("frequency = 1").selectExpr("last_order_id AS order_id"), ORDERS.key)
             fold_into(draft, TOTALS, gains, [PERSON], _add_totals)
-        draft.replace(SCORES, score_customers(rfm_values(draft.read(TOTALS), anchor)).select(*SEGMENT_COLUMNS))
+        draft.replace(SCORES, score_customers(with_recency(draft.read(TOTALS), anchor)).select(*SEGMENT_COLUMNS))
 
     new_payments = stream.read(PAYMENTS).select(*PAYMENTS.key, "payment_value").dropDuplicates(list(PAYMENTS.key))
     return stream.publish(new_payments, "append", apply)
