@@ -48,3 +48,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result.collect(), expected.fetchall())
+
+
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()

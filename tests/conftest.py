@@ -34,10 +34,11 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def cluster_spark(spark: SparkSession) -> SparkSession:
-    """A session that plans as if every table were huge, in a time zone with clock changes."""
+    """A session that plans as if every table were huge and refuses cross joins, in a time zone with clock changes."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "5")
     session.conf.set("spark.sql.session.timeZone", "America/Santiago")
     return session

@@ -25,7 +25,7 @@ _ARROW_TYPES = {
     schema.TIMESTAMP: pa.timestamp("us"),
 }
 
-TRICKY_TEXTS = (' a, "b" ', "line\nbreak", "carriage\r\nreturn", "back\\", '\\"', "#tag", "ação 😀", '"', "\n", " ")
+TRICKY_TEXTS = (' a, "b" ', "line\nbreak", "cr\r\nlf", "back\\", '\\"', "#tag", "ação 😀", '"', "\n", " \uffff")
 
 
 def write_rows(path: Path, table: str, rows: Sequence[tuple]) -> None:
@@ -150,8 +150,8 @@ def awkward_shop(n_orders: int = 12_000, seed: int = 1) -> Tables:
     def order(order_id: str) -> tuple:
         bought = moment()
         status = pick(*["delivered"] * 25, "shipped", "canceled", "created", "Delivered", "delivered ")
-        arrived, promised = (pick(bought + dt.timedelta(hours=rng.randrange(-24, 600))) for _ in range(2))
-        return order_id, pick(key("c", n_orders)), status, pick(bought), pick(bought), None, arrived, promised
+        shipped, arrived, promised = (pick(bought + dt.timedelta(hours=rng.randrange(-24, 600))) for _ in range(3))
+        return order_id, pick(key("c", n_orders)), status, pick(bought), pick(bought), shipped, arrived, promised
 
     def measure() -> float | None:
         return pick(*[1.0, 225.0, 2e9] * 30, 0.0, 2.5, 3e9, float("nan"), float("inf"))
@@ -192,7 +192,7 @@ def awkward_shop(n_orders: int = 12_000, seed: int = 1) -> Tables:
     tables["shop_sellers"][0] = ("s0", "01151", "town", "AA")
     tables["shop_products"][0] = ("p0", "cat0", *[1.0] * 7)
     tables["shop_orders"][0] = ("o0", "c0", "delivered", start, None, None, late, start)
-    tables["campaign_contacts"] += [("stranger", "one_arm", "control", start), ("stranger", "one_arm", "treatment", start)]
+    tables["campaign_contacts"] += [("stranger", "one_arm", arm, start) for arm in ("treatment", "control")]
     for rows in tables.values():
         rows += rng.sample(rows, len(rows) // 20) * 2
         rng.shuffle(rows)

@@ -13,7 +13,7 @@ from tillmark.schema import CUSTOMERS, PAYMENTS, REVIEWS
 from tillmark.sources.csv import read_text_csv, read_typed_csv, write_csv
 from tillmark.sources.shop import open_shop
 
-PLAIN = ["a", " ", ",", '"', "\\", "#", "é", "😀", "\t"]
+PLAIN = ["a", " ", ",", '"', "\\", "#", "é", "😀", "\t", "\0", "\uffff"]
 WITH_BREAKS = [*PLAIN, "\n", "\r\n", "\r"]
 
 
@@ -79,7 +79,7 @@ def test_an_unfit_value_fails_the_read_and_is_named(spark, tmp_path, value):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 @pytest.mark.parametrize(
-    ("header", "row", "complaint"), [("acb", "123", "does not conform"), ("abc", "1234", "MALFORMED")]
+    ("header", "row", "complaint"), [("acb", "123", "does not conform"), ("abc", "1234", "(?i)malformed")]
 )
 def test_another_layout_fails_the_read(spark, tmp_path, header, row, complaint, line_end):
     path = write_csv_file(tmp_path / "t.csv", header, [("x", "two\nlines", "z"), tuple(row)], line_end)

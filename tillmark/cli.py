@@ -13,7 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark import catalog
 from tillmark.errors import ConfigurationError, DataQualityError
 from tillmark.models import clustering, promises, propensity, recommendations
-from tillmark.plans import backfill, cleaning, database, exporting, incremental, loading, order_merge, refresh, reporting
+from tillmark.plans import (
+    backfill,
+    cleaning,
+    database,
+    exporting,
+    incremental,
+    loading,
+    order_merge,
+    refresh,
+    reporting,
+)
 from tillmark.quality import quarantine
 from tillmark.quality.products import cleaned_tables
 from tillmark.schema import INPUT_TABLES, ORDER_UPDATES

@@ -1,16 +1,23 @@
-"""Which sellers and which routes deliver late."""
+"""Which sellers, routes and stages make deliveries late."""
+
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
-from tillmark.delivery.delays import DELIVERED_AT, PROMISED_AT, order_delays
+from tillmark.delivery.delays import DELAY_DAYS, DELIVERED_AT, PROMISED_AT, order_delays
 from tillmark.delivery.reviews import order_review_totals
 from tillmark.functions.arithmetic import percent, ratio
-from tillmark.functions.dates import days_between
-from tillmark.functions.expressions import named
+from tillmark.functions.dates import days_between, elapsed_days
+from tillmark.functions.expressions import literal, named, stack
 from tillmark.operators.joins import lookup
+from tillmark.operators.reshaping import in_order
 from tillmark.segmentation.purchases import PURCHASED_AT, completed_orders
 from tillmark.sources.shop import Shop
 
+# An order's journey, and what happens between each milestone and the next.
+MILESTONES = (PURCHASED_AT, "order_approved_at", "order_delivered_carrier_date", DELIVERED_AT)
+STAGES = ("payment_approval", "seller_handling", "carrier_transit")
+
 
 def known_states(addresses: DataFrame, owner: str) -> DataFrame:
     """The id and state of every ``seller`` or ``customer`` that has a state, once."""
@@ -86,3 +93,27 @@ def route_delivery_times(shop: Shop) -> DataFrame:
             )
         )
     )
+
+
+def delivery_stage_times(orders: DataFrame) -> DataFrame:
+    """The mean days that punctual and late orders spent in each stage, to show where late ones lose their time.
+
+    Only orders with every milestone and a promised date count, so the stages add up to the whole journey.
+    """
+    durations = [
+        (str(number), literal(stage), elapsed_days(start, end))
+        for number, (stage, (start, end)) in enumerate(zip(STAGES, pairwise(MILESTONES)), start=1)
+    ]
+    return (
+        completed_orders(orders, [*MILESTONES, PROMISED_AT])
+        .selectExpr(f"{DELAY_DAYS} > 0 AS is_late", stack(["position", "stage", "days"], durations))
+        .groupBy("position", "stage")
+        .agg(
+            *named(
+                avg_days_on_time="avg(days) FILTER (WHERE NOT is_late)",
+                avg_days_late="avg(days) FILTER (WHERE is_late)",
+            )
+        )
+        .selectExpr("*", "avg_days_late - avg_days_on_time AS days_lost")
+        .transform(in_order, "position")
+    )

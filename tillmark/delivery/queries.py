@@ -37,3 +37,8 @@ def seller_late_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promised and actual delivery times on each route between states."""
     return logistics.route_delivery_times(open_shop(spark, data_dir))
+
+
+def delivery_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether late orders lose their time at payment approval, at the seller or with the carrier."""
+    return logistics.delivery_stage_times(open_shop(spark, data_dir).orders)

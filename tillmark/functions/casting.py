@@ -28,6 +28,8 @@ MISSING_MARKERS = (
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+_FIELD_SHAPE = r'("(?:[^"]++|"")*+"|[^,]*+)'
+
 # Spark's casts also accept padding, exponents, partial dates and zone suffixes; these shapes shut them out.
 _TIMESTAMP_SHAPE = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _WHOLE_NUMBER_SHAPE = r"\A[+-]?\d+(\.0+)?\z"
@@ -36,6 +38,21 @@ _NUMBER_SHAPE = r"\A[+-]?\d+(\.\d+)?\z"
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 
+def split_record(record: str) -> str:
+    """The array of a CSV record's fields, still quoted where they were.
+
+    Unlike ``from_csv`` this needs no schema and keeps no state, so an odd record cannot affect the next one.
+    """
+    quoted = f"regexp_extract_all(concat({record}, ','), r'{_FIELD_SHAPE},', 1)"
+    return f"""IF(contains({record}, '"'), {quoted}, split({record}, ','))"""
+
+
+def unquote(field: str) -> str:
+    """The text of one field of :func:`split_record`."""
+    inner = f"substring({field}, 2, char_length({field}) - 2)"
+    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+
+
 def blank_missing(text: str) -> str:
     """The text itself, or null if it is a missing marker."""
     return f"IF({is_in(text, MISSING_MARKERS)}, NULL, {text})"

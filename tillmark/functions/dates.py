@@ -1,4 +1,6 @@
-"""Calendar arithmetic. Timestamps are cut to dates first, so no time zone can affect a result."""
+"""Calendar arithmetic on timestamps without a zone. The session's time zone never affects a result."""
+
+_SECONDS_PER_DAY = 86_400
 
 
 def days_between(start: str, end: str) -> str:
@@ -6,6 +8,11 @@ def days_between(start: str, end: str) -> str:
     return f"datediff(date({end}), date({start}))"
 
 
+def elapsed_days(start: str, end: str) -> str:
+    """Days, with their fraction, between two clock readings. ``timestampdiff`` would count clock changes in."""
+    return f"CAST({end} - {start} AS BIGINT) / {_SECONDS_PER_DAY}"
+
+
 def period_start(timestamp: str, period: str = "month") -> str:
     """The first day of the week, month, quarter or year that holds ``timestamp``."""
     if period not in ("week", "month", "quarter", "year"):

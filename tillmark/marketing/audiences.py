@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillmark.functions.arithmetic import position
 from tillmark.functions.expressions import is_in, literal
 from tillmark.schema import PERSON
-from tillmark.segmentation.rfm import AT_RISK, NEW_CUSTOMERS, POTENTIAL_LOYALISTS
+from tillmark.segmentation.rfm import AT_RISK, CHAMPIONS, NEW_CUSTOMERS, POTENTIAL_LOYALISTS
 
 
 def second_order_audience(scored: DataFrame, min_days: int = 30, max_days: int = 60) -> DataFrame:
@@ -28,6 +28,19 @@ def second_order_audience(scored: DataFrame, min_days: int = 30, max_days: int =
     )
 
 
+def champion_watchlist(segments: DataFrame, days: int = 30) -> DataFrame:
+    """Champions who will lose that standing within ``days`` unless they buy, if the quintiles stay put.
+
+    ``days_left`` runs until a person's recency passes that of today's least recent champion.
+    """
+    champions = segments.where(f"segment = {literal(CHAMPIONS)}")
+    return (
+        champions.withColumn("longest_recency", champions.selectExpr("max(recency)").scalar())
+        .selectExpr(PERSON, "customer_state", "recency", "monetary", "longest_recency + 1 - recency AS days_left")
+        .where(f"days_left <= {days}")
+    )
+
+
 def reactivation_targets(segments: DataFrame, spend: DataFrame, segment: str = AT_RISK) -> DataFrame:
     """Rank the categories in ``category_spend`` for everyone in ``segment``, the highest spend first.
 

@@ -1,5 +1,7 @@
 """Controlled tests of marketing actions."""
 
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 
 from tillmark.functions.arithmetic import percent
@@ -27,6 +29,25 @@ def holdout_split(customers: DataFrame, campaign: str, control_share: float = 0.
     return customers.selectExpr("*", f"IF({lot} < {round(control_share * _LOTS)}, 'control', 'treatment') AS arm")
 
 
+def detectable_uplift(
+    rates: DataFrame, control_share: float = 0.1, significance: float = 0.05, power: float = 0.8
+) -> DataFrame:
+    """Per row of ``reactivation_rates``, the least uplift in points that a test on that segment would detect.
+
+    It uses the normal approximation at the segment's own return rate, and is null where nobody or everybody
+    returned. A campaign expected to do less than this is not worth testing on the segment alone.
+    """
+    z = NormalDist().inv_cdf(1 - significance / 2) + NormalDist().inv_cdf(power)
+    variance = "nullif(pct_returned * (100 - pct_returned), 0)"
+    effective_size = f"n_customers * {literal(control_share * (1 - control_share))}"
+    return rates.selectExpr(
+        "segment",
+        "n_customers",
+        "pct_returned",
+        f"{literal(z)} * sqrt({variance} / ({effective_size})) AS detectable_points",
+    )
+
+
 def assignments(contacts: DataFrame) -> DataFrame:
     """Each person's earliest usable draw per campaign. On equal times control wins, as it sorts first."""
     return (

@@ -6,7 +6,7 @@ from tillmark.marketing import audiences, cross_sell, experiments
 from tillmark.schema import CAMPAIGN_CONTACTS, PERSON
 from tillmark.segmentation import rfm
 from tillmark.segmentation.purchases import customer_orders
-from tillmark.segmentation.queries import delivered_orders, rfm_customer_segments
+from tillmark.segmentation.queries import delivered_orders, reactivation_rates, rfm_customer_segments
 from tillmark.segmentation.views import CustomerBase
 from tillmark.sources.scratch import materialize
 from tillmark.sources.shop import open_shop
@@ -18,6 +18,11 @@ def second_order_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences.second_order_audience(rfm.score_customers(rfm.rfm_values(totals)))
 
 
+def champion_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The champions who are about to slip, and so should be offered perks first."""
+    return audiences.champion_watchlist(rfm_customer_segments(spark, data_dir))
+
+
 def reactivation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to offer each at-risk customer: the categories they have bought, by spend."""
     base = CustomerBase(open_shop(spark, data_dir))
@@ -39,6 +44,11 @@ def campaign_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.holdout_split(customers, campaign="retention")
 
 
+def campaign_detectable_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strong a campaign must be, in each segment, for a test with a tenth held out to notice it."""
+    return experiments.detectable_uplift(reactivation_rates(spark, data_dir))
+
+
 def campaign_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each campaign raised the 90-day purchase rate above that of its control group."""
     shop = open_shop(spark, data_dir)

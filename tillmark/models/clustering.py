@@ -26,10 +26,16 @@ _POINTS_PER_PARTITION = 250_000
 
 
 class Centre(NamedTuple):
+    """A cluster's name and its place in the standardised plane."""
+
     name: int | str
     x: float
     y: float
 
+    def squared_distance(self) -> str:
+        dx, dy = f"(x - {literal(self.x)})", f"(y - {literal(self.y)})"
+        return f"{dx} * {dx} + {dy} * {dy}"
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -60,10 +66,7 @@ class Scaling:
 
 def with_nearest(points: DataFrame, centres: list[Centre], column: str) -> DataFrame:
     """Add the name of the nearest centre; on equal distances the lowest name."""
-    distances = {
-        f"_distance_{number}": f"pow(x - {literal(centre.x)}, 2) + pow(y - {literal(centre.y)}, 2)"
-        for number, centre in enumerate(sorted(centres))
-    }
+    distances = {f"_distance_{number}": centre.squared_distance() for number, centre in enumerate(sorted(centres))}
     shortest = f"least(double('inf'), {', '.join(distances)})"
     nearest = first_match((f"{distance} = {shortest}", c.name) for distance, c in zip(distances, sorted(centres)))
     return points.select("*", *named(**distances)).selectExpr(*points.columns, f"{nearest} AS {column}")

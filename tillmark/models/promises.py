@@ -17,7 +17,7 @@ from tillmark.models.training import Quality, is_held_out, magnitude, publish_mo
 from tillmark.operators.joins import lookup
 from tillmark.schema import ITEMS
 from tillmark.segmentation.purchases import PURCHASED_AT, completed_orders
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import cached, materialize
 from tillmark.sources.shop import Shop
 
 SERVICE_LEVEL = 0.9
@@ -28,32 +28,35 @@ _PRIOR_ORDERS = 30.0
 
 
 def order_features(orders: DataFrame, shop: Shop) -> DataFrame:
-    """Add ``tokens`` for the route, season, size and freight of ``orders``, which hold one row per order."""
+    """Add ``tokens`` for the route, season, size and freight of ``orders``, which hold one row per order.
+
+    An order is complete when its last parcel arrives, so its origin is that of its dearest shipment.
+    """
     items = shop.items.select(*ITEMS.key, "seller_id", "freight_value", "shipping_limit_date").distinct()
     parcels = (
         lookup(items, known_states(shop.sellers, "seller"), "seller_id", "left", keys_from=shop.items)
         .groupBy("order_id")
         .agg(
             *named(
-                origins="collect_set(seller_state)",
+                dearest="max(struct(freight_value, seller_state))",
                 n_items="count(*)",
                 several_sellers="min(seller_id) <> max(seller_id)",
-                freight="max(freight_value)",
                 ship_by="max(shipping_limit_date)",
             )
         )
     )
     described = tokens(
         {
+            "origin": "dearest.seller_state",
             "destination": "customer_state",
-            "local": "origins = array(customer_state)",
+            "route": "concat(dearest.seller_state, '>', customer_state)",
+            "local": "dearest.seller_state = customer_state",
             "month": f"month({PURCHASED_AT})",
             "items": magnitude("n_items", 2),
             "several_sellers": "several_sellers",
-            "freight": magnitude("freight", 4),
+            "freight": magnitude("dearest.freight_value", 4),
             "handling": magnitude(days_between(PURCHASED_AT, "ship_by"), 4),
-        },
-        {"origin": "origins", "route": "transform(origins, origin -> concat_ws('>', origin, customer_state))"},
+        }
     )
     packed = orders.join(parcels, "order_id", "left")
     addressed = lookup(packed, known_states(shop.customers, "customer"), "customer_id", "left", shop.orders)
@@ -64,7 +67,7 @@ def past_deliveries(shop: Shop) -> DataFrame:
     """Each delivered order with a plausible duration: ``held_out``, ``actual_days`` and ``tokens``."""
     orders = (
         completed_orders(shop.orders, [PURCHASED_AT, DELIVERED_AT])
-        .selectExpr("order_id", "customer_id", PURCHASED_AT, f"{days_between(PURCHASED_AT, DELIVERED_AT)} AS actual_days")
+        .select("order_id", "customer_id", PURCHASED_AT, *named(actual_days=days_between(PURCHASED_AT, DELIVERED_AT)))
         .where("actual_days >= 0")
     )
     return order_features(orders, shop).selectExpr(
@@ -72,35 +75,50 @@ def past_deliveries(shop: Shop) -> DataFrame:
     )
 
 
+def tally(deliveries: DataFrame) -> DataFrame:
+    """Count alike :func:`past_deliveries` together as ``n``, so that fitting does not grow with the orders."""
+    return deliveries.groupBy("held_out", "tokens", "actual_days").agg(*named(n="count(*)"))
+
+
+def _promising(days: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {days} AS promised_days FROM __THIS__")
+
+
 def fit(training: DataFrame, service_level: float = SERVICE_LEVEL) -> PipelineModel:
-    """A model that adds ``promised_days`` to rows with ``tokens``. With no orders to learn from, it is 0."""
-    n_orders = training.count()
+    """From a :func:`tally`, a model that adds ``promised_days`` to rows with ``tokens``; 0 if it is empty."""
+    (n_orders,) = training.selectExpr("sum(n)").first()
     if not n_orders:
-        return PipelineModel([SQLTransformer(statement="SELECT *, 0D AS promised_days FROM __THIS__")])
+        return PipelineModel([_promising("0D")])
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_N_FEATURES)
-    examples = hashing.transform(training.selectExpr("tokens", "log1p(actual_days) AS label"))
-    regression = LinearRegression(
-        solver="l-bfgs", regParam=_PRIOR_ORDERS / n_orders, standardization=False, maxIter=25, tol=1e-4
-    ).fit(examples)
-    (margin,) = regression.transform(examples).selectExpr(f"percentile_approx(label - prediction, {service_level}D)").first()
+    estimator = LinearRegression(
+        weightCol="n", regParam=_PRIOR_ORDERS / n_orders, standardization=False, solver="l-bfgs", maxIter=25, tol=1e-4
+    )
+    with cached(hashing.transform(training).selectExpr("features", "log1p(actual_days) AS label", "n")) as examples:
+        regression = estimator.fit(examples)
+        # Errors are rounded up to a thousandth, which leaves the percentile a few thousand values to hold.
+        errors = regression.transform(examples).selectExpr("ceil(1000 * (label - prediction)) / 1000 AS error", "n")
+        (margin,) = errors.selectExpr(f"percentile(error, {service_level}D, n)").first()
     # Rounding keeps the way back from logarithms from turning a promise of 7 days into 6.999...
-    promise = f"round(greatest(expm1(prediction + {literal(margin)}), 0D), 6)"
-    return PipelineModel([hashing, regression, SQLTransformer(statement=f"SELECT *, {promise} AS promised_days FROM __THIS__")])
+    days = f"round(greatest(expm1(prediction + {literal(margin)}), 0D), 6)"
+    return PipelineModel([hashing, regression, _promising(days)])
 
 
 def held_out_quality(estimates: DataFrame, service_level: float = SERVICE_LEVEL) -> Quality:
-    """Coverage and pinball loss on held-out orders, beside the loss of one flat promise for everybody."""
+    """Coverage and pinball loss on the held-out part of a :func:`tally`, beside the loss of a flat promise."""
+
+    def mean(value: str) -> str:
+        return f"sum(n * {value}) / sum(n)"
 
     def loss(promise: str) -> str:
-        return f"avg((actual_days - {promise}) * ({service_level}D - int(actual_days < {promise})))"
+        return mean(f"(actual_days - {promise}) * ({service_level}D - int(actual_days < {promise}))")
 
-    (flat_promise,) = estimates.where("NOT held_out").selectExpr(f"percentile(actual_days, {service_level}D)").first()
+    (flat,) = estimates.where("NOT held_out").selectExpr(f"percentile(actual_days, {service_level}D, n)").first()
     quality = estimates.where("held_out").agg(
         *named(
-            n_orders="count(*)",
-            coverage="avg(int(actual_days <= promised_days))",
+            n_orders="sum(n)",
+            coverage=mean("int(actual_days <= promised_days)"),
             pinball_loss=loss("promised_days"),
-            flat_pinball_loss=loss(literal(flat_promise)),
+            flat_pinball_loss=loss(literal(flat)),
         )
     )
     return quality.first().asDict()
@@ -109,6 +127,7 @@ def held_out_quality(estimates: DataFrame, service_level: float = SERVICE_LEVEL)
 def train_delivery_estimates(shop: Shop, model_dir: str) -> DataFrame:
     """Fit the model, save it with its held-out quality, and return the promise for every past delivery."""
     deliveries = materialize(past_deliveries(shop), "deliveries")
-    fitted = fit(deliveries.where("NOT held_out"))
-    model = publish_model(shop.spark, fitted, model_dir, lambda m: held_out_quality(m.transform(deliveries)))
+    counted = materialize(tally(deliveries), "delivery_tally")
+    fitted = fit(counted.where("NOT held_out"))
+    model = publish_model(shop.spark, fitted, model_dir, lambda saved: held_out_quality(saved.transform(counted)))
     return model.transform(deliveries).select("order_id", "held_out", "actual_days", "promised_days")

@@ -27,7 +27,7 @@ def magnitude(amount: str, steps_per_doubling: int = 1) -> str:
     return f"floor({steps_per_doubling} * log2(1 + IF({amount} < 0, 0, double({amount}))))"
 
 
-def tokens(values: Mapping[str, str], sets: Mapping[str, str]) -> str:
+def tokens(values: Mapping[str, str], sets: Mapping[str, str] | None = None) -> str:
     """An array of ``name=value`` texts: one for each of ``values``, and one per element of each of ``sets``.
 
     Hashed tokens need no fitted vocabulary, and a missing or unseen value is simply another token.
@@ -35,7 +35,7 @@ def tokens(values: Mapping[str, str], sets: Mapping[str, str]) -> str:
     singles = ", ".join(f"concat('{name}=', coalesce(string({value}), '?'))" for name, value in values.items())
     several = (
         f"transform(coalesce({elements}, array('?')), element -> concat('{name}=', element))"
-        for name, elements in sets.items()
+        for name, elements in (sets or {}).items()
     )
     return f"concat({', '.join([f'array({singles})', *several])})"
 

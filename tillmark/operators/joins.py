@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.expressions import is_in, named
+from tillmark.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
 # A key is hot from one row in this many, which also bounds the number of hot keys.
@@ -50,7 +51,7 @@ def lookup(
     if not hot:
         return facts.join(dimension, key, how)
 
-    salts = _SALTS_PER_PARTITION * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     n_salts = f"IF({key} IS NULL OR {is_in(key, hot)}, {salts}L, 1L)"
     salted_facts = facts.selectExpr("*", f"pmod(xxhash64(*), {n_salts}) AS _salt")
     repeated_dimension = dimension.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1)) AS _salt")

@@ -5,8 +5,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from tillmark.functions.binning import geometric_edges
-from tillmark.functions.dates import period_start
-from tillmark.functions.expressions import first_match, named, stack
+from tillmark.functions.dates import months_between, period_start
+from tillmark.functions.expressions import first_match, named, over, stack
 from tillmark.operators import distributions
 from tillmark.operators.reshaping import side_by_side, stack_tables
 from tillmark.profiling import tables
@@ -45,6 +45,30 @@ def monthly_orders(orders: DataFrame) -> DataFrame:
     return distributions.period_counts(orders, PURCHASED_AT).withColumnRenamed("n", "n_orders")
 
 
+def month_coverage(orders: DataFrame, min_share: float = 0.9) -> DataFrame:
+    """Every month from the first purchase to the last, empty ones included, and on how many days it has orders.
+
+    A month ``is_partial`` if that is under ``min_share`` of its days. In a busy shop this points to a gap in
+    the export and not to a fall in demand, so such months should be kept out of trends.
+    """
+    months = (
+        orders.where(f"{PURCHASED_AT} IS NOT NULL")
+        .groupBy(*named(month=period_start(PURCHASED_AT)))
+        .agg(*named(n_orders="count(*)", n_days=f"count(DISTINCT day({PURCHASED_AT}))"))
+        .selectExpr("*", f"coalesce(add_months(lead(month) {over(order='month')}, -1), month) AS until")
+    )
+    # Each month that has orders brings along the empty ones that follow it.
+    return (
+        months.selectExpr("*", f"explode(sequence(0, {months_between('month', 'until')})) AS later")
+        .selectExpr(
+            "add_months(month, later) AS month_start",
+            "IF(later = 0, n_orders, 0) AS n_orders",
+            "IF(later = 0, n_days, 0) AS n_days_with_orders",
+        )
+        .selectExpr("*", f"n_days_with_orders < {min_share} * day(last_day(month_start)) AS is_partial")
+    )
+
+
 def order_status_shares(orders: DataFrame) -> DataFrame:
     """The share of order rows in each status, largest first."""
     shares = distributions.value_shares(orders, "order_status")

@@ -32,6 +32,11 @@ def monthly_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.monthly_orders(open_shop(spark, data_dir).orders)
 
 
+def month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months that the export covers only in part, or not at all."""
+    return orders.month_coverage(open_shop(spark, data_dir).orders)
+
+
 def order_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the orders divide among the statuses."""
     return orders.order_status_shares(open_shop(spark, data_dir).orders)

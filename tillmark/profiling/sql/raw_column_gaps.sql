@@ -1,3 +1,4 @@
+-- NaN is found by its text, since DuckDB would rule it out from Parquet statistics, which skip it.
 SELECT *
 FROM (
     SELECT 'shop_customers' AS table_name, count(*) - count(COLUMNS(*)) FROM shop_customers
@@ -9,7 +10,7 @@ FROM (
         SELECT
             product_id,
             product_category_name,
-            nullif(isnan(COLUMNS(* EXCLUDE (product_id, product_category_name))), true)
+            nullif(COLUMNS(* EXCLUDE (product_id, product_category_name))::VARCHAR, 'nan')
         FROM shop_products
     )
     UNION ALL BY NAME

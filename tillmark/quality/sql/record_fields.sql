@@ -6,10 +6,15 @@ SELECT
     [if(list_contains(markers, f), NULL, f) FOR f IN unquoted] AS texts,
     [if(regexp_full_match(f, '[+-]?[0-9]+([.]0+)?'), try_cast(f AS BIGINT), NULL) FOR f IN texts] AS integers,
     [
-        if(regexp_full_match(f, '[+-]?[0-9]+([.][0-9]+)?'), try_cast(try_cast(f AS DECIMAL(38, 2)) AS DECIMAL(10, 2)), NULL)
+        CASE WHEN regexp_full_match(f, '[+-]?[0-9]+([.][0-9]+)?')
+            THEN try_cast(try_cast(f AS DECIMAL(38, 2)) AS DECIMAL(10, 2))
+        END
         FOR f IN texts
     ] AS amounts,
-    [if(length(f) = 19 AND try_cast(f AS TIMESTAMP)::VARCHAR = f, try_cast(f AS TIMESTAMP), NULL) FOR f IN texts] AS times
+    [
+        if(length(f) = 19 AND try_cast(f AS TIMESTAMP)::VARCHAR = f, try_cast(f AS TIMESTAMP), NULL)
+        FOR f IN texts
+    ] AS times
 FROM (
     SELECT
         *,

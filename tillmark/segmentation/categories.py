@@ -1,11 +1,11 @@
-"""What each segment buys. Both reports take the segment and category view and skip untranslated products."""
+"""What each segment buys. The reports take the segment and category view and skip untranslated products."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillmark.functions.arithmetic import money, percent, position, share_of_total
-from tillmark.functions.expressions import literal, named, over, stack
+from tillmark.functions.arithmetic import money, percent, position, ratio, share_of_total
+from tillmark.functions.expressions import is_in, literal, named, over, stack
 from tillmark.segmentation.rfm import AT_RISK, CHAMPIONS, LOST, NEW_CUSTOMERS, SEGMENTS
 
 # The four corners of the recency by monetary grid.
@@ -62,3 +62,32 @@ def top_categories(
         .orderBy("position")
         .limit(k)
     )
+
+
+def category_value_tilt(analysis: DataFrame) -> DataFrame:
+    """Each category's revenue per order, beside its weight among high spenders and among low spenders.
+
+    ``tilt`` is the ratio of the two weights. Categories far above 1 are the ones to trade customers up to.
+    """
+
+    def revenue_of(*segments: str) -> str:
+        return f"sum(IF({is_in('segment', segments)}, revenue, 0))"
+
+    return (
+        analysis.where("category IS NOT NULL")
+        .groupBy("category")
+        .agg(
+            *named(
+                revenue_per_order=ratio("sum(revenue)", "sum(n_orders)"),
+                high=revenue_of(CHAMPIONS, AT_RISK),
+                low=revenue_of(NEW_CUSTOMERS, LOST),
+            )
+        )
+        .selectExpr(
+            "category",
+            "revenue_per_order",
+            f"{share_of_total('high')} AS pct_of_high_value",
+            f"{share_of_total('low')} AS pct_of_low_value",
+        )
+        .selectExpr("*", f"{ratio('pct_of_high_value', 'pct_of_low_value')} AS tilt")
+    )

@@ -6,7 +6,9 @@ from tillmark.functions.arithmetic import money_sum, percent, position, ratio, s
 from tillmark.functions.expressions import named, over
 from tillmark.schema import PERSON
 from tillmark.segmentation.purchases import PURCHASED_AT, order_bill
+from tillmark.session import shuffle_partitions
 
+_STRETCHES_PER_PARTITION = 4
 _BY_REVENUE = "revenue DESC, customer_state NULLS LAST"
 
 
@@ -63,9 +65,10 @@ def state_movers(purchases: DataFrame) -> DataFrame:
     history into consecutive stretches instead; moves are counted within each stretch and then at the seams.
     """
     in_time = f"{PURCHASED_AT}, order_id"
+    n_stretches = _STRETCHES_PER_PARTITION * shuffle_partitions(purchases.sparkSession)
     stretches = (
         purchases.where("customer_state IS NOT NULL")
-        .repartitionByRange(PERSON, PURCHASED_AT, "order_id")
+        .repartitionByRange(n_stretches, PERSON, PURCHASED_AT, "order_id")
         .selectExpr("*", "spark_partition_id() AS stretch")
         .selectExpr(
             "*",

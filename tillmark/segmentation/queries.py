@@ -138,6 +138,11 @@ def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.top_categories(segment_category_analysis(spark, data_dir))
 
 
+def category_value_tilt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which categories set high spenders apart from low spenders, and what an order in them is worth."""
+    return categories.category_value_tilt(segment_category_analysis(spark, data_dir))
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between segments in the last six months."""
     return history.segment_migration(_then_and_now(spark, data_dir))

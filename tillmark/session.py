@@ -10,12 +10,9 @@ from pyspark.sql import SparkSession
 Input = TypeVar("Input")
 Result = TypeVar("Result")
 
-RECOMMENDED_SETTINGS = {
+# These can only be given when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Joins are on long random ids, which are costly to sort: hash them wherever the partitions prove small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A job runs dozens of similar queries. Let them share compiled code, also across a stream's batches.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -23,11 +20,32 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
+    # Joins are on long random ids, which are costly to sort: hash them wherever the partitions prove small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The streams remember every key they have seen, which sooner or later outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tillmark").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tillmark").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts out with in this session."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(

@@ -7,9 +7,8 @@ an ordinary character and nothing is trimmed. A "file" may also be a folder of p
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from tillmark.functions.casting import TIMESTAMP_FORMAT, blank_missing, parse
+from tillmark.functions.casting import TIMESTAMP_FORMAT, blank_missing, parse, split_record, unquote
 from tillmark.functions.expressions import literal, named
 from tillmark.schema import TableSpec
 from tillmark.session import run_together
@@ -17,7 +16,7 @@ from tillmark.sources.files import FileInfo, Files
 from tillmark.sources.multiline import has_multiline_records, read_records
 from tillmark.sources.snapshots import Snapshot
 
-QUOTING = {"quote": '"', "escape": '"'}
+_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 _MAX_HEADER_BYTES = 4096
 # One task may read a file of up to this many ordinary splits whole.
@@ -49,15 +48,30 @@ def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> Dat
     split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     is_large = any(part.size > _MAX_SPLITS_PER_TASK * split_size for part in parts)
     by_splits = is_large or _first_line(files, parts).endswith("\r")
-
-    layout = ", ".join(f"{column} string" for column in columns)
-    options = {**QUOTING, "mode": "FAILFAST"}
     if by_splits and has_multiline_records(spark, path):
-        complaint = literal(f"the header of {path} does not conform to its columns: ")
-        check = f"""assert_true(replace(text, '"') = {literal(",".join(columns))}, concat({complaint}, text))"""
-        records = read_records(spark, path).where(f"IF(is_header, {check} IS NOT NULL, true)")
-        return records.select(F.inline(F.array(F.from_csv("text", layout, options))))
-    return spark.read.schema(layout).csv(path, header=True, enforceSchema=False, multiLine=not by_splits, **options)
+        return _as_columns(read_records(spark, path), path, columns)
+    return (
+        spark.read.schema(", ".join(f"{column} string" for column in columns))
+        .options(**_QUOTING, header=True, enforceSchema=False, multiLine=not by_splits, mode="FAILFAST")
+        .csv(path)
+    )
+
+
+def _as_columns(records: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    def refuse(complaint: str) -> str:
+        return f"raise_error(concat({literal(f'{path}: {complaint}: ')}, text))"
+
+    is_data = f"""CASE
+        WHEN is_header AND replace(text, '"') <> {literal(",".join(columns))} THEN {refuse("header does not conform")}
+        WHEN size(fields) <> {len(columns)} THEN {refuse("malformed record")}
+        ELSE NOT is_header
+    END"""
+    return (
+        records.selectExpr("*", f"explode(array({split_record('text')})) AS fields")
+        .where(is_data)
+        .selectExpr(*(f"{unquote(f'fields[{place}]')} AS {column}" for place, column in enumerate(columns)))
+        .replace("", None)
+    )
 
 
 def conform_types(text: DataFrame, spec: TableSpec) -> DataFrame:
@@ -83,7 +97,7 @@ def write_csv(df: DataFrame, path: str) -> int:
     """Write a new folder of headed part files, with null as an empty field; returns the rows written."""
     written = Observation()
     df.observe(written, *named(n_rows="count(*)")).write.options(
-        **QUOTING,
+        **_QUOTING,
         header=True,
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,

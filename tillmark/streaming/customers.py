@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmark.functions.arithmetic import money_sum, position
 from tillmark.functions.dates import days_between
 from tillmark.functions.expressions import named
+from tillmark.operators.joins import lookup
 from tillmark.schema import ORDERS, PAYMENTS, PERSON
 from tillmark.segmentation.purchases import (
     PURCHASED_AT,
@@ -89,18 +90,23 @@ def start_second_purchases(stream: Stream) -> StreamingQuery:
     customers = open_shop(stream.spark, stream.data_dir).customers
 
     def apply(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch) as orders, cached(_as_histories(with_person(orders, customers))) as histories:
-            fold_into(draft, FIRST_PURCHASES, histories, [PERSON], _merge_histories)
+        with cached(batch) as orders, cached(_as_histories(orders, customers)) as histories:
+            fold_into(draft, FIRST_PURCHASES, histories, [PERSON], merge_histories)
 
     orders = stream.read(ORDERS).select("order_id", "customer_id", "order_status", PURCHASED_AT)
     return stream.publish(completed_orders(orders, [PURCHASED_AT]), "append", apply)
 
 
-def _as_histories(purchases: DataFrame) -> DataFrame:
-    return purchases.selectExpr(PERSON, "1L AS n_orders", f"array(struct({PURCHASED_AT}, order_id)) AS earliest")
+def _as_histories(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    # Narrowing the customers first spares every small batch a shuffle of the whole table.
+    buyers = lookup(customers, orders.select("customer_id").distinct(), "customer_id")
+    return with_person(orders, buyers).selectExpr(
+        PERSON, "1L AS n_orders", f"array(struct({PURCHASED_AT}, order_id)) AS earliest"
+    )
 
 
-def _merge_histories(histories: DataFrame) -> DataFrame:
+def merge_histories(histories: DataFrame) -> DataFrame:
+    """Reduce rows of ``n_orders`` and ``earliest`` purchases to one per person, keeping the first two."""
     # Spark applies a limit on row_number within each partition first, so two rows per person are shuffled.
     earliest = (
         histories.selectExpr(PERSON, "inline(earliest)")

@@ -1,11 +1,10 @@
 """What all streams share: the file source, and a sink that applies each micro-batch exactly once.
 
 Exports can repeat a row months later and no row may be dropped, so no stream sets a watermark. State
-therefore grows with the number of keys, and is kept in RocksDB rather than on the executors' heaps.
+therefore grows with the number of keys: run them with the RocksDB state store, as ``build_session`` does.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +14,6 @@ from tillmark.schema import TableSpec
 from tillmark.sources.files import Files
 from tillmark.sources.snapshots import Draft, Snapshot
 
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Stream:
@@ -66,8 +58,7 @@ class Stream:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
-        with _unless_set(self.spark, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.target_dir}/_checkpoint").start()
+        return writer.option("checkpointLocation", f"{self.target_dir}/_checkpoint").start()
 
     def published(self) -> Snapshot:
         """The target's tables as of the latest finished batch."""
@@ -81,16 +72,3 @@ def fold_into(
     if name in draft.tables:
         rows = rows.unionByName(draft.read(name, keys=rows.select(*key).distinct()))
     draft.upsert(name, combine(rows), key)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a starting query to copy them."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
