@@ -111,7 +111,8 @@ def test_crosstab_fills_gaps_with_zero(spark):
 
 @pytest.fixture
 def skewed(cluster_spark):
-    facts = cluster_spark.range(30_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
+    numbers = cluster_spark.range(0, 30_000, numPartitions=60)
+    facts = numbers.selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS k")
     return facts, cluster_spark.range(20_000).selectExpr("id AS k", "-id AS attribute")
 
 
@@ -125,9 +126,11 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, how):
     assert_same_rows(lookup(facts, dimension, "k", how).collect(), facts.join(dimension, "k", how).collect())
 
 
-def test_a_salted_lookup_spreads_the_hot_keys(skewed):
-    sizes = lookup(*skewed, "k", "left").selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
-    assert max(size for _, size in sizes) < 0.3 * 30_000
+@pytest.mark.parametrize("columns", [["id", "k"], ["k"]], ids=["different_rows", "identical_rows"])
+def test_a_salted_lookup_spreads_the_hot_keys(skewed, columns):
+    facts, dimension = skewed
+    tasks = lookup(facts.select(*columns), dimension, "k", "left").selectExpr("spark_partition_id() AS task")
+    assert max(size for _, size in tasks.groupBy("task").count().collect()) < 0.3 * 30_000
 
 
 def test_only_small_tables_fit_a_broadcast(spark):

@@ -8,10 +8,12 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tillmark.delivery import queries as delivery
+from tillmark.delivery.delays import review_delays
 from tillmark.errors import DataQualityError
 from tillmark.profiling import queries as profiling
 from tillmark.retention import cohorts, first_review
 from tillmark.segmentation import checks, reports, rfm
+from tillmark.segmentation.purchases import delivered_orders
 from tillmark.segmentation.views import CustomerBase
 from tillmark.sources.shop import open_shop
 
@@ -39,10 +41,18 @@ def test_scores_and_segments(base):
     )
 
 
-def test_segment_rules_can_be_replaced(base):
+def test_segment_rules_and_frequency_thresholds_can_be_replaced(base):
     rules = [rfm.SegmentRule("Big", r_scores=(1, 5), m_scores=(5, 5)), rfm.SegmentRule("Rest", (1, 5), (1, 5))]
-    big = rfm.rfm_customer_segments(base.purchases, rules).where("segment = 'Big'")
-    assert {row.customer_unique_id for row in big.collect()} == {"A", "I"}
+    scoring = rfm.Scoring(rules, frequency_edges=[1], frequency_scores=[2, 5])
+    big = rfm.rfm_customer_segments(base.purchases, scoring).where("segment = 'Big'")
+    assert {row.customer_unique_id: row.f_score for row in big.collect()} == {"A": 5, "I": 2}
+
+
+def test_the_scope_and_the_meaning_of_negative_can_be_changed(base):
+    shop = base.shop
+    canceled = delivered_orders(shop.orders, shop.customers, shop.payments, statuses=["canceled"])
+    assert canceled.select("order_id", "order_value").collect() == [("o14", 999)]
+    assert review_delays(shop.orders, shop.reviews, negative_max=1).where("is_negative").count() == 2
 
 
 def test_segments_are_listed_by_revenue_and_then_by_name(base):
@@ -85,9 +95,13 @@ def test_first_reviews_round_half_up(base):
     assert tuple(test) == pytest.approx((9, 3.214286, 4, 0.522627, 0.597614), abs=1e-6)
 
 
-def test_an_unpaid_second_order_is_a_repeat_for_cohorts(base):
-    rates = cohorts.cohort_repeat_rate(cohorts.orders_per_customer(base.purchases), min_size=2)
-    assert rates.select("cohort", "n_customers", "pct_repeat").collect() == [("2017Q1", 2, 100), ("2018Q3", 3, 0)]
+@pytest.mark.parametrize(
+    ("period", "expected"),
+    [("quarter", [("2017Q1", 2, 100), ("2018Q3", 3, 0)]), ("year", [("2017", 5, 60), ("2018", 5, 0)])],
+)
+def test_an_unpaid_second_order_is_a_repeat_for_cohorts(base, period, expected):
+    rates = cohorts.cohort_repeat_rate(cohorts.orders_per_customer(base.purchases), period, min_size=2)
+    assert rates.select("cohort", "n_customers", "pct_repeat").collect() == expected
 
 
 def test_delay_bins_hold_their_last_day(spark, example_dir):

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillmark.delivery.reviews import REVIEW_FIGURES, order_review_totals, scored_reviews
+from tillmark.delivery.reviews import NEGATIVE_MAX, REVIEW_FIGURES, order_review_totals, scored_reviews
 from tillmark.functions.arithmetic import percent, ratio
 from tillmark.functions.binning import cut
 from tillmark.functions.dates import days_between
@@ -30,17 +30,17 @@ def order_delays(orders: DataFrame) -> DataFrame:
     )
 
 
-def review_delays(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def review_delays(orders: DataFrame, reviews: DataFrame, negative_max: int = NEGATIVE_MAX) -> DataFrame:
     """Each review of a delivered order, with that order's delay."""
     delays = order_delays(orders).drop("customer_id")
-    return lookup(scored_reviews(reviews), delays, "order_id", keys_from=reviews).select(
+    return lookup(scored_reviews(reviews, negative_max), delays, "order_id", keys_from=reviews).select(
         "review_id", "order_id", "review_score", "delay_days", "is_negative"
     )
 
 
-def reviewed_deliveries(orders: DataFrame, reviews: DataFrame) -> DataFrame:
+def reviewed_deliveries(orders: DataFrame, reviews: DataFrame, negative_max: int = NEGATIVE_MAX) -> DataFrame:
     """:func:`review_delays` summed per order, which is all that the reports below need."""
-    return order_delays(orders).join(order_review_totals(reviews), "order_id")
+    return order_delays(orders).join(order_review_totals(reviews, negative_max), "order_id")
 
 
 def reviews_by_delay(
@@ -81,9 +81,10 @@ def delay_effect_adjusted(shop: Shop) -> DataFrame:
         .selectExpr("*", "int(delay_days > 0) AS late", "n_reviews - n_negative AS n_content")
     )
     stratum_by = {"none": "'all'", "state": "customer_state", "seller": "seller_id"}
+    memberships = [(literal(adjustment), column) for adjustment, column in stratum_by.items()]
     strata = (
         lookup(deliveries, states, "customer_id", "left", keys_from=shop.orders)
-        .selectExpr("*", stack(["adjusted_for", "stratum"], [(literal(k), v) for k, v in stratum_by.items()]))
+        .selectExpr("*", stack(["adjusted_for", "stratum"], memberships))
         .where("stratum IS NOT NULL")
         .groupBy("adjusted_for", "stratum")
         .agg(

@@ -32,10 +32,10 @@ def scored_reviews(reviews: DataFrame, negative_max: int = NEGATIVE_MAX) -> Data
     )
 
 
-def order_review_totals(reviews: DataFrame) -> DataFrame:
+def order_review_totals(reviews: DataFrame, negative_max: int = NEGATIVE_MAX) -> DataFrame:
     """One row per reviewed order, so that an order with very many reviews cannot unbalance a join."""
     return (
-        scored_reviews(reviews)
+        scored_reviews(reviews, negative_max)
         .groupBy("order_id")
         .agg(*named(n_reviews="count(*)", score_sum="sum(review_score)", n_negative="count_if(is_negative)"))
     )

@@ -1,6 +1,9 @@
 """Calendar arithmetic on timestamps without a zone. The session's time zone never affects a result."""
 
+from tillmark.functions.expressions import literal
+
 _SECONDS_PER_DAY = 86_400
+_PERIOD_LABELS = {"month": "yyyy-MM", "quarter": "yyyy'Q'Q", "year": "yyyy"}
 
 
 def days_between(start: str, end: str) -> str:
@@ -14,12 +17,17 @@ def elapsed_days(start: str, end: str) -> str:
 
 
 def period_start(timestamp: str, period: str = "month") -> str:
-    """The first day of the week, month, quarter or year that holds ``timestamp``."""
-    if period not in ("week", "month", "quarter", "year"):
-        raise ValueError(f"unknown period: {period!r}")
+    """The first day of the month, quarter or year that holds ``timestamp``."""
+    if period not in _PERIOD_LABELS:
+        raise ValueError(f"period must be one of {', '.join(_PERIOD_LABELS)}, not {period!r}")
     return f"trunc(date({timestamp}), '{period}')"
 
 
+def period_label(timestamp: str, period: str = "month") -> str:
+    """The name of that period, such as 2024-02, 2024Q1 or 2024."""
+    return f"date_format({period_start(timestamp, period)}, {literal(_PERIOD_LABELS[period])})"
+
+
 def months_between(start: str, end: str) -> str:
     """The difference in calendar months, whatever the days."""
     return f"(12 * (year({end}) - year({start})) + month({end}) - month({start}))"

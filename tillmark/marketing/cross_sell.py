@@ -56,6 +56,7 @@ def co_purchases(sets: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     0/1 vector. A category's row of the matrix is the sum of the vectors that hold it, so no pairs are formed
     per person, and only one vector per category and partition is shuffled.
     """
+    # The encoder refuses an empty vocabulary, although there is then nothing to encode.
     encoder = CountVectorizerModel.from_vocabulary(list(vocabulary) or [""], "categories", "bought")
     distinct_sets = encoder.transform(sets.groupBy("categories").agg(*named(n="count(*)")))
     matrix = (
@@ -66,6 +67,7 @@ def co_purchases(sets: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
             *named(n_from="sum(n)", n_first="sum(IF(place = 0, n, 0))"),
         )
     )
+    # Everyone is counted once in n_first, under the first of their categories.
     names = f"array({', '.join(map(literal, vocabulary))})"
     return (
         matrix.selectExpr("*", f"sum(n_first) {over()} AS n_persons")

@@ -113,7 +113,7 @@ def learn_clusters(customers: DataFrame, k: int = 6, seed: int = 0) -> ClusterMo
         .sortWithinPartitions("recency", "monetary")
         .select("n", array_to_vector(F.array("x", "y")).alias("features"))
     )
-    found = KMeans(k=k, seed=seed, weightCol="n", maxIter=50, tol=0.005).fit(ordered).clusterCenters()
+    found = KMeans(k=k, seed=seed, weightCol="n").fit(ordered).clusterCenters()
     by_spend = sorted(found, key=lambda centre: -centre[1])
     return ClusterModel(scaling, [Centre(number, *map(float, xy)) for number, xy in enumerate(by_spend, start=1)])
 

@@ -73,8 +73,10 @@ def best_thresholds(grid: DataFrame) -> Thresholds:
 
     cut_pairs = list(combinations(range(1, STEPS), 2))
     steps = np.arange(1, STEPS + 1)
-    in_band = np.array([np.eye(3)[np.searchsorted(pair, steps)] for pair in cut_pairs])
+    # Two 0/1 tables: which band each step is in under each pair of cuts, and which segment two bands make.
+    in_band = np.array([np.eye(len(_BAND_SCORES))[np.searchsorted(pair, steps)] for pair in cut_pairs])
     in_segment = np.array([[[_segment_of(r, m) == s for s in SEGMENTS] for m in _BAND_SCORES] for r in _BAND_SCORES])
+    # Sum the cells (r, m) through bands (a, b) into segments s, for all recency cuts p and spend cuts q.
     n, x, y = np.einsum("vrm,pra,qmb,abs->vpqs", cells, in_band, in_band, in_segment, optimize=True)
     explained = ((x**2 + y**2) / np.maximum(n, 1)).sum(axis=-1)
     recency, monetary = np.unravel_index(explained.argmax(), explained.shape)

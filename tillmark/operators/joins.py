@@ -53,6 +53,7 @@ def lookup(
 
     salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
     n_salts = f"IF({key} IS NULL OR {is_in(key, hot)}, {salts}L, 1L)"
-    salted_facts = facts.selectExpr("*", f"pmod(xxhash64(*), {n_salts}) AS _salt")
+    # The partition number spreads even identical rows. Unlike a random number, it is the same on a retry.
+    salted_facts = facts.selectExpr("*", f"pmod(xxhash64(*, spark_partition_id()), {n_salts}) AS _salt")
     repeated_dimension = dimension.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1)) AS _salt")
     return salted_facts.join(repeated_dimension, [key, "_salt"], how).drop("_salt")

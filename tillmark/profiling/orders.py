@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 
 from tillmark.functions.binning import geometric_edges
-from tillmark.functions.dates import months_between, period_start
+from tillmark.functions.dates import months_between, period_label, period_start
 from tillmark.functions.expressions import first_match, named, over, stack
 from tillmark.operators import distributions
 from tillmark.operators.reshaping import side_by_side, stack_tables
@@ -115,7 +115,7 @@ def approx_order_value_quantiles(values: DataFrame, accuracy: int = 10_000) -> D
         .rollup("month_start")
         .agg(*named(n_orders="count(*)", cuts=f"percentile_approx(order_value, array({shares}), {accuracy})"))
         .selectExpr(
-            "coalesce(left(string(month_start), 7), 'all') AS period_label",
+            f"coalesce({period_label('month_start')}, 'all') AS period_label",
             "n_orders",
             *(f"cuts[{number}] AS p{percentile}" for number, percentile in enumerate(percentiles)),
         )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import percent
-from tillmark.functions.dates import days_between, months_between, period_start
+from tillmark.functions.dates import days_between, months_between, period_label, period_start
 from tillmark.functions.expressions import named, over
 from tillmark.operators.reshaping import in_order
 from tillmark.schema import PERSON
@@ -43,22 +43,21 @@ def orders_per_customer(purchases: DataFrame) -> DataFrame:
     )
 
 
-def cohort_repeat_rate(customers: DataFrame, min_size: int = 100) -> DataFrame:
-    """Per quarter of first purchase, the share of :func:`orders_per_customer` who ever ordered again.
+def cohort_repeat_rate(customers: DataFrame, period: str = "quarter", min_size: int = 100) -> DataFrame:
+    """Per ``period`` of first purchase, the share of :func:`orders_per_customer` who ever ordered again.
 
     Cohorts under ``min_size`` persons are too noisy to show.
     """
-    cohorts = (
-        customers.groupBy(*named(quarter_start=period_start("first_purchase", "quarter")))
+    start = f"{period}_start"
+    return (
+        customers.groupBy(*named(**{start: period_start("first_purchase", period)}))
         .agg(*named(n_customers="count(*)", n_repeat="count_if(n_orders > 1)"))
         .where(f"n_customers >= {min_size}")
         .selectExpr(
-            "concat(year(quarter_start), 'Q', quarter(quarter_start)) AS cohort",
-            "*",
-            f"{percent('n_repeat', 'n_customers')} AS pct_repeat",
+            f"{period_label(start, period)} AS cohort", "*", f"{percent('n_repeat', 'n_customers')} AS pct_repeat"
         )
+        .transform(in_order, start)
     )
-    return in_order(cohorts, "quarter_start")
 
 
 def repeat_rate_within(customers: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:

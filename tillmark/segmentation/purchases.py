@@ -24,10 +24,12 @@ def filter_status(orders: DataFrame, statuses: Sequence[str] = (DELIVERED,)) ->
     return orders.where(is_in("order_status", statuses))
 
 
-def completed_orders(orders: DataFrame, filled: Sequence[str] = ()) -> DataFrame:
-    """Each delivered order once, provided that none of the ``filled`` columns is null."""
+def completed_orders(
+    orders: DataFrame, filled: Sequence[str] = (), statuses: Sequence[str] = (DELIVERED,)
+) -> DataFrame:
+    """Each order in one of ``statuses`` once, provided that none of the ``filled`` columns is null."""
     complete = " AND ".join(f"{column} IS NOT NULL" for column in filled) or "true"
-    return filter_status(orders).where(complete).dropDuplicates(["order_id"])
+    return filter_status(orders, statuses).where(complete).dropDuplicates(["order_id"])
 
 
 def order_value(payments: DataFrame) -> DataFrame:
@@ -58,22 +60,24 @@ def scoped_order_values(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def with_person(
     facts: DataFrame, customers: DataFrame, orders: DataFrame | None = None, how: str = "inner"
 ) -> DataFrame:
-    """Add the person and address behind each ``customer_id``; ``orders`` is where those ids came from."""
+    """Add the person and state behind each ``customer_id``; ``orders`` is where those ids came from."""
     known = customers.where(f"{PERSON} IS NOT NULL").dropDuplicates(["customer_id"])
     return lookup(facts, known.select("customer_id", PERSON, "customer_state"), "customer_id", how, orders)
 
 
-def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_orders(orders: DataFrame, customers: DataFrame, statuses: Sequence[str] = (DELIVERED,)) -> DataFrame:
     """The purchases: delivered orders with a purchase time and a known person, paid or not."""
-    placed = completed_orders(orders, [PURCHASED_AT]).select("order_id", "customer_id", PURCHASED_AT)
+    placed = completed_orders(orders, [PURCHASED_AT], statuses).select("order_id", "customer_id", PURCHASED_AT)
     return with_person(placed, customers, orders).select("order_id", PERSON, "customer_state", PURCHASED_AT)
 
 
-def delivered_orders(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+def delivered_orders(
+    orders: DataFrame, customers: DataFrame, payments: DataFrame, statuses: Sequence[str] = (DELIVERED,)
+) -> DataFrame:
     """:func:`customer_orders` with ``n_payments`` and ``order_value``, which is null for an unpaid one."""
     # Payments are joined while orders still lie by order id from dropping copies, which saves a shuffle.
     valued = (
-        completed_orders(orders, [PURCHASED_AT])
+        completed_orders(orders, [PURCHASED_AT], statuses)
         .select("order_id", "customer_id", PURCHASED_AT)
         .join(order_value(payments), "order_id", "left")
     )

@@ -8,7 +8,7 @@ from tillmark.sources.scratch import materialize
 from tillmark.sources.shop import open_shop
 
 # A tenth of the rank error of 0.001 that the approximate scores promise.
-_SKETCH_ERROR = 0.0001
+_SKETCHED = rfm.Scoring(rank_error=0.0001)
 
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +25,7 @@ def payment_item_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's unscored recency, frequency and monetary value, with the dates behind them."""
-    totals = rfm.customer_totals(delivered_orders(spark, data_dir)).drop("last_order_id", "n_purchases")
-    return rfm.rfm_values(materialize(totals, "customer_totals")).select(
+    return rfm.rfm_values(rfm.stored_totals(delivered_orders(spark, data_dir))).select(
         PERSON, "customer_state", "last_purchase_date", "anchor_date", "recency", "frequency", "monetary"
     )
 
@@ -38,7 +37,7 @@ def rfm_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from sketched quintile boundaries, each within a thousandth of the customers of the exact one."""
-    scored = rfm.rfm_customer_segments(delivered_orders(spark, data_dir), rank_error=_SKETCH_ERROR)
+    scored = rfm.rfm_customer_segments(delivered_orders(spark, data_dir), _SKETCHED)
     return scored.select(PERSON, "recency", "frequency", "monetary", "r_score", "f_score", "m_score", "segment")
 
 

@@ -6,6 +6,7 @@ nothing: it is scored by fixed thresholds, and segments rest on the other two sc
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -50,9 +51,22 @@ SEGMENT_RULES = (
     SegmentRule(NEED_ATTENTION, r_scores=(1, 5), m_scores=(1, 5)),
 )
 
-# One order scores 1, two score 3, three or four score 4, and more score 5.
-FREQUENCY_EDGES = (1, 2, 4)
-FREQUENCY_SCORES = (1, 3, 4, 5)
+
+@dataclass(frozen=True)
+class Scoring:
+    """The business choices in a scoring.
+
+    By default one order scores 1, two score 3, three or four score 4 and more score 5. Quintiles are exact;
+    a ``rank_error``, as a share of the customers, allows them to come from a sketch.
+    """
+
+    rules: Sequence[SegmentRule] = SEGMENT_RULES
+    frequency_edges: Sequence[int] = (1, 2, 4)
+    frequency_scores: Sequence[int] = (1, 3, 4, 5)
+    rank_error: float = 0.0
+
+
+DEFAULT_SCORING = Scoring()
 
 SEGMENT_COLUMNS = (
     PERSON,
@@ -97,6 +111,11 @@ def customer_totals(purchases: DataFrame) -> DataFrame:
     )
 
 
+def stored_totals(purchases: DataFrame) -> DataFrame:
+    """The columns of :func:`customer_totals` that scoring reads, computed now and kept in scratch space."""
+    return materialize(customer_totals(purchases).drop("last_order_id", "n_purchases"), "customer_totals")
+
+
 def rfm_values(totals: DataFrame) -> DataFrame:
     """The persons of :func:`customer_totals` who have paid, with their recency.
 
@@ -127,33 +146,28 @@ def assign_segment(
     )
 
 
-def score_customers(
-    values: DataFrame, rules: Sequence[SegmentRule] = SEGMENT_RULES, rank_error: float = 0.0
-) -> DataFrame:
+def score_customers(values: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """Add the three scores, their sum and code, the segment and the repeat flag to :func:`rfm_values`.
 
-    Equal values always get equal scores. Quintiles are exact unless a ``rank_error`` is allowed.
+    Equal values always get equal scores.
     """
     return (
-        quantile_score(values, {"r_score": "-recency", "m_score": "monetary"}, N_SCORES, rank_error)
-        .selectExpr("*", f"{cut('frequency', FREQUENCY_EDGES, FREQUENCY_SCORES)} AS f_score")
+        quantile_score(values, {"r_score": "-recency", "m_score": "monetary"}, N_SCORES, scoring.rank_error)
+        .selectExpr("*", f"{cut('frequency', scoring.frequency_edges, scoring.frequency_scores)} AS f_score")
         .selectExpr(
             "*",
             "r_score + f_score + m_score AS rfm_total",
             "concat(r_score, f_score, m_score) AS rfm_code",
-            f"{assign_segment(rules=rules)} AS segment",
+            f"{assign_segment(rules=scoring.rules)} AS segment",
             "frequency > 1 AS is_repeat_customer",
         )
     )
 
 
-def rfm_customer_segments(
-    purchases: DataFrame, rules: Sequence[SegmentRule] = SEGMENT_RULES, rank_error: float = 0.0
-) -> DataFrame:
+def rfm_customer_segments(purchases: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
     """One scored row per person with a paid purchase.
 
     The totals are stored and the quintiles found straight away. What is returned is a plain scan of that
     table, cheap to use in any number of reports.
     """
-    totals = materialize(customer_totals(purchases).drop("last_order_id", "n_purchases"), "customer_totals")
-    return score_customers(rfm_values(totals), rules, rank_error).select(*SEGMENT_COLUMNS)
+    return score_customers(rfm_values(stored_totals(purchases)), scoring).select(*SEGMENT_COLUMNS)

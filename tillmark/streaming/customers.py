@@ -54,13 +54,12 @@ def start_rfm_segments(stream: Stream) -> StreamingQuery:
 
 def _as_totals(stored: Snapshot, values: DataFrame, purchases: DataFrame) -> DataFrame:
     """What each newly paid amount adds to its person's totals."""
-    gains = values.join(purchases, "order_id").selectExpr("*", "1L AS frequency")
-    if PAID_ORDERS in stored.tables:
-        counted = stored.read(PAID_ORDERS, keys=values.select("order_id")).selectExpr("order_id", "0L AS frequency")
-        gains = gains.drop("frequency").join(counted, "order_id", "left").fillna({"frequency": 1})
-    return gains.selectExpr(
+    order_ids = values.select("order_id")
+    counted = stored.read(PAID_ORDERS, keys=order_ids) if PAID_ORDERS in stored.tables else order_ids.where("false")
+    marked = values.join(counted.selectExpr("order_id", "true AS is_counted"), "order_id", "left")
+    return marked.join(purchases, "order_id").selectExpr(
         PERSON,
-        "frequency",
+        "IF(is_counted, 0L, 1L) AS frequency",
         "order_value AS monetary",
         f"{PURCHASED_AT} AS last_purchase",
         "order_id AS last_order_id",
