@@ -9,8 +9,7 @@ from tillmark.functions.expressions import is_in, literal, named
 from tillmark.functions.statistics import chi_square_p_value, two_rates_chi_square
 from tillmark.operators.joins import lookup
 from tillmark.schema import PERSON
-from tillmark.segmentation.purchases import PURCHASED_AT, customer_orders
-from tillmark.sources.scratch import materialize
+from tillmark.segmentation.purchases import PURCHASED_AT
 
 ARMS = ("treatment", "control")
 
@@ -58,15 +57,12 @@ def assignments(contacts: DataFrame) -> DataFrame:
     )
 
 
-def campaign_ab_test(
-    contacts: DataFrame, orders: DataFrame, customers: DataFrame, window_days: int = 90
-) -> DataFrame:
+def campaign_ab_test(contacts: DataFrame, purchases: DataFrame, window_days: int = 90) -> DataFrame:
     """Per campaign: who bought within ``window_days`` of being drawn in each arm, the uplift and its p-value.
 
-    Everyone drawn counts, including persons whom the shop does not know.
+    Everyone drawn counts, including persons whom the shop does not know. Reads ``purchases`` twice.
     """
     drawn = assignments(contacts)
-    purchases = materialize(customer_orders(orders, customers).drop("customer_state"), "purchases")
     in_window = f"{PURCHASED_AT} > assigned_at AND {PURCHASED_AT} <= assigned_at + INTERVAL {window_days} DAYS"
     converted = (
         lookup(purchases, drawn, PERSON)

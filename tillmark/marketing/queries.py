@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.marketing import audiences, cross_sell, experiments
 from tillmark.schema import CAMPAIGN_CONTACTS, PERSON
 from tillmark.segmentation import rfm
-from tillmark.segmentation.purchases import customer_orders
+from tillmark.segmentation.purchases import purchases_of, stored_purchases
 from tillmark.segmentation.queries import delivered_orders, reactivation_rates, rfm_customer_segments
 from tillmark.segmentation.views import CustomerBase
 from tillmark.sources.scratch import materialize
@@ -14,7 +14,7 @@ from tillmark.sources.shop import open_shop
 
 def second_order_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-time buyers who are due for an offer, 30 to 60 days after their purchase."""
-    totals = materialize(rfm.customer_totals(delivered_orders(spark, data_dir)), "customer_totals")
+    totals = materialize(rfm.customer_totals(delivered_orders(spark, data_dir)), rfm.TOTALS)
     return audiences.second_order_audience(rfm.score_customers(rfm.rfm_values(totals)))
 
 
@@ -33,7 +33,7 @@ def reactivation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of categories that share buyers, with confidence and lift."""
     shop = open_shop(spark, data_dir)
-    bought = cross_sell.purchased_categories(customer_orders(shop.orders, shop.customers), shop)
+    bought = cross_sell.purchased_categories(purchases_of(shop, with_payments=False), shop)
     matrix = cross_sell.co_purchases(cross_sell.category_sets(bought), cross_sell.category_names(shop))
     return cross_sell.category_cross_sell(matrix)
 
@@ -52,4 +52,5 @@ def campaign_detectable_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each campaign raised the 90-day purchase rate above that of its control group."""
     shop = open_shop(spark, data_dir)
-    return experiments.campaign_ab_test(shop.table(CAMPAIGN_CONTACTS.name), shop.orders, shop.customers)
+    purchases = stored_purchases(shop, with_payments=False, without=["order_id", "customer_state"])
+    return experiments.campaign_ab_test(shop.table(CAMPAIGN_CONTACTS.name), purchases)

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.arithmetic import ratio
 from tillmark.functions.expressions import first_match, literal, named
 from tillmark.schema import PERSON
-from tillmark.segmentation.purchases import delivered_orders
-from tillmark.segmentation.rfm import rfm_customer_segments
+from tillmark.segmentation.rfm import segments_of
 from tillmark.sources.scratch import materialize
 from tillmark.sources.shop import Shop
 from tillmark.sources.snapshots import Snapshot
@@ -120,8 +119,7 @@ def learn_clusters(customers: DataFrame, k: int = 6, seed: int = 0) -> ClusterMo
 
 def train_customer_clusters(shop: Shop, model_dir: str) -> DataFrame:
     """Fit and save six clusters, and return each customer's cluster beside their segment."""
-    segments = rfm_customer_segments(delivered_orders(shop.orders, shop.customers, shop.payments))
-    customers = segments.select(PERSON, "recency", "monetary", "segment")
+    customers = segments_of(shop).select(PERSON, "recency", "monetary", "segment")
     model = learn_clusters(customers)
     model.save(shop.spark, model_dir)
     return model.assign(customers)

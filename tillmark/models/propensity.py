@@ -14,7 +14,7 @@ from tillmark.operators.reshaping import literal_table
 from tillmark.quality.products import product_categories
 from tillmark.retention.cohorts import REPEAT_WINDOW_DAYS, orders_per_customer
 from tillmark.schema import ITEMS, PAYMENTS, PERSON
-from tillmark.segmentation.purchases import anchor_date, customer_orders
+from tillmark.segmentation.purchases import anchor_date, purchases_of
 from tillmark.sources.scratch import materialize
 from tillmark.sources.shop import Shop
 
@@ -47,7 +47,7 @@ def first_order_features(shop: Shop) -> DataFrame:
         {"category": "categories", "method": "methods"},
     )
     return (
-        orders_per_customer(customer_orders(shop.orders, shop.customers))
+        orders_per_customer(purchases_of(shop, with_payments=False))
         .join(contents, "first_order_id", "left")
         .join(payment, "first_order_id", "left")
         .selectExpr(PERSON, f"{described} AS tokens", "first_purchase", "days_to_second", "last_purchase")

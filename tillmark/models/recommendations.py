@@ -9,7 +9,7 @@ from tillmark.marketing.cross_sell import category_names, co_purchases, named_ca
 from tillmark.models.training import Quality, is_held_out
 from tillmark.operators.joins import lookup
 from tillmark.schema import PERSON
-from tillmark.segmentation.purchases import PURCHASED_AT, customer_orders
+from tillmark.segmentation.purchases import PURCHASED_AT, purchases_of
 from tillmark.sources.scratch import materialize
 from tillmark.sources.shop import Shop
 from tillmark.sources.snapshots import Snapshot
@@ -30,7 +30,7 @@ def known_histories(shop: Shop) -> DataFrame:
         .agg(*named(basket="sort_array(collect_set(category))"))
     )
     return (
-        customer_orders(shop.orders, shop.customers)
+        purchases_of(shop, with_payments=False)
         .join(contents, "order_id", "left")
         .selectExpr("*", "explode_outer(basket) AS category")
         .groupBy(PERSON)

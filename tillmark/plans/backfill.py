@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillmark.segmentation.history import monthly_segments, purchase_months
-from tillmark.segmentation.purchases import delivered_orders
-from tillmark.sources.scratch import materialize
+from tillmark.segmentation.purchases import stored_purchases
 from tillmark.sources.shop import Shop
 from tillmark.sources.snapshots import Snapshot
 
@@ -19,8 +18,7 @@ def backfill_segments(shop: Shop, history_dir: str, months: Sequence[dt.date] |
 
     The table is partitioned by month, and months that are not redone keep their files. Returns all of it.
     """
-    bought = delivered_orders(shop.orders, shop.customers, shop.payments).drop("order_id", "customer_state")
-    purchases = materialize(bought, "purchases")
+    purchases = stored_purchases(shop, without=["order_id", "customer_state"])
     active = purchase_months(purchases)
     wanted = active if months is None else [month.replace(day=1) for month in months]
 

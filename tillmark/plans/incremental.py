@@ -9,16 +9,13 @@ from pyspark.sql import DataFrame
 from tillmark.operators.joins import lookup
 from tillmark.plans.order_merge import STORED_COLUMNS, effective_updates, initial_orders
 from tillmark.schema import ORDERS, PERSON
-from tillmark.segmentation.purchases import delivered_orders
-from tillmark.segmentation.rfm import SEGMENT_COLUMNS, customer_totals, rfm_values, score_customers
+from tillmark.segmentation.purchases import delivered_orders, purchases_of
+from tillmark.segmentation.rfm import SCORES, SEGMENT_COLUMNS, TOTALS, customer_totals, rfm_values, score_customers
 from tillmark.session import run_together
 from tillmark.sources.scratch import materialize
 from tillmark.sources.shop import Shop
 from tillmark.sources.snapshots import DELETED, Snapshot
 
-TOTALS = "customer_totals"
-SCORES = "rfm_customer_segments"
-
 
 def _rescore(stored: Snapshot) -> DataFrame:
     return score_customers(rfm_values(stored.read(TOTALS))).select(*SEGMENT_COLUMNS)
@@ -27,7 +24,7 @@ def _rescore(stored: Snapshot) -> DataFrame:
 def build_scores(shop: Shop, store_dir: str) -> Snapshot:
     """Store the orders, the per-person totals and the scores that later refreshes start from."""
     draft = Snapshot.current(shop.spark, store_dir).draft()
-    totals = customer_totals(delivered_orders(shop.orders, shop.customers, shop.payments))
+    totals = customer_totals(purchases_of(shop))
     run_together(shop.spark, draft.replace, {ORDERS.name: initial_orders(shop.orders), TOTALS: totals})
     draft.replace(SCORES, _rescore(draft).selectExpr("*", "string(NULL) AS previous_segment"))
     return draft.publish()

@@ -12,6 +12,8 @@ from tillmark.operators.reshaping import stack_tables
 from tillmark.plans.cleaning import clean_file_paths, read_clean_files
 from tillmark.quality.constraints import validate
 from tillmark.schema import CLEAN_TABLES, ITEMS, LOAD_LEVELS, PAYMENTS, REVIEWS
+from tillmark.segmentation.purchases import PURCHASES, delivered_orders
+from tillmark.segmentation.rfm import SCORES, rfm_customer_segments
 from tillmark.segmentation.views import register_views
 from tillmark.session import run_together
 from tillmark.sources.files import Files
@@ -47,6 +49,7 @@ def publish_snapshot(
     """Write the seven typed tables, parents first, check every constraint, and publish all or none.
 
     The CSV is parsed once; the checks then read just the columns they need from the unpublished Parquet.
+    The purchases and scores, from which every view and report starts, are published along with the tables.
     A load that stopped can simply be run again: tables that it finished from the same files are kept.
     """
     paths = clean_file_paths(spark, clean_dir)
@@ -62,6 +65,9 @@ def publish_snapshot(
         run_together(spark, write, {spec.name: typed[spec.name] for spec in level})
     written = {name: draft.read(name) for name in CLEAN_TABLES}
     validate(written)
+    loaded = Shop.of(draft)
+    draft.replace(PURCHASES, delivered_orders(loaded.orders, loaded.customers, loaded.payments))
+    draft.replace(SCORES, rfm_customer_segments(draft.read(PURCHASES)))
     published = draft.publish(row_counts=dict(row_counts(written).collect()))
     logger.info("version %d of %s: %s", published.version, warehouse_dir, published.progress["row_counts"])
     return published
@@ -69,7 +75,7 @@ def publish_snapshot(
 
 def load_warehouse(spark: SparkSession, clean_dir: str, warehouse_dir: str) -> dict[str, DataFrame]:
     """Publish the cleaned tables and define the four views over them by name; returns those views."""
-    return register_views(Shop(spark, publish_snapshot(spark, clean_dir, warehouse_dir).read))
+    return register_views(Shop.of(publish_snapshot(spark, clean_dir, warehouse_dir)))
 
 
 def audit_warehouse(spark: SparkSession, warehouse_dir: str, views: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.plans import backfill, exporting, incremental, order_merge, reporting
 from tillmark.schema import ORDER_UPDATES, ORDERS
 from tillmark.segmentation import history
+from tillmark.segmentation.rfm import SCORES
 from tillmark.segmentation.views import CustomerBase, register_views
 from tillmark.sources.scratch import scratch_path
 from tillmark.sources.shop import open_shop
@@ -52,4 +53,4 @@ def incremental_rfm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the scores, refresh them from the change feed, and show each person's segment before and after."""
     shop, store_dir = open_shop(spark, data_dir), scratch_path(spark, "scores")
     incremental.build_scores(shop, store_dir)
-    return incremental.refresh_scores(shop, shop.table(ORDER_UPDATES.name), store_dir).read(incremental.SCORES)
+    return incremental.refresh_scores(shop, shop.table(ORDER_UPDATES.name), store_dir).read(SCORES)

@@ -12,7 +12,7 @@ from tillmark.retention import cohorts, first_review
 from tillmark.schema import PERSON
 from tillmark.segmentation import categories, geography, reports
 from tillmark.segmentation.checks import require_sound_scores
-from tillmark.segmentation.purchases import DELIVERED, delivered_orders
+from tillmark.segmentation.purchases import DELIVERED, purchases_of
 from tillmark.segmentation.rfm import SEGMENTS
 from tillmark.segmentation.views import CustomerBase
 from tillmark.session import run_together
@@ -57,7 +57,7 @@ def _publish(spark: SparkSession, sections: Mapping[str, DataFrame], output_dir:
 def data_profile_report(shop: Shop, output_dir: str) -> DataFrame:
     """Profile the raw tables, leaving them as they are; publish ten sections and return one row of headlines."""
     raw, values = orders.raw_tables(shop), orders.stored_order_values(shop)
-    purchases = delivered_orders(shop.orders, shop.customers, shop.payments)
+    purchases = purchases_of(shop)
     sections = {
         "table_overview": tables.table_overview(raw),
         "missing_by_column": tables.missing_by_column(raw),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.profiling import orders, tables
-from tillmark.segmentation.purchases import customer_orders, delivered_orders, scoped_order_values
+from tillmark.segmentation.purchases import purchases_of, scoped_order_values
 from tillmark.sources.shop import open_shop
 
 
@@ -62,7 +62,7 @@ def order_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_per_customer_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many persons ordered once, twice, three times or more often."""
     shop = open_shop(spark, data_dir)
-    return orders.orders_per_customer_shares(delivered_orders(shop.orders, shop.customers, shop.payments))
+    return orders.orders_per_customer_shares(purchases_of(shop))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,4 +74,4 @@ def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct buyers by month and state, with their totals."""
     shop = open_shop(spark, data_dir)
-    return orders.approx_active_customers(customer_orders(shop.orders, shop.customers))
+    return orders.approx_active_customers(purchases_of(shop, with_payments=False))

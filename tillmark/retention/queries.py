@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.retention import cohorts, first_review
 from tillmark.schema import PERSON
-from tillmark.segmentation.purchases import customer_orders, delivered_orders
+from tillmark.segmentation.purchases import purchases_of
 from tillmark.sources.shop import Shop, open_shop
 
 
@@ -26,7 +26,7 @@ def repeat_rate_90_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's new customers who buy in each later month."""
     shop = open_shop(spark, data_dir)
-    return cohorts.cohort_retention_matrix(customer_orders(shop.orders, shop.customers))
+    return cohorts.cohort_retention_matrix(purchases_of(shop, with_payments=False))
 
 
 def second_order_survival(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +53,8 @@ def first_review_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _customers(shop: Shop) -> DataFrame:
-    return cohorts.orders_per_customer(customer_orders(shop.orders, shop.customers))
+    return cohorts.orders_per_customer(purchases_of(shop, with_payments=False))
 
 
 def _outcomes(shop: Shop) -> DataFrame:
-    purchases = delivered_orders(shop.orders, shop.customers, shop.payments)
-    return first_review.first_review_outcomes(purchases, shop.reviews)
+    return first_review.first_review_outcomes(purchases_of(shop), shop.reviews)

@@ -14,7 +14,10 @@ from tillmark.functions.arithmetic import money, money_sum
 from tillmark.functions.expressions import is_in, named
 from tillmark.operators.joins import lookup
 from tillmark.schema import ITEMS, PAYMENTS, PERSON
+from tillmark.sources.scratch import materialize
+from tillmark.sources.shop import Shop
 
+PURCHASES = "purchases"
 DELIVERED = "delivered"
 PURCHASED_AT = "order_purchase_timestamp"
 
@@ -91,6 +94,21 @@ def delivered_orders(
     )
 
 
+def purchases_of(shop: Shop, with_payments: bool = True) -> DataFrame:
+    """A shop's purchases: read from its warehouse, or else derived, without payments if they are not needed."""
+    if PURCHASES in shop.published:
+        return shop.table(PURCHASES)
+    if with_payments:
+        return delivered_orders(shop.orders, shop.customers, shop.payments)
+    return customer_orders(shop.orders, shop.customers)
+
+
+def stored_purchases(shop: Shop, with_payments: bool = True, without: Sequence[str] = ()) -> DataFrame:
+    """:func:`purchases_of`, less some columns, as a table that is cheap to read more than once."""
+    purchases = purchases_of(shop, with_payments).drop(*without)
+    return purchases if PURCHASES in shop.published else materialize(purchases, PURCHASES)
+
+
 def anchor_date(df: DataFrame, column: str = PURCHASED_AT) -> dt.date | None:
     """The date of the latest purchase, which stands in for today so that results never depend on the clock."""
     return df.selectExpr(f"date(max({column}))").first()[0]

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.schema import PERSON
 from tillmark.segmentation import categories, checks, geography, history, purchases, reports, rfm, views
-from tillmark.sources.scratch import materialize
 from tillmark.sources.shop import open_shop
 
 # A tenth of the rank error of 0.001 that the approximate scores promise.
@@ -13,8 +12,7 @@ _SKETCHED = rfm.Scoring(rank_error=0.0001)
 
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases behind every customer analysis, with their person, state and paid value."""
-    shop = open_shop(spark, data_dir)
-    return purchases.delivered_orders(shop.orders, shop.customers, shop.payments)
+    return purchases.purchases_of(open_shop(spark, data_dir))
 
 
 def payment_item_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +30,7 @@ def rfm_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's recency, frequency and monetary scores, and their segment."""
-    return rfm.rfm_customer_segments(delivered_orders(spark, data_dir))
+    return rfm.segments_of(open_shop(spark, data_dir))
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +121,7 @@ def freight_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons who ordered to several states, although their revenue is credited to just one."""
-    shop = open_shop(spark, data_dir)
-    return geography.state_movers(purchases.customer_orders(shop.orders, shop.customers))
+    return geography.state_movers(purchases.purchases_of(open_shop(spark, data_dir), with_payments=False))
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,5 +155,5 @@ def _paying_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _then_and_now(spark: SparkSession, data_dir: str) -> DataFrame:
-    bought = delivered_orders(spark, data_dir).drop("order_id", "customer_state")
-    return history.then_and_now(materialize(bought, "purchases"))
+    bought = purchases.stored_purchases(open_shop(spark, data_dir), without=["order_id", "customer_state"])
+    return history.then_and_now(bought)

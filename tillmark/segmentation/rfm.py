@@ -17,8 +17,13 @@ from tillmark.functions.dates import days_between
 from tillmark.functions.expressions import first_match, literal, named
 from tillmark.operators.ranking import quantile_score
 from tillmark.schema import PERSON
-from tillmark.segmentation.purchases import PURCHASED_AT, anchor_date
+from tillmark.segmentation.purchases import PURCHASED_AT, anchor_date, purchases_of
 from tillmark.sources.scratch import materialize
+from tillmark.sources.shop import Shop
+
+# The names under which jobs publish the per-person totals and the scored customers.
+TOTALS = "customer_totals"
+SCORES = "rfm_customer_segments"
 
 N_SCORES = 5
 
@@ -113,7 +118,7 @@ def customer_totals(purchases: DataFrame) -> DataFrame:
 
 def stored_totals(purchases: DataFrame) -> DataFrame:
     """The columns of :func:`customer_totals` that scoring reads, computed now and kept in scratch space."""
-    return materialize(customer_totals(purchases).drop("last_order_id", "n_purchases"), "customer_totals")
+    return materialize(customer_totals(purchases).drop("last_order_id", "n_purchases"), TOTALS)
 
 
 def rfm_values(totals: DataFrame) -> DataFrame:
@@ -171,3 +176,8 @@ def rfm_customer_segments(purchases: DataFrame, scoring: Scoring = DEFAULT_SCORI
     table, cheap to use in any number of reports.
     """
     return score_customers(rfm_values(stored_totals(purchases)), scoring).select(*SEGMENT_COLUMNS)
+
+
+def segments_of(shop: Shop) -> DataFrame:
+    """A shop's :func:`rfm_customer_segments`: as published with it, or else computed now."""
+    return shop.table(SCORES) if SCORES in shop.published else rfm_customer_segments(purchases_of(shop))

@@ -10,9 +10,8 @@ from tillmark.functions.expressions import named
 from tillmark.operators.joins import lookup
 from tillmark.quality.products import product_categories
 from tillmark.schema import ITEMS, PERSON
-from tillmark.segmentation.purchases import delivered_orders
-from tillmark.segmentation.rfm import rfm_customer_segments
-from tillmark.sources.scratch import materialize
+from tillmark.segmentation.purchases import stored_purchases
+from tillmark.segmentation.rfm import SCORES, rfm_customer_segments
 from tillmark.sources.shop import Shop
 
 
@@ -74,8 +73,8 @@ class CustomerBase:
 
     def __init__(self, shop: Shop):
         self.shop = shop
-        self.purchases = materialize(delivered_orders(shop.orders, shop.customers, shop.payments), "purchases")
-        self.segments = rfm_customer_segments(self.purchases)
+        self.purchases = stored_purchases(shop)
+        self.segments = shop.table(SCORES) if SCORES in shop.published else rfm_customer_segments(self.purchases)
 
     @cached_property
     def baskets(self) -> DataFrame:
@@ -96,7 +95,7 @@ class CustomerBase:
     def views(self) -> dict[str, DataFrame]:
         """The four views under their published names."""
         return {
-            "rfm_customer_segments": self.segments,
+            SCORES: self.segments,
             "segment_category_analysis": self.category_analysis,
             "segment_satisfaction": self.satisfaction,
             "segment_geography": self.geography,

@@ -13,11 +13,20 @@ from tillmark.sources.snapshots import Snapshot
 
 
 class Shop:
-    """Tables by name, each opened when it is first asked for."""
+    """Tables by name, each opened when it is first asked for.
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
+    ``published`` names the tables of a snapshot. A warehouse also keeps purchases and scores there, which
+    spares every later report the work of deriving them.
+    """
+
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], published: Iterable[str] = ()):
         self.spark = spark
         self.table = cache(open_table)
+        self.published = frozenset(published)
+
+    @classmethod
+    def of(cls, snapshot: Snapshot) -> "Shop":
+        return cls(snapshot.spark, snapshot.read, snapshot.tables)
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in names}
@@ -63,7 +72,7 @@ def open_shop(spark: SparkSession, folder: str, file_names: Mapping[str, str] |
     """
     snapshot = Snapshot.current(spark, folder)
     if snapshot.version:
-        return Shop(spark, snapshot.read)
+        return Shop.of(snapshot)
     files, file_names = Files(spark, folder), file_names or {}
 
     def open_table(name: str) -> DataFrame:

@@ -16,19 +16,17 @@ from tillmark.segmentation.purchases import (
     PURCHASED_AT,
     anchor_date,
     completed_orders,
-    customer_orders,
     order_value,
+    stored_purchases,
     with_person,
 )
-from tillmark.segmentation.rfm import SEGMENT_COLUMNS, score_customers, with_recency
-from tillmark.sources.scratch import cached, materialize
+from tillmark.segmentation.rfm import SCORES, SEGMENT_COLUMNS, TOTALS, score_customers, with_recency
+from tillmark.sources.scratch import cached
 from tillmark.sources.shop import open_shop
 from tillmark.sources.snapshots import Draft, Snapshot
 from tillmark.streaming.runner import Stream, fold_into
 
 PAID_ORDERS = "paid_orders"
-TOTALS = "customer_totals"
-SCORES = "rfm_customer_segments"
 FIRST_PURCHASES = "first_purchases"
 
 
@@ -38,8 +36,7 @@ def start_rfm_segments(stream: Stream) -> StreamingQuery:
     ``paid_orders`` remembers which orders have been counted, so that one paid in instalments over several
     batches adds to frequency once.
     """
-    shop = open_shop(stream.spark, stream.data_dir)
-    purchases = materialize(customer_orders(shop.orders, shop.customers), "purchases")
+    purchases = stored_purchases(open_shop(stream.spark, stream.data_dir), with_payments=False)
     anchor = anchor_date(purchases)
 
     def apply(draft: Draft, payments: DataFrame) -> None:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmark.segmentation.rfm import SCORES
 from tillmark.sources.scratch import scratch_path
 from tillmark.sources.snapshots import Snapshot
 from tillmark.streaming import customers, orders, payments
@@ -33,7 +34,7 @@ def stream_reviews_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone's scores and segment once all payments are in."""
-    return _catch_up(customers.start_rfm_segments, spark, data_dir).read(customers.SCORES)
+    return _catch_up(customers.start_rfm_segments, spark, data_dir).read(SCORES)
 
 
 def stream_second_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
