@@ -1,10 +1,13 @@
 """The command line, from raw files to a report."""
 
+import datetime as dt
+
 import pytest
 
 from tests import shops
 from tillmark.catalog import all_queries
-from tillmark.cli import main
+from tillmark.cli import MODELS, main
+from tillmark.session import run_together
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -30,11 +33,13 @@ def test_a_dirty_delivery_is_refused_and_then_goes_in_through_quarantine(tmp_pat
         ["load", clean, warehouse],
         ["export", warehouse, exports],
         ["locate", exports],
+        ["show", accepted, "shop_orders_rejected"],
         ["sql", warehouse, "SELECT sum(monetary) + (SELECT count(*) FROM shop_orders) FROM rfm_customer_segments"],
     ]
     assert [main(step) for step in steps] == [0] * len(steps)
     printed = capsys.readouterr().out
     assert f"segment_geography\t{exports}/v00000001-" in printed
+    assert printed.count("|copy ") == 1 + 14
     assert "2339.00" in printed
 
 
@@ -45,9 +50,32 @@ def test_a_query_can_be_written_to_parquet(spark, example_dir, tmp_path):
 
 @pytest.mark.parametrize(
     "command",
-    ["history --month 2018-07-01", "merge-orders", "refresh-scores", "stream daily-orders", "train recommendations"],
+    ["history --month 2018-07-01", "merge-orders", "refresh-scores", "stream daily-orders"],
 )
 def test_jobs_publish_to_their_output_folder(example_dir, tmp_path, command):
     assert main(["locate", str(tmp_path)]) == 1
     assert main([*command.split(), example_dir, str(tmp_path)]) == 0
     assert main(["locate", str(tmp_path)]) == 0
+
+
+def test_saved_models_apply_to_orders_that_they_have_not_seen(spark, example_dir, tmp_path):
+    tables, bought = shops.worked_example(), dt.datetime(2018, 9, 1)
+    tables["shop_customers"] += [("c-new", "Z", "01151", "town", "??")]
+    tables["shop_orders"] += [("done", "c-new", "delivered", bought), ("open", "c-new", "shipped", bought)]
+    tables["order_items"] += [("done", 1, "p2", "s1")]
+    tables["order_payments"] += [("done", 1, "never seen", 1, 75)]
+    later_dir = shops.write_parquet(tmp_path / "later", tables)
+
+    def train_and_predict(name, _):
+        model_dir, output = str(tmp_path / name), str(tmp_path / f"{name}.parquet")
+        assert main(["predict", name, later_dir, model_dir]) == 1
+        assert main(["train", name, example_dir, model_dir]) == 0
+        assert main(["predict", name, later_dir, model_dir, "--output", output]) == 0
+        return {row[0]: row for row in spark.read.parquet(output).collect()}
+
+    results = run_together(spark, train_and_predict, MODELS)
+    assert results["clusters"]["Z"].cluster_id in range(1, 7)
+    assert 0 < results["repeat-propensity"]["Z"].probability < 1 and "A" not in results["repeat-propensity"]
+    assert results["recommendations"]["Z"].category == "home"
+    assert list(results["delivery-estimates"]) == ["open"]
+    assert 10 <= (results["delivery-estimates"]["open"].promised_date - bought.date()).days <= 30

@@ -38,6 +38,18 @@ def test_the_slower_of_two_writers_is_refused(current):
     assert current().progress == {"writer": "one"}
 
 
+def test_only_folders_that_nothing_needs_are_superseded(spark, current, tmp_path):
+    first, stopped = current().draft(), current().draft()
+    for draft, name in [(first, "kept"), (first, "replaced"), (stopped, "kept")]:
+        draft.replace(name, spark.range(1))
+    second = first.publish().draft()
+    second.replace("replaced", spark.range(2))
+    second.upsert("kept", spark.range(2), ["id"])
+    second.publish().draft().replace("in_progress", spark.range(3))
+    (tmp_path / "various-notes/todo").mkdir(parents=True)
+    assert set(current().superseded_paths()) == {first.new_path("replaced"), stopped.new_path("kept")}
+
+
 def test_an_unpublished_table_is_named_in_the_error(current):
     with pytest.raises(FileNotFoundError, match="absent"):
         current().read("absent")

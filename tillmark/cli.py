@@ -45,14 +45,22 @@ STREAMS = {
     "second-purchases": customers.start_second_purchases,
 }
 
+# How to fit each model, and how to apply it once saved.
 MODELS = {
-    "clusters": clustering.train_customer_clusters,
-    "repeat-propensity": propensity.train_repeat_propensity,
-    "delivery-estimates": promises.train_delivery_estimates,
-    "recommendations": recommendations.train_category_recommendations,
+    "clusters": (clustering.train_customer_clusters, clustering.predict_customer_clusters),
+    "repeat-propensity": (propensity.train_repeat_propensity, propensity.predict_repeat_propensity),
+    "delivery-estimates": (promises.train_delivery_estimates, promises.predict_delivery_estimates),
+    "recommendations": (
+        recommendations.train_category_recommendations,
+        recommendations.predict_category_recommendations,
+    ),
 }
 
 
+def _folder(text: str) -> str:
+    return text.rstrip("/") or text
+
+
 def _file_name(text: str) -> tuple[str, str]:
     table, _, file_name = text.partition("=")
     if table not in INPUT_TABLES or not file_name:
@@ -61,9 +69,11 @@ def _file_name(text: str) -> tuple[str, str]:
 
 
 _ARGUMENTS = {
-    "data_dir": {"help": "a folder with a <table>.parquet or <table>.csv per table, or a published warehouse"},
-    "clean_dir": {"help": "the output folder of `clean`"},
-    "output_dir": {"help": "the folder that the job publishes to"},
+    "data_dir": {"type": _folder, "help": "a folder of <table>.parquet or <table>.csv, or a published warehouse"},
+    "clean_dir": {"type": _folder, "help": "the output folder of `clean`"},
+    "output_dir": {"type": _folder, "help": "the folder that the job publishes to"},
+    "model_dir": {"type": _folder, "help": "the folder of the saved model"},
+    "table": {"help": "the name of a published table, as `locate` lists it"},
     "statement": {"help": "a Spark SQL query"},
     "--file": {
         "type": _file_name,
@@ -75,6 +85,7 @@ _ARGUMENTS = {
     "--month": {"type": dt.date.fromisoformat, "action": "append", "help": "redo only this date's month"},
     "--batches": {"type": int, "default": 3, "help": "how many steps to split the new updates into"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
+    "--superseded": {"action": "store_true", "help": "print the folders that are no longer needed instead"},
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--rows": {"type": int, "default": 50, "help": "how many rows to print without --output"},
 }
@@ -164,7 +175,14 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
 
 def run_train(spark: SparkSession, args: Namespace) -> None:
     """Fit a model and save it."""
-    MODELS[args.name](_shop(spark, args), args.output_dir)
+    train, _ = MODELS[args.name]
+    train(_shop(spark, args), args.model_dir)
+
+
+def run_predict(spark: SparkSession, args: Namespace) -> None:
+    """Apply a saved model to a shop's customers or open orders."""
+    _, predict = MODELS[args.name]
+    _deliver(predict(_shop(spark, args), args.model_dir), args)
 
 
 def run_query(spark: SparkSession, args: Namespace) -> None:
@@ -181,11 +199,20 @@ def run_sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def run_show(spark: SparkSession, args: Namespace) -> None:
+    """Print a Parquet table that a job or stream has published, such as a section of a report."""
+    _deliver(Snapshot.current(spark, args.output_dir).read(args.table), args)
+
+
 def run_locate(spark: SparkSession, args: Namespace) -> None:
     """Print where the current version of each table in an output folder lies."""
     published = Snapshot.current(spark, args.output_dir)
     if not published.version:
         raise FileNotFoundError(f"nothing has been published in {args.output_dir}")
+    if args.superseded:
+        for path in published.superseded_paths():
+            print(path)
+        return
     for name, table in sorted(published.tables.items()):
         for folder in [*table.folders, *table.changes]:
             print(f"{name}\t{published.root}/{folder}")
@@ -223,10 +250,12 @@ def build_parser() -> argparse.ArgumentParser:
     command(run_history, *job, "--month")
     command(run_merge_orders, *job, "--batches")
     command(run_stream, "data_dir", "output_dir", "--interval", names=list(STREAMS))
-    command(run_train, *job, names=list(MODELS))
+    command(run_train, "data_dir", "model_dir", "--file", names=list(MODELS))
+    command(run_predict, "data_dir", "model_dir", "--file", "--output", "--rows", names=list(MODELS))
     command(run_query, "data_dir", "--output", "--rows", names=list(catalog.all_queries()))
     command(run_sql, "data_dir", "statement", "--file", "--output", "--rows")
-    command(run_locate, "output_dir")
+    command(run_show, "output_dir", "table", "--output", "--rows")
+    command(run_locate, "output_dir", "--superseded")
     return parser
 
 

@@ -11,7 +11,7 @@ from tillmark.functions.dates import days_between
 from tillmark.functions.expressions import literal, named, stack
 from tillmark.operators.joins import lookup
 from tillmark.operators.reshaping import in_order, order_by_list
-from tillmark.segmentation.purchases import completed_orders
+from tillmark.segmentation.purchases import scoped_orders
 from tillmark.sources.shop import Shop
 
 DELIVERED_AT = "order_delivered_customer_date"
@@ -25,7 +25,7 @@ DELAY_LABELS = ("> 7 j d'avance", "1-7 j d'avance", "à la date", "1-7 j de reta
 
 def order_delays(orders: DataFrame) -> DataFrame:
     """Delivered orders that have a delivery date, with ``delay_days``; null where nothing was promised."""
-    return completed_orders(orders, [DELIVERED_AT]).selectExpr(
+    return scoped_orders(orders, [DELIVERED_AT]).selectExpr(
         "order_id", "customer_id", f"{DELAY_DAYS} AS delay_days"
     )
 

@@ -11,7 +11,7 @@ from tillmark.functions.dates import days_between, elapsed_days
 from tillmark.functions.expressions import literal, named, stack
 from tillmark.operators.joins import lookup
 from tillmark.operators.reshaping import in_order
-from tillmark.segmentation.purchases import PURCHASED_AT, completed_orders
+from tillmark.segmentation.purchases import PURCHASED_AT, scoped_orders
 from tillmark.sources.shop import Shop
 
 # An order's journey, and what happens between each milestone and the next.
@@ -62,7 +62,7 @@ def route_delivery_times(shop: Shop) -> DataFrame:
     An order counts once for each state that it ships from. The percentiles are exact; they are taken over
     counts per number of days, of which a route has few whatever its volume.
     """
-    durations = completed_orders(shop.orders, [PURCHASED_AT, DELIVERED_AT, PROMISED_AT]).selectExpr(
+    durations = scoped_orders(shop.orders, [PURCHASED_AT, DELIVERED_AT, PROMISED_AT]).selectExpr(
         "order_id",
         "customer_id",
         f"{days_between(PURCHASED_AT, DELIVERED_AT)} AS actual_days",
@@ -105,7 +105,7 @@ def delivery_stage_times(orders: DataFrame) -> DataFrame:
         for number, (stage, (start, end)) in enumerate(zip(STAGES, pairwise(MILESTONES)), start=1)
     ]
     return (
-        completed_orders(orders, [*MILESTONES, PROMISED_AT])
+        scoped_orders(orders, [*MILESTONES, PROMISED_AT])
         .selectExpr(f"{DELAY_DAYS} > 0 AS is_late", stack(["position", "stage", "days"], durations))
         .groupBy("position", "stage")
         .agg(

@@ -20,6 +20,7 @@ from tillmark.sources.scratch import materialize
 from tillmark.sources.shop import Shop
 from tillmark.sources.snapshots import Snapshot
 
+_CUSTOMER_COLUMNS = (PERSON, "recency", "monetary", "segment")
 _AXES = {"x": "double(recency)", "y": "log1p(greatest(double(monetary), 0))"}
 _POINTS_PER_PARTITION = 250_000
 
@@ -119,12 +120,17 @@ def learn_clusters(customers: DataFrame, k: int = 6, seed: int = 0) -> ClusterMo
 
 def train_customer_clusters(shop: Shop, model_dir: str) -> DataFrame:
     """Fit and save six clusters, and return each customer's cluster beside their segment."""
-    customers = segments_of(shop).select(PERSON, "recency", "monetary", "segment")
+    customers = segments_of(shop).select(*_CUSTOMER_COLUMNS)
     model = learn_clusters(customers)
     model.save(shop.spark, model_dir)
     return model.assign(customers)
 
 
+def predict_customer_clusters(shop: Shop, model_dir: str) -> DataFrame:
+    """Place a shop's customers in the saved clusters."""
+    return ClusterModel.load(shop.spark, model_dir).assign(segments_of(shop).select(*_CUSTOMER_COLUMNS))
+
+
 def _cluster_means(assigned: DataFrame) -> tuple[dict[str, Centre], bool]:
     """The mean of each ``cluster_name``, and whether any point has left its ``previous_name``."""
     rows = (

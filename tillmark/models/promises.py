@@ -13,10 +13,10 @@ from tillmark.delivery.delays import DELIVERED_AT
 from tillmark.delivery.logistics import known_states
 from tillmark.functions.dates import days_between
 from tillmark.functions.expressions import literal, named
-from tillmark.models.training import Quality, is_held_out, magnitude, publish_model, tokens
+from tillmark.models.training import Quality, is_held_out, load_model, magnitude, publish_model, tokens
 from tillmark.operators.joins import lookup
 from tillmark.schema import ITEMS
-from tillmark.segmentation.purchases import PURCHASED_AT, completed_orders
+from tillmark.segmentation.purchases import OPEN_STATUSES, PURCHASED_AT, scoped_orders
 from tillmark.sources.scratch import cached, materialize
 from tillmark.sources.shop import Shop
 
@@ -66,7 +66,7 @@ def order_features(orders: DataFrame, shop: Shop) -> DataFrame:
 def past_deliveries(shop: Shop) -> DataFrame:
     """Each delivered order with a plausible duration: ``held_out``, ``actual_days`` and ``tokens``."""
     orders = (
-        completed_orders(shop.orders, [PURCHASED_AT, DELIVERED_AT])
+        scoped_orders(shop.orders, [PURCHASED_AT, DELIVERED_AT])
         .select("order_id", "customer_id", PURCHASED_AT, *named(actual_days=days_between(PURCHASED_AT, DELIVERED_AT)))
         .where("actual_days >= 0")
     )
@@ -131,3 +131,11 @@ def train_delivery_estimates(shop: Shop, model_dir: str) -> DataFrame:
     fitted = fit(counted.where("NOT held_out"))
     model = publish_model(shop.spark, fitted, model_dir, lambda saved: held_out_quality(saved.transform(counted)))
     return model.transform(deliveries).select("order_id", "held_out", "actual_days", "promised_days")
+
+
+def predict_delivery_estimates(shop: Shop, model_dir: str) -> DataFrame:
+    """The saved model's promise, in days and as a date, for every order that is still on its way."""
+    waiting = scoped_orders(shop.orders, [PURCHASED_AT], OPEN_STATUSES)
+    features = order_features(waiting.select("order_id", "customer_id", PURCHASED_AT), shop)
+    promised_date = f"date_add(date({PURCHASED_AT}), int(ceil(promised_days))) AS promised_date"
+    return load_model(shop.spark, model_dir).transform(features).selectExpr("order_id", "promised_days", promised_date)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.dates import days_between
 from tillmark.functions.expressions import literal, named, over
-from tillmark.models.training import Quality, is_held_out, magnitude, publish_model, tokens
+from tillmark.models.training import Quality, is_held_out, load_model, magnitude, publish_model, tokens
 from tillmark.operators.joins import lookup
 from tillmark.operators.reshaping import literal_table
 from tillmark.quality.products import product_categories
@@ -117,3 +117,9 @@ def train_repeat_propensity(shop: Shop, model_dir: str) -> DataFrame:
     labelled = with_labels(materialize(first_order_features(shop), "first_orders"))
     model = publish_model(shop.spark, fit(labelled), model_dir, lambda m: held_out_quality(score(m, labelled)))
     return score(model, labelled).drop("tokens")
+
+
+def predict_repeat_propensity(shop: Shop, model_dir: str) -> DataFrame:
+    """The saved model's probability for everyone who has bought just once so far."""
+    one_time = first_order_features(shop).where("days_to_second IS NULL")
+    return score(load_model(shop.spark, model_dir), one_time).select(PERSON, "first_purchase", "probability")

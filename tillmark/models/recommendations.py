@@ -5,7 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 
 from tillmark.functions.expressions import named
-from tillmark.marketing.cross_sell import category_names, co_purchases, named_categories
+from tillmark.marketing.cross_sell import (
+    category_names,
+    category_sets,
+    co_purchases,
+    named_categories,
+    purchased_categories,
+)
 from tillmark.models.training import Quality, is_held_out
 from tillmark.operators.joins import lookup
 from tillmark.schema import PERSON
@@ -58,7 +64,7 @@ def best_new_categories(sets: DataFrame, matrix: DataFrame, k: int = 3) -> DataF
     according to the co-purchase ``matrix``. Ties go to the more popular candidate.
     """
 
-    def top(order: str) -> str:
+    def best_by(order: str) -> str:
         return f"slice(sort_array(collect_list(struct({order}, to_category))), 1, {k}).to_category"
 
     owned = sets.select("categories").distinct().selectExpr("*", "explode(categories) AS from_category")
@@ -68,7 +74,7 @@ def best_new_categories(sets: DataFrame, matrix: DataFrame, k: int = 3) -> DataF
         .groupBy("categories", "to_category", "n_to")
         .agg(*named(affinity="round(sum(n_both / n_from), 12)"))
         .groupBy("categories")
-        .agg(*named(recommended=top("-affinity, -n_to"), popular=top("-n_to")))
+        .agg(*named(recommended=best_by("-affinity, -n_to"), popular=best_by("-n_to")))
     )
 
 
@@ -100,6 +106,17 @@ def train_category_recommendations(shop: Shop, model_dir: str) -> DataFrame:
     quality = held_out_quality(advised)
     draft.publish(quality=quality)
     logger.info("saved the co-purchases to %s; on held-out persons: %s", model_dir, quality)
-    return advised.selectExpr(PERSON, "held_out", "posexplode(recommended) AS (place, category)").selectExpr(
-        PERSON, "place + 1 AS position", "held_out", "category"
-    )
+    return _one_per_row(advised).select(PERSON, "position", "held_out", "category")
+
+
+def predict_category_recommendations(shop: Shop, model_dir: str) -> DataFrame:
+    """Three categories per person from the saved matrix, given all that they have bought."""
+    bought = purchased_categories(purchases_of(shop, with_payments=False), shop)
+    matrix = Snapshot.current(shop.spark, model_dir).read(CO_PURCHASES)
+    advised = recommend(materialize(category_sets(bought), "histories"), matrix)
+    return _one_per_row(advised).select(PERSON, "position", "category")
+
+
+def _one_per_row(advised: DataFrame) -> DataFrame:
+    ranked = advised.selectExpr("*", "posexplode(recommended) AS (place, category)")
+    return ranked.selectExpr("*", "place + 1 AS position")

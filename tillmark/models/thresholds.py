@@ -19,7 +19,7 @@ from tillmark.models.clustering import Scaling
 from tillmark.models.training import is_held_out
 from tillmark.operators.ranking import quantile_score
 from tillmark.schema import PERSON
-from tillmark.segmentation.rfm import SEGMENT_RULES, SEGMENTS, assign_segment
+from tillmark.segmentation.rfm import SEGMENTS, assign_segment, segment_of
 from tillmark.sources.scratch import materialize
 
 STEPS = 20
@@ -57,14 +57,6 @@ def grid_sums(customers: DataFrame) -> DataFrame:
     )
 
 
-def _segment_of(r_score: int, m_score: int) -> str:
-    return next(
-        segment
-        for segment, (r_low, r_high), (m_low, m_high) in SEGMENT_RULES
-        if r_low <= r_score <= r_high and m_low <= m_score <= m_high
-    )
-
-
 def best_thresholds(grid: DataFrame) -> Thresholds:
     """The candidate that explains most variance among the customers of :func:`grid_sums` not held out."""
     cells = np.zeros((3, STEPS, STEPS))
@@ -75,7 +67,7 @@ def best_thresholds(grid: DataFrame) -> Thresholds:
     steps = np.arange(1, STEPS + 1)
     # Two 0/1 tables: which band each step is in under each pair of cuts, and which segment two bands make.
     in_band = np.array([np.eye(len(_BAND_SCORES))[np.searchsorted(pair, steps)] for pair in cut_pairs])
-    in_segment = np.array([[[_segment_of(r, m) == s for s in SEGMENTS] for m in _BAND_SCORES] for r in _BAND_SCORES])
+    in_segment = np.array([[[segment_of(r, m) == s for s in SEGMENTS] for m in _BAND_SCORES] for r in _BAND_SCORES])
     # Sum the cells (r, m) through bands (a, b) into segments s, for all recency cuts p and spend cuts q.
     n, x, y = np.einsum("vrm,pra,qmb,abs->vpqs", cells, in_band, in_band, in_segment, optimize=True)
     explained = ((x**2 + y**2) / np.maximum(n, 1)).sum(axis=-1)

@@ -5,12 +5,15 @@ from collections.abc import Callable, Mapping
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tillmark.functions.expressions import is_in
 from tillmark.sources.snapshots import Snapshot
 
 logger = logging.getLogger(__name__)
 
+_MODEL = "model"
+
 Quality = dict[str, float | None]
 
 # Ids are random hexadecimal, so these last digits set a stable quarter of them aside.
@@ -48,18 +51,16 @@ def publish_model(
     What is measured is thus exactly what scoring jobs will load; until then they keep the previous model.
     """
     draft = Snapshot.current(spark, model_dir).draft()
-    path = draft.new_path("model")
+    path = draft.new_path(_MODEL)
     model.save(path)
     saved = PipelineModel.load(path)
     quality = measure(saved)
-    draft.publish(model=path.removeprefix(f"{model_dir}/"), quality=quality)
+    draft.attach(_MODEL, StructType(), [path])
+    draft.publish(quality=quality)
     logger.info("saved a model to %s; on held-out rows: %s", model_dir, quality)
     return saved
 
 
 def load_model(spark: SparkSession, model_dir: str) -> PipelineModel:
     """The model that :func:`publish_model` published last."""
-    published = Snapshot.current(spark, model_dir)
-    if "model" not in published.progress:
-        raise FileNotFoundError(f"no model has been saved to {model_dir}")
-    return PipelineModel.load(f"{model_dir}/{published.progress['model']}")
+    return PipelineModel.load(Snapshot.current(spark, model_dir).path(_MODEL))

@@ -7,7 +7,7 @@ from tillmark.functions.arithmetic import money_sum
 from tillmark.functions.expressions import named
 from tillmark.operators.reshaping import side_by_side
 from tillmark.schema import PERSON
-from tillmark.segmentation.purchases import PURCHASED_AT, completed_orders, order_value, with_person
+from tillmark.segmentation.purchases import PURCHASED_AT, order_value, scoped_orders, with_person
 from tillmark.segmentation.rfm import N_SCORES
 from tillmark.sources.shop import Shop
 
@@ -31,7 +31,7 @@ def check_rfm_invariants(segments: DataFrame) -> DataFrame:
 def delivered_payments(shop: Shop) -> DataFrame:
     """One row: all payments for delivered orders, and the part that no person can be credited with."""
     paid = (
-        completed_orders(shop.orders)
+        scoped_orders(shop.orders)
         .select("order_id", "customer_id", PURCHASED_AT)
         .join(order_value(shop.payments), "order_id")
     )

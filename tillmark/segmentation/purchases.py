@@ -18,18 +18,19 @@ from tillmark.sources.scratch import materialize
 from tillmark.sources.shop import Shop
 
 PURCHASES = "purchases"
-DELIVERED = "delivered"
 PURCHASED_AT = "order_purchase_timestamp"
 
+DELIVERED = "delivered"
+# The statuses of an order that is still expected to arrive.
+OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
+
 
 def filter_status(orders: DataFrame, statuses: Sequence[str] = (DELIVERED,)) -> DataFrame:
     """Orders whose status is exactly one of ``statuses``; case and white space matter."""
     return orders.where(is_in("order_status", statuses))
 
 
-def completed_orders(
-    orders: DataFrame, filled: Sequence[str] = (), statuses: Sequence[str] = (DELIVERED,)
-) -> DataFrame:
+def scoped_orders(orders: DataFrame, filled: Sequence[str] = (), statuses: Sequence[str] = (DELIVERED,)) -> DataFrame:
     """Each order in one of ``statuses`` once, provided that none of the ``filled`` columns is null."""
     complete = " AND ".join(f"{column} IS NOT NULL" for column in filled) or "true"
     return filter_status(orders, statuses).where(complete).dropDuplicates(["order_id"])
@@ -57,7 +58,7 @@ def order_bill(items: DataFrame) -> DataFrame:
 
 def scoped_order_values(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The value and purchase time of each delivered order that has payments, whoever placed it."""
-    return completed_orders(orders).select("order_id", PURCHASED_AT).join(order_value(payments), "order_id")
+    return scoped_orders(orders).select("order_id", PURCHASED_AT).join(order_value(payments), "order_id")
 
 
 def with_person(
@@ -70,7 +71,7 @@ def with_person(
 
 def customer_orders(orders: DataFrame, customers: DataFrame, statuses: Sequence[str] = (DELIVERED,)) -> DataFrame:
     """The purchases: delivered orders with a purchase time and a known person, paid or not."""
-    placed = completed_orders(orders, [PURCHASED_AT], statuses).select("order_id", "customer_id", PURCHASED_AT)
+    placed = scoped_orders(orders, [PURCHASED_AT], statuses).select("order_id", "customer_id", PURCHASED_AT)
     return with_person(placed, customers, orders).select("order_id", PERSON, "customer_state", PURCHASED_AT)
 
 
@@ -80,7 +81,7 @@ def delivered_orders(
     """:func:`customer_orders` with ``n_payments`` and ``order_value``, which is null for an unpaid one."""
     # Payments are joined while orders still lie by order id from dropping copies, which saves a shuffle.
     valued = (
-        completed_orders(orders, [PURCHASED_AT], statuses)
+        scoped_orders(orders, [PURCHASED_AT], statuses)
         .select("order_id", "customer_id", PURCHASED_AT)
         .join(order_value(payments), "order_id", "left")
     )
@@ -124,7 +125,7 @@ def payment_item_mismatches(orders: DataFrame, payments: DataFrame, items: DataF
         WHEN paid < billed THEN 'underpaid'
     END"""
     return (
-        completed_orders(orders)
+        scoped_orders(orders)
         .join(order_value(payments), "order_id", "left")
         .join(order_bill(items), "order_id", "left")
         .selectExpr("order_id", "order_value AS paid", f"{money('goods + freight')} AS billed")

@@ -70,7 +70,7 @@ def segment_profile(segments: DataFrame) -> DataFrame:
     # Recency takes one value per calendar day, so Spark's own median keeps a small buffer; spend does not.
     sizes = segments.groupBy("segment").agg(*named(**_SIZE_AND_VALUE, median_recency="median(recency)"))
     spend = exact_percentiles(segments, "monetary", {"median_monetary": 0.5}, by=["segment"])
-    profile = sizes.join(spend, "segment").selectExpr(
+    profile = sizes.join(spend, "segment", "left").selectExpr(
         "segment",
         "n_customers",
         "median_recency",

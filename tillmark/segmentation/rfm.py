@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tillmark.functions.arithmetic import money_sum
 from tillmark.functions.binning import cut
 from tillmark.functions.dates import days_between
-from tillmark.functions.expressions import first_match, literal, named
+from tillmark.functions.expressions import literal, named
 from tillmark.operators.ranking import quantile_score
 from tillmark.schema import PERSON
 from tillmark.segmentation.purchases import PURCHASED_AT, anchor_date, purchases_of
@@ -109,7 +109,7 @@ def customer_totals(purchases: DataFrame) -> DataFrame:
         )
         .selectExpr(
             "* EXCEPT (latest)",
-            f"latest.{PURCHASED_AT} AS last_purchase",
+            f"date(latest.{PURCHASED_AT}) AS last_purchase_date",
             "latest.order_id AS last_order_id",
             "latest.customer_state",
         )
@@ -131,24 +131,26 @@ def rfm_values(totals: DataFrame) -> DataFrame:
 
 
 def with_recency(totals: DataFrame, anchor: dt.date | None) -> DataFrame:
-    """Add ``recency``, the calendar days from each ``last_purchase`` to ``anchor``, and those two dates."""
+    """Add the ``anchor_date``, and as ``recency`` the days to it from each ``last_purchase_date``."""
     anchor_day = f"date({literal(anchor)})"
-    return totals.selectExpr(
-        "*",
-        "date(last_purchase) AS last_purchase_date",
-        f"{anchor_day} AS anchor_date",
-        f"{days_between('last_purchase', anchor_day)} AS recency",
-    )
+    return totals.select("*", *named(anchor_date=anchor_day, recency=days_between("last_purchase_date", anchor_day)))
+
+
+def segment_of(r_score: int, m_score: int, rules: Sequence[SegmentRule] = SEGMENT_RULES) -> str | None:
+    """The segment of one cell of the score grid, if any rule covers it."""
+    for segment, (r_low, r_high), (m_low, m_high) in rules:
+        if r_low <= r_score <= r_high and m_low <= m_score <= m_high:
+            return segment
+    return None
 
 
 def assign_segment(
     r_score: str = "r_score", m_score: str = "m_score", rules: Sequence[SegmentRule] = SEGMENT_RULES
 ) -> str:
-    """The segment for two score columns; null if either is null."""
-    return first_match(
-        (f"{r_score} BETWEEN {r_low} AND {r_high} AND {m_score} BETWEEN {m_low} AND {m_high}", segment)
-        for segment, (r_low, r_high), (m_low, m_high) in rules
-    )
+    """The segment for two score columns, looked up in the grid of all cells; null if either is null."""
+    scores = range(1, N_SCORES + 1)
+    cells = ", ".join(literal(segment_of(r, m, rules)) for r in scores for m in scores)
+    return f"element_at(array({cells}), {N_SCORES} * ({r_score} - 1) + {m_score})"
 
 
 def score_customers(values: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:

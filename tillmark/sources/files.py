@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 
 class FileInfo(NamedTuple):
+    """A file's full path, its size in bytes and when it was last modified."""
+
     path: str
     size: int
     modified: int
@@ -25,8 +27,12 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, sorted."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or []]
+
     def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those matching a glob pattern."""
+        """The last of :meth:`matches`, without fetching the others."""
         matches = self._fs.globStatus(self._path(pattern))
         return matches[-1].getPath().toString() if matches else None
 

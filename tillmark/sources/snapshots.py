@@ -13,6 +13,7 @@ One writer at a time is assumed.
 
 import dataclasses
 import json
+import re
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -26,6 +27,7 @@ from tillmark.sources.files import Files
 DELETED = "_deleted"
 _VERSION = "_version"
 _MAX_CHANGE_FOLDERS = 16
+_DRAFT_FOLDER = re.compile(r"v(?P<version>\d{8})-[0-9a-f]{8}")
 
 
 @dataclass(frozen=True)
@@ -78,6 +80,24 @@ class Snapshot:
         untouched = rows.join(changes, table.key, "left_anti").select(*rows.columns)
         return untouched.union(changes.where(f"NOT {DELETED}").select(*rows.columns))
 
+    def superseded_paths(self) -> list[str]:
+        """The folders that this version does not need: replaced tables and the leftovers of stopped writers.
+
+        They can be expired once no reader of an older version is running. Drafts of later versions are not
+        listed, as they may still be published.
+        """
+        in_use = {
+            tuple(folder.split("/")[:2]) for table in self.tables.values() for folder in table.folders + table.changes
+        }
+        found = (tuple(path.split("/")[-2:]) for path in Files(self.spark, self.root).matches(f"{self.root}/v*-*/*"))
+        return [
+            f"{self.root}/{draft}/{name}"
+            for draft, name in found
+            if (match := _DRAFT_FOLDER.fullmatch(draft))
+            and int(match["version"]) <= self.version
+            and (draft, name) not in in_use
+        ]
+
     def _table(self, name: str) -> StoredTable:
         if name not in self.tables:
             raise FileNotFoundError(f"{self.root}/{name} has not been published")

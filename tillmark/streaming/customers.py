@@ -15,8 +15,8 @@ from tillmark.schema import ORDERS, PAYMENTS, PERSON
 from tillmark.segmentation.purchases import (
     PURCHASED_AT,
     anchor_date,
-    completed_orders,
     order_value,
+    scoped_orders,
     stored_purchases,
     with_person,
 )
@@ -43,7 +43,8 @@ def start_rfm_segments(stream: Stream) -> StreamingQuery:
         with cached(order_value(payments)) as values, cached(_as_totals(draft, values, purchases)) as gains:
             draft.upsert(PAID_ORDERS, gains.where("frequency = 1").selectExpr("last_order_id AS order_id"), ORDERS.key)
             fold_into(draft, TOTALS, gains, [PERSON], _add_totals)
-        draft.replace(SCORES, score_customers(with_recency(draft.read(TOTALS), anchor)).select(*SEGMENT_COLUMNS))
+        totals = draft.read(TOTALS).selectExpr("*", "date(last_purchase) AS last_purchase_date")
+        draft.replace(SCORES, score_customers(with_recency(totals, anchor)).select(*SEGMENT_COLUMNS))
 
     new_payments = stream.read(PAYMENTS).select(*PAYMENTS.key, "payment_value").dropDuplicates(list(PAYMENTS.key))
     return stream.publish(new_payments, "append", apply)
@@ -90,7 +91,7 @@ def start_second_purchases(stream: Stream) -> StreamingQuery:
             fold_into(draft, FIRST_PURCHASES, histories, [PERSON], merge_histories)
 
     orders = stream.read(ORDERS).select("order_id", "customer_id", "order_status", PURCHASED_AT)
-    return stream.publish(completed_orders(orders, [PURCHASED_AT]), "append", apply)
+    return stream.publish(scoped_orders(orders, [PURCHASED_AT]), "append", apply)
 
 
 def _as_histories(orders: DataFrame, customers: DataFrame) -> DataFrame:

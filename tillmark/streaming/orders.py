@@ -12,7 +12,7 @@ from tillmark.functions.expressions import is_in, literal, named
 from tillmark.operators.reshaping import union_all
 from tillmark.plans.order_merge import latest_updates
 from tillmark.schema import ORDER_UPDATES, ORDERS, REVIEWS
-from tillmark.segmentation.purchases import DELIVERED, PURCHASED_AT, filter_status
+from tillmark.segmentation.purchases import DELIVERED, OPEN_STATUSES, PURCHASED_AT, filter_status
 from tillmark.sources.scratch import cached
 from tillmark.sources.snapshots import Draft, Snapshot
 from tillmark.streaming.runner import Stream
@@ -22,9 +22,6 @@ ORDER_STATES = "order_states"
 REVIEWED_ORDERS = "reviewed_orders"
 DELAY_CELLS = "delay_cells"
 
-# The statuses of an order that is still expected to arrive.
-OPEN_STATUSES = ("created", "approved", "invoiced", "processing", "shipped")
-
 _IS_DELIVERED = f"order_status = {literal(DELIVERED)}"
 _CELL = ("delivery_month", "delay_bin")
 _REVIEW_TOTALS = ("n_reviews", "score_sum", "n_negative")
