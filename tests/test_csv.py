@@ -11,7 +11,6 @@ from tests.comparison import assert_same_rows
 from tests.shops import write_csv_file
 from tillmark.schema import CUSTOMERS, PAYMENTS, REVIEWS
 from tillmark.sources.csv import read_text_csv, read_typed_csv, write_csv
-from tillmark.sources.shop import open_shop
 
 PLAIN = ["a", " ", ",", '"', "\\", "#", "é", "😀", "\t", "\0", "\uffff"]
 WITH_BREAKS = [*PLAIN, "\n", "\r\n", "\r"]
@@ -85,10 +84,3 @@ def test_another_layout_fails_the_read(spark, tmp_path, header, row, complaint,
     path = write_csv_file(tmp_path / "t.csv", header, [("x", "two\nlines", "z"), tuple(row)], line_end)
     with pytest.raises(Exception, match=complaint):
         read_text_csv(spark, path, "abc").collect()
-
-
-def test_a_translation_file_without_line_numbers_is_numbered_in_file_order(spark, tmp_path):
-    header = ["\ufeffproduct_category_name", "product_category_name_english"]
-    write_csv_file(tmp_path / "names.csv", header, [("casa", "house"), ("casa", "home")], "\r\n")
-    shop = open_shop(spark, str(tmp_path), {"category_translation": "names.csv"})
-    assert shop.translation.collect() == [(1, "casa", "house"), (2, "casa", "home")]

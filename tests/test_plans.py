@@ -28,8 +28,8 @@ def test_purchases_reuse_the_partitioning_of_dropping_copies(plan_of):
     assert plan_of("delivered_orders").count("Exchange") == 5
 
 
-def test_scoring_is_a_plain_scan_of_the_totals(plan_of):
-    assert not re.search("Exchange|Window|Join", plan_of("rfm_customer_segments"))
+def test_scores_are_a_plain_scan_that_needs_nothing_held_by_an_executor(plan_of):
+    assert not re.search("Exchange|Window|Join|InMemoryRelation|ExistingRDD", plan_of("rfm_customer_segments"))
 
 
 @pytest.mark.parametrize("name", ["customer_first_orders", "second_order_survival", "cohort_retention_matrix"])

@@ -33,6 +33,7 @@ class Centre(NamedTuple):
     y: float
 
     def squared_distance(self) -> str:
+        """From a row's ``x`` and ``y`` to this centre."""
         dx, dy = f"(x - {literal(self.x)})", f"(y - {literal(self.y)})"
         return f"{dx} * {dx} + {dy} * {dy}"
 
@@ -48,6 +49,7 @@ class Scaling:
 
     @classmethod
     def fit(cls, customers: DataFrame) -> "Scaling":
+        """Measure rows with ``recency`` and ``monetary``."""
         moments = {}
         for axis, value in _AXES.items():
             moments[f"{axis}_mean"] = f"avg({value})"
@@ -85,10 +87,12 @@ class ClusterModel:
         return placed.selectExpr(*customers.columns, "int(nearest) AS cluster_id")
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
+        """Publish the model, which is small enough to go in the manifest itself."""
         Snapshot.current(spark, model_dir).draft().publish(**asdict(self))
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "ClusterModel":
+        """The model that was saved last."""
         saved = Snapshot.current(spark, model_dir).progress
         if "centres" not in saved:
             raise FileNotFoundError(f"no clusters have been saved to {model_dir}")

@@ -14,14 +14,9 @@ def crosstab(df: DataFrame, row: str, column: str, headings: Mapping[object, str
     return df.groupBy(row).agg(*named(n="count(*)", **cells))
 
 
-def chi_square(df: DataFrame, row: str, column: str, correction: bool = True) -> DataFrame:
-    """Pearson's test of independence: one row of ``n``, ``chi_square``, ``dof``, ``p_value``, ``cramers_v``.
-
-    Rows with a null on either side are left out. Yates' ``correction`` applies to two-by-two tables only.
-    The input is reduced to the counts of occupied cells first. An empty cell adds its expected count to the
-    statistic, and that follows from the margins, so the grid is never filled in.
-    """
-    cells = (
+def _occupied_cells(df: DataFrame, row: str, column: str) -> DataFrame:
+    """Each occupied cell of the contingency table, with its margins and its observed and expected count."""
+    return (
         df.where(f"{row} IS NOT NULL AND {column} IS NOT NULL")
         .groupBy(row, column)
         .agg(*named(observed="count(*)"))
@@ -35,6 +30,16 @@ def chi_square(df: DataFrame, row: str, column: str, correction: bool = True) ->
         )
         .selectExpr("*", "row_total / total * column_total AS expected")
     )
+
+
+def chi_square(df: DataFrame, row: str, column: str, correction: bool = True) -> DataFrame:
+    """Pearson's test of independence: one row of ``n``, ``chi_square``, ``dof``, ``p_value``, ``cramers_v``.
+
+    Rows with a null on either side are left out. Yates' ``correction`` applies to two-by-two tables only.
+    The input is reduced to the counts of occupied cells first. An empty cell adds its expected count to the
+    statistic, and that follows from the margins, so the grid is never filled in.
+    """
+    cells = _occupied_cells(df, row, column)
     rows = cells.groupBy(row, "row_total", "total").agg(
         *named(
             of_occupied="sum(pow(observed - expected, 2) / expected)",

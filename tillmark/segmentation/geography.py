@@ -58,15 +58,11 @@ def freight_share_by_state(purchases: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def state_movers(purchases: DataFrame) -> DataFrame:
-    """Persons whose purchases went to several states, and how often the state changed from one to the next.
-
-    A window per person would put all of a reseller's orders in one task. Range partitioning cuts a long
-    history into consecutive stretches instead; moves are counted within each stretch and then at the seams.
-    """
+def _stretches(purchases: DataFrame) -> DataFrame:
+    """Cut each person's history into consecutive stretches, mostly just one, and sum up the moves within each."""
     in_time = f"{PURCHASED_AT}, order_id"
     n_stretches = _STRETCHES_PER_PARTITION * shuffle_partitions(purchases.sparkSession)
-    stretches = (
+    return (
         purchases.where("customer_state IS NOT NULL")
         .repartitionByRange(n_stretches, PERSON, PURCHASED_AT, "order_id")
         .selectExpr("*", "spark_partition_id() AS stretch")
@@ -86,8 +82,17 @@ def state_movers(purchases: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def state_movers(purchases: DataFrame) -> DataFrame:
+    """Persons whose purchases went to several states, and how often the state changed from one to the next.
+
+    A window per person would put all of a reseller's orders in one task. Range partitioning cuts a long
+    history into stretches instead; moves are counted within each stretch and then at the seams.
+    """
     return (
-        stretches.selectExpr("*", f"first_state <> lag(latest_state) {over([PERSON], 'stretch')} AS moved")
+        _stretches(purchases)
+        .selectExpr("*", f"first_state <> lag(latest_state) {over([PERSON], 'stretch')} AS moved")
         .groupBy(PERSON)
         .agg(
             *named(

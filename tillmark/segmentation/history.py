@@ -34,14 +34,10 @@ def _date_array(days: Sequence[dt.date]) -> str:
     return f"CAST(array({', '.join(map(literal, days))}) AS ARRAY<DATE>)"
 
 
-def monthly_segments(purchases: DataFrame, months: Sequence[dt.date]) -> DataFrame:
-    """Each person's ``monetary`` and ``segment`` at the end of each of ``months``, all in one pass.
-
-    Totals change only in months in which a person pays, so only those are shuffled and stored. They are
-    repeated for the months in between inside the scans that rank and score them.
-    """
+def _spells(purchases: DataFrame) -> DataFrame:
+    """A person's running totals, from each month in which they paid until the next such month."""
     in_time = over([PERSON], "valid_from")
-    spells = (
+    return (
         purchases.where("n_payments > 0")
         .groupBy(PERSON, *named(valid_from=period_start(PURCHASED_AT)))
         .agg(*named(last_day=f"max({_DAY})", spent=money_sum("order_value")))
@@ -53,8 +49,16 @@ def monthly_segments(purchases: DataFrame, months: Sequence[dt.date]) -> DataFra
             f"{money(f'sum(spent) {in_time}')} AS monetary",
         )
     )
+
+
+def monthly_segments(purchases: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    """Each person's ``monetary`` and ``segment`` at the end of each of ``months``, all in one pass.
+
+    Totals change only in months in which a person pays, so only those are shuffled and stored. They are
+    repeated for the months in between inside the scans that rank and score them.
+    """
     standings = (
-        materialize(spells, "spend_spells")
+        materialize(_spells(purchases), "spend_spells")
         .selectExpr("*", f"explode({_date_array(months)}) AS month_start")
         .where("month_start >= valid_from AND (valid_until IS NULL OR month_start < valid_until)")
     )

@@ -45,6 +45,7 @@ class Files:
         return sorted(file for file in listed if not file.path.rpartition("/")[2].startswith(("_", ".")))
 
     def read(self, path: str, max_bytes: int | None = None) -> bytes:
+        """A small file, or the first ``max_bytes`` of any file."""
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes))

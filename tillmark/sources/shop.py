@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark import schema
 from tillmark.sources.csv import header_line, read_typed_csv
 from tillmark.sources.files import Files
+from tillmark.sources.parquet import read_typed_parquet
 from tillmark.sources.snapshots import Snapshot
 
 
@@ -26,9 +27,11 @@ class Shop:
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> "Shop":
+        """The tables of one published version."""
         return cls(snapshot.spark, snapshot.read, snapshot.tables)
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        """Open several tables; one that is missing is an error that names its path."""
         return {name: self.table(name) for name in names}
 
     @property
@@ -88,7 +91,7 @@ def open_shop(spark: SparkSession, folder: str, file_names: Mapping[str, str] |
 
 def _read_table(spark: SparkSession, path: str, spec: schema.TableSpec) -> DataFrame:
     if path.endswith(".parquet"):
-        return spark.read.schema(spec.ddl).parquet(path)
+        return read_typed_parquet(spark, path, spec)
     if spec == schema.TRANSLATION and "line_no" not in header_line(spark, path):
         unnumbered = read_typed_csv(spark, path, replace(spec, fields=spec.fields[1:]))
         return unnumbered.selectExpr("monotonically_increasing_id() + 1 AS line_no", "*")
