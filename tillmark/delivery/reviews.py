@@ -21,15 +21,16 @@ REVIEW_FIGURES = {
 }
 
 
+def valid_scores(reviews: DataFrame) -> DataFrame:
+    """The key and score of every review row whose score is on the scale."""
+    lowest, highest = REVIEW_SCORE_RANGE
+    on_scale = reviews.where(f"review_score BETWEEN {lowest} AND {highest}")
+    return on_scale.selectExpr(*REVIEWS.key, "int(review_score) AS review_score")
+
+
 def scored_reviews(reviews: DataFrame, negative_max: int = NEGATIVE_MAX) -> DataFrame:
     """Each pair of review and order with a valid score, once, and whether it ``is_negative``."""
-    lowest, highest = REVIEW_SCORE_RANGE
-    return (
-        reviews.where(f"review_score BETWEEN {lowest} AND {highest}")
-        .selectExpr(*REVIEWS.key, "int(review_score) AS review_score")
-        .distinct()
-        .selectExpr("*", f"review_score <= {negative_max} AS is_negative")
-    )
+    return valid_scores(reviews).distinct().selectExpr("*", f"review_score <= {negative_max} AS is_negative")
 
 
 def order_review_totals(reviews: DataFrame, negative_max: int = NEGATIVE_MAX) -> DataFrame:

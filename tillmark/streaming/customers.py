@@ -15,8 +15,8 @@ from tillmark.schema import ORDERS, PAYMENTS, PERSON
 from tillmark.segmentation.purchases import (
     PURCHASED_AT,
     anchor_date,
+    filter_status,
     order_value,
-    scoped_orders,
     stored_purchases,
     with_person,
 )
@@ -24,7 +24,7 @@ from tillmark.segmentation.rfm import SCORES, SEGMENT_COLUMNS, TOTALS, score_cus
 from tillmark.sources.scratch import cached
 from tillmark.sources.shop import open_shop
 from tillmark.sources.snapshots import Draft, Snapshot
-from tillmark.streaming.runner import Stream, fold_into
+from tillmark.streaming.runner import Stream, first_arrivals, fold_into
 
 PAID_ORDERS = "paid_orders"
 FIRST_PURCHASES = "first_purchases"
@@ -46,8 +46,7 @@ def start_rfm_segments(stream: Stream) -> StreamingQuery:
         totals = draft.read(TOTALS).selectExpr("*", "date(last_purchase) AS last_purchase_date")
         draft.replace(SCORES, score_customers(with_recency(totals, anchor)).select(*SEGMENT_COLUMNS))
 
-    new_payments = stream.read(PAYMENTS).select(*PAYMENTS.key, "payment_value").dropDuplicates(list(PAYMENTS.key))
-    return stream.publish(new_payments, "append", apply)
+    return stream.publish(first_arrivals(stream.read(PAYMENTS).select(*PAYMENTS.key, "payment_value")), apply)
 
 
 def _as_totals(stored: Snapshot, values: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -90,8 +89,8 @@ def start_second_purchases(stream: Stream) -> StreamingQuery:
         with cached(batch) as orders, cached(_as_histories(orders, customers)) as histories:
             fold_into(draft, FIRST_PURCHASES, histories, [PERSON], merge_histories)
 
-    orders = stream.read(ORDERS).select("order_id", "customer_id", "order_status", PURCHASED_AT)
-    return stream.publish(scoped_orders(orders, [PURCHASED_AT]), "append", apply)
+    delivered = filter_status(stream.read(ORDERS)).where(f"{PURCHASED_AT} IS NOT NULL")
+    return stream.publish(first_arrivals(delivered.select("order_id", "customer_id", PURCHASED_AT)), apply)
 
 
 def _as_histories(orders: DataFrame, customers: DataFrame) -> DataFrame:

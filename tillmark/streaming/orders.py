@@ -1,10 +1,10 @@
 """Streams that follow orders: daily volume, overdue deliveries, and reviews by delay."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.delivery.delays import DELAY_DAYS, DELAY_EDGES, DELIVERED_AT, PROMISED_AT
-from tillmark.delivery.reviews import REVIEW_FIGURES, scored_reviews
+from tillmark.delivery.reviews import NEGATIVE_MAX, REVIEW_FIGURES, valid_scores
 from tillmark.functions.arithmetic import percent
 from tillmark.functions.binning import cut
 from tillmark.functions.dates import days_between, period_start
@@ -15,7 +15,7 @@ from tillmark.schema import ORDER_UPDATES, ORDERS, REVIEWS
 from tillmark.segmentation.purchases import DELIVERED, OPEN_STATUSES, PURCHASED_AT, filter_status
 from tillmark.sources.scratch import cached
 from tillmark.sources.snapshots import Draft, Snapshot
-from tillmark.streaming.runner import Stream
+from tillmark.streaming.runner import Stream, first_arrivals, fold_into
 
 DAILY_ORDERS = "daily_orders"
 ORDER_STATES = "order_states"
@@ -29,7 +29,7 @@ _REVIEW_TOTALS = ("n_reviews", "score_sum", "n_negative")
 
 def start_daily_orders(stream: Stream) -> StreamingQuery:
     """Keep ``daily_orders`` current: volume and late deliveries per purchase date, each order counted once."""
-    days = (
+    orders = (
         stream.read(ORDERS)
         .where(f"{PURCHASED_AT} IS NOT NULL")
         .selectExpr(
@@ -38,18 +38,32 @@ def start_daily_orders(stream: Stream) -> StreamingQuery:
             f"{_IS_DELIVERED} AS is_delivered",
             f"{_IS_DELIVERED} AND {DELAY_DAYS} > 0 AS is_late",
         )
-        .dropDuplicates(["order_id"])
-        .groupBy("purchase_date")
-        .agg(*named(n_orders="count(*)", n_delivered="count_if(is_delivered)", n_late="count_if(is_late)"))
+    )
+    return stream.publish(first_arrivals(orders), _apply_orders)
+
+
+def _apply_orders(draft: Draft, orders: DataFrame) -> None:
+    counts = named(n_orders="count(*)", n_delivered="count_if(is_delivered)", n_late="count_if(is_late)")
+    with cached(_sum_days(orders.groupBy("purchase_date").agg(*counts))) as days:
+        fold_into(draft, DAILY_ORDERS, days, ["purchase_date"], _sum_days)
+
+
+def _sum_days(days: DataFrame) -> DataFrame:
+    return (
+        days.groupBy("purchase_date")
+        .agg(*_sums("n_orders", "n_delivered", "n_late"))
         .selectExpr("*", f"{percent('n_late', 'n_delivered')} AS pct_late")
     )
-    return stream.publish(days, "update", lambda draft, rows: draft.upsert(DAILY_ORDERS, rows, ["purchase_date"]))
+
+
+def _sums(*columns: str) -> list[Column]:
+    return named(**{column: f"sum({column})" for column in columns})
 
 
 def start_order_states(stream: Stream) -> StreamingQuery:
     """Keep ``order_states`` current: each order as its winning update describes it."""
     states = latest_updates(stream.read(ORDER_UPDATES))
-    return stream.publish(states, "update", lambda draft, rows: draft.upsert(ORDER_STATES, rows, ORDERS.key))
+    return stream.publish(states, lambda draft, rows: draft.upsert(ORDER_STATES, rows, ORDERS.key))
 
 
 def delivery_alerts(published: Snapshot) -> DataFrame:
@@ -76,8 +90,8 @@ def delivery_alerts(published: Snapshot) -> DataFrame:
 def start_reviews_by_delay(stream: Stream) -> StreamingQuery:
     """Match the order and review streams, and keep review totals per delivery month and delay bin current.
 
-    A stream-to-stream join would buffer every review under its order for ever. Both streams feed one
-    aggregate instead, whose state is a single small row per order, whichever side arrives first.
+    A stream-to-stream join would buffer all of an order's reviews under one key for ever. New rows of both
+    streams are folded into ``reviewed_orders`` instead: one small row per order, whichever side comes first.
     """
     deliveries = (
         filter_status(stream.read(ORDERS))
@@ -88,37 +102,33 @@ def start_reviews_by_delay(stream: Stream) -> StreamingQuery:
         )
         .where("delay_bin IS NOT NULL")
     )
-    matched = (
-        union_all([deliveries, scored_reviews(stream.read(REVIEWS))])
-        .groupBy("order_id")
-        .agg(
-            *named(
-                delivery_month="max(delivery_month)",
-                delay_bin="max(delay_bin)",
-                n_reviews="count(review_score)",
-                score_sum="sum(review_score)",
-                n_negative="count_if(is_negative)",
-            )
-        )
-        .where("delay_bin IS NOT NULL AND n_reviews > 0")
+    news = first_arrivals(union_all([deliveries, valid_scores(stream.read(REVIEWS))])).selectExpr(
+        "order_id",
+        *_CELL,
+        "bigint(review_id IS NOT NULL) AS n_reviews",
+        "bigint(review_score) AS score_sum",
+        f"bigint(review_score <= {NEGATIVE_MAX}) AS n_negative",
     )
-    return stream.publish(matched, "update", _apply_matches)
+    return stream.publish(news, _apply_matches)
 
 
-def _sum_cells(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_CELL).agg(*named(**{total: f"sum({total})" for total in _REVIEW_TOTALS}))
+def _per_order(rows: DataFrame) -> DataFrame:
+    cell = named(**{column: f"max({column})" for column in _CELL})
+    return rows.groupBy("order_id").agg(*cell, *_sums(*_REVIEW_TOTALS))
 
 
 def _apply_matches(draft: Draft, batch: DataFrame) -> None:
-    """Add each changed order's totals to its cell, after taking back what it had contributed so far."""
-    with cached(batch) as changed:
-        changes = changed.drop("order_id")
+    """Fold the batch into its orders, and move each cell by what those orders hold now less what they held."""
+    with cached(_per_order(batch)) as news:
+        order_ids, carried = news.select("order_id"), []
         if REVIEWED_ORDERS in draft.tables:
-            counted = draft.read(REVIEWED_ORDERS, keys=changed.select("order_id"))
-            changes = changes.union(counted.selectExpr(*_CELL, *(f"-{total}" for total in _REVIEW_TOTALS)))
-            changes = changes.union(draft.read(DELAY_CELLS))
-        draft.replace(DELAY_CELLS, _sum_cells(changes))
-        draft.upsert(REVIEWED_ORDERS, changed, ORDERS.key)
+            held = draft.read(REVIEWED_ORDERS, keys=order_ids)
+            taken_back = held.select(*_CELL, *named(**{total: f"-{total}" for total in _REVIEW_TOTALS}))
+            carried = [draft.read(DELAY_CELLS), taken_back]
+        fold_into(draft, REVIEWED_ORDERS, news, ORDERS.key, _per_order)
+        parts = union_all([*carried, draft.read(REVIEWED_ORDERS, keys=order_ids)])
+        cells = parts.where("delay_bin IS NOT NULL").groupBy(*_CELL).agg(*_sums(*_REVIEW_TOTALS))
+        draft.replace(DELAY_CELLS, cells.where("n_reviews > 0"))
 
 
 def reviews_by_month_and_delay(published: Snapshot) -> DataFrame:

@@ -20,7 +20,7 @@ def start_payment_ingest(stream: Stream) -> StreamingQuery:
 
     Of the records sent for one payment, that with the lowest ``record_id`` is kept, even if it comes last.
     """
-    return stream.publish(conform_records(stream.read(CSV_RECORDS), PAYMENTS), "append", _apply_records)
+    return stream.publish(conform_records(stream.read(CSV_RECORDS), PAYMENTS), _apply_records)
 
 
 def _keep_first_sent(payments: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmark.functions.expressions import named
 from tillmark.schema import TableSpec
 from tillmark.sources.files import Files
 from tillmark.sources.snapshots import Draft, Snapshot
@@ -39,8 +40,8 @@ class Stream:
             path = f"{self.data_dir}/{{{spec.name}.parquet}}"
         return self.spark.readStream.schema(spec.ddl).option("maxBytesPerTrigger", self.max_batch_bytes).parquet(path)
 
-    def publish(self, rows: DataFrame, output_mode: str, apply: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
-        """Start the stream; ``apply`` writes one micro-batch of ``rows`` into the target's next version.
+    def publish(self, rows: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
+        """Start the stream; ``apply`` writes a micro-batch's new or changed ``rows`` into the target's next version.
 
         The batch number is published in the same step as the tables. Spark repeats a batch if it stops before
         noting it as done, and that number is how the repeat is recognised.
@@ -57,7 +58,7 @@ class Stream:
             draft.publish(batch_id=batch_id)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.target_dir}/_checkpoint").start()
 
     def published(self) -> Snapshot:
@@ -65,6 +66,22 @@ class Stream:
         return Snapshot.current(self.spark, self.target_dir)
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch in which it first appears.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines them before
+    the shuffle. It reports every row that a batch touches, and one is new if no other batch has seen it.
+    Within a stream, ``current_timestamp`` is the time of the batch, and stays so if the batch is repeated.
+    """
+    return (
+        rows.selectExpr("*", "current_timestamp() AS batch_time")
+        .groupBy(*rows.columns)
+        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def fold_into(
     draft: Draft, name: str, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
 ) -> None:
