@@ -63,6 +63,8 @@ def merge_order_updates(orders: DataFrame, updates: DataFrame, table_dir: str, n
     Each batch is published together with the arrival time that it reaches. Readers never see part of one, and
     a later run, whether after a stop or with a longer feed, carries on from that time.
     """
+    if n_batches < 1:
+        raise ValueError("n_batches must be at least 1")
     stored = Snapshot.current(orders.sparkSession, table_dir)
     if not stored.version:
         draft = stored.draft()
