@@ -41,6 +41,11 @@ def test_scores_and_segments(base):
     )
 
 
+def test_a_missing_score_gives_no_segment(spark):
+    scores = spark.range(4).selectExpr("IF(id < 2, 5, NULL) AS r_score", "IF(id % 2 = 0, 5, NULL) AS m_score")
+    assert [row[0] for row in scores.selectExpr(rfm.assign_segment()).collect()] == ["Champions", None, None, None]
+
+
 def test_segment_rules_and_frequency_thresholds_can_be_replaced(base):
     rules = [rfm.SegmentRule("Big", r_scores=(1, 5), m_scores=(5, 5)), rfm.SegmentRule("Rest", (1, 5), (1, 5))]
     scoring = rfm.Scoring(rules, frequency_edges=[1], frequency_scores=[2, 5])

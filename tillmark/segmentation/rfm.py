@@ -150,7 +150,8 @@ def assign_segment(
     """The segment for two score columns, looked up in the grid of all cells; null if either is null."""
     scores = range(1, N_SCORES + 1)
     cells = ", ".join(literal(segment_of(r, m, rules)) for r in scores for m in scores)
-    return f"element_at(array({cells}), {N_SCORES} * ({r_score} - 1) + {m_score})"
+    # Plain element_at is taken for non-null in ANSI mode, and would make up a segment for a null score.
+    return f"try_element_at(array({cells}), {N_SCORES} * ({r_score} - 1) + {m_score})"
 
 
 def score_customers(values: DataFrame, scoring: Scoring = DEFAULT_SCORING) -> DataFrame:
