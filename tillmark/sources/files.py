@@ -69,3 +69,7 @@ class Files:
         self._fs.mkdirs(folder)
         self._fs.deleteOnExit(folder)
         return folder.toString()
+
+    def remove_folder(self, path: str) -> None:
+        """Remove a scratch folder that this application has made, without waiting for its end."""
+        self._fs.delete(self._path(path), True)

@@ -4,7 +4,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,11 @@ from tillmark.errors import ConfigurationError
 from tillmark.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The folder that materialize wrote for each of its tables. No other folder can be released.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_of_block: ContextVar[list[DataFrame]] = ContextVar("tables_of_block")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -23,11 +30,50 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` now and continue from a Parquet copy of it.
 
     Unlike a cache, the copy outlives lost executors. Later steps read only the columns they need, and the
-    planner knows its true size.
+    planner knows its true size. It lasts until it is released, or else until the application ends.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = scratch_path(spark, label)
+    with single_use_shuffles(spark):
+        df.write.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    _tables_of_block.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned. Any other DataFrame is left alone."""
+    for table in tables:
+        if path := _folders.pop(table, None):
+            Files(table.sparkSession, path).remove_folder(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Release all that this thread materializes within the block, which must store whatever is to last."""
+    token = _tables_of_block.set(tables := [])
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(token)
+        release(*tables)
+
+
+@contextmanager
+def single_use_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of an action as it ends, unless the session has chosen otherwise.
+
+    By default they stay on the executors' disks until a garbage collection happens to find them.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 @contextmanager
