@@ -1,17 +1,20 @@
 """Many-to-one joins that stay balanced when one key holds much of the table."""
 
+import math
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.expressions import is_in, named
+from tillmark.functions.expressions import first_match, is_in, named
 from tillmark.session import shuffle_partitions
 
 _SAMPLE_FRACTION = 0.01
-# A key is hot from one row in this many, which also bounds the number of hot keys.
-_HOT_ONE_IN = 1000
 # Fewer sampled rows than this are chance, or too few to be worth spreading.
 _MIN_SAMPLED_ROWS = 20
-_SALTS_PER_PARTITION = 4
+# Keys are split until no piece is larger than this part of an average partition.
+_PIECES_PER_PARTITION = 4
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -20,17 +23,33 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that hold a thousandth or more of a sample of the rows."""
+def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
+    """The values of ``key``, null included, that fill over a quarter of an average partition, with their salts.
+
+    A key gets salts in proportion to its share of a sample, rounded up to a power of two. There are at most
+    four such keys for each shuffle partition, and at most eight salts.
+    """
+    pieces = _PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
     counts = (
         df.select(key)
         .sample(_SAMPLE_FRACTION, seed=0)
         .rollup(key)
         .agg(*named(n="count(*)", is_total=f"grouping({key})"))
+        .where(f"n >= {_MIN_SAMPLED_ROWS}")
         .orderBy(["is_total", "n"], ascending=False)
-        .take(1 + _HOT_ONE_IN)
+        .take(1 + pieces)
     )
-    return [row[key] for row in counts[1:] if row.n >= max(counts[0].n / _HOT_ONE_IN, _MIN_SAMPLED_ROWS)]
+    sizes = {row[key]: pieces * row.n / counts[0].n for row in counts[1:]}
+    return {value: 2 ** math.ceil(math.log2(size)) for value, size in sizes.items() if size > 1}
+
+
+def salts_of(key: str, hot: Mapping[object, int]) -> str:
+    """The number of salts of a row's ``key``, given the result of :func:`hot_keys`."""
+    by_salts = defaultdict(list)
+    for value, salts in hot.items():
+        by_salts[salts].append(value)
+    cases = [(is_in(key, values), salts) for salts, values in by_salts.items()]
+    return first_match([(f"{key} IS NULL", hot.get(None, 1)), *cases], 1)
 
 
 def lookup(
@@ -39,7 +58,7 @@ def lookup(
     """Join each fact to the row of ``dimension`` with the same ``key``; ``how`` is inner or left.
 
     A dimension small enough to broadcast is broadcast. Otherwise both sides are shuffled, and the facts of
-    hot keys (a best-selling product, a reseller) are salted over all partitions, with only those keys'
+    hot keys (a best-selling product, a reseller) are salted over many partitions, with only those keys'
     dimension rows repeated. The sample that finds them affects balance alone, never the result. Where
     ``facts`` is costly to compute, pass the table that its keys come from as ``keys_from``.
     """
@@ -51,9 +70,8 @@ def lookup(
     if not hot:
         return facts.join(dimension, key, how)
 
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    n_salts = f"IF({key} IS NULL OR {is_in(key, hot)}, {salts}L, 1L)"
+    n_salts = salts_of(key, hot)
     # The partition number spreads even identical rows. Unlike a random number, it is the same on a retry.
     salted_facts = facts.selectExpr("*", f"pmod(xxhash64(*, spark_partition_id()), {n_salts}) AS _salt")
-    repeated_dimension = dimension.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1)) AS _salt")
+    repeated_dimension = dimension.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1L)) AS _salt")
     return salted_facts.join(repeated_dimension, [key, "_salt"], how).drop("_salt")
