@@ -24,6 +24,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The full URI of a path, with its scheme."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def is_file(self, path: str) -> bool:
         return self._fs.isFile(self._path(path))
 
@@ -63,12 +67,16 @@ class Files:
         if self.exists(path) or not self._fs.rename(pending, self._path(path)):
             raise FileExistsError(f"{path} was written by someone else")
 
+    def make_folder(self, path: str) -> str:
+        """Make a folder unless it exists; returns its full URI."""
+        self._fs.mkdirs(self._path(path))
+        return self.qualified(path)
+
     def new_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a fresh, uniquely named folder that is removed again when this application ends."""
-        folder = self._fs.makeQualified(self._path(parent, f"{prefix}-{uuid.uuid4().hex}"))
-        self._fs.mkdirs(folder)
-        self._fs.deleteOnExit(folder)
-        return folder.toString()
+        folder = self.make_folder(f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
 
     def remove_folder(self, path: str) -> None:
         """Remove a scratch folder that this application has made, without waiting for its end."""

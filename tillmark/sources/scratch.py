@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -60,6 +60,15 @@ def temporary_tables() -> Iterator[None]:
         release(*tables)
 
 
+def materialize_step(label: str, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Materialize the result of ``step(*arguments)``, and release the tables that it made on the way."""
+    with temporary_tables():
+        table = materialize(step(*arguments), label)
+        _tables_of_block.get().remove(table)
+    _tables_of_block.get([]).append(table)
+    return table
+
+
 @contextmanager
 def single_use_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of an action as it ends, unless the session has chosen otherwise.
