@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -59,6 +59,34 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int, column: str = "t
             yield batch.slice(start, end - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
+    """Recut batches that are sorted by the numeric ``keys`` so that no group of equal keys is divided."""
+    held, held_key = [], None
+    for batch in filter(len, batches):
+        columns = [batch[key].to_numpy() for key in keys]
+        last_key, last_start = [column[-1] for column in columns], run_offsets(*columns)[-2]
+        if last_key != held_key and (held or last_start):
+            yield pa.concat_batches([*held, batch.slice(0, last_start)])
+            held = []
+        held.append(batch.slice(last_start))
+        held_key = last_key
+    if held:
+        yield pa.concat_batches(held)
+
+
+def map_sorted(
+    df: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str, *then_by: str
+) -> DataFrame:
+    """Have Spark shuffle and sort the rows by ``keys``, then apply ``work`` to many whole groups at a time."""
+    ordered = df.repartition(*keys).sortWithinPartitions(*keys, *then_by)
+    return map_partitions(ordered, lambda batches: map(work, whole_groups(batches, *keys)), schema)
+
+
+def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    """Numeric columns as NumPy arrays."""
+    return [batch[name].to_numpy(zero_copy_only=False) for name in names]
+
+
 def map_blocks(
     df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str, block_bytes: int = MEGABYTE
 ) -> DataFrame:
