@@ -90,12 +90,14 @@ def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFra
     return repeats
 
 
-def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The documents without their :func:`repeated_chunks`, and with a column ``n_removed_lines``.
+def remove_repeated_chunks(
+    docs: DataFrame, chunking: Chunking = Chunking(), count_as: str = "n_removed_lines"
+) -> DataFrame:
+    """The documents without their :func:`repeated_chunks`, with the number of removed lines in column ``count_as``.
 
     The first occurrence of a chunk stays, and so does a line that repeats on its own. Null and empty texts are
     unchanged, and a text that loses all its lines becomes empty. Rows without an id or with the same id are
-    treated as in :func:`one_row_per_id`. Other columns pass through, except for an older ``n_removed_lines``.
+    treated as in :func:`one_row_per_id`. Other columns pass through, unless one is named ``count_as``.
     """
     docs = one_row_per_id(docs)
     repeats = unused_name(docs, "repeats")
@@ -106,7 +108,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     rest = let(rf"array_join(flatten(transform(sequence(0, size({repeats})), k -> {gap})), '\n')", lines=_LINES)
     changes = {
         "text": F.expr(f"IF({repeats} IS NULL, text, {rest})"),
-        "n_removed_lines": F.expr(f"coalesce(aggregate({repeats}.n_lines, 0L, (total, n) -> total + n), 0L)"),
+        count_as: F.expr(f"coalesce(aggregate({repeats}.n_lines, 0L, (total, n) -> total + n), 0L)"),
     }
     found = repeated_chunks(docs.select("doc_id", "text"), chunking).withColumnRenamed("repeats", repeats)
     return docs.join(found, "doc_id", "left").withColumns(changes).drop(repeats)

@@ -3,8 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.functions.expressions import any_of, literal
-from tillmark.llm import host_rules, line_dedup, quality_model
+from tillmark.llm import (
+    decontamination,
+    host_rules,
+    jaccard_join,
+    line_dedup,
+    quality_model,
+    sentence_pieces,
+    token_files,
+)
 from tillmark.llm.documents import held_out, read_table
+from tillmark.llm.word_cache import tokenizer_path
+from tillmark.sources.scratch import scratch_path
+
+# The default tokenizers, which are looked for in TOKENIZER_DIR.
+PIECE_MODEL, BYTE_PAIR_MODEL = "piece_bpe_32k.model", "byte_bpe_50k.json"
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies and its number of links."""
+    return jaccard_join.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    docs = read_table(spark, data_dir, "documents")
+    return sentence_pieces.encode_documents(docs, tokenizer_path(PIECE_MODEL), verify=True)
 
 
 def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +49,19 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds an item of the benchmark, and which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as compressed token ids; from those files, every document's place, length and checksum."""
+    folder = scratch_path(spark, "tokens")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_path(BYTE_PAIR_MODEL))
+    return token_files.read_token_files(spark, folder, with_ids=False)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the blocks of lines that occur earlier in the corpus."""
     return line_dedup.remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
