@@ -45,6 +45,17 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(starts_run(*columns)), len(columns[0]))
 
 
+def row_order(*columns: np.ndarray) -> np.ndarray:
+    """The order of rows of non-negative integers, with as few sorts as 63 bits allow."""
+    keys = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        span = int(column.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * span >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys = keys * span + column
+    return np.argsort(keys)
+
+
 def dense_ids(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Number the distinct values in order of appearance; returns each value's number and the distinct values."""
     encoded = pc.dictionary_encode(values)

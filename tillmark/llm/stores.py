@@ -14,7 +14,7 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"s3:{path}" if scheme == "s3a" else uri)
 
 
-def write_table(uri: str, table: pa.Table, compression: str | None = None) -> None:
+def write_arrow(uri: str, table: pa.Table, compression: str | None = None) -> None:
     """Write an Arrow file that appears whole or not at all, so a task that runs twice does no harm."""
     system, path = locate(uri)
     pending = f"{path}.pending-{uuid.uuid4().hex}"
@@ -24,7 +24,7 @@ def write_table(uri: str, table: pa.Table, compression: str | None = None) -> No
     system.move(pending, path)
 
 
-def read_table(uri: str) -> pa.Table:
+def read_arrow(uri: str) -> pa.Table:
     """An Arrow file. If it is uncompressed and can be mapped, only the pages that are used are ever read."""
     system, path = locate(uri)
     with system.open_input_file(path) as file:

@@ -59,6 +59,11 @@ def blocks(batches: Iterable[pa.RecordBatch], block_bytes: int, column: str = "t
             yield batch.slice(start, end - start)
 
 
+def map_rows(df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+    """Apply ``work`` to one row at a time, for tables whose rows are whole blocks of documents."""
+    return map_partitions(df, lambda batches: (work(b.slice(at, 1)) for b in batches for at in range(len(b))), schema)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by the numeric ``keys`` so that no group of equal keys is divided."""
     held, held_key = [], None
