@@ -10,6 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tillmark.llm.boosted_trees import probability
+
 # Added to a leaf's curvature, so that a leaf with few rows takes a small step.
 _RIDGE = 5.0
 
@@ -37,7 +39,7 @@ class AdditiveModel(NamedTuple):
         log_odds = np.full(features.shape[1], self.intercept)
         for term, table in self.tables.items():
             log_odds += table[tuple(bins[feature] for feature in term)]
-        return _probability(log_odds)
+        return probability(log_odds)
 
 
 def fit_additive_model(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> AdditiveModel:
@@ -80,12 +82,8 @@ class _Booster:
 
     def _advance(self, step: np.ndarray | float) -> None:
         self._log_odds += step
-        probability = _probability(self._log_odds)
-        self._slopes = self._labels - probability, probability * (1 - probability)
-
-
-def _probability(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+        expected = probability(self._log_odds)
+        self._slopes = self._labels - expected, expected * (1 - expected)
 
 
 def _bin_edges(values: np.ndarray, n_bins: int) -> np.ndarray:

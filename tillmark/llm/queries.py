@@ -7,12 +7,17 @@ from tillmark.llm import (
     decontamination,
     host_rules,
     jaccard_join,
+    language_model,
     line_dedup,
+    pii,
     quality_model,
     sentence_pieces,
+    suffix_dedup,
     token_files,
 )
 from tillmark.llm.documents import held_out, read_table
+from tillmark.llm.pii_candidates import BASE_RULES
+from tillmark.llm.pii_examples import planted_examples
 from tillmark.llm.word_cache import tokenizer_path
 from tillmark.sources.scratch import scratch_path
 
@@ -49,6 +54,33 @@ def host_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model that has not seen the held-out tenth."""
+    docs = read_table(spark, data_dir, "documents")
+    model, numbered = language_model.fit_language_model(docs, scratch_path(spark, "model"), ~held_out(10))
+    return language_model.score_blocks(numbered, model).selectExpr(
+        "doc_id",
+        "NOT is_training AS held_out",
+        "n_tokens",
+        "n_known",
+        f"{model.vocabulary.n_tokens}L AS train_tokens",
+        "unigram_score AS base_score",
+        "score",
+        "pow(10, -score / n_tokens) AS perplexity",
+    )
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats earlier strings of 100 bytes, and a digest of what is left."""
+    return suffix_dedup.remove_repeated_strings(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(removed)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it holds an item of the benchmark, and which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -67,6 +99,18 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.remove_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the four strict formats, and all spans to redact."""
+    docs = read_table(spark, data_dir, "documents")
+    base = "filter(spans, span -> span.is_base)"
+    return pii.find_personal_data(docs, pii.fit_detector(planted_examples(docs))).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter({base}, span -> span.kind = '{rule.kind}'))) AS n_{rule.kind}" for rule in BASE_RULES),
+        f"sha2({pii.describe_spans(base)}, 256) AS base_sha256",
+        f"{pii.describe_spans('spans')} AS spans",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score, from a model that has not seen the labels of the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")

@@ -11,7 +11,8 @@ def let(body: str, **values: str) -> str:
     return body
 
 
-def running_sums(numbers: str) -> str:
-    """The running sums of a non-empty array of integers that has a name, in logarithmically many passes."""
-    add_earlier = "transform(sums, (sum, at) -> sum + coalesce(get(sums, at - shiftleft(1, pass)), 0))"
-    return f"aggregate(sequence(0, int(log2(size({numbers})))), {numbers}, (sums, pass) -> {add_earlier})"
+def running(numbers: str, combine: str = "own + earlier") -> str:
+    """The running sums of an array of non-negative integers, or another way to ``combine``, in logarithmic passes."""
+    step = combine.replace("earlier", "coalesce(get(totals, at - shiftleft(1, pass)), 0)")
+    passes = "sequence(0, int(log2(size(terms) + 1)))"
+    return let(f"aggregate({passes}, terms, (totals, pass) -> transform(totals, (own, at) -> {step}))", terms=numbers)
