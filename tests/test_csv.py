@@ -10,10 +10,11 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.shops import write_csv_file
 from tillmark.schema import CUSTOMERS, PAYMENTS, REVIEWS
-from tillmark.sources.csv import read_text_csv, read_typed_csv, write_csv
+from tillmark.sources.csv import MAX_FIELD_CHARACTERS, read_csv_records, read_text_csv, read_typed_csv, write_csv
 
 PLAIN = ["a", " ", ",", '"', "\\", "#", "é", "😀", "\t", "\0", "\uffff"]
-WITH_BREAKS = [*PLAIN, "\n", "\r\n", "\r"]
+WITH_RETURNS = [*PLAIN, "\r"]
+WITH_BREAKS = [*WITH_RETURNS, "\n", "\r\n"]
 
 
 def random_rows(alphabet, n=1500):
@@ -21,25 +22,80 @@ def random_rows(alphabet, n=1500):
     return [tuple("".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in "abc") for _ in range(n)]
 
 
-@pytest.fixture(scope="module")
-def small_splits(spark):
-    """A session in which a file of a few kilobytes counts as large."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
+@pytest.fixture(params=["spark", "small_splits"])
+def session(request):
+    return request.getfixturevalue(request.param)
+
+
+def read_bytes(session, tmp_path, content):
+    (tmp_path / "t.csv").write_bytes(content.encode())
+    return read_text_csv(session, str(tmp_path / "t.csv"), "abc")
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-@pytest.mark.parametrize("alphabet", [PLAIN, WITH_BREAKS], ids=["plain", "multiline"])
-@pytest.mark.parametrize("session", ["spark", "small_splits"])
-def test_any_text_is_read_exactly(request, tmp_path, session, alphabet, line_end):
+@pytest.mark.parametrize("alphabet", [PLAIN, WITH_RETURNS, WITH_BREAKS], ids=["plain", "returns", "multiline"])
+def test_any_text_is_read_exactly(session, tmp_path, alphabet, line_end):
     rows = [*random_rows(alphabet), ("one field longer than a split", "".join(alphabet) * 900, "end")]
     path = write_csv_file(tmp_path / "t.csv", "abc", rows, line_end)
-    text = read_text_csv(request.getfixturevalue(session), path, "abc")
-    assert_same_rows(text.collect(), rows)
-    if session == "small_splits":
-        assert text.rdd.getNumPartitions() > 4
+    assert_same_rows(read_text_csv(session, path, "abc").collect(), rows)
+
+
+def test_a_file_of_whole_lines_is_read_by_splits(small_splits, tmp_path):
+    path = write_csv_file(tmp_path / "t.csv", "abc", random_rows(WITH_RETURNS))
+    assert read_text_csv(small_splits, path, "abc").rdd.getNumPartitions() > 4
+
+
+@pytest.mark.parametrize(
+    ("header", "record", "row"),
+    [
+        ("a,b,c", '1,2,"good\rfast, cheap, nice"', ("1", "2", "good\rfast, cheap, nice")),
+        ("a,b,c", '1,5" screen,3', ("1", '5" screen', "3")),
+        ("A,B,C", '1,"two\nlines",5" screen', ("1", "two\nlines", '5" screen')),
+        ('\ufeff"c",b,a\r', "1,2,\r\n\r\n", (None, "2", "1")),
+    ],
+)
+def test_the_same_bytes_give_the_same_rows_at_any_split_size(session, tmp_path, header, record, row):
+    filler = "x,y,x\n" * 1000
+    rows = read_bytes(session, tmp_path, f"{header}\n{filler}{record}\n{filler}").collect()
+    assert_same_rows(rows, [row, *[tuple("xyx")] * 2000])
+
+
+def test_each_part_has_its_own_header_and_line_ends(session, tmp_path):
+    write_csv_file(tmp_path / "t.csv/part [1].csv", "abc", [tuple("123")])
+    write_csv_file(tmp_path / "t.csv/part%202.csv", "cab", [("x\r\ny", "4", "5")], "\r\n")
+    write_csv_file(tmp_path / "t.csv/part3.csv", "ba", [tuple("76")])
+    (tmp_path / "t.csv/part4.csv").touch()
+    rows = read_text_csv(session, str(tmp_path / "t.csv"), "abc", optional=["c"]).collect()
+    assert_same_rows(rows, [tuple("123"), ("4", "5", "x\r\ny"), ("6", "7", None)])
+
+
+@pytest.mark.parametrize(
+    ("records", "complaint"),
+    [
+        ('1,2,"stray\n' + "x,y,z\n" * 3000, "ends inside a quoted field"),
+        ('1,2,"stray\nx,y,z\n1,2,"quoted"\n1,"two\nlines",3\n', "(?i)malformed|unescaped quote"),
+        ('1,2,"stray\n' + "x,y,z\n" * (MAX_FIELD_CHARACTERS // 5) + '1,2,5"\n', "(?i)malformed|exceeds"),
+    ],
+    ids=["unclosed", "closed by another field", "closed far away"],
+)
+def test_a_stray_quote_is_an_error_and_cannot_gather_a_large_file(session, tmp_path, records, complaint):
+    with pytest.raises(Exception, match=complaint):
+        read_bytes(session, tmp_path, f"a,b,c\n{records}").collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+@pytest.mark.parametrize("first", ['"1", 2,', '1,"two\nlines",'])
+def test_a_lenient_read_keeps_the_text_of_every_record(spark, tmp_path, first, line_end):
+    malformed = ["1,2", "1,2,3,4", "1,2,3,", '"1,2,3"']
+    (tmp_path / "t.csv").write_bytes(line_end.join(["a,b,c", first, *malformed]).encode())
+    records = read_csv_records(spark, str(tmp_path / "t.csv"), "abc").select("record_text", "is_malformed")
+    assert records.collect() == [(first, False), *((text, True) for text in malformed)]
+
+
+def test_cut_fractions_of_a_second_are_reported(spark, tmp_path, caplog):
+    times = [(dt.datetime(2024, 1, 1, microsecond=fraction),) for fraction in (0, 1, 500_000)]
+    assert write_csv(spark.createDataFrame(times, "sent timestamp_ntz"), str(tmp_path / "out")) == 3
+    assert "fraction of a second from 2 value(s) of sent" in caplog.text
 
 
 def test_written_files_are_standard_csv(spark, tmp_path):
@@ -78,7 +134,12 @@ def test_an_unfit_value_fails_the_read_and_is_named(spark, tmp_path, value):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 @pytest.mark.parametrize(
-    ("header", "row", "complaint"), [("acb", "123", "does not conform"), ("abc", "1234", "(?i)malformed")]
+    ("header", "row", "complaint"),
+    [
+        ("abd", "123", "unknown: d; absent: c"),
+        ("abca", "1231", "repeated: a"),
+        ("abc", "1234", "malformed record: 1,2,3,4"),
+    ],
 )
 def test_another_layout_fails_the_read(spark, tmp_path, header, row, complaint, line_end):
     path = write_csv_file(tmp_path / "t.csv", header, [("x", "two\nlines", "z"), tuple(row)], line_end)

@@ -33,6 +33,11 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def optional_columns(self) -> list[str]:
+        """The columns that a CSV file may leave out."""
+        return [field.name for field in self.fields if not field.required]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
@@ -160,7 +165,7 @@ TRANSLATION = TableSpec(
     "category_translation",
     key=("line_no",),
     fields=(
-        Field("line_no", "bigint", required=True),
+        Field("line_no", "bigint"),
         Field("product_category_name"),
         Field("product_category_name_english"),
     ),

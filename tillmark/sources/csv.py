@@ -1,76 +1,161 @@
 """Headed CSV files, read and written so that every value survives the trip.
 
-Fields are separated by commas and may stand in double quotes, with a quote inside doubled. A backslash is
-an ordinary character and nothing is trimmed. A "file" may also be a folder of part files.
+Fields are separated by commas and may stand in double quotes, with a quote inside doubled. A record ends with LF
+or CRLF. A backslash is an ordinary character and nothing is trimmed. A "file" may also be a folder of part files,
+each with a header of its own.
+
+Every file goes through Spark's CSV reader with the same grammar, whatever its size. A file is read by splits if
+each of its lines is a whole record. One with line breaks inside quotes takes a single task, so a large table of
+free text should be delivered in parts, as :func:`write_csv` writes it.
 """
 
-from collections.abc import Mapping, Sequence
+import csv
+import logging
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from tillmark.functions.casting import TIMESTAMP_FORMAT, blank_missing, parse, split_record, unquote
+from tillmark.errors import DataQualityError
+from tillmark.functions.casting import TIMESTAMP_FORMAT, blank_missing, parse, split_record
 from tillmark.functions.expressions import literal, named
-from tillmark.schema import TableSpec
+from tillmark.operators.reshaping import union_all
+from tillmark.schema import TIMESTAMP, TableSpec
 from tillmark.session import run_together
-from tillmark.sources.files import FileInfo, Files
-from tillmark.sources.multiline import has_multiline_records, read_records
+from tillmark.sources.files import Files, exact_pattern
 from tillmark.sources.snapshots import Snapshot
 
-_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+logger = logging.getLogger(__name__)
+
+# A longer field is an error. It keeps a stray quote from drawing the rest of a large file into one value.
+MAX_FIELD_CHARACTERS = 4_000_000
 
-_MAX_HEADER_BYTES = 4096
-# One task may read a file of up to this many ordinary splits whole.
-_MAX_SPLITS_PER_TASK = 4
+_GRAMMAR = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "header": True}
 
+_REST_OF_QUOTED = r'(?:[^"]++|"")*+"'
+_FIELD = rf'(?>"{_REST_OF_QUOTED}|[^",][^,]*+|)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\r?\z"
+_END_OF_RECORD = rf"\A{_REST_OF_QUOTED}(?:,{_FIELD})*+\r?\z"
 
-def header_line(spark: SparkSession, path: str) -> str:
-    """The first line of a CSV file, or of the first part file of a folder; empty if there is none."""
-    files = Files(spark, path)
-    return _first_line(files, files.data_files(path))
 
+class _Layout(NamedTuple):
+    """What files must have in common to be read together."""
 
-def _first_line(files: Files, parts: Sequence[FileInfo]) -> str:
-    start = files.read(parts[0].path, _MAX_HEADER_BYTES) if parts else b""
-    return start.partition(b"\n")[0].decode("utf-8-sig", errors="replace")
+    header: str
+    spans_lines: bool
+    quotes_final_return: bool
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read every field as text. Another header, or a record of another length, fails the read.
+def read_csv_records(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    columns: Sequence[str],
+    optional: Collection[str] = (),
+    strict: bool = False,
+) -> DataFrame:
+    """Every record's ``record_text``, whether it ``is_malformed`` by its number of fields, and ``columns`` as text.
 
-    Spark's multi-line mode is used where it does no harm. It reads each file in a single task, and in a file
-    with CRLF line ends it turns a CRLF inside a field into LF. Files that are large or have such line ends
-    are therefore read by splits, and records that span lines are put together again.
+    Columns are found by each file's header, in any order and case. An unknown or repeated one is an error, and so
+    is an absent one unless it is ``optional``. A ``strict`` read also fails on broken quoting, and saves the
+    work of keeping the text of well-formed records.
     """
-    files = Files(spark, path)
-    if not files.exists(path):
-        raise FileNotFoundError(f"{path} does not exist")
-    parts = files.data_files(path)
-    split_size = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    is_large = any(part.size > _MAX_SPLITS_PER_TASK * split_size for part in parts)
-    by_splits = is_large or _first_line(files, parts).endswith("\r")
-    if by_splits and has_multiline_records(spark, path):
-        return _as_columns(read_records(spark, path), path, columns)
-    return (
-        spark.read.schema(", ".join(f"{column} string" for column in columns))
-        .options(**_QUOTING, header=True, enforceSchema=False, multiLine=not by_splits, mode="FAILFAST")
-        .csv(path)
+    paths = [paths] if isinstance(paths, str) else paths
+    if absent := next((path for path in paths if not Files(spark, path).exists(path)), None):
+        raise FileNotFoundError(f"{absent} does not exist")
+    parts = [
+        _read_files(spark, files, layout, _header_names(layout.header, files[0], columns, optional), strict)
+        for layout, files in _layouts(spark, paths, strict).items()
+    ]
+    nothing = spark.range(0).selectExpr(
+        "string(NULL) AS record_text", "false AS is_malformed", *(f"string(NULL) AS {column}" for column in columns)
     )
-
-
-def _as_columns(records: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
-    def refuse(complaint: str) -> str:
-        return f"raise_error(concat({literal(f'{path}: {complaint}: ')}, text))"
-
-    is_data = f"""CASE
-        WHEN is_header AND replace(text, '"') <> {literal(",".join(columns))} THEN {refuse("header does not conform")}
-        WHEN size(fields) <> {len(columns)} THEN {refuse("malformed record")}
-        ELSE NOT is_header
-    END"""
-    return (
-        records.selectExpr("*", f"explode(array({split_record('text')})) AS fields")
-        .where(is_data)
-        .selectExpr(*(f"{unquote(f'fields[{place}]')} AS {column}" for place, column in enumerate(columns)))
-        .replace("", None)
+    return union_all([nothing.limit(0), *parts])
+
+
+def read_text_csv(
+    spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str], optional: Collection[str] = ()
+) -> DataFrame:
+    """The ``columns`` of :func:`read_csv_records`. A malformed record fails the read."""
+    records = read_csv_records(spark, paths, columns, optional, strict=True)
+    refusal = "raise_error(concat_ws(': ', 'malformed record', record_text))"
+    return records.where(f"IF(is_malformed, {refusal}, true)").select(*columns)
+
+
+def _layouts(spark: SparkSession, paths: Sequence[str], strict: bool) -> dict[_Layout, list[str]]:
+    """Group the files by their layout, which one scan of all their lines, by splits, establishes."""
+    has_quote = """contains(value, '"')"""
+    lines = (
+        spark.read.text(list(map(exact_pattern, paths)), lineSep="\n")
+        .where(r"value NOT IN ('', '\r')")
+        .selectExpr(
+            "value",
+            "_metadata.file_path AS file",
+            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS place",
+            # Reading by splits would skip a line of nothing but blanks and control characters.
+            rf"IF({has_quote}, value RLIKE {literal(_WHOLE_RECORD)}, value RLIKE r'[^\x00- ]') AS is_whole",
+        )
+    )
+    is_odd = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+    may_close = f"({has_quote} AND value RLIKE {literal(_END_OF_RECORD)})"
+    surveyed = lines.groupBy("file").agg(
+        *named(
+            header="min_by(value, place)",
+            spans_lines="NOT every(is_whole)",
+            quotes_final_return=r"""any(endswith(value, '\r"') OR endswith(value, '\r"\r'))""",
+            ends_closed=f"max_by({may_close}, place) FILTER (WHERE NOT is_whole AND {is_odd} OR {may_close})",
+        )
+    )
+    layouts = defaultdict(list)
+    for file, *layout, ends_closed in sorted(surveyed.collect()):
+        if ends_closed is False:
+            if strict:
+                raise DataQualityError(f"{file} ends inside a quoted field")
+            logger.warning("%s ends inside a quoted field, which has swallowed its last lines", file)
+        layouts[_Layout(*layout)].append(unquote(file))
+    return layouts
+
+
+def _header_names(header: str, file: str, columns: Sequence[str], optional: Collection[str]) -> list[str]:
+    names = [name.lower() for name in next(csv.reader([header.replace("\r", "")]))]
+    faults = {
+        "unknown": [name for name in names if name not in list(columns)],
+        "repeated": [column for column in columns if names.count(column) > 1],
+        "absent": [column for column in columns if column not in names and column not in optional],
+    }
+    if any(faults.values()):
+        details = "; ".join(f"{fault}: {', '.join(found)}" for fault, found in faults.items() if found)
+        raise DataQualityError(f"the header of {file} does not conform ({details})")
+    return names
+
+
+def _read_files(spark: SparkSession, files: list[str], layout: _Layout, names: list[str], strict: bool) -> DataFrame:
+    # Spark hands out a record's text only if it does not fit the schema, which some spare columns ensure.
+    with_text = layout.quotes_final_return or not strict
+    spare = [f"spare_{number} boolean" for number in range(3 if with_text else 0)]
+    records = (
+        spark.read.schema(", ".join([*(f"{name} string" for name in names), *spare, "record_text string"]))
+        .options(
+            **_GRAMMAR,
+            multiLine=layout.spans_lines,
+            columnNameOfCorruptRecord="record_text",
+            columnPruning=False,
+            maxCharsPerColumn=MAX_FIELD_CHARACTERS,
+            unescapedQuoteHandling="RAISE_ERROR" if strict else "STOP_AT_DELIMITER",
+        )
+        .csv(list(map(exact_pattern, files)))
+        .where(rf"NOT (record_text <=> '' AND {names[0]} <=> '\r')")
+    )
+    *others, last = names
+    # The CR of a CRLF line end sticks to a last field without quotes. One inside quotes is part of the value.
+    has_line_end = rf"""endswith({last}, '\r') AND endswith(record_text, '\r"') IS NOT TRUE"""
+    has_other_length = f"size({split_record('record_text')}) IS DISTINCT FROM {len(names)}"
+    return records.selectExpr(
+        "record_text",
+        f"{has_other_length if with_text else 'record_text IS NOT NULL'} AS is_malformed",
+        *others,
+        f"IF({has_line_end}, nullif(left({last}, length({last}) - 1), ''), {last}) AS {last}",
     )
 
 
@@ -88,23 +173,28 @@ def conform_types(text: DataFrame, spec: TableSpec) -> DataFrame:
     return present.selectExpr(*(strictly(field.name, field.type) for field in spec.fields))
 
 
-def read_typed_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def read_typed_csv(spark: SparkSession, paths: str | Sequence[str], spec: TableSpec) -> DataFrame:
     """Read a table with its declared types. Nothing is inferred, so zip prefixes keep their leading zeros."""
-    return conform_types(read_text_csv(spark, path, spec.columns), spec)
+    return conform_types(read_text_csv(spark, paths, spec.columns, spec.optional_columns), spec)
 
 
 def write_csv(df: DataFrame, path: str) -> int:
-    """Write a new folder of headed part files, with null as an empty field; returns the rows written."""
+    """Write a new folder of headed part files, with null as an empty field; returns the rows written.
+
+    The format has no fractions of a second. Any that are cut off are counted and logged as a warning.
+    """
     written = Observation()
-    df.observe(written, *named(n_rows="count(*)")).write.options(
-        **_QUOTING,
-        header=True,
-        lineSep="\n",
+    fractions = {name: f"count_if(extract(SECOND FROM {name}) % 1 > 0)" for name, kind in df.dtypes if kind == TIMESTAMP}
+    df.observe(written, *named(n_rows="count(*)", **fractions)).write.options(
+        **_GRAMMAR,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat=TIMESTAMP_FORMAT,
     ).csv(path)
-    return written.get["n_rows"]
+    counts = written.get
+    for name in filter(counts.get, fractions):
+        logger.warning("%s: cut the fraction of a second from %d value(s) of %s", path, counts[name], name)
+    return counts["n_rows"]
 
 
 def publish_csv(spark: SparkSession, tables: Mapping[str, DataFrame], root: str) -> dict[str, int]:

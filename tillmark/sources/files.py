@@ -1,5 +1,6 @@
 """Small file operations through Hadoop's file system layer, so that any URI Spark can read will do."""
 
+import re
 import uuid
 from typing import NamedTuple
 
@@ -14,6 +15,11 @@ class FileInfo(NamedTuple):
     modified: int
 
 
+def exact_pattern(path: str) -> str:
+    """The glob pattern that matches just ``path``. Spark takes every path that it is given for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Files:
     """The file system that holds ``location``."""
 
@@ -41,18 +47,23 @@ class Files:
         return matches[-1].getPath().toString() if matches else None
 
     def data_files(self, path: str) -> list[FileInfo]:
-        """The file at ``path``, or the files that Spark would read from that folder."""
-        listed = (
-            FileInfo(status.getPath().toString(), status.getLen(), status.getModificationTime())
-            for status in self._fs.listStatus(self._path(path))
-        )
-        return sorted(file for file in listed if not file.path.rpartition("/")[2].startswith(("_", ".")))
-
-    def read(self, path: str, max_bytes: int | None = None) -> bytes:
-        """A small file, or the first ``max_bytes`` of any file."""
+        """The file at ``path``, or the files in that folder and below that Spark would not take for hidden."""
+        files = []
+        for status in self._fs.listStatus(self._path(path)):
+            name = status.getPath().toString()
+            if name.rpartition("/")[2].startswith(("_", ".")):
+                continue
+            if status.isDirectory():
+                files += self.data_files(name)
+            else:
+                files.append(FileInfo(name, status.getLen(), status.getModificationTime()))
+        return sorted(files)
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes() if max_bytes is None else stream.readNBytes(max_bytes))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 

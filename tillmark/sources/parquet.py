@@ -1,23 +1,25 @@
 """Delivered Parquet tables."""
 
+from collections.abc import Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import DataQualityError
 from tillmark.schema import TableSpec
+from tillmark.sources.files import exact_pattern
 
 
-def read_typed_parquet(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def read_typed_parquet(spark: SparkSession, paths: Sequence[str], spec: TableSpec) -> DataFrame:
     """Read a table with its declared schema, which spares the job that would infer one.
 
     Spark would fill a misnamed column with nulls, so one file's footer is checked for the names.
     """
-    table = spark.read.schema(spec.ddl).parquet(path)
+    table = spark.read.schema(spec.ddl).parquet(*map(exact_pattern, paths))
     files = table._jdf.inputFiles()
     missing = _missing_columns(spark, files[0], spec) if files else []
     if missing:
-        raise DataQualityError(f"{path} has no column {', '.join(missing)}")
+        raise DataQualityError(f"{files[0]} has no column {', '.join(missing)}")
     return table
 
 

@@ -1,13 +1,13 @@
 """The tables of one marketplace, wherever they are kept."""
 
-from collections.abc import Callable, Iterable, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmark import schema
-from tillmark.sources.csv import header_line, read_typed_csv
+from tillmark.sources.csv import read_typed_csv
 from tillmark.sources.files import Files
 from tillmark.sources.parquet import read_typed_parquet
 from tillmark.sources.snapshots import Snapshot
@@ -17,18 +17,28 @@ class Shop:
     """Tables by name, each opened when it is first asked for.
 
     ``published`` names the tables of a snapshot. A warehouse also keeps purchases and scores there, which
-    spares every later report the work of deriving them.
+    spares every later report the work of deriving them, and its checked keys make ``has_copies`` false.
+    ``path`` gives the file or folder of a table that was delivered as one.
     """
 
-    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame], published: Iterable[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_table: Callable[[str], DataFrame],
+        published: Iterable[str] = (),
+        has_copies: bool = True,
+        path: Callable[[str], str | None] = lambda name: None,
+    ):
         self.spark = spark
         self.table = cache(open_table)
         self.published = frozenset(published)
+        self.has_copies = has_copies
+        self.path = path
 
     @classmethod
     def of(cls, snapshot: Snapshot) -> "Shop":
         """The tables of one published version."""
-        return cls(snapshot.spark, snapshot.read, snapshot.tables)
+        return cls(snapshot.spark, snapshot.read, snapshot.tables, not snapshot.progress.get("keys_checked"))
 
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Open several tables; one that is missing is an error that names its path."""
@@ -78,21 +88,31 @@ def open_shop(spark: SparkSession, folder: str, file_names: Mapping[str, str] |
         return Shop.of(snapshot)
     files, file_names = Files(spark, folder), file_names or {}
 
-    def open_table(name: str) -> DataFrame:
+    def locate(name: str) -> str:
         candidates = [file_names[name]] if name in file_names else [f"{name}.parquet", f"{name}.csv"]
         paths = [f"{folder}/{candidate}" for candidate in candidates]
         path = next(filter(files.exists, paths), None)
         if path is None:
             raise FileNotFoundError(f"table {name} is missing: found no {' or '.join(paths)}")
-        return _read_table(spark, path, schema.INPUT_TABLES[name])
+        return path
 
-    return Shop(spark, open_table)
+    return Shop(spark, lambda name: read_table(spark, locate(name), schema.INPUT_TABLES[name]), path=locate)
 
 
-def _read_table(spark: SparkSession, path: str, spec: schema.TableSpec) -> DataFrame:
-    if path.endswith(".parquet"):
-        return read_typed_parquet(spark, path, spec)
-    if spec == schema.TRANSLATION and "line_no" not in header_line(spark, path):
-        unnumbered = read_typed_csv(spark, path, replace(spec, fields=spec.fields[1:]))
-        return unnumbered.selectExpr("monotonically_increasing_id() + 1 AS line_no", "*")
-    return read_typed_csv(spark, path, spec)
+def is_csv(path: str | None) -> bool:
+    """Whether a delivered table is CSV, as all are whose name does not end in ``.parquet``."""
+    return path is not None and not path.endswith(".parquet")
+
+
+def read_table(spark: SparkSession, path: str, spec: schema.TableSpec, parts: Sequence[str] = ()) -> DataFrame:
+    """The table delivered at ``path``, or just some ``parts`` of it, with its declared types."""
+    if is_csv(path):
+        return with_line_numbers(read_typed_csv(spark, parts or path, spec))
+    return read_typed_parquet(spark, parts or [path], spec)
+
+
+def with_line_numbers(rows: DataFrame) -> DataFrame:
+    """Number the lines of a hand-kept file that should have a ``line_no`` but came without."""
+    if "line_no" not in rows.columns:
+        return rows
+    return rows.withColumn("line_no", F.expr("coalesce(line_no, monotonically_increasing_id() + 1)"))
