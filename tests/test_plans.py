@@ -10,7 +10,6 @@ from tillmark.operators.ranking import cumulative_counts
 from tillmark.quality.constraints import check_keys
 from tillmark.schema import CLEAN_TABLES
 from tillmark.sources.shop import open_shop
-from tillmark.streaming.customers import merge_histories
 
 
 @pytest.fixture
@@ -54,12 +53,3 @@ def test_all_keys_are_checked_in_one_scan_per_table_and_no_join(cluster_spark, e
 def test_records_are_scanned_and_split_once(plan_of, name):
     plan = plan_of(name)
     assert (plan.count("FileScan"), plan.count("regexp_extract_all")) == (1, 1)
-
-
-def test_the_two_earliest_purchases_are_picked_before_the_shuffle(cluster_spark):
-    histories = cluster_spark.range(10).selectExpr(
-        "id % 2 AS customer_unique_id",
-        "1L AS n_orders",
-        "array(struct(id AS order_purchase_timestamp, id AS order_id)) AS earliest",
-    )
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.* 2, Partial", physical_plan(merge_histories(histories)))

@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs. Results are the same in any other session."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -43,6 +45,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value within a block, unless the session has chosen one."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions a shuffle starts out with in this session."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -57,7 +72,7 @@ def run_together(
     """
     with ThreadPoolExecutor(max_workers=max(len(inputs), 1)) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name, value)
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), name, value)
             for name, value in inputs.items()
         }
     return {name: future.result() for name, future in futures.items()}

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
@@ -11,10 +11,10 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.errors import ConfigurationError
+from tillmark.session import setting
 from tillmark.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folder that materialize wrote for each of its tables. No other folder can be released.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -51,7 +51,7 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def temporary_tables() -> Iterator[None]:
-    """Release all that this thread materializes within the block, which must store whatever is to last."""
+    """Release all that is materialized within a block or a function, which must store whatever is to last."""
     token = _tables_of_block.set(tables := [])
     try:
         yield
@@ -69,20 +69,12 @@ def materialize_step(label: str, step: Callable[..., DataFrame], *arguments: obj
     return table
 
 
-@contextmanager
-def single_use_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of an action as it ends, unless the session has chosen otherwise.
+def single_use_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each action in a block as it ends.
 
     By default they stay on the executors' disks until a garbage collection happens to find them.
     """
-    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
 
 
 @contextmanager

@@ -140,6 +140,11 @@ class Draft(Snapshot):
         df.write.parquet(self.new_path(name))
         self.attach(name, df.schema, [self.new_path(name)])
 
+    def append(self, name: str, df: DataFrame) -> None:
+        """Add rows with new keys to a table."""
+        table = self._table(name)
+        self.tables[name] = dataclasses.replace(table, folders=[*table.folders, self._write_changes(name, df)])
+
     def replace_or_resume(self, name: str, df: DataFrame, fingerprint: str) -> None:
         """As :meth:`replace`, but adopt the table if a stopped writer finished it from the same input."""
         files, marker = Files(self.spark, self.root), f"_FINISHED-{fingerprint}"
@@ -166,11 +171,11 @@ class Draft(Snapshot):
         Only ``rows`` are written, so the cost follows the size of the change and not that of the table.
         """
         marked = rows if DELETED in rows.columns else rows.selectExpr("*", f"false AS {DELETED}")
-        if name not in self.tables:
+        table = self.tables.get(name)
+        if not (table and table.folders + table.changes):
             self.replace(name, marked.where(f"NOT {DELETED}").drop(DELETED))
             return
         folder = self._write_changes(name, marked.selectExpr("*", f"{self.version} AS {_VERSION}"))
-        table = self.tables[name]
         self.tables[name] = dataclasses.replace(table, key=list(key), changes=[*table.changes, folder])
         if len(table.changes) >= _MAX_CHANGE_FOLDERS:
             self._compact(name)

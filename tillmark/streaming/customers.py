@@ -1,124 +1,83 @@
 """Streams that keep one row per person current.
 
-Spark's state only drops repeated rows here. The rest runs per micro-batch as ordinary batch work, which can
-salt hot keys and combine a reseller's rows before they are shuffled.
+The fixed tables that name the person enter the stream's state once, so no batch has to scan them again.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.functions.arithmetic import money_sum, position
+from tillmark.functions.arithmetic import money_sum
 from tillmark.functions.dates import days_between
 from tillmark.functions.expressions import named
-from tillmark.operators.joins import lookup
 from tillmark.schema import ORDERS, PAYMENTS, PERSON
-from tillmark.segmentation.purchases import (
-    PURCHASED_AT,
-    anchor_date,
-    filter_status,
-    order_value,
-    stored_purchases,
-    with_person,
-)
+from tillmark.segmentation.purchases import PURCHASED_AT, anchor_date, filter_status, purchases_of
 from tillmark.segmentation.rfm import SCORES, SEGMENT_COLUMNS, TOTALS, score_customers, with_recency
-from tillmark.sources.scratch import cached
 from tillmark.sources.shop import open_shop
-from tillmark.sources.snapshots import Draft, Snapshot
-from tillmark.streaming.runner import Stream, first_arrivals, fold_into
+from tillmark.sources.snapshots import Snapshot
+from tillmark.streaming.runner import RunningStream, Stream, Upserted
+from tillmark.streaming.state import first_arrivals, gain, match_totals, two_least
 
-PAID_ORDERS = "paid_orders"
-FIRST_PURCHASES = "first_purchases"
+KNOWN_PURCHASES = "known_purchases"
+ACCOUNTS = "accounts"
+REPEAT_BUYERS = "repeat_buyers"
 
 
-def start_rfm_segments(stream: Stream) -> StreamingQuery:
-    """Keep ``customer_totals`` and ``rfm_customer_segments`` current as payments arrive for known purchases.
+def start_rfm_segments(stream: Stream) -> RunningStream:
+    """Keep ``customer_totals`` current as payments arrive for known purchases.
 
-    ``paid_orders`` remembers which orders have been counted, so that one paid in instalments over several
-    batches adds to frequency once.
+    Scores are relative, so ``rfm_customer_segments`` is derived from all totals whenever the stream has caught up.
     """
-    purchases = stored_purchases(open_shop(stream.spark, stream.data_dir), with_payments=False)
-    anchor = anchor_date(purchases)
 
-    def apply(draft: Draft, payments: DataFrame) -> None:
-        with cached(order_value(payments)) as values, cached(_as_totals(draft, values, purchases)) as gains:
-            draft.upsert(PAID_ORDERS, gains.where("frequency = 1").selectExpr("last_order_id AS order_id"), ORDERS.key)
-            fold_into(draft, TOTALS, gains, [PERSON], _add_totals)
-        totals = draft.read(TOTALS).selectExpr("*", "date(last_purchase) AS last_purchase_date")
-        draft.replace(SCORES, score_customers(with_recency(totals, anchor)).select(*SEGMENT_COLUMNS))
+    def known_purchases() -> DataFrame:
+        purchases = purchases_of(open_shop(stream.spark, stream.data_dir), with_payments=False)
+        return purchases.select("order_id", PERSON, "customer_state", PURCHASED_AT)
 
-    return stream.publish(first_arrivals(stream.read(PAYMENTS).select(*PAYMENTS.key, "payment_value")), apply)
+    def scores(published: Snapshot) -> DataFrame:
+        values = with_recency(published.read(TOTALS), anchor_date(published.read(KNOWN_PURCHASES)))
+        return score_customers(values).select(*SEGMENT_COLUMNS)
 
-
-def _as_totals(stored: Snapshot, values: DataFrame, purchases: DataFrame) -> DataFrame:
-    """What each newly paid amount adds to its person's totals."""
-    order_ids = values.select("order_id")
-    counted = stored.read(PAID_ORDERS, keys=order_ids) if PAID_ORDERS in stored.tables else order_ids.where("false")
-    marked = values.join(counted.selectExpr("order_id", "true AS is_counted"), "order_id", "left")
-    return marked.join(purchases, "order_id").selectExpr(
-        PERSON,
-        "IF(is_counted, 0L, 1L) AS frequency",
-        "order_value AS monetary",
-        f"{PURCHASED_AT} AS last_purchase",
-        "order_id AS last_order_id",
-        "customer_state",
-    )
-
-
-def _add_totals(totals: DataFrame) -> DataFrame:
-    return (
-        totals.groupBy(PERSON)
+    payments = first_arrivals(stream.read(PAYMENTS).select(*PAYMENTS.key, "payment_value"), PAYMENTS.key)
+    per_order = named(n_payments="count(payment_sequential)", paid="sum(payment_value)")
+    totals = (
+        match_totals(payments, stream.read_fixed(KNOWN_PURCHASES, known_purchases), "order_id", *per_order)
+        .where(f"{gain('n_payments')} > 0")
+        .groupBy(PERSON)
         .agg(
             *named(
-                frequency="sum(frequency)",
-                monetary=money_sum("monetary"),
-                latest="max(struct(last_purchase, last_order_id, customer_state))",
+                # An order that is paid over several batches counts in the first of them.
+                frequency=f"count_if({gain('n_payments')} = now.n_payments)",
+                monetary=money_sum(gain("paid")),
+                latest=f"max(struct({PURCHASED_AT}, order_id, customer_state))",
             )
         )
-        .select(PERSON, "frequency", "monetary", "latest.*")
+        .selectExpr("* EXCEPT (latest)", f"date(latest.{PURCHASED_AT}) AS last_purchase_date", "latest.customer_state")
     )
+    return stream.publish(totals, {TOTALS: Upserted([PERSON])}, {SCORES: scores})
 
 
-def start_second_purchases(stream: Stream) -> StreamingQuery:
-    """Keep ``first_purchases`` current: per person, the number of purchases and the two earliest.
+def start_second_purchases(stream: Stream) -> RunningStream:
+    """Keep ``repeat_buyers`` current: everyone who has bought again, and should get no more second-order offers.
 
-    That is all it takes to revise the pair when an older purchase arrives late.
+    The state holds each person's number of purchases and the two earliest, which is all it takes to revise the
+    pair when an older purchase arrives late.
     """
-    customers = open_shop(stream.spark, stream.data_dir).customers
 
-    def apply(draft: Draft, batch: DataFrame) -> None:
-        with cached(batch) as orders, cached(_as_histories(orders, customers)) as histories:
-            fold_into(draft, FIRST_PURCHASES, histories, [PERSON], merge_histories)
+    def accounts() -> DataFrame:
+        customers = open_shop(stream.spark, stream.data_dir).customers
+        return customers.where(f"{PERSON} IS NOT NULL").select("customer_id", PERSON)
 
     delivered = filter_status(stream.read(ORDERS)).where(f"{PURCHASED_AT} IS NOT NULL")
-    return stream.publish(first_arrivals(delivered.select("order_id", "customer_id", PURCHASED_AT)), apply)
-
-
-def _as_histories(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    # Narrowing the customers first spares every small batch a shuffle of the whole table.
-    buyers = lookup(customers, orders.select("customer_id").distinct(), "customer_id")
-    return with_person(orders, buyers).selectExpr(
-        PERSON, "1L AS n_orders", f"array(struct({PURCHASED_AT}, order_id)) AS earliest"
+    purchases = first_arrivals(delivered.select("order_id", "customer_id", PURCHASED_AT), ORDERS.key).selectExpr(
+        "customer_id", f"struct({PURCHASED_AT}, order_id) AS purchase"
     )
-
-
-def merge_histories(histories: DataFrame) -> DataFrame:
-    """Reduce rows of ``n_orders`` and ``earliest`` purchases to one per person, keeping the first two."""
-    # Spark applies a limit on row_number within each partition first, so two rows per person are shuffled.
-    earliest = (
-        histories.selectExpr(PERSON, "inline(earliest)")
-        .selectExpr("*", f"{position(f'{PURCHASED_AT}, order_id', by=[PERSON])} AS place")
-        .where("place <= 2")
-        .groupBy(PERSON)
-        .agg(*named(earliest=f"sort_array(collect_list(struct({PURCHASED_AT}, order_id)))"))
-    )
-    return histories.groupBy(PERSON).agg(*named(n_orders="sum(n_orders)")).join(earliest, PERSON)
-
-
-def repeat_buyers(published: Snapshot) -> DataFrame:
-    """Everyone in ``first_purchases`` who has bought again, and so should get no more second-order offers."""
+    earliest = two_least("purchase").alias("earliest")
+    newly_earliest = "array_except(now.earliest, coalesce(before.earliest, array()))"
     first, second = f"earliest[0].{PURCHASED_AT}", f"earliest[1].{PURCHASED_AT}"
-    return (
-        published.read(FIRST_PURCHASES)
+    buyers = (
+        match_totals(purchases, stream.read_fixed(ACCOUNTS, accounts), "customer_id", *named(n="count(purchase)"), earliest)
+        .where(f"{gain('n')} > 0")
+        .selectExpr(PERSON, f"{gain('n')} AS n", f"posexplode_outer({newly_earliest}) AS (place, purchase)")
+        .groupBy(PERSON)
+        .agg(*named(n_orders="sum(IF(place > 0, 0, n))"), earliest)
         .where("n_orders > 1")
         .selectExpr(
             PERSON,
@@ -129,3 +88,4 @@ def repeat_buyers(published: Snapshot) -> DataFrame:
             "n_orders",
         )
     )
+    return stream.publish(buyers, {REPEAT_BUYERS: Upserted([PERSON])})

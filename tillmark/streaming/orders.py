@@ -1,7 +1,6 @@
 """Streams that follow orders: daily volume, overdue deliveries, and reviews by delay."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
 from tillmark.delivery.delays import DELAY_DAYS, DELAY_EDGES, DELIVERED_AT, PROMISED_AT
 from tillmark.delivery.reviews import NEGATIVE_MAX, REVIEW_FIGURES, valid_scores
@@ -9,25 +8,22 @@ from tillmark.functions.arithmetic import percent
 from tillmark.functions.binning import cut
 from tillmark.functions.dates import days_between, period_start
 from tillmark.functions.expressions import is_in, literal, named
-from tillmark.operators.reshaping import union_all
 from tillmark.plans.order_merge import latest_updates
 from tillmark.schema import ORDER_UPDATES, ORDERS, REVIEWS
 from tillmark.segmentation.purchases import DELIVERED, OPEN_STATUSES, PURCHASED_AT, filter_status
-from tillmark.sources.scratch import cached
-from tillmark.sources.snapshots import Draft, Snapshot
-from tillmark.streaming.runner import Stream, first_arrivals, fold_into
+from tillmark.sources.snapshots import Snapshot
+from tillmark.streaming.runner import RunningStream, Stream, Upserted
+from tillmark.streaming.state import first_arrivals, gain, match_totals
 
 DAILY_ORDERS = "daily_orders"
 ORDER_STATES = "order_states"
-REVIEWED_ORDERS = "reviewed_orders"
-DELAY_CELLS = "delay_cells"
+DELIVERY_ALERTS = "delivery_alerts"
+REVIEWS_BY_DELAY = "reviews_by_delay"
 
 _IS_DELIVERED = f"order_status = {literal(DELIVERED)}"
-_CELL = ("delivery_month", "delay_bin")
-_REVIEW_TOTALS = ("n_reviews", "score_sum", "n_negative")
 
 
-def start_daily_orders(stream: Stream) -> StreamingQuery:
+def start_daily_orders(stream: Stream) -> RunningStream:
     """Keep ``daily_orders`` current: volume and late deliveries per purchase date, each order counted once."""
     orders = (
         stream.read(ORDERS)
@@ -39,38 +35,25 @@ def start_daily_orders(stream: Stream) -> StreamingQuery:
             f"{_IS_DELIVERED} AND {DELAY_DAYS} > 0 AS is_late",
         )
     )
-    return stream.publish(first_arrivals(orders), _apply_orders)
-
-
-def _apply_orders(draft: Draft, orders: DataFrame) -> None:
-    counts = named(n_orders="count(*)", n_delivered="count_if(is_delivered)", n_late="count_if(is_late)")
-    with cached(_sum_days(orders.groupBy("purchase_date").agg(*counts))) as days:
-        fold_into(draft, DAILY_ORDERS, days, ["purchase_date"], _sum_days)
-
-
-def _sum_days(days: DataFrame) -> DataFrame:
-    return (
-        days.groupBy("purchase_date")
-        .agg(*_sums("n_orders", "n_delivered", "n_late"))
+    days = (
+        first_arrivals(orders, ORDERS.key)
+        .groupBy("purchase_date")
+        .agg(*named(n_orders="count(*)", n_delivered="count_if(is_delivered)", n_late="count_if(is_late)"))
         .selectExpr("*", f"{percent('n_late', 'n_delivered')} AS pct_late")
     )
+    return stream.publish(days, {DAILY_ORDERS: Upserted(["purchase_date"])})
 
 
-def _sums(*columns: str) -> list[Column]:
-    return named(**{column: f"sum({column})" for column in columns})
-
-
-def start_order_states(stream: Stream) -> StreamingQuery:
-    """Keep ``order_states`` current: each order as its winning update describes it."""
+def start_order_states(stream: Stream) -> RunningStream:
+    """Keep ``order_states``, each order as its winning update describes it, and ``delivery_alerts`` current."""
     states = latest_updates(stream.read(ORDER_UPDATES))
-    return stream.publish(states, lambda draft, rows: draft.upsert(ORDER_STATES, rows, ORDERS.key))
+    return stream.publish(states, {ORDER_STATES: Upserted(ORDERS.key)}, {DELIVERY_ALERTS: _delivery_alerts})
 
 
-def delivery_alerts(published: Snapshot) -> DataFrame:
+def _delivery_alerts(published: Snapshot) -> DataFrame:
     """The orders in ``order_states`` that were delivered late, or are still open past their promised date.
 
-    The clock is the latest update of any order. Alerts are derived when read, so one appears as the clock
-    passes an untouched order, and vanishes as soon as a newer update clears it.
+    The clock is the latest update of any order, so an alert can appear for an order that nothing has touched.
     """
     states = published.read(ORDER_STATES)
     until = f"CASE WHEN {_IS_DELIVERED} THEN {DELIVERED_AT} WHEN {is_in('order_status', OPEN_STATUSES)} THEN clock END"
@@ -87,12 +70,8 @@ def delivery_alerts(published: Snapshot) -> DataFrame:
     )
 
 
-def start_reviews_by_delay(stream: Stream) -> StreamingQuery:
-    """Match the order and review streams, and keep review totals per delivery month and delay bin current.
-
-    A stream-to-stream join would buffer all of an order's reviews under one key for ever. New rows of both
-    streams are folded into ``reviewed_orders`` instead: one small row per order, whichever side comes first.
-    """
+def start_reviews_by_delay(stream: Stream) -> RunningStream:
+    """Match the order and review streams, and keep ``reviews_by_delay`` current per delivery month and delay bin."""
     deliveries = (
         filter_status(stream.read(ORDERS))
         .selectExpr(
@@ -102,35 +81,18 @@ def start_reviews_by_delay(stream: Stream) -> StreamingQuery:
         )
         .where("delay_bin IS NOT NULL")
     )
-    news = first_arrivals(union_all([deliveries, valid_scores(stream.read(REVIEWS))])).selectExpr(
-        "order_id",
-        *_CELL,
-        "bigint(review_id IS NOT NULL) AS n_reviews",
-        "bigint(review_score) AS score_sum",
-        f"bigint(review_score <= {NEGATIVE_MAX}) AS n_negative",
+    reviews = first_arrivals(valid_scores(stream.read(REVIEWS)), REVIEWS.key)
+    totals = {
+        "n_reviews": "count(review_score)",
+        "score_sum": "sum(review_score)",
+        "n_negative": f"count_if(review_score <= {NEGATIVE_MAX})",
+    }
+    cell = ["delivery_month", "delay_bin"]
+    cells = (
+        match_totals(reviews, deliveries, "order_id", *named(**totals))
+        .select(*cell, *named(**{total: gain(total) for total in totals}))
+        .where("n_reviews > 0")
+        .groupBy(*cell)
+        .agg(*named(**REVIEW_FIGURES))
     )
-    return stream.publish(news, _apply_matches)
-
-
-def _per_order(rows: DataFrame) -> DataFrame:
-    cell = named(**{column: f"max({column})" for column in _CELL})
-    return rows.groupBy("order_id").agg(*cell, *_sums(*_REVIEW_TOTALS))
-
-
-def _apply_matches(draft: Draft, batch: DataFrame) -> None:
-    """Fold the batch into its orders, and move each cell by what those orders hold now less what they held."""
-    with cached(_per_order(batch)) as news:
-        order_ids, carried = news.select("order_id"), []
-        if REVIEWED_ORDERS in draft.tables:
-            held = draft.read(REVIEWED_ORDERS, keys=order_ids)
-            taken_back = held.select(*_CELL, *named(**{total: f"-{total}" for total in _REVIEW_TOTALS}))
-            carried = [draft.read(DELAY_CELLS), taken_back]
-        fold_into(draft, REVIEWED_ORDERS, news, ORDERS.key, _per_order)
-        parts = union_all([*carried, draft.read(REVIEWED_ORDERS, keys=order_ids)])
-        cells = parts.where("delay_bin IS NOT NULL").groupBy(*_CELL).agg(*_sums(*_REVIEW_TOTALS))
-        draft.replace(DELAY_CELLS, cells.where("n_reviews > 0"))
-
-
-def reviews_by_month_and_delay(published: Snapshot) -> DataFrame:
-    """Reviews, mean score and share of negative reviews per delivery month and delay bin."""
-    return published.read(DELAY_CELLS).groupBy(*_CELL).agg(*named(**REVIEW_FIGURES))
+    return stream.publish(cells, {REVIEWS_BY_DELAY: Upserted(cell)})

@@ -1,44 +1,38 @@
 """Continuous ingest of payment CSV records into a typed table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.functions.arithmetic import money, money_sum
 from tillmark.functions.expressions import literal, named, stack
-from tillmark.operators.reshaping import side_by_side
+from tillmark.operators.reshaping import side_by_side, union_all
 from tillmark.quality.records import BAD_VALUE, MALFORMED, MISSING, OK, conform_records
 from tillmark.schema import CSV_RECORDS, PAYMENTS
-from tillmark.sources.scratch import cached
-from tillmark.sources.snapshots import Draft, Snapshot
-from tillmark.streaming.runner import Stream, fold_into
+from tillmark.sources.snapshots import Snapshot
+from tillmark.streaming.runner import RunningStream, Stream, Upserted
 
 REFUSED_RECORDS = "refused_records"
 
 
-def start_payment_ingest(stream: Stream) -> StreamingQuery:
+def start_payment_ingest(stream: Stream) -> RunningStream:
     """Keep ``order_payments`` at one row per key, and put unsound records in ``refused_records``.
 
     Of the records sent for one payment, that with the lowest ``record_id`` is kept, even if it comes last.
     """
-    return stream.publish(conform_records(stream.read(CSV_RECORDS), PAYMENTS), _apply_records)
-
-
-def _keep_first_sent(payments: DataFrame) -> DataFrame:
+    records = conform_records(stream.read(CSV_RECORDS), PAYMENTS)
+    refused = records.where(f"status <> {literal(OK)}").select("record_id", "status", "bad_column", "csv_text")
     details = ", ".join(column for column in PAYMENTS.columns if column not in PAYMENTS.key)
-    return (
-        payments.groupBy(*PAYMENTS.key)
-        .agg(*named(kept=f"min(struct(record_id, {details}))", n_records="sum(n_records)"))
+    kept = (
+        records.where(f"status = {literal(OK)}")
+        .groupBy(*PAYMENTS.key)
+        .agg(*named(kept=f"min(struct(record_id, {details}))", n_records="count(*)"))
         .select(*PAYMENTS.key, "kept.*", "n_records")
-        .select(*payments.columns)
+        .select(*PAYMENTS.columns, "record_id", "n_records")
     )
-
-
-def _apply_records(draft: Draft, batch: DataFrame) -> None:
-    with cached(batch) as records:
-        refused = records.where(f"status <> {literal(OK)}").select("record_id", "status", "bad_column", "csv_text")
-        sound = records.where(f"status = {literal(OK)}").selectExpr(*PAYMENTS.columns, "record_id", "1L AS n_records")
-        draft.upsert(REFUSED_RECORDS, refused, CSV_RECORDS.key)
-        fold_into(draft, PAYMENTS.name, sound, PAYMENTS.key, _keep_first_sent)
+    tables = {
+        PAYMENTS.name: Upserted(PAYMENTS.key, lambda rows: rows.where("status IS NULL").select(*kept.columns)),
+        REFUSED_RECORDS: Upserted(CSV_RECORDS.key, lambda rows: rows.where("status IS NOT NULL").select(*refused.columns)),
+    }
+    return stream.publish(union_all([kept, refused]), tables)
 
 
 def ingest_outcomes(published: Snapshot) -> DataFrame:

@@ -3,13 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.segmentation.rfm import SCORES
 from tillmark.sources.scratch import scratch_path
 from tillmark.sources.snapshots import Snapshot
 from tillmark.streaming import customers, orders, payments
-from tillmark.streaming.runner import Stream
+from tillmark.streaming.runner import RunningStream, Stream
 
 
 def stream_payment_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,12 +23,12 @@ def stream_daily_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_overdue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that the change feed shows to be late or overdue."""
-    return orders.delivery_alerts(_catch_up(orders.start_order_states, spark, data_dir))
+    return _catch_up(orders.start_order_states, spark, data_dir).read(orders.DELIVERY_ALERTS)
 
 
 def stream_reviews_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review scores per delivery month and delay bin."""
-    return orders.reviews_by_month_and_delay(_catch_up(orders.start_reviews_by_delay, spark, data_dir))
+    return _catch_up(orders.start_reviews_by_delay, spark, data_dir).read(orders.REVIEWS_BY_DELAY)
 
 
 def stream_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +38,8 @@ def stream_rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_second_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat buyer's first two purchases."""
-    return customers.repeat_buyers(_catch_up(customers.start_second_purchases, spark, data_dir))
+    return _catch_up(customers.start_second_purchases, spark, data_dir).read(customers.REPEAT_BUYERS)
 
 
-def _catch_up(start: Callable[[Stream], StreamingQuery], spark: SparkSession, data_dir: str) -> Snapshot:
-    stream = Stream(spark, data_dir, scratch_path(spark, "stream"))
-    start(stream).awaitTermination()
-    return stream.published()
+def _catch_up(start: Callable[[Stream], RunningStream], spark: SparkSession, data_dir: str) -> Snapshot:
+    return start(Stream(spark, data_dir, scratch_path(spark, "stream"))).wait()

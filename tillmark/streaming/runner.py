@@ -1,19 +1,36 @@
 """What all streams share: the file source, and a sink that applies each micro-batch exactly once.
 
-Exports can repeat a row months later and no row may be dropped, so no stream sets a watermark. State
-therefore grows with the number of keys: run them with the RocksDB state store, as ``build_session`` does.
+Every running total lives in Spark's state store, and a batch writes only the rows that it changed, so its cost
+follows its own size. Exports can repeat a row months later and no row may be dropped, so no stream sets a
+watermark. State therefore grows with the number of keys: use the RocksDB state store, as ``build_session`` does.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillmark.functions.expressions import named
 from tillmark.schema import TableSpec
+from tillmark.session import setting
 from tillmark.sources.files import Files
-from tillmark.sources.snapshots import Draft, Snapshot
+from tillmark.sources.scratch import cached
+from tillmark.sources.snapshots import Snapshot
+
+# Spark warns of chained aggregates because a watermark could drop rows between them, or a key's updated row be
+# counted again. There is no watermark here, and each step passes on only what is new.
+_CHAIN_CHECK = "spark.sql.streaming.statefulOperator.checkCorrectness.enabled"
+_STARTING = threading.Lock()
+
+
+class Upserted(NamedTuple):
+    """A published table: its key, and how to get its rows from the stream's."""
+
+    key: Sequence[str]
+    select: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 @dataclass(frozen=True)
@@ -38,54 +55,85 @@ class Stream:
         if Files(self.spark, path).is_file(path):
             # The file source takes a plain path for a folder, but accepts a pattern that matches one file.
             path = f"{self.data_dir}/{{{spec.name}.parquet}}"
-        return self.spark.readStream.schema(spec.ddl).option("maxBytesPerTrigger", self.max_batch_bytes).parquet(path)
-
-    def publish(self, rows: DataFrame, apply: Callable[[Draft, DataFrame], None]) -> StreamingQuery:
-        """Start the stream; ``apply`` writes a micro-batch's new or changed ``rows`` into the target's next version.
+        return self._read_files(path, spec.ddl)
 
-        The batch number is published in the same step as the tables. Spark repeats a batch if it stops before
-        noting it as done, and that number is how the repeat is recognised.
-        """
-
-        def commit(batch: DataFrame, batch_id: int) -> None:
-            published = Snapshot.current(batch.sparkSession, self.target_dir)
-            if batch_id <= published.progress.get("batch_id", -1):
-                # The batch must still run, or its operators would not save their state.
-                batch.write.format("noop").mode("append").save()
-                return
+    def read_fixed(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """A table that does not change, as a stream: stored at the first start, it enters the state just once."""
+        published = self.published()
+        if name not in published.tables:
             draft = published.draft()
-            apply(draft, batch)
-            draft.publish(batch_id=batch_id)
-
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(commit).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.target_dir}/_checkpoint").start()
+            draft.replace(name, compute())
+            published = draft.publish()
+        return self._read_files(published.path(name), published.read(name).schema)
+
+    def publish(
+        self,
+        rows: DataFrame,
+        tables: Mapping[str, Upserted],
+        derived: Mapping[str, Callable[[Snapshot], DataFrame]] | None = None,
+    ) -> "RunningStream":
+        """Start to upsert new or changed ``rows`` into ``tables``, which are published empty at once.
+
+        The ``derived`` tables depend on all stored rows. They are computed when the stream has caught up.
+        """
+        draft = self.published().draft()
+        if absent := tables.keys() - draft.tables.keys():
+            for name in absent:
+                draft.attach(name, tables[name].select(rows).schema, [])
+            draft.publish(batch_id=-1)
+        return RunningStream(self, rows, tables, derived or {})
 
     def published(self) -> Snapshot:
         """The target's tables as of the latest finished batch."""
         return Snapshot.current(self.spark, self.target_dir)
 
+    def _read_files(self, path: str, schema: StructType | str) -> DataFrame:
+        return self.spark.readStream.schema(schema).option("maxBytesPerTrigger", self.max_batch_bytes).parquet(path)
+
+
+class RunningStream:
+    """A started stream. ``query`` is Spark's handle, by which it can be watched and stopped."""
+
+    def __init__(
+        self,
+        stream: Stream,
+        rows: DataFrame,
+        tables: Mapping[str, Upserted],
+        derived: Mapping[str, Callable[[Snapshot], DataFrame]],
+    ):
+        self._stream, self._tables, self._derived = stream, tables, derived
+        self._writing = threading.Lock()
+        trigger = {"processingTime": stream.interval} if stream.interval else {"availableNow": True}
+        writer = rows.writeStream.outputMode("update").foreachBatch(self._commit).trigger(**trigger)
+        with _STARTING, setting(stream.spark, _CHAIN_CHECK, "false"):
+            self.query = writer.option("checkpointLocation", f"{stream.target_dir}/_checkpoint").start()
+
+    def wait(self) -> Snapshot:
+        """Wait for the stream's end, bringing the derived tables up to date then and whenever it is idle."""
+        while not self.query.awaitTermination(1):
+            if self._stream.interval and not self.query.status["isTriggerActive"]:
+                self._derive()
+        return self._derive()
+
+    def _commit(self, batch: DataFrame, batch_id: int) -> None:
+        """Publish a batch with its number, which is how a batch that Spark repeats after a stop is recognised."""
+        with self._writing:
+            draft = self._stream.published().draft()
+            if batch_id <= draft.progress["batch_id"]:
+                # The batch must still run, or its operators would not save their state.
+                batch.write.format("noop").mode("append").save()
+                return
+            with cached(batch) if len(self._tables) > 1 else nullcontext():
+                for name, table in self._tables.items():
+                    draft.upsert(name, table.select(batch), table.key)
+            draft.publish(batch_id=batch_id)
 
-def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the micro-batch in which it first appears.
-
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines them before
-    the shuffle. It reports every row that a batch touches, and one is new if no other batch has seen it.
-    Within a stream, ``current_timestamp`` is the time of the batch, and stays so if the batch is repeated.
-    """
-    return (
-        rows.selectExpr("*", "current_timestamp() AS batch_time")
-        .groupBy(*rows.columns)
-        .agg(*named(is_new="min(batch_time) = max(batch_time)"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
-def fold_into(
-    draft: Draft, name: str, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Upsert ``combine`` of the new ``rows`` and the stored rows with the same keys. Reads ``rows`` twice."""
-    if name in draft.tables:
-        rows = rows.unionByName(draft.read(name, keys=rows.select(*key).distinct()))
-    draft.upsert(name, combine(rows), key)
+    def _derive(self) -> Snapshot:
+        with self._writing:
+            published = self._stream.published()
+            if not self._derived or published.progress.get("derived_from") == published.progress["batch_id"]:
+                return published
+            draft = published.draft()
+            for name, derive in self._derived.items():
+                draft.replace(name, derive(published))
+            return draft.publish(derived_from=published.progress["batch_id"])
