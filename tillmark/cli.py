@@ -156,8 +156,7 @@ def run_history(spark: SparkSession, args: Namespace) -> None:
 
 def run_merge_orders(spark: SparkSession, args: Namespace) -> None:
     """Merge new order updates into a stored orders table."""
-    shop = _shop(spark, args)
-    order_merge.merge_order_updates(shop.orders, shop.table(ORDER_UPDATES.name), args.output_dir, args.batches)
+    order_merge.merge_order_updates(_shop(spark, args), args.output_dir, args.batches)
 
 
 def run_refresh_scores(spark: SparkSession, args: Namespace) -> None:
@@ -170,7 +169,7 @@ def run_refresh_scores(spark: SparkSession, args: Namespace) -> None:
 
 def run_stream(spark: SparkSession, args: Namespace) -> None:
     """Start or resume a stream."""
-    STREAMS[args.name](Stream(spark, args.data_dir, args.output_dir, args.interval)).awaitTermination()
+    STREAMS[args.name](Stream(spark, args.data_dir, args.output_dir, args.interval)).wait()
 
 
 def run_train(spark: SparkSession, args: Namespace) -> None:

@@ -12,7 +12,7 @@ from tillmark.schema import ORDERS, PERSON
 from tillmark.segmentation.purchases import delivered_orders, purchases_of
 from tillmark.segmentation.rfm import SCORES, SEGMENT_COLUMNS, TOTALS, customer_totals, rfm_values, score_customers
 from tillmark.session import run_together
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import materialize, temporary_tables
 from tillmark.sources.shop import Shop
 from tillmark.sources.snapshots import DELETED, Snapshot
 
@@ -21,6 +21,7 @@ def _rescore(stored: Snapshot) -> DataFrame:
     return score_customers(rfm_values(stored.read(TOTALS))).select(*SEGMENT_COLUMNS)
 
 
+@temporary_tables()
 def build_scores(shop: Shop, store_dir: str) -> Snapshot:
     """Store the orders, the per-person totals and the scores that later refreshes start from."""
     draft = Snapshot.current(shop.spark, store_dir).draft()
@@ -38,6 +39,7 @@ def _touched_accounts(changed: DataFrame, customers: DataFrame) -> DataFrame:
     return accounts.select("customer_id", PERSON, "customer_state").distinct()
 
 
+@temporary_tables()
 def refresh_scores(shop: Shop, updates: DataFrame, store_dir: str) -> Snapshot:
     """Apply order updates to the output of :func:`build_scores` and publish orders, totals and scores at once.
 

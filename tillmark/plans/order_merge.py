@@ -5,6 +5,7 @@ stored row remembers both, so an older update loses whenever it arrives, and a b
 """
 
 import datetime as dt
+import hashlib
 import logging
 from collections.abc import Iterator
 
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.expressions import literal, named
 from tillmark.schema import ORDERS, TIMESTAMP
-from tillmark.sources.scratch import materialize
+from tillmark.sources.files import Files
+from tillmark.sources.scratch import materialize, temporary_tables
+from tillmark.sources.shop import Shop, read_table
 from tillmark.sources.snapshots import Snapshot
 
 logger = logging.getLogger(__name__)
@@ -57,27 +60,41 @@ def _batches(updates: DataFrame, n_batches: int) -> Iterator[tuple[DataFrame, dt
         rest = updates.where(f"received_at > {literal(end)}")
 
 
-def merge_order_updates(orders: DataFrame, updates: DataFrame, table_dir: str, n_batches: int = 3) -> Snapshot:
-    """Upsert the part of the feed that is not merged yet, batch by batch; ``orders`` seeds a new table.
+def _fingerprint(value: object) -> str:
+    return hashlib.sha256(repr(value).encode()).hexdigest()[:20]
 
-    Each batch is published together with the arrival time that it reaches. Readers never see part of one, and
-    a later run, whether after a stop or with a longer feed, carries on from that time.
+
+def merge_order_updates(shop: Shop, table_dir: str, n_batches: int = 3) -> Snapshot:
+    """Upsert the files of the shop's feed that are not merged yet, batch by batch; its orders seed a new table.
+
+    Progress is kept per file, so a new or rewritten file is merged whole, however old its rows are. Each batch is
+    published with the arrival time that it reaches, and readers never see part of one. Only a run over the very
+    same files carries on from that time.
     """
     if n_batches < 1:
         raise ValueError("n_batches must be at least 1")
-    stored = Snapshot.current(orders.sparkSession, table_dir)
+    spark, feed = shop.spark, shop.path(ORDER_UPDATES.name)
+    if feed is None:
+        raise FileNotFoundError(f"{ORDER_UPDATES.name} must be delivered as a file or a folder of files")
+    stored = Snapshot.current(spark, table_dir)
     if not stored.version:
         draft = stored.draft()
-        draft.replace(ORDERS.name, initial_orders(orders))
+        draft.replace(ORDERS.name, initial_orders(shop.orders))
         stored = draft.publish()
-    if "received_through" in stored.progress:
-        # The boundary itself is read again, as more rows may have come in with the same time.
+
+    files = {_fingerprint(file): file.path for file in Files(spark, feed).data_files(feed)}
+    pending = sorted(files.keys() - set(stored.progress.get("merged_files", [])))
+    if not pending:
+        return stored
+    updates = read_table(spark, feed, ORDER_UPDATES, [files[file] for file in pending])
+    if stored.progress.get("merging") == _fingerprint(pending):
         reached = dt.datetime.fromisoformat(stored.progress["received_through"])
-        updates = updates.where(f"received_at >= {literal(reached)}")
+        updates = updates.where(f"received_at > {literal(reached)}")
 
     for batch, end in _batches(updates, n_batches):
         draft = stored.draft()
-        draft.upsert(ORDERS.name, effective_updates(stored, batch).select(*STORED_COLUMNS), ORDERS.key)
-        stored = draft.publish(received_through=end.isoformat())
+        with temporary_tables():
+            draft.upsert(ORDERS.name, effective_updates(stored, batch).select(*STORED_COLUMNS), ORDERS.key)
+        stored = draft.publish(merging=_fingerprint(pending), received_through=end.isoformat())
         logger.info("merged the updates received through %s", end)
-    return stored
+    return stored.draft().publish(merging=None, merged_files=sorted(files))

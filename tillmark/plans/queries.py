@@ -43,9 +43,7 @@ def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after the whole change feed has been merged into it."""
-    shop = open_shop(spark, data_dir)
-    updates = shop.table(ORDER_UPDATES.name)
-    merged = order_merge.merge_order_updates(shop.orders, updates, scratch_path(spark, "orders"))
+    merged = order_merge.merge_order_updates(open_shop(spark, data_dir), scratch_path(spark, "orders"))
     return merged.read(ORDERS.name).drop("updated_at")
 
 
