@@ -7,19 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.delivery import delays
 from tillmark.functions.expressions import literal, named
 from tillmark.operators.reshaping import order_by_list, side_by_side
-from tillmark.profiling import orders, tables
+from tillmark.profiling import fitness, orders, tables
+from tillmark.quality.deliveries import Delivery
 from tillmark.retention import cohorts, first_review
-from tillmark.schema import PERSON
+from tillmark.schema import PERSON, RAW_TABLES, RECORD_TABLES
 from tillmark.segmentation import categories, geography, reports
 from tillmark.segmentation.checks import require_sound_scores
 from tillmark.segmentation.purchases import DELIVERED, purchases_of
 from tillmark.segmentation.rfm import SEGMENTS
 from tillmark.segmentation.views import CustomerBase
 from tillmark.session import run_together
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import materialize, temporary_tables
 from tillmark.sources.shop import Shop
 from tillmark.sources.snapshots import Snapshot
 
+COLUMN_FITNESS, UNFIT_VALUES = "column_fitness", "unfit_values"
+
 SEGMENT_OVERVIEW_SQL = """
     WITH sizes AS (
         SELECT segment, sum(n_customers) AS n_customers, CAST(sum(revenue) AS DECIMAL(20, 2)) AS revenue
@@ -50,15 +53,15 @@ def segment_overview(spark: SparkSession) -> DataFrame:
 
 def _publish(spark: SparkSession, sections: Mapping[str, DataFrame], output_dir: str) -> Snapshot:
     draft = Snapshot.current(spark, output_dir).draft()
+    draft.tables.clear()
     run_together(spark, draft.replace, sections)
     return draft.publish()
 
 
-def data_profile_report(shop: Shop, output_dir: str) -> DataFrame:
-    """Profile the raw tables, leaving them as they are; publish ten sections and return one row of headlines."""
+def _profile_sections(shop: Shop) -> dict[str, DataFrame]:
     raw, values = orders.raw_tables(shop), orders.stored_order_values(shop)
     purchases = purchases_of(shop)
-    sections = {
+    return {
         "table_overview": tables.table_overview(raw),
         "missing_by_column": tables.missing_by_column(raw),
         "missing_delivery_by_status": orders.missing_delivery_by_status(shop.orders),
@@ -70,6 +73,25 @@ def data_profile_report(shop: Shop, output_dir: str) -> DataFrame:
         "order_value_histogram": orders.order_value_histogram(values),
         "orders_per_customer_shares": orders.orders_per_customer_shares(purchases),
     }
+
+
+@temporary_tables()
+def data_profile_report(shop: Shop, output_dir: str) -> DataFrame:
+    """Profile the raw tables, leaving them as they are; publish ten sections and return one row of headlines.
+
+    No malformed record or unfit value in a CSV table stops the job. The sections cover the well-formed records,
+    with null for what a load could not type, and ``column_fitness`` and ``unfit_values`` report on the rest.
+    """
+    delivery = Delivery(shop, RAW_TABLES | RECORD_TABLES)
+    parsed = run_together(shop.spark, lambda name, _: delivery.records(name), RECORD_TABLES)
+    sections = _profile_sections(delivery)
+    if from_csv := {name: records for name, records in parsed.items() if records is not None}:
+        outcomes = materialize(fitness.outcome_counts(fitness.value_counts(from_csv)), "outcomes")
+        sections |= {COLUMN_FITNESS: fitness.column_fitness(outcomes), UNFIT_VALUES: fitness.unfit_values(outcomes)}
+    return _profile_headlines(_publish(shop.spark, sections, output_dir))
+
+
+def _profile_headlines(report: Snapshot) -> DataFrame:
     headlines = {
         "table_overview": {"n_rows": "sum(n_rows)", "n_duplicate_rows": "sum(n_duplicate_rows)"},
         "missing_by_column": {"n_columns_with_missing": "count(*)"},
@@ -84,7 +106,6 @@ def data_profile_report(shop: Shop, output_dir: str) -> DataFrame:
             "pct_one_time": "max(pct_customers) FILTER (WHERE basis = 'delivered' AND bucket = '1')"
         },
     }
-    report = _publish(shop.spark, sections, output_dir)
     return side_by_side(*(report.read(name).agg(*named(**figures)) for name, figures in headlines.items()))
 
 
