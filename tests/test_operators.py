@@ -120,6 +120,14 @@ def test_hot_keys_include_null_and_nothing_rare(skewed):
     assert set(hot_keys(skewed[0], "k")) == {7, None}
 
 
+def test_keys_are_salted_by_their_share_of_a_partition(spark):
+    facts = spark.range(0, 4_000_000, numPartitions=4).selectExpr(
+        "CASE WHEN id % 10000 < 7 THEN -1 WHEN id % 3 = 0 THEN -2 ELSE id END AS k"
+    )
+    assert hot_keys(facts, "k", n_partitions=8) == {-2: 16}
+    assert hot_keys(facts, "k", n_partitions=20_000) == {-1: 64, -2: 32_768}
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_a_plain_join(skewed, how):
     facts, dimension = skewed

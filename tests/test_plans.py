@@ -4,12 +4,26 @@ import re
 
 import pytest
 
+from tests import shops
 from tests.comparison import physical_plan
 from tillmark.catalog import all_queries
+from tillmark.marketing.cross_sell import co_purchases
+from tillmark.models.recommendations import best_new_categories
 from tillmark.operators.ranking import cumulative_counts
+from tillmark.plans.loading import publish_snapshot
 from tillmark.quality.constraints import check_keys
+from tillmark.quality.products import product_categories
 from tillmark.schema import CLEAN_TABLES
-from tillmark.sources.shop import open_shop
+from tillmark.segmentation.history import monthly_segments, purchase_months
+from tillmark.segmentation.purchases import stored_purchases
+from tillmark.segmentation.views import CustomerBase, order_categories, segment_orders
+from tillmark.sources.scratch import materialize
+from tillmark.sources.shop import Shop, open_shop
+
+
+def shuffle_keys(plan):
+    """The columns of each hash shuffle in a plan."""
+    return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
 
 
 @pytest.fixture
@@ -53,3 +67,57 @@ def test_all_keys_are_checked_in_one_scan_per_table_and_no_join(cluster_spark, e
 def test_records_are_scanned_and_split_once(plan_of, name):
     plan = plan_of(name)
     assert (plan.count("FileScan"), plan.count("regexp_extract_all")) == (1, 1)
+
+
+def test_items_are_shuffled_once_by_product_and_once_by_order(cluster_spark, example_dir):
+    base = CustomerBase(open_shop(cluster_spark, example_dir))
+    products = materialize(product_categories(base.shop), "products")
+    orders = materialize(segment_orders(base.segments, base.purchases), "orders")
+    plan = physical_plan(orders.join(order_categories(base.shop.items, products), "order_id"))
+    assert sorted(shuffle_keys(plan)) == ["order_id", "order_id", "product_id", "product_id"]
+
+
+def test_a_hot_order_is_summed_before_the_shuffle_by_order(cluster_spark, awkward_dir):
+    shop = open_shop(cluster_spark, awkward_dir)
+    plan = physical_plan(order_categories(shop.items, product_categories(shop)))
+    assert "order_id, category" in shuffle_keys(plan)
+
+
+def test_a_checked_warehouse_drops_no_copies(cluster_spark, tmp_path):
+    clean_dir = shops.write_cleaned(tmp_path / "clean", shops.worked_example())
+    base = CustomerBase(Shop.of(publish_snapshot(cluster_spark, clean_dir, str(tmp_path / "warehouse"))))
+    for view, n_shuffles in ((base.category_analysis, 7), (base.satisfaction, 5)):
+        assert "functions=[]" not in physical_plan(view)
+        assert len(shuffle_keys(physical_plan(view))) == n_shuffles
+
+
+def test_items_are_narrowed_to_the_targets_before_they_are_summed(cluster_spark, example_dir):
+    targets = all_queries()["reactivation_targets"](cluster_spark, example_dir)
+    stored = cluster_spark.read.parquet(*(file for file in targets.inputFiles() if "/purchases-" in file))
+    assert sorted(row.order_id for row in stored.collect()) == ["o08", "o09", "o11"]
+    assert re.search(r"Exchange hashpartitioning\(order_id#\d+, \d.*\n.*Filter.*\n.*order_item_id", physical_plan(targets))
+
+
+def test_only_the_purchases_of_movers_are_put_in_order(cluster_spark, example_dir):
+    movers = all_queries()["state_movers"](cluster_spark, example_dir)
+    assert cluster_spark.read.parquet(*movers.inputFiles()).count() == 4
+
+
+def test_the_monthly_history_is_never_shuffled_by_person(cluster_spark, example_dir, plan_of):
+    purchases = stored_purchases(open_shop(cluster_spark, example_dir))
+    months = purchase_months(purchases)
+    monthly = physical_plan(monthly_segments(purchases, months, months))
+    assert "explode(sequence(" in monthly
+    assert not any("customer_unique_id" in keys for keys in shuffle_keys(monthly))
+    assert shuffle_keys(plan_of("segment_history")) == ["month_start, segment"]
+
+
+def test_a_set_of_categories_meets_one_row_of_the_matrix_for_each_of_them(cluster_spark):
+    sets = cluster_spark.createDataFrame([(["a", "b"],), (["a", "c"],), (["a", "c"],), (["d"],)], ["categories"])
+    advice = best_new_categories(sets, materialize(co_purchases(sets, "abcd"), "matrix"), k=2)
+    assert "collect_list(struct(to_category" in physical_plan(advice).partition("Join")[2]
+    assert sorted(advice.collect()) == [
+        (["a", "b"], ["c", "d"], ["c", "d"]),
+        (["a", "c"], ["b", "d"], ["b", "d"]),
+        (["d"], ["a", "c"], ["a", "c"]),
+    ]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.arithmetic import percent, ratio
 from tillmark.functions.expressions import named
+from tillmark.operators.reshaping import without_copies
 from tillmark.schema import REVIEW_SCORE_RANGE, REVIEWS
 
 # Scores up to this one are negative.
@@ -21,22 +22,23 @@ REVIEW_FIGURES = {
 }
 
 
-def valid_scores(reviews: DataFrame) -> DataFrame:
-    """The key and score of every review row whose score is on the scale."""
+def valid_scores(reviews: DataFrame, *more: str) -> DataFrame:
+    """The key, the score and any ``more`` expressions of every review row whose score is on the scale."""
     lowest, highest = REVIEW_SCORE_RANGE
     on_scale = reviews.where(f"review_score BETWEEN {lowest} AND {highest}")
-    return on_scale.selectExpr(*REVIEWS.key, "int(review_score) AS review_score")
+    return on_scale.selectExpr(*REVIEWS.key, "int(review_score) AS review_score", *more)
 
 
-def scored_reviews(reviews: DataFrame, negative_max: int = NEGATIVE_MAX) -> DataFrame:
+def scored_reviews(reviews: DataFrame, negative_max: int = NEGATIVE_MAX, has_copies: bool = True) -> DataFrame:
     """Each pair of review and order with a valid score, once, and whether it ``is_negative``."""
-    return valid_scores(reviews).distinct().selectExpr("*", f"review_score <= {negative_max} AS is_negative")
+    pairs = without_copies(valid_scores(reviews), has_copies)
+    return pairs.selectExpr("*", f"review_score <= {negative_max} AS is_negative")
 
 
-def order_review_totals(reviews: DataFrame, negative_max: int = NEGATIVE_MAX) -> DataFrame:
+def order_review_totals(reviews: DataFrame, negative_max: int = NEGATIVE_MAX, has_copies: bool = True) -> DataFrame:
     """One row per reviewed order, so that an order with very many reviews cannot unbalance a join."""
     return (
-        scored_reviews(reviews, negative_max)
+        scored_reviews(reviews, negative_max, has_copies)
         .groupBy("order_id")
         .agg(*named(n_reviews="count(*)", score_sum="sum(review_score)", n_negative="count_if(is_negative)"))
     )

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.arithmetic import position
 from tillmark.functions.expressions import is_in, literal
+from tillmark.marketing.cross_sell import category_spend
 from tillmark.schema import PERSON
-from tillmark.segmentation.rfm import AT_RISK, CHAMPIONS, NEW_CUSTOMERS, POTENTIAL_LOYALISTS
+from tillmark.segmentation.rfm import AT_RISK, CHAMPIONS, NEW_CUSTOMERS, POTENTIAL_LOYALISTS, SEGMENT_RULES
+from tillmark.segmentation.views import CustomerBase
 
 
 def second_order_audience(scored: DataFrame, min_days: int = 30, max_days: int = 60) -> DataFrame:
@@ -31,24 +33,27 @@ def second_order_audience(scored: DataFrame, min_days: int = 30, max_days: int =
 def champion_watchlist(segments: DataFrame, days: int = 30) -> DataFrame:
     """Champions who will lose that standing within ``days`` unless they buy, if the quintiles stay put.
 
-    ``days_left`` runs until a person's recency passes that of today's least recent champion.
+    ``days_left`` runs until a person's recency passes the longest that still earns a champion's recency score,
+    whatever the segment of the person who has it.
     """
-    champions = segments.where(f"segment = {literal(CHAMPIONS)}")
+    lowest_score = next(rule.r_scores[0] for rule in SEGMENT_RULES if rule.segment == CHAMPIONS)
+    boundary = segments.where(f"r_score >= {lowest_score}").selectExpr("max(recency)")
     return (
-        champions.withColumn("longest_recency", champions.selectExpr("max(recency)").scalar())
+        segments.where(f"segment = {literal(CHAMPIONS)}")
+        .withColumn("longest_recency", boundary.scalar())
         .selectExpr(PERSON, "customer_state", "recency", "monetary", "longest_recency + 1 - recency AS days_left")
         .where(f"days_left <= {days}")
     )
 
 
-def reactivation_targets(segments: DataFrame, spend: DataFrame, segment: str = AT_RISK) -> DataFrame:
-    """Rank the categories in ``category_spend`` for everyone in ``segment``, the highest spend first.
+def reactivation_targets(base: CustomerBase, segment: str = AT_RISK) -> DataFrame:
+    """Rank the categories that each person in ``segment`` has bought, the highest spend first.
 
     A person without a known category still gets one row, so that the campaign misses nobody.
     """
+    targets = base.segments.where(f"segment = {literal(segment)}")
     return (
-        segments.where(f"segment = {literal(segment)}")
-        .join(spend, PERSON, "left")
+        targets.join(category_spend(targets, base.purchases, base.shop), PERSON, "left")
         .selectExpr(
             PERSON,
             f"{position('spend DESC, category', by=[PERSON])} AS position",

@@ -12,14 +12,21 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.errors import DataQualityError
 from tillmark.functions.arithmetic import money_sum, ratio
 from tillmark.functions.expressions import literal, named, over
+from tillmark.operators.joins import lookup
+from tillmark.operators.reshaping import without_copies
 from tillmark.quality.products import ENGLISH_CATEGORY, UNKNOWN_CATEGORY, cleaned_products, product_categories
-from tillmark.schema import PERSON
+from tillmark.schema import ITEMS, PERSON
 from tillmark.segmentation.purchases import PURCHASED_AT
 from tillmark.segmentation.views import order_categories
+from tillmark.sources.scratch import materialize
 from tillmark.sources.shop import Shop
 
+# The length of a vector over all categories, and so the side of the co-purchase matrix, is at most this.
+MAX_CATEGORIES = 5000
+
 
 def named_categories(shop: Shop) -> DataFrame:
     """The ``category`` of each product that has a real one, neither unknown nor untranslated."""
@@ -27,20 +34,30 @@ def named_categories(shop: Shop) -> DataFrame:
 
 
 def category_names(shop: Shop) -> list[str]:
-    """The distinct :func:`named_categories`, sorted."""
-    names = cleaned_products(shop).select(ENGLISH_CATEGORY).distinct().collect()
-    return sorted({name for (name,) in names} - {None, UNKNOWN_CATEGORY})
+    """The distinct :func:`named_categories`, sorted. More than a translation list can hold are refused."""
+    categories = cleaned_products(shop).where(f"{ENGLISH_CATEGORY} <> {literal(UNKNOWN_CATEGORY)}")
+    names = categories.select(ENGLISH_CATEGORY).distinct().orderBy(ENGLISH_CATEGORY).take(MAX_CATEGORIES + 1)
+    if len(names) > MAX_CATEGORIES:
+        raise DataQualityError(f"the products have more than {MAX_CATEGORIES} categories")
+    return [name for (name,) in names]
 
 
 def purchased_categories(purchases: DataFrame, shop: Shop) -> DataFrame:
     """Each purchase once for every named category in it, with the ``spend`` on that category."""
-    return purchases.join(order_categories(shop.items, named_categories(shop)), "order_id")
+    return purchases.join(order_categories(shop.items, named_categories(shop), shop.has_copies), "order_id")
+
 
+def category_spend(persons: DataFrame, purchases: DataFrame, shop: Shop) -> DataFrame:
+    """For each of ``persons`` and each named category that they bought: the spend and the latest purchase date.
 
-def category_spend(bought: DataFrame) -> DataFrame:
-    """Per person and category of :func:`purchased_categories`: the spend and the latest purchase date."""
-    return bought.groupBy(PERSON, "category").agg(
-        *named(spend=money_sum("spend"), last_bought=f"date(max({PURCHASED_AT}))")
+    Purchases and then items are narrowed to those persons before anything is summed or looked up.
+    """
+    theirs = lookup(purchases.select("order_id", PERSON, PURCHASED_AT), persons.select(PERSON), PERSON)
+    items = lookup(shop.items.select(*ITEMS.key, "product_id", "price"), materialize(theirs, "purchases"), "order_id")
+    return (
+        lookup(without_copies(items, shop.has_copies), named_categories(shop), "product_id", keys_from=shop.items)
+        .groupBy(PERSON, "category")
+        .agg(*named(spend=money_sum("price"), last_bought=f"date(max({PURCHASED_AT}))"))
     )
 
 

@@ -25,9 +25,7 @@ def champion_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reactivation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to offer each at-risk customer: the categories they have bought, by spend."""
-    base = CustomerBase(open_shop(spark, data_dir))
-    spend = cross_sell.category_spend(cross_sell.purchased_categories(base.purchases, base.shop))
-    return audiences.reactivation_targets(base.segments, spend)
+    return audiences.reactivation_targets(CustomerBase(open_shop(spark, data_dir)))
 
 
 def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:

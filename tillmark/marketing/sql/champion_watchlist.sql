@@ -1,5 +1,5 @@
 -- uses: rfm_customer_segments
 SELECT customer_unique_id, customer_state, recency, monetary, max(recency) OVER () - recency + 1 AS days_left
 FROM rfm_customer_segments
-WHERE segment = 'Champions'
-QUALIFY days_left <= 30
+WHERE r_score >= 4
+QUALIFY segment = 'Champions' AND days_left <= 30

@@ -2,7 +2,10 @@
 
 import logging
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.functions.expressions import named
 from tillmark.marketing.cross_sell import (
@@ -61,20 +64,26 @@ def best_new_categories(sets: DataFrame, matrix: DataFrame, k: int = 3) -> DataF
     """Per distinct set of ``categories``: the ``k`` others to recommend, and the ``k`` most ``popular`` others.
 
     A candidate scores the sum, over the categories in the set, of the share of their buyers who bought it too
-    according to the co-purchase ``matrix``. Ties go to the more popular candidate.
+    according to the co-purchase ``matrix``: one vector of scores per set. Ties go to the more popular candidate.
     """
 
     def best_by(order: str) -> str:
-        return f"slice(sort_array(collect_list(struct({order}, to_category))), 1, {k}).to_category"
+        ranked = f"zip_with(candidates, scores, (candidate, score) -> struct({order}, candidate.to_category))"
+        fresh = f"filter({ranked}, candidate -> NOT array_contains(categories, candidate.to_category))"
+        return f"slice(sort_array({fresh}), 1, {k}).to_category"
 
+    cells = "sort_array(collect_list(struct(to_category, n_to, n_both / n_from AS share)))"
+    matrix_rows = matrix.where("n_to > 0").groupBy("from_category").agg(*named(cells=cells))
     owned = sets.select("categories").distinct().selectExpr("*", "explode(categories) AS from_category")
+    scores = vector_to_array(Summarizer.normL1(array_to_vector(F.col("cells.share"))))
     return (
-        lookup(owned, matrix, "from_category")
-        .where("n_to > 0 AND NOT array_contains(categories, to_category)")
-        .groupBy("categories", "to_category", "n_to")
-        .agg(*named(affinity="round(sum(n_both / n_from), 12)"))
+        lookup(owned, matrix_rows, "from_category")
         .groupBy("categories")
-        .agg(*named(recommended=best_by("-affinity, -n_to"), popular=best_by("-n_to")))
+        .agg(scores.alias("scores"), *named(candidates="any_value(cells)"))
+        .select(
+            "categories",
+            *named(recommended=best_by("-round(score, 12), -candidate.n_to"), popular=best_by("-candidate.n_to")),
+        )
     )
 
 

@@ -23,13 +23,13 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
-def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
+def hot_keys(df: DataFrame, key: str, n_partitions: int | None = None) -> dict[object, int]:
     """The values of ``key``, null included, that fill over a quarter of an average partition, with their salts.
 
-    A key gets salts in proportion to its share of a sample, rounded up to a power of two. There are at most
-    four such keys for each shuffle partition, and at most eight salts.
+    A key gets salts in proportion to its share of a sample, rounded up to a power of two. For each of
+    ``n_partitions``, by default the session's, there are at most four such keys and eight salts.
     """
-    pieces = _PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)
+    pieces = _PIECES_PER_PARTITION * (n_partitions or shuffle_partitions(df.sparkSession))
     counts = (
         df.select(key)
         .sample(_SAMPLE_FRACTION, seed=0)

@@ -14,6 +14,11 @@ def literal_table(spark: SparkSession, columns: Sequence[str], rows: Iterable[Se
     return spark.sql(f"VALUES {values} AS constants({', '.join(columns)})")
 
 
+def without_copies(df: DataFrame, has_copies: bool = True, key: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key``, by default all columns. A table that is known not to have copies is spared the shuffle."""
+    return df.dropDuplicates(key and list(key)) if has_copies else df
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name. A column that a frame lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

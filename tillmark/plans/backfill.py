@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 
 from tillmark.segmentation.history import monthly_segments, purchase_months
 from tillmark.segmentation.purchases import stored_purchases
+from tillmark.sources.scratch import temporary_tables
 from tillmark.sources.shop import Shop
 from tillmark.sources.snapshots import Snapshot
 
 MONTHLY_SEGMENTS = "monthly_segments"
 
 
+@temporary_tables()
 def backfill_segments(shop: Shop, history_dir: str, months: Sequence[dt.date] | None = None) -> DataFrame:
     """Write each person's segment for every month with purchases, or redo just ``months``.
 
@@ -25,6 +27,5 @@ def backfill_segments(shop: Shop, history_dir: str, months: Sequence[dt.date] |
     draft = Snapshot.current(shop.spark, history_dir).draft()
     if months is None:
         draft.tables.pop(MONTHLY_SEGMENTS, None)
-    rows = monthly_segments(purchases, [month for month in active if month in wanted])
-    draft.replace_partitions(MONTHLY_SEGMENTS, rows, "month_start", wanted)
+    draft.replace_partitions(MONTHLY_SEGMENTS, monthly_segments(purchases, active, wanted), "month_start", wanted)
     return draft.publish().read(MONTHLY_SEGMENTS)

@@ -17,8 +17,9 @@ from tillmark.segmentation.rfm import SCORES, rfm_customer_segments
 from tillmark.segmentation.views import register_views
 from tillmark.session import run_together
 from tillmark.sources.files import Files
+from tillmark.sources.scratch import temporary_tables
 from tillmark.sources.shop import Shop
-from tillmark.sources.snapshots import Snapshot
+from tillmark.sources.snapshots import Draft, Snapshot
 
 logger = logging.getLogger(__name__)
 
@@ -63,14 +64,19 @@ def publish_snapshot(
 
     for level in LOAD_LEVELS:
         run_together(spark, write, {spec.name: typed[spec.name] for spec in level})
-    written = {name: draft.read(name) for name in CLEAN_TABLES}
-    validate(written)
+    validate({name: draft.read(name) for name in CLEAN_TABLES})
+    return publish_with_scores(draft)
+
+
+@temporary_tables()
+def publish_with_scores(draft: Draft) -> Snapshot:
+    """Derive the purchases and scores of a warehouse whose tables meet every constraint, and publish it."""
     loaded = Shop.of(draft)
-    draft.replace(PURCHASES, delivered_orders(loaded.orders, loaded.customers, loaded.payments))
+    draft.replace(PURCHASES, delivered_orders(loaded.orders, loaded.customers, loaded.payments, has_copies=False))
     draft.replace(SCORES, rfm_customer_segments(draft.read(PURCHASES)))
-    published = draft.publish(row_counts=dict(row_counts(written).collect()))
-    logger.info("version %d of %s: %s", published.version, warehouse_dir, published.progress["row_counts"])
-    return published
+    counts = dict(row_counts(loaded.tables(CLEAN_TABLES)).collect())
+    logger.info("version %d of %s: %s", draft.version, draft.root, counts)
+    return draft.publish(row_counts=counts, keys_checked=True)
 
 
 def load_warehouse(spark: SparkSession, clean_dir: str, warehouse_dir: str) -> dict[str, DataFrame]:

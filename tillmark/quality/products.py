@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.casting import whole_number
 from tillmark.functions.expressions import any_of, first_match, literal, named
 from tillmark.operators.joins import lookup
+from tillmark.operators.reshaping import without_copies
 from tillmark.schema import CLEAN_TABLES, PRODUCT_MEASURES, PRODUCTS, RAW_PRODUCT_HEADERS
 from tillmark.sources.shop import Shop
 
@@ -74,7 +75,7 @@ def cleaned_tables(shop: Shop) -> dict[str, DataFrame]:
 def product_categories(shop: Shop) -> DataFrame:
     """Each product once, with its English ``category``."""
     categories = cleaned_products(shop).selectExpr("product_id", f"{ENGLISH_CATEGORY} AS category")
-    return categories.dropDuplicates(["product_id"])
+    return without_copies(categories, shop.has_copies, PRODUCTS.key)
 
 
 def untranslated_categories(products: DataFrame, translation: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.arithmetic import money_sum, percent, position, ratio, share_of_total
 from tillmark.functions.expressions import named, over
+from tillmark.operators.joins import lookup
 from tillmark.schema import PERSON
 from tillmark.segmentation.purchases import PURCHASED_AT, order_bill
 from tillmark.session import shuffle_partitions
+from tillmark.sources.scratch import materialize
 
 _STRETCHES_PER_PARTITION = 4
 _BY_REVENUE = "revenue DESC, customer_state NULLS LAST"
@@ -63,8 +65,7 @@ def _stretches(purchases: DataFrame) -> DataFrame:
     in_time = f"{PURCHASED_AT}, order_id"
     n_stretches = _STRETCHES_PER_PARTITION * shuffle_partitions(purchases.sparkSession)
     return (
-        purchases.where("customer_state IS NOT NULL")
-        .repartitionByRange(n_stretches, PERSON, PURCHASED_AT, "order_id")
+        purchases.repartitionByRange(n_stretches, PERSON, PURCHASED_AT, "order_id")
         .selectExpr("*", "spark_partition_id() AS stretch")
         .selectExpr(
             "*",
@@ -87,11 +88,15 @@ def _stretches(purchases: DataFrame) -> DataFrame:
 def state_movers(purchases: DataFrame) -> DataFrame:
     """Persons whose purchases went to several states, and how often the state changed from one to the next.
 
-    A window per person would put all of a reseller's orders in one task. Range partitioning cuts a long
-    history into stretches instead; moves are counted within each stretch and then at the seams.
+    An aggregate finds the few who moved, and only their purchases are put in order. A window per person would
+    put all of a reseller's in one task, so range partitioning cuts a long history into stretches; moves are
+    counted within each stretch and then at the seams. ``purchases`` should be a stored table.
     """
+    placed = purchases.where("customer_state IS NOT NULL").select(PERSON, "customer_state", PURCHASED_AT, "order_id")
+    movers = placed.groupBy(PERSON).agg(*named(moved="min(customer_state) <> max(customer_state)")).where("moved")
+    of_movers = lookup(placed, materialize(movers.select(PERSON), "movers"), PERSON)
     return (
-        _stretches(purchases)
+        _stretches(materialize(of_movers, "moves"))
         .selectExpr("*", f"first_state <> lag(latest_state) {over([PERSON], 'stretch')} AS moved")
         .groupBy(PERSON)
         .agg(
@@ -103,5 +108,4 @@ def state_movers(purchases: DataFrame) -> DataFrame:
                 n_moves="sum(n_moves) + count_if(moved)",
             )
         )
-        .where("n_states > 1")
     )

@@ -6,13 +6,14 @@ as the day of their last purchase does, so that day is ranked and no anchor date
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import money, money_sum, percent, share_of_total
-from tillmark.functions.dates import period_start
-from tillmark.functions.expressions import literal, named, over
+from tillmark.functions.dates import months_between, period_start
+from tillmark.functions.expressions import is_in, literal, named, over
 from tillmark.operators.ranking import quantile_cuts, quantile_score, score_from_cuts
 from tillmark.operators.reshaping import in_order
 from tillmark.schema import PERSON
@@ -30,10 +31,6 @@ def purchase_months(purchases: DataFrame) -> list[dt.date]:
     return sorted(month for (month,) in purchases.selectExpr(period_start(PURCHASED_AT)).distinct().collect())
 
 
-def _date_array(days: Sequence[dt.date]) -> str:
-    return f"CAST(array({', '.join(map(literal, days))}) AS ARRAY<DATE>)"
-
-
 def _spells(purchases: DataFrame) -> DataFrame:
     """A person's running totals, from each month in which they paid until the next such month."""
     in_time = over([PERSON], "valid_from")
@@ -47,45 +44,68 @@ def _spells(purchases: DataFrame) -> DataFrame:
             f"lead(valid_from) {in_time} AS valid_until",
             "last_day",
             f"{money(f'sum(spent) {in_time}')} AS monetary",
+            f"lag(last_day) {in_time} AS earlier_day",
+            "spent",
         )
     )
 
 
-def monthly_segments(purchases: DataFrame, months: Sequence[dt.date]) -> DataFrame:
-    """Each person's ``monetary`` and ``segment`` at the end of each of ``months``, all in one pass.
+def _standings(spells: DataFrame, months: Sequence[dt.date]) -> DataFrame:
+    """Each spell once for each of the sorted ``months`` that it covers."""
+    first, last = (f"date({literal(month)})" for month in ((months[0], months[-1]) if months else (None, None)))
+    start, end = f"greatest(valid_from, {first})", f"least(add_months(valid_until, -1), {last})"
+    return (
+        spells.where(f"{start} <= {end}")
+        .selectExpr("*", f"explode(sequence(0, {months_between(start, end)})) AS later")
+        .selectExpr("*", f"add_months({start}, later) AS month_start")
+        .where(is_in("month_start", months))
+    )
+
+
+def _segment_by(cuts: str, day: str, spend: str) -> str:
+    r_score, m_score = (
+        score_from_cuts(value, [f"{cuts}.{measure}[{step}]" for step in range(N_SCORES - 1)])
+        for measure, value in (("r", day), ("m", spend))
+    )
+    return assign_segment(r_score, m_score)
+
+
+def monthly_segments(purchases: DataFrame, months: Sequence[dt.date], wanted: Sequence[dt.date]) -> DataFrame:
+    """Each person's ``monetary``, ``segment`` and ``previous_segment`` for the ``wanted`` of all purchase ``months``.
 
     Totals change only in months in which a person pays, so only those are shuffled and stored. They are
     repeated for the months in between inside the scans that rank and score them.
     """
-    standings = (
-        materialize(_spells(purchases), "spend_spells")
-        .selectExpr("*", f"explode({_date_array(months)}) AS month_start")
-        .where("month_start >= valid_from AND (valid_until IS NULL OR month_start < valid_until)")
-    )
-    measures = {"r_score": "last_day", "m_score": "monetary"}
+    before_wanted = [earlier for earlier, month in pairwise(months) if month in wanted]
+    ranked = [month for month in months if month in wanted or month in before_wanted]
+    standings = _standings(materialize(_spells(purchases), "spend_spells"), ranked)
+    both = ", ".join(f"max(cuts) FILTER (WHERE measure = '{measure}') AS {measure}" for measure in "rm")
     cuts = (
-        quantile_cuts(standings, measures, N_SCORES, by=["month_start"])
+        quantile_cuts(standings, {"r": "last_day", "m": "monetary"}, N_SCORES, by=["month_start"])
         .groupBy("month_start")
-        .agg(*named(**{f"{name}_cuts": f"max(cuts) FILTER (WHERE measure = '{name}')" for name in measures}))
-    )
-    scores = (
-        f"{score_from_cuts(value, [f'{name}_cuts[{step}]' for step in range(N_SCORES - 1)])} AS {name}"
-        for name, value in measures.items()
+        .agg(*named(cuts=f"struct({both})"))
+        .selectExpr("*", f"lag(cuts) {over(order='month_start')} AS cuts_before")
     )
-    # The broadcast holds one row of eight numbers for each of the given months.
+    has_paid = "month_start = valid_from"
+    totals_before = f"IF({has_paid}, earlier_day, last_day)", f"IF({has_paid}, monetary - spent, monetary)"
+    # The broadcast holds one row of sixteen numbers for each month.
     return (
-        standings.join(F.broadcast(cuts), "month_start")
-        .selectExpr("*", *scores)
-        .selectExpr("month_start", PERSON, "monetary", f"{assign_segment()} AS segment")
+        standings.where(is_in("month_start", wanted))
+        .join(F.broadcast(cuts), "month_start")
+        .selectExpr(
+            "month_start",
+            PERSON,
+            "monetary",
+            f"{_segment_by('cuts', 'last_day', 'monetary')} AS segment",
+            f"{_segment_by('cuts_before', *totals_before)} AS previous_segment",
+        )
     )
 
 
 def segment_history(monthly: DataFrame) -> DataFrame:
     """Size, value and newcomers of each segment in each month of :func:`monthly_segments`."""
-    # A person has one row per month, and keeps having one once scored.
     history = (
-        monthly.selectExpr("*", f"lag(segment) {over([PERSON], 'month_start')} AS previous_segment")
-        .groupBy("month_start", "segment")
+        monthly.groupBy("month_start", "segment")
         .agg(
             *named(
                 n_customers="count(*)",

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from tillmark.functions.arithmetic import money, money_sum
 from tillmark.functions.expressions import is_in, named
 from tillmark.operators.joins import lookup
-from tillmark.schema import ITEMS, PAYMENTS, PERSON
+from tillmark.operators.reshaping import without_copies
+from tillmark.schema import CUSTOMERS, ITEMS, ORDERS, PAYMENTS, PERSON
 from tillmark.sources.scratch import materialize
 from tillmark.sources.shop import Shop
 
@@ -30,17 +31,18 @@ def filter_status(orders: DataFrame, statuses: Sequence[str] = (DELIVERED,)) ->
     return orders.where(is_in("order_status", statuses))
 
 
-def scoped_orders(orders: DataFrame, filled: Sequence[str] = (), statuses: Sequence[str] = (DELIVERED,)) -> DataFrame:
+def scoped_orders(
+    orders: DataFrame, filled: Sequence[str] = (), statuses: Sequence[str] = (DELIVERED,), has_copies: bool = True
+) -> DataFrame:
     """Each order in one of ``statuses`` once, provided that none of the ``filled`` columns is null."""
     complete = " AND ".join(f"{column} IS NOT NULL" for column in filled) or "true"
-    return filter_status(orders, statuses).where(complete).dropDuplicates(["order_id"])
+    return without_copies(filter_status(orders, statuses).where(complete), has_copies, ORDERS.key)
 
 
-def order_value(payments: DataFrame) -> DataFrame:
+def order_value(payments: DataFrame, has_copies: bool = True) -> DataFrame:
     """Per order: ``n_payments`` and ``order_value``, their sum with freight included and null as 0."""
     return (
-        payments.select(*PAYMENTS.key, "payment_value")
-        .distinct()
+        without_copies(payments.select(*PAYMENTS.key, "payment_value"), has_copies)
         .groupBy("order_id")
         .agg(*named(n_payments="count(*)", order_value=money_sum("payment_value")))
     )
@@ -62,10 +64,10 @@ def scoped_order_values(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def with_person(
-    facts: DataFrame, customers: DataFrame, orders: DataFrame | None = None, how: str = "inner"
+    facts: DataFrame, customers: DataFrame, orders: DataFrame | None = None, how: str = "inner", has_copies: bool = True
 ) -> DataFrame:
     """Add the person and state behind each ``customer_id``; ``orders`` is where those ids came from."""
-    known = customers.where(f"{PERSON} IS NOT NULL").dropDuplicates(["customer_id"])
+    known = without_copies(customers.where(f"{PERSON} IS NOT NULL"), has_copies, CUSTOMERS.key)
     return lookup(facts, known.select("customer_id", PERSON, "customer_state"), "customer_id", how, orders)
 
 
@@ -76,16 +78,20 @@ def customer_orders(orders: DataFrame, customers: DataFrame, statuses: Sequence[
 
 
 def delivered_orders(
-    orders: DataFrame, customers: DataFrame, payments: DataFrame, statuses: Sequence[str] = (DELIVERED,)
+    orders: DataFrame,
+    customers: DataFrame,
+    payments: DataFrame,
+    statuses: Sequence[str] = (DELIVERED,),
+    has_copies: bool = True,
 ) -> DataFrame:
     """:func:`customer_orders` with ``n_payments`` and ``order_value``, which is null for an unpaid one."""
     # Payments are joined while orders still lie by order id from dropping copies, which saves a shuffle.
     valued = (
-        scoped_orders(orders, [PURCHASED_AT], statuses)
+        scoped_orders(orders, [PURCHASED_AT], statuses, has_copies)
         .select("order_id", "customer_id", PURCHASED_AT)
-        .join(order_value(payments), "order_id", "left")
+        .join(order_value(payments, has_copies), "order_id", "left")
     )
-    return with_person(valued, customers, orders).selectExpr(
+    return with_person(valued, customers, orders, has_copies=has_copies).selectExpr(
         "order_id",
         PERSON,
         "customer_state",

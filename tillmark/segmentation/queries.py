@@ -121,7 +121,7 @@ def freight_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons who ordered to several states, although their revenue is credited to just one."""
-    return geography.state_movers(purchases.purchases_of(open_shop(spark, data_dir), with_payments=False))
+    return geography.state_movers(purchases.stored_purchases(open_shop(spark, data_dir), with_payments=False))
 
 
 def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:

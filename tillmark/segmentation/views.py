@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillmark.delivery.reviews import order_review_totals
 from tillmark.functions.arithmetic import money_sum, percent, ratio
-from tillmark.functions.expressions import named
-from tillmark.operators.joins import lookup
+from tillmark.functions.expressions import any_of, is_in, named
+from tillmark.operators.joins import fits_broadcast, hot_keys, lookup
+from tillmark.operators.reshaping import union_all, without_copies
 from tillmark.quality.products import product_categories
 from tillmark.schema import ITEMS, PERSON
 from tillmark.segmentation.purchases import stored_purchases
@@ -15,14 +16,22 @@ from tillmark.segmentation.rfm import SCORES, rfm_customer_segments
 from tillmark.sources.shop import Shop
 
 
-def order_categories(items: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per order and ``category`` of its known products: ``spend``, the item prices without freight."""
-    sold = items.select(*ITEMS.key, "product_id", "price").distinct()
-    return (
-        lookup(sold, categories, "product_id", keys_from=items)
-        .groupBy("order_id", "category")
-        .agg(*named(spend=money_sum("price")))
-    )
+def order_categories(items: DataFrame, categories: DataFrame, has_copies: bool = True) -> DataFrame:
+    """Per order and ``category`` of its known products: ``spend``, the item prices without freight.
+
+    One shuffle by order serves to drop copies, to sum, and for a later join on the order. Only orders with very
+    many rows, or very many copies of one, are combined before it.
+    """
+
+    def per_category(rows: DataFrame) -> DataFrame:
+        return without_copies(rows, has_copies).groupBy("order_id", "category").agg(*named(spend=money_sum("spend")))
+
+    sold = items.selectExpr(*ITEMS.key, "product_id", "price AS spend")
+    rows = lookup(sold, categories, "product_id").drop("product_id")
+    if hot_orders := {} if fits_broadcast(sold) else hot_keys(sold, "order_id"):
+        is_hot = any_of([is_in("order_id", hot_orders)])
+        rows = union_all([rows.where(f"NOT {is_hot}"), per_category(rows.where(is_hot))])
+    return per_category(rows.repartition("order_id"))
 
 
 def segment_orders(segments: DataFrame, purchases: DataFrame) -> DataFrame:
@@ -45,11 +54,11 @@ def segment_category_analysis(segments: DataFrame, purchases: DataFrame, baskets
     )
 
 
-def segment_satisfaction(segments: DataFrame, purchases: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Mean score and share of negative reviews per segment, counting each pair of review and order."""
+def segment_satisfaction(segments: DataFrame, purchases: DataFrame, reviewed: DataFrame) -> DataFrame:
+    """Mean score and share of negative reviews per segment, given the ``order_review_totals`` as ``reviewed``."""
     return (
         segment_orders(segments, purchases)
-        .join(order_review_totals(reviews), "order_id")
+        .join(reviewed, "order_id")
         .groupBy("segment")
         .agg(
             *named(
@@ -78,7 +87,7 @@ class CustomerBase:
 
     @cached_property
     def baskets(self) -> DataFrame:
-        return order_categories(self.shop.items, product_categories(self.shop))
+        return order_categories(self.shop.items, product_categories(self.shop), self.shop.has_copies)
 
     @cached_property
     def category_analysis(self) -> DataFrame:
@@ -86,7 +95,8 @@ class CustomerBase:
 
     @cached_property
     def satisfaction(self) -> DataFrame:
-        return segment_satisfaction(self.segments, self.purchases, self.shop.reviews)
+        reviewed = order_review_totals(self.shop.reviews, has_copies=self.shop.has_copies)
+        return segment_satisfaction(self.segments, self.purchases, reviewed)
 
     @cached_property
     def geography(self) -> DataFrame:
