@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark import catalog
 from tillmark.errors import ConfigurationError, DataQualityError
-from tillmark.models import clustering, promises, propensity, recommendations
+from tillmark.models import clustering, promises, propensity, recommendations, value
 from tillmark.plans import (
     backfill,
+    campaigns,
     cleaning,
     database,
     exporting,
     incremental,
+    ingestion,
     loading,
     order_merge,
     refresh,
@@ -26,7 +28,7 @@ from tillmark.plans import (
 )
 from tillmark.quality import quarantine
 from tillmark.quality.products import cleaned_tables
-from tillmark.schema import INPUT_TABLES, ORDER_UPDATES
+from tillmark.schema import CAMPAIGN_CONTACTS, INPUT_TABLES, ORDER_UPDATES
 from tillmark.segmentation.history import segment_history
 from tillmark.segmentation.views import CustomerBase, register_views
 from tillmark.session import build_session
@@ -49,6 +51,7 @@ STREAMS = {
 MODELS = {
     "clusters": (clustering.train_customer_clusters, clustering.predict_customer_clusters),
     "repeat-propensity": (propensity.train_repeat_propensity, propensity.predict_repeat_propensity),
+    "customer-value": (value.train_customer_value, value.predict_customer_value),
     "delivery-estimates": (promises.train_delivery_estimates, promises.predict_delivery_estimates),
     "recommendations": (
         recommendations.train_category_recommendations,
@@ -82,6 +85,7 @@ _ARGUMENTS = {
         "metavar": "TABLE=FILE",
         "help": "the file of a table that is called otherwise",
     },
+    "--contacts": {"type": _folder, "help": "the folder that holds campaign_contacts, if data_dir does not"},
     "--month": {"type": dt.date.fromisoformat, "action": "append", "help": "redo only this date's month"},
     "--batches": {"type": int, "default": 3, "help": "how many steps to split the new updates into"},
     "--interval": {"help": "keep running, with a batch every so often, such as '1 minute'"},
@@ -107,8 +111,11 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def run_profile(spark: SparkSession, args: Namespace) -> None:
-    """Profile raw tables and save the ten sections."""
+    """Profile raw tables, however dirty, and save every section."""
     _show(reporting.data_profile_report(_shop(spark, args), args.output_dir))
+    report = Snapshot.current(spark, args.output_dir)
+    if reporting.COLUMN_FITNESS in report.tables:
+        _show(report.read(reporting.COLUMN_FITNESS).where("n_malformed + n_unfit > 0").orderBy("table_name"))
 
 
 def run_quarantine(spark: SparkSession, args: Namespace) -> None:
@@ -127,8 +134,14 @@ def run_load(spark: SparkSession, args: Namespace) -> None:
     loading.publish_snapshot(spark, args.clean_dir, args.output_dir)
 
 
+def run_ingest(spark: SparkSession, args: Namespace) -> None:
+    """Add the sound records of a dirty CSV delivery to a warehouse and set the others aside."""
+    published = ingestion.ingest_files(_shop(spark, args), args.output_dir)
+    _show(ingestion.verdict_counts(published).orderBy("source_table", "verdict"))
+
+
 def run_load_database(spark: SparkSession, args: Namespace) -> None:
-    """Load cleaned CSV into the database at TILLMARK_JDBC_URL, all or nothing."""
+    """Load cleaned CSV and the four views into the database at TILLMARK_JDBC_URL, all or nothing."""
     target = Database.from_environment(spark)
     database.load_database(target, args.clean_dir)
     _show(database.orders_by_status(database.open_database(target)))
@@ -149,6 +162,13 @@ def run_report(spark: SparkSession, args: Namespace) -> None:
     _show(reporting.retention_report(_shop(spark, args), args.output_dir))
 
 
+def run_campaigns(spark: SparkSession, args: Namespace) -> None:
+    """Draw the audiences and control groups of the three campaigns, and extend the contact log."""
+    shop = _shop(spark, args)
+    log = open_shop(spark, args.contacts) if args.contacts else shop
+    campaigns.launch_campaigns(shop, log.table(CAMPAIGN_CONTACTS.name), args.output_dir)
+
+
 def run_history(spark: SparkSession, args: Namespace) -> None:
     """Store each person's segment at every month end."""
     _show(segment_history(backfill.backfill_segments(_shop(spark, args), args.output_dir, args.month)))
@@ -240,12 +260,13 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(argument, **_ARGUMENTS[argument])
 
     job = ("data_dir", "output_dir", "--file")
-    for run in (run_profile, run_quarantine, run_clean):
+    for run in (run_profile, run_quarantine, run_clean, run_ingest):
         command(run, *job)
     command(run_load, "clean_dir", "output_dir")
     command(run_load_database, "clean_dir")
     for run in (run_export, run_refresh, run_report, run_refresh_scores):
         command(run, *job)
+    command(run_campaigns, *job, "--contacts")
     command(run_history, *job, "--month")
     command(run_merge_orders, *job, "--batches")
     command(run_stream, "data_dir", "output_dir", "--interval", names=list(STREAMS))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.delivery import delays, logistics
+from tillmark.delivery import delays, logistics, wording
 from tillmark.sources.shop import open_shop
 
 
@@ -29,6 +29,12 @@ def delay_effect_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.delay_effect_adjusted(open_shop(spark, data_dir))
 
 
+def negative_review_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that mark negative reviews, and how often they come with a late delivery."""
+    shop = open_shop(spark, data_dir)
+    return wording.negative_review_words(shop.orders, shop.reviews)
+
+
 def seller_late_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's record of late orders and negative reviews."""
     return logistics.seller_late_scorecard(open_shop(spark, data_dir))

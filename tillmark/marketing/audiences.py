@@ -7,7 +7,7 @@ from tillmark.functions.expressions import is_in, literal
 from tillmark.marketing.cross_sell import category_spend
 from tillmark.schema import PERSON
 from tillmark.segmentation.rfm import AT_RISK, CHAMPIONS, NEW_CUSTOMERS, POTENTIAL_LOYALISTS, SEGMENT_RULES
-from tillmark.segmentation.views import CustomerBase
+from tillmark.sources.shop import Shop
 
 
 def second_order_audience(scored: DataFrame, min_days: int = 30, max_days: int = 60) -> DataFrame:
@@ -46,14 +46,14 @@ def champion_watchlist(segments: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def reactivation_targets(base: CustomerBase, segment: str = AT_RISK) -> DataFrame:
+def reactivation_targets(segments: DataFrame, purchases: DataFrame, shop: Shop, segment: str = AT_RISK) -> DataFrame:
     """Rank the categories that each person in ``segment`` has bought, the highest spend first.
 
     A person without a known category still gets one row, so that the campaign misses nobody.
     """
-    targets = base.segments.where(f"segment = {literal(segment)}")
+    targets = segments.where(f"segment = {literal(segment)}")
     return (
-        targets.join(category_spend(targets, base.purchases, base.shop), PERSON, "left")
+        targets.join(category_spend(targets, purchases, shop), PERSON, "left")
         .selectExpr(
             PERSON,
             f"{position('spend DESC, category', by=[PERSON])} AS position",

@@ -25,7 +25,8 @@ def champion_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reactivation_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to offer each at-risk customer: the categories they have bought, by spend."""
-    return audiences.reactivation_targets(CustomerBase(open_shop(spark, data_dir)))
+    base = CustomerBase(open_shop(spark, data_dir))
+    return audiences.reactivation_targets(base.segments, base.purchases, base.shop)
 
 
 def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:

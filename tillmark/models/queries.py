@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.models import clustering, complaints, promises, propensity, recommendations, thresholds
+from tillmark.models import clustering, complaints, promises, propensity, recommendations, thresholds, value
 from tillmark.segmentation.queries import rfm_customer_segments, rfm_values
 from tillmark.sources.scratch import scratch_path
 from tillmark.sources.shop import open_shop
@@ -33,6 +33,11 @@ def repeat_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return propensity.train_repeat_propensity(open_shop(spark, data_dir), scratch_path(spark, "propensity"))
 
 
+def customer_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each person was expected to spend in the last six months, beside what they did spend."""
+    return value.train_customer_value(open_shop(spark, data_dir), scratch_path(spark, "value"))
+
+
 def delivery_estimate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of days that could safely have been promised for each delivered order."""
     return promises.train_delivery_estimates(open_shop(spark, data_dir), scratch_path(spark, "promises"))

@@ -44,11 +44,16 @@ def tokens(values: Mapping[str, str], sets: Mapping[str, str] | None = None) ->
 
 
 def publish_model(
-    spark: SparkSession, model: PipelineModel, model_dir: str, measure: Callable[[PipelineModel], Quality]
+    spark: SparkSession,
+    model: PipelineModel,
+    model_dir: str,
+    measure: Callable[[PipelineModel], Quality],
+    **constants: object,
 ) -> PipelineModel:
     """Save a model, ``measure`` the saved copy on held-out rows, publish both, and return that copy.
 
     What is measured is thus exactly what scoring jobs will load; until then they keep the previous model.
+    Any ``constants`` that belong to the model are published in the same step.
     """
     draft = Snapshot.current(spark, model_dir).draft()
     path = draft.new_path(_MODEL)
@@ -56,7 +61,7 @@ def publish_model(
     saved = PipelineModel.load(path)
     quality = measure(saved)
     draft.attach(_MODEL, StructType(), [path])
-    draft.publish(quality=quality)
+    draft.publish(quality=quality, **constants)
     logger.info("saved a model to %s; on held-out rows: %s", model_dir, quality)
     return saved
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.plans import backfill, exporting, incremental, order_merge, reporting
-from tillmark.schema import ORDER_UPDATES, ORDERS
+from tillmark.plans import backfill, campaigns, exporting, incremental, order_merge, reporting
+from tillmark.schema import CAMPAIGN_CONTACTS, ORDER_UPDATES, ORDERS
 from tillmark.segmentation import history
 from tillmark.segmentation.rfm import SCORES
 from tillmark.segmentation.views import CustomerBase, register_views
@@ -52,3 +52,9 @@ def incremental_rfm_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     shop, store_dir = open_shop(spark, data_dir), scratch_path(spark, "scores")
     incremental.build_scores(shop, store_dir)
     return incremental.refresh_scores(shop, shop.table(ORDER_UPDATES.name), store_dir).read(SCORES)
+
+
+def launch_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everyone newly drawn for the three campaigns, with their arm."""
+    shop, output_dir = open_shop(spark, data_dir), scratch_path(spark, "campaigns")
+    return campaigns.launch_campaigns(shop, shop.table(CAMPAIGN_CONTACTS.name), output_dir).read(campaigns.ASSIGNMENTS)
