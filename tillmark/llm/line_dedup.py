@@ -32,11 +32,12 @@ class Chunking(NamedTuple):
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The chunks with two or more lines that are not blank: ``doc_id``, ``first_line``, ``n_lines``, ``fingerprint``."""
+    """Each chunk with several lines that are not blank: its document, place, length and ``fingerprint``."""
     window, radius, bits = chunking
     aged = {age: f"coalesce(get(hashes, i - {age}), 0L)" for age in range(1, window)}
     rotated = [f"(shiftleft({old}, {age}) | shiftrightunsigned({old}, {64 - age}))" for age, old in aged.items()]
     is_least = [f"get(rolling, i - 1) < get(rolling, i - 1 + {step})" for step in range(-radius, radius + 1) if step]
+    is_cut = " AND ".join([f"size(hashes) - i > {radius}", *is_least])
     chunk = let(
         f"""named_struct(
             'first_line', cuts[k],
@@ -49,7 +50,7 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
         f"transform(sequence(0, size(cuts) - 2), k -> {chunk})",
         hashes=rf"transform({_LINES}, line -> IF(line RLIKE r'\S', xxhash64(line), 0L))",
         rolling=f"transform(hashes, (newest, i) -> {' ^ '.join(['newest', *rotated])})",
-        cuts=f"filter(sequence(0, size(hashes)), i -> i = 0 OR i = size(hashes) OR {' AND '.join(is_least)})",
+        cuts=f"filter(sequence(0, size(hashes)), i -> i = 0 OR i = size(hashes) OR {is_cut})",
     )
     multi_line = docs.where(F.col("text").contains("\n"))
     return multi_line.selectExpr("doc_id", f"inline({chunks})").where("n_filled > 1").drop("n_filled")
