@@ -44,7 +44,7 @@ def odd_rows() -> list[Row]:
         (None, None),
         (-(2**63), "one"),
         (2**63 - 1, "one"),
-        (9005, "  É\x00 😀 梦𠀀 a  b  c\x0b\x0c\x1c d\u0085 it's <s> <|endoftext|>    end \n"),
+        (9005, "  É\x00 😀 梦𠀀 a\u00a0 b\u2003 c\x0b\x0c\x1c d\u0085 it's <s> <|endoftext|>    end \n"),
         (9006, "x" * 3000),
         (9007, "\n".join(prose(rng, 50) for _ in range(3400))),
     ]

@@ -52,5 +52,6 @@ def empty_corpus(spark, tmp_path_factory):
 def test_empty_tables_give_empty_results(spark, empty_corpus):
     own = {name: query for name, query in inspect.getmembers(queries) if inspect.getmodule(query) is queries}
     assert len(own) == 10
-    results = run_together(spark, lambda _, query: query(spark, empty_corpus).collect(), own | {"all": corpus_pipeline.run})
+    own["pipeline"] = corpus_pipeline.run
+    results = run_together(spark, lambda _, query: query(spark, empty_corpus).collect(), own)
     assert results == dict.fromkeys(results, [])

@@ -29,7 +29,9 @@ def unigram_model(normaliser):
     rng = random.Random(0)
     texts = ["▁", *(mark + "".join(word) for n in (1, 2, 3) for word in product("abé", repeat=n) for mark in ("", "▁"))]
     pieces = [("<unk>", 0, Kind.UNKNOWN), *((text, -rng.randrange(64, 640) / 64, Kind.NORMAL) for text in texts)]
-    encoded = (message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces)
+    encoded = (
+        message(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind) for text, score, kind in pieces
+    )
     return b"".join(message(1, piece) for piece in encoded) + message(3, normaliser)
 
 
@@ -72,4 +74,4 @@ def test_any_ids_decode(spark):
     id_lists = [None, [], [1, 264, 2], [None, 32_000], [3 + 0xC3]]
     encoded = spark.createDataFrame(enumerate(id_lists), "doc_id long, ids array<int>").coalesce(1)
     texts = [row.text for row in decode_documents(encoded, tokenizer_path(PIECE_MODEL)).collect()]
-    assert texts == ["", "", "a", " ⁇  ⁇ ", "�"]
+    assert texts == ["", "", "a", " ⁇  ⁇ ", "\ufffd"]

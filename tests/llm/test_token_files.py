@@ -51,7 +51,7 @@ def test_every_damaged_byte_is_noticed():
 def test_the_word_cache_never_changes_an_id(spark, monkeypatch, name):
     monkeypatch.setattr(word_cache, "_MAX_WORDS", 300)
     rng, definition = random.Random(2), read_tokenizer(spark, tokenizer_path(name))
-    parts = [*"  ab1.é梦😀\n\t\r\x1c\x85\xa0    　", "'s", "the", "<|endoftext|>"]
+    parts = [*"  ab1.é梦😀\n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u205f\u3000", "'s", "the", "<|endoftext|>"]
     library, encoder = Tokenizer.from_buffer(definition), TextEncoder(definition)
     for _ in range(5):
         texts = ["".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(800)]

@@ -55,7 +55,8 @@ def calibrate(log_odds: np.ndarray, n_rows: np.ndarray, n_true: np.ndarray) -> t
     design, line = np.column_stack([log_odds, np.ones(len(log_odds))]), np.zeros(2)
     for _ in range(25):
         residuals, curvatures = _slopes(design @ line, n_rows, n_true)
-        line += np.linalg.solve(design.T * curvatures @ design + _RIDGE * np.eye(2), design.T @ residuals - _RIDGE * line)
+        hessian = design.T * curvatures @ design + _RIDGE * np.eye(2)
+        line += np.linalg.solve(hessian, design.T @ residuals - _RIDGE * line)
     return float(line[0]), float(line[1])
 
 
@@ -68,7 +69,9 @@ def _slopes(log_odds: np.ndarray, n_rows: np.ndarray, n_true: np.ndarray) -> tup
     return n_true - n_rows * expected, n_rows * expected * (1 - expected)
 
 
-def _grow(features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Split | float:
+def _grow(
+    features: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth: int, rate: float
+) -> Split | float:
     residual, curvature = residuals.sum(), curvatures.sum()
     best_gain, best = residual**2 / (curvature + _RIDGE) + _LEAST_GAIN, None
     for feature, values in enumerate(features.T if depth and len(features) else []):

@@ -22,6 +22,7 @@ from tillmark.operators.joins import lookup
 from tillmark.sources.scratch import materialize, release
 
 _VALID_TEXT = "make_valid_utf8(text) AS text"
+_TILE = "struct<item_start: int, doc_start: int, length: int>"
 
 
 class Contamination(NamedTuple):
@@ -37,7 +38,8 @@ class Contamination(NamedTuple):
 
     def is_enough(self, n_covered: str) -> str:
         """Whether ``n_covered`` of an item's ``n_words`` make a document contaminated."""
-        return f"{n_covered} >= least({self.min_words}, n_words) AND {n_covered} / n_words >= {literal(self.min_coverage)}"
+        share = f"{n_covered} / n_words >= {literal(self.min_coverage)}"
+        return f"({share} AND {n_covered} >= least({self.min_words}, n_words))"
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, settings: Contamination = Contamination()) -> DataFrame:
@@ -59,16 +61,16 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, settings: Contamination
         # The ids alone are often small enough to broadcast, which spares all other texts the shuffle.
         texts.join(candidates, "doc_id", "left_semi").join(suspects, "doc_id"),
         lambda block: _tile_block(block, settings.min_match),
-        "doc_id long, item long, n_words long, n_covered long, tiles array<struct<item_start: int, doc_start: int, length: int>>",
+        f"doc_id long, item long, n_words long, n_covered long, tiles array<{_TILE}>",
     )
     overlaps = lookup(tiled.where(settings.is_enough("n_covered")), items.drop("text"), "item", keys_from=candidates)
-    found = materialize(overlaps.selectExpr("doc_id", "item_id", "n_covered / n_words AS coverage", "tiles"), "overlaps")
+    found = materialize(overlaps.selectExpr("doc_id", "item_id", "n_covered / n_words AS coverage", "tiles"), "leaks")
     release(items, candidates)
     return found
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Contamination = Contamination()) -> DataFrame:
-    """Per document: whether it is ``contaminated``, by ``n_items``, and the best covered ``item_id`` and its ``coverage``.
+    """Per document: ``contaminated``, by how many ``n_items``, and the best ``coverage`` with its ``item_id``.
 
     Ties go to the lowest ``item_id``. Null and empty texts are clean. Rows without an id or with the same id are
     treated as in :func:`one_row_per_id`, and other columns are ignored.
@@ -124,7 +126,8 @@ def _seeds(texts: DataFrame, key: str, width: int) -> DataFrame:
 
 def _tile_block(block: pa.RecordBatch, min_match: int) -> Columns:
     items, rows = block["items"].flatten(), pc.list_parent_indices(block["items"]).to_numpy()
-    doc_words, item_words = (np.split(words, at[1:-1]) for words, at in map(_plain_words, (block["text"], items.field("text"))))
+    sides = map(_plain_words, (block["text"], items.field("text")))
+    doc_words, item_words = (np.split(words, offsets[1:-1]) for words, offsets in sides)
     tilings = [greedy_tiles(words, doc_words[row], min_match) for words, row in zip(item_words, rows)]
     return {
         "doc_id": block["doc_id"].take(rows),

@@ -44,9 +44,10 @@ class EliasFano:
         return (self._select(indexes, ones=True) - indexes - 1) << self._width | self._lows(indexes)
 
     def successor(self, targets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """In each range of indexes, the first whose value reaches the target, or else its end; and whether it is equal."""
+        """The first index of each range whose value reaches the target, or the range's end; and if they are equal."""
         buckets = np.minimum(targets >> self._width, self._zeros_before[-1] - 2)
-        low, bucket_ends = (np.clip(self._select(zeros, ones=False) - zeros, starts, ends) for zeros in (buckets, buckets + 1))
+        low = np.clip(self._select(buckets, ones=False) - buckets, starts, ends)
+        bucket_ends = np.clip(self._select(buckets + 1, ones=False) - buckets - 1, starts, ends)
         wanted, high = targets & (1 << self._width) - 1, bucket_ends.copy()
         rows = np.flatnonzero(low < high)
         while len(rows):

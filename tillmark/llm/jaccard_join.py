@@ -152,7 +152,7 @@ def _candidate_groups(sets: DataFrame, settings: ChosenPaths) -> DataFrame:
 
 
 def _split(paths: DataFrame, threshold: float) -> DataFrame:
-    """Extend each of a set's ``paths`` by its tokens at the positions that the path samples, ``1 / threshold`` on average."""
+    """Extend a set's ``paths`` by its tokens at the positions that each samples, ``1 / threshold`` on average."""
     n_sampled = f"int({literal(1 / threshold)} + pmod(xxhash64(path), 65536) / 65536)"
     token = f"substring(sketch, 1 + 2 * int(pmod(xxhash64(path, branch), {SKETCH_SIZE})), 2)"
     placed = paths.selectExpr("doc_id", "sketch", "explode(paths) AS path")

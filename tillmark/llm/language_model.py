@@ -14,7 +14,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.llm.arrays import binary_array, bytes_of, mix, offsets_of, row_order, run_offsets, segment_sums, starts_run, values_of
+from tillmark.llm.arrays import (
+    binary_array,
+    bytes_of,
+    mix,
+    offsets_of,
+    row_order,
+    run_offsets,
+    segment_sums,
+    starts_run,
+    values_of,
+)
 from tillmark.llm.ngram_trie import PROBABILITIES, Codes, Smoothing, Trie, build_trie
 from tillmark.llm.shards import map_shards, to_every_shard, with_answers
 from tillmark.llm.stores import read_arrow, write_arrow
@@ -161,7 +171,8 @@ def _build_tries(numbered: DataFrame, model: LanguageModel) -> LanguageModel:
             order = row_order(*words)
             words = [column[order] for column in words]
             runs = run_offsets(*words)
-            held = [*(column[runs[:-1]] for column in words), segment_sums(counts[order], runs), first_counts[order[runs[:-1]]]]
+            totals = segment_sums(counts[order], runs), first_counts[order[runs[:-1]]]
+            held = [*(column[runs[:-1]] for column in words), *totals]
         trie = build_trie(held[:3], *held[3:], model.smoothing)
         write_arrow(model.path(shard), trie)
         yield {"n_bytes": [trie.nbytes]}

@@ -25,7 +25,7 @@ PROBABILITIES = np.append(10 ** (-_LEAST_EXPONENT * np.linspace(0, 1, _ZERO_CODE
 
 
 class Smoothing(NamedTuple):
-    """The ``discount`` of trigrams, the weight ``doubt`` of a word's unseen successors, and the count added to words."""
+    """The trigrams' ``discount``, the weight ``doubt`` of a word's unseen successors, and the words' added count."""
 
     discount: float = 0.9
     doubt: float = 8.0
@@ -38,7 +38,7 @@ class Smoothing(NamedTuple):
 
 
 class Codes(NamedTuple):
-    """For a trigram ``u v w``: the first term of ``P(v | u)``, the back-off factor of ``u v``, and its own first term."""
+    """For ``u v w``: the first term of ``P(v | u)``, the back-off factor of ``u v``, and its own first term."""
 
     bigram: np.ndarray
     backoff: np.ndarray
@@ -59,7 +59,8 @@ def build_trie(words: list[np.ndarray], counts: np.ndarray, first_counts: np.nda
         pointers, ids = np.searchsorted(nodes, parents), words[level][nodes[:-1]]
         firsts, steps = pointers[:-1][np.diff(pointers) > 0], np.diff(ids, prepend=0)
         steps[firsts] = ids[firsts]
-        arrays[f"pointers{level}"], arrays[f"words{level}"] = encode_sequence(pointers), encode_sequence(offsets_of(steps))
+        arrays[f"pointers{level}"] = encode_sequence(pointers)
+        arrays[f"words{level}"] = encode_sequence(offsets_of(steps))
         parents = nodes
 
     pairs = nodes_of_level[1]
@@ -77,7 +78,7 @@ class Trie:
 
     def __init__(self, table: pa.Table):
         arrays = {name: table[name].chunk(0).values.to_numpy() for name in table.column_names}
-        self._levels = [(EliasFano(arrays[f"pointers{level}"]), EliasFano(arrays[f"words{level}"])) for level in range(3)]
+        self._levels = [[EliasFano(arrays[f"{part}{level}"]) for part in ("pointers", "words")] for level in range(3)]
         self._codes = Codes(*(arrays[name] for name in Codes._fields))
 
     def look_up(self, first: np.ndarray, second: np.ndarray, third: np.ndarray) -> Codes:
@@ -98,5 +99,6 @@ class Trie:
         contexts = run_offsets(parents)
         starts, ends = pointers[parents[contexts[:-1]]], pointers[parents[contexts[:-1]] + 1]
         bases, starts, ends = (np.repeat(column, np.diff(contexts)) for column in (words[starts], starts, ends))
-        places, is_found = (np.repeat(found, np.diff(steps)) for found in words.successor(bases + ids, starts + 1, ends + 1))
+        successors = words.successor(bases + ids, starts + 1, ends + 1)
+        places, is_found = (np.repeat(column, np.diff(steps)) for column in successors)
         return rows[is_found], places[is_found] - 1

@@ -17,6 +17,7 @@ from tillmark.llm.sql_text import let, running
 
 # No precision that is left to spare justifies redacting a span this unlikely.
 _LEAST_THRESHOLD = 0.3
+_SPAN_FEATURES = [f"span.{name}" for name in FEATURES]
 
 
 class Detector(NamedTuple):
@@ -40,7 +41,7 @@ def fit_detector(examples: DataFrame, precision: float = 0.98, max_examples: int
         .limit(max_examples)
         .selectExpr("*", f"explode({with_preconditions(candidate_spans())}) AS span")
         .where("span.start < `end` AND span.end > start")
-        .groupBy(*named(fold="pmod(hash(text), 3)", kind_number=_kind_number("span")), *(f"span.{name}" for name in FEATURES))
+        .groupBy(*named(fold="pmod(hash(text), 3)", kind_number=_kind_number("span")), *_SPAN_FEATURES)
         .agg(*named(n_rows="count(*)", n_true=f"count_if({is_right})"))
         .collect()
     )
@@ -91,7 +92,7 @@ def _selected_spans(detector: Detector) -> str:
         fields = f"'start', span.start, 'shortness', -span.end, 'is_proposed', {not is_base}, 'doubt', -({chance})"
         return f"transform({spans}, span -> named_struct({fields}, 'kind', span.kind))"
 
-    log_odds = boosted_trees.as_sql(detector.trees, [f"span.{name}" for name in FEATURES])
+    log_odds = boosted_trees.as_sql(detector.trees, _SPAN_FEATURES)
     chance = f"1 / (1 + exp(-({literal(detector.slope)} * {log_odds} + {literal(detector.intercept)})))"
     threshold = first_match((f"span.kind = {literal(kind)}", least) for kind, least in detector.thresholds.items())
     accepted = f"filter({ordered(candidate_spans(), False, chance)}, span -> -span.doubt >= {threshold})"

@@ -53,7 +53,9 @@ GENERATORS = (
     ),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", "contains(text, ':')"),
     Generator("card", r"(?<!\w)\d{4}([ .-]?)\d{4,6}\1\d{4,5}(?:\1\d{1,4})?(?!\w)"),
-    Generator("phone", r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{1,5})(?:[ ./-]\d{2,8}(?!\w|\.\d{1,3}\.)){1,4}"),
+    Generator(
+        "phone", r"(?<![\w.-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,5}\)|\d{1,5})(?:[ ./-]\d{2,8}(?!\w|\.\d{1,3}\.)){1,4}"
+    ),
     Generator("phone", r"(?<![\w.-])(?:\d{3}\.\d{3}\.\d{4}|\d{9,12})(?!\w)"),
     Generator("national_id", r"(?<![\w-])\d{3}([ -]?)\d{2}\1\d{4}(?![\w-])"),
     Generator("bank_account", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?(?!\w)"),
@@ -89,6 +91,8 @@ def _follows(words: str) -> str:
     return _matches("before", rf"(?iu)(?<!\p{{L}})(?:{words})(?:\W+\w+)?\W*$")
 
 
+_OWN_CUES = " ".join(f"WHEN {literal(kind)} THEN {_follows(cues)}" for kind, cues in _CUES.items())
+
 FEATURES = {
     **{f"generator_{number}": f"int(span.generator = {number})" for number in range(len(GENERATORS))},
     "length": "least(length(span.value), 64)",
@@ -105,7 +109,7 @@ FEATURES = {
     "has_known_ending": _matches("value", r"(?i)\W(?:com|org|net|edu|gov|de|fr|es|uk|io)$"),
     "check_digits_hold": f"int(CASE span.kind WHEN 'card' THEN {_IS_CARD_NUMBER} "
     f"WHEN 'bank_account' THEN {_IS_IBAN} ELSE false END)",
-    "follows_own_cue": f"CASE span.kind {' '.join(f'WHEN {kind!r} THEN {_follows(cues)}' for kind, cues in _CUES.items())} END",
+    "follows_own_cue": f"CASE span.kind {_OWN_CUES} END",
     "follows_harmless_cue": _follows(_HARMLESS_CUES),
     "follows_number": _matches("before", r"\d\W?$"),
     "precedes_number": _matches("after", r"^\W?\d"),

@@ -19,6 +19,7 @@ _ALPHABETS = {
     "*": _SMALL + _SMALL.upper() + _DIGITS,
 }
 _DATES = ["19##-0%-1#", "1#.0%.19##", "0%/2%/19##", "20##-0%-2%", "%/1#/200#"]
+_NUMBERS = ["%#-%##", "19##-20##", "% ### ###", "%## ### ###", "%#.###", "%.#####", "%# %# %#"]
 _TOKENS = ["~" * 32, "~" * 40, "~" * 64, "#" + "*" * 23]
 _PASSWORDS = ["~" * 18, "*" * 12, "&&&&&&##!", "&&&&&&&#"]
 
@@ -34,7 +35,7 @@ _FORMS = [
     ("phone", ["", "phone ", "Telefon "], ["0% ## ## ## ##", "0%# ########", "0%### ######", "+%# %## ### ###"]),
     ("phone", ["call ", "mobile: ", "phone number "], ["%#########", "0%#########", "%## ### ###", "555-####"]),
     (None, ["", "order ", "invoice ", "ticket no "], ["%########", "%#########", "%###########", "%###-#####"]),
-    (None, ["", "page ", "about "], ["%#-%##", "19##-20##", "% ### ###", "%## ### ###", "%#.###", "%.#####", "%# %# %#"]),
+    (None, ["", "page ", "about "], _NUMBERS),
     (None, ["", "version ", "isbn "], ["%.1#.##", "%#.##.####", "978-%#-####-###-#", "%##.%#.%##.%#"]),
     ("national_id", ["", "SSN ", "social security number "], ["%##-##-####"]),
     ("national_id", ["SSN: ", "tax id "], ["%########", "%## ## ####"]),
@@ -60,8 +61,9 @@ def planted_examples(docs: DataFrame, n_examples: int = 6000) -> DataFrame:
         return f"{options}[int(pmod(xxhash64(example, {seed}), size({options})))]"
 
     def filled(mask: str) -> str:
+        lot = "xxhash64(example, at, 0)"
         draws = " ".join(
-            f"WHEN {literal(symbol)} THEN substr('{letters}', 1 + int(pmod(xxhash64(example, at, 0), {len(letters)})), 1)"
+            f"WHEN {literal(symbol)} THEN substr('{letters}', 1 + int(pmod({lot}, {len(letters)})), 1)"
             for symbol, letters in _ALPHABETS.items()
         )
         return f"array_join(transform(split({mask}, ''), (symbol, at) -> CASE symbol {draws} ELSE symbol END), '')"

@@ -140,8 +140,9 @@ def _seed_ranks(stretches: DataFrame, seed_bytes: int) -> DataFrame:
 def _cut_pieces(block: pa.RecordBatch, seed_bytes: int) -> Columns:
     data, offsets = bytes_of(block["text"])
     (starts, per_doc), (ends, _) = values_of(block["starts"]), values_of(block["ends"])
-    doc_ids, bases, text_starts = (column[owners_of(per_doc)] for column in (*numbers(block, "doc_id", "base"), offsets))
-    data, offsets = data[ranges(text_starts + starts, ends - starts)], offsets_of(ends - starts)
+    rows = owners_of(per_doc)
+    doc_ids, bases = (column[rows] for column in numbers(block, "doc_id", "base"))
+    data, offsets = data[ranges(offsets[rows] + starts, ends - starts)], offsets_of(ends - starts)
 
     runs = window_runs(data, offsets, seed_bytes, max(3 * seed_bytes // 8, 1))
     positions = (bases + starts - offsets[:-1])[runs.owners] + runs.starts

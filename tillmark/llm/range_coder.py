@@ -117,9 +117,10 @@ class _Mixture:
 
     def interval(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each lane's symbol starts in its cumulative distribution, and its size there."""
-        first, second = self._order1.ids, self._order2.ids
-        start = self._weight0 * self._starts.take(symbols) + self._mass1 * (first < symbols) + self._mass2 * (second < symbols)
-        size = self._weight0 * self._sizes.take(symbols) + self._mass1 * (first == symbols) + self._mass2 * (second == symbols)
+        start, size = self._weight0 * self._starts.take(symbols), self._weight0 * self._sizes.take(symbols)
+        for predicted, mass in ((self._order1.ids, self._mass1), (self._order2.ids, self._mass2)):
+            start += mass * (predicted < symbols)
+            size += mass * (predicted == symbols)
         return start.astype(np.uint64), size.astype(np.uint64)
 
     def symbols_at(self, points: np.ndarray) -> np.ndarray:

@@ -49,11 +49,13 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     byte pieces that do not form UTF-8 become U+FFFD.
     """
     content = read_tokenizer(encoded.sparkSession, model_path)
-    return map_partitions(
-        encoded.selectExpr("bigint(doc_id) AS doc_id", "ids"),
-        lambda batches: ({"doc_id": batch["doc_id"], "text": _codec(content).decode(batch["ids"])} for batch in batches),
-        "doc_id long, text binary",
-    ).selectExpr("doc_id", "make_valid_utf8(string(text)) AS text")
+
+    def decode(batch: pa.RecordBatch) -> Columns:
+        return {"doc_id": batch["doc_id"], "text": _codec(content).decode(batch["ids"])}
+
+    id_lists = encoded.selectExpr("bigint(doc_id) AS doc_id", "ids")
+    decoded = map_partitions(id_lists, lambda batches: map(decode, batches), "doc_id long, text binary")
+    return decoded.selectExpr("doc_id", "make_valid_utf8(string(text)) AS text")
 
 
 class PieceCodec:

@@ -31,5 +31,6 @@ def to_every_shard(messages: DataFrame, n_shards: int) -> DataFrame:
 def with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
     """Each ``block`` with its ``answers`` in order of their ``shard``. They are no larger than the block itself."""
     parts = ", ".join(["shard", *(column for column in answers.columns if column not in ("block", "shard"))])
-    gathered = answers.repartition("block").groupBy("block").agg(*named(answers=f"sort_array(collect_list(struct({parts})))"))
-    return blocks.join(gathered, "block")
+    # A task has one answer for each block, so there is nothing to combine before the shuffle.
+    by_block = answers.repartition("block").groupBy("block")
+    return blocks.join(by_block.agg(*named(answers=f"sort_array(collect_list(struct({parts})))")), "block")

@@ -42,7 +42,8 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
 
 def digests(sets: ShingleSets) -> np.ndarray:
     """Two 64-bit numbers for each set, which equal sets share."""
-    return np.column_stack([segment_sums(values, sets.offsets, np.uint64) for values in (sets.hashes, mix(sets.hashes))])
+    sums = [segment_sums(values, sets.offsets, np.uint64) for values in (sets.hashes, mix(sets.hashes))]
+    return np.column_stack(sums)
 
 
 def sketches(sets: ShingleSets) -> np.ndarray:

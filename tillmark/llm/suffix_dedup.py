@@ -73,7 +73,8 @@ def _suspect_stretches(texts: DataFrame, window: int, core: int) -> DataFrame:
         doc_ids = block["doc_id"].take(owners)
         return {"doc_id": doc_ids, "start": starts - offsets[owners], "length": ends - starts, "core": cores}
 
-    anchors = materialize(map_blocks(texts, anchor, "doc_id long, start int, length int, core long", MEGABYTE // 4), "anchors")
+    layout = "doc_id long, start int, length int, core long"
+    anchors = materialize(map_blocks(texts, anchor, layout, MEGABYTE // 4), "anchors")
     shared = anchors.groupBy("core").count().where("count > 1").select("core")
     return _merged(lookup(anchors, shared, "core").drop("core"))
 

@@ -36,6 +36,7 @@ from tillmark.sources.scratch import single_use_shuffles
 
 _MAGIC = b"TMK1"
 _SEAL, _HEADER = struct.Struct("<4sI"), struct.Struct("<5I")
+_ARRAY_TYPES = ("<i8", "<u4", "<u2", "<u4")
 _INDEX = "shard int, file string, offset long, size long, first_doc_id long, n_ids long, ids_before long"
 
 
@@ -117,7 +118,7 @@ def pack_block(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, vocabu
         raise ValueError(f"ids must lie within a vocabulary of at most {MAX_VOCABULARY} tokens")
     lane_sizes, words = encode_ids(ids, vocabulary_size)
     header = _HEADER.pack(vocabulary_size, len(doc_ids), len(ids), len(words), _ids_crc32(ids))
-    body = b"".join([header, doc_ids.astype("<i8"), lengths.astype("<u4"), lane_sizes.astype("<u2"), words.astype("<u4")])
+    body = b"".join([header, *map(np.ndarray.astype, (doc_ids, lengths, lane_sizes, words), _ARRAY_TYPES)])
     return _SEAL.pack(_MAGIC, zlib.crc32(body)) + body
 
 
@@ -127,7 +128,7 @@ def unpack_block(content: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if seal != _SEAL.pack(_MAGIC, zlib.crc32(body)):
         raise DataQualityError("a block of token ids is damaged")
     vocabulary_size, n_docs, n_ids, n_words, checksum = _HEADER.unpack_from(body)
-    layout = [("", "<i8", (n_docs,)), ("", "<u4", (n_docs,)), ("", "<u2", (count_lanes(n_ids),)), ("", "<u4", (n_words,))]
+    layout = [("", kind, (size,)) for kind, size in zip(_ARRAY_TYPES, (n_docs, n_docs, count_lanes(n_ids), n_words))]
     doc_ids, lengths, lane_sizes, words = (part.copy() for part in np.frombuffer(body, layout, 1, _HEADER.size)[0])
     ids = decode_ids(lane_sizes, words, n_ids, vocabulary_size)
     if _ids_crc32(ids) != checksum:

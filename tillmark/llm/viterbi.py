@@ -35,7 +35,8 @@ class Lattice:
         lengths = np.array([len(piece.text) for piece in model.pieces])
         letters = mix(code_points("".join(piece.text for piece in model.pieces)))
         letters_after = np.repeat(lengths - 1, lengths) - ranges(0, lengths)
-        self.hashes = segment_sums(letters * _HASH_BASE ** letters_after.astype(np.uint64), offsets_of(lengths), np.uint64)
+        terms = letters * _HASH_BASE ** letters_after.astype(np.uint64)
+        self.hashes = segment_sums(terms, offsets_of(lengths), np.uint64)
         self.shifts = _HASH_BASE ** lengths.astype(np.uint64)
         self._longest = int(lengths[usable].max())
         self._may_adjoin = _marked((letters[:-1] * _HASH_BASE + letters[1:])[letters_after[:-1] > 0])
@@ -83,7 +84,8 @@ class Lattice:
         """
         n_active = np.searchsorted(-lengths, -np.arange(lengths[0] + 1), side="right")
         columns = offsets_of(n_active)
-        best, pieces, widths = np.zeros(columns[-1]), np.full(columns[-1], self.unknown), np.zeros(columns[-1], np.int16)
+        n_nodes = columns[-1]
+        best, pieces, widths = np.zeros(n_nodes), np.full(n_nodes, self.unknown), np.zeros(n_nodes, np.int16)
         hashes = np.zeros((0, len(lengths)), np.uint64)
         for end, n_words in enumerate(n_active[1:].tolist(), 1):
             # One row for each substring that ends here, the longest first, since that one wins a tie.
@@ -144,7 +146,7 @@ class _Borders:
         return verdicts & 1 == 1
 
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Interleave both pieces' merges, best and then leftmost first, until the border's merge wins or none is left."""
+        """Interleave both pieces' merges, best and then leftmost first, until the border's wins or none is left."""
         lattice, stride = self._lattice, self._first.shape[1]
         merged = np.zeros(len(left), bool)
         rows = np.flatnonzero(left != lattice.unknown)

@@ -36,7 +36,7 @@ class Vocabulary(NamedTuple):
 
 
 def word_blocks(docs: DataFrame, is_training: Column, block_bytes: int) -> DataFrame:
-    """One stored row per ``block`` of documents, with its distinct ``words`` and its ``tokens`` as places among them."""
+    """A stored row per ``block`` of documents: its distinct ``words``, and its ``tokens`` as places among them."""
     texts = docs.select(F.col("doc_id").cast("long"), "text", is_training.eqNullSafe(True).alias("is_training"))
     split = map_blocks(texts, _split_block, f"{_DOCUMENTS}, n_words long, words string, tokens binary", block_bytes)
     return materialize(split.withColumn("block", F.monotonically_increasing_id()), "words")
@@ -63,7 +63,8 @@ def count_words(blocks: DataFrame, folder: str, shard_rows: int) -> Vocabulary:
         yield {"n_tokens": [counts.sum()], "n_words": [len(words)]}
 
     messages = to_every_shard(map_rows(blocks, send, "shard int, words string, counts binary"), vocabulary.n_shards)
-    n_tokens, n_words = map_shards(messages, vocabulary.n_shards, merge, "n_tokens long, n_words long").groupBy().sum().first()
+    totals = map_shards(messages, vocabulary.n_shards, merge, "n_tokens long, n_words long")
+    n_tokens, n_words = totals.groupBy().sum().first()
     return vocabulary._replace(n_tokens=n_tokens, n_words=n_words)
 
 
