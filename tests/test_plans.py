@@ -95,7 +95,8 @@ def test_items_are_narrowed_to_the_targets_before_they_are_summed(cluster_spark,
     targets = all_queries()["reactivation_targets"](cluster_spark, example_dir)
     stored = cluster_spark.read.parquet(*(file for file in targets.inputFiles() if "/purchases-" in file))
     assert sorted(row.order_id for row in stored.collect()) == ["o08", "o09", "o11"]
-    assert re.search(r"Exchange hashpartitioning\(order_id#\d+, \d.*\n.*Filter.*\n.*order_item_id", physical_plan(targets))
+    items_by_order = r"Exchange hashpartitioning\(order_id#\d+, \d.*\n.*Filter.*\n.*order_item_id"
+    assert re.search(items_by_order, physical_plan(targets))
 
 
 def test_only_the_purchases_of_movers_are_put_in_order(cluster_spark, example_dir):

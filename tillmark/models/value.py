@@ -108,7 +108,8 @@ def predict_customer_value(shop: Shop, model_dir: str) -> DataFrame:
     """The saved model's forecast for the six months after a shop's latest purchase."""
     model, purchases = load_model(shop.spark, model_dir), stored_purchases(shop)
     spend = SpendModel(*Snapshot.current(shop.spark, model_dir).progress["spend"])
-    return _outlook(model, spend, standings(purchases, propensity.first_order_features(shop), anchor_date(purchases), 0))
+    first_orders = propensity.first_order_features(shop)
+    return _outlook(model, spend, standings(purchases, first_orders, anchor_date(purchases), 0))
 
 
 def _outlook(model: PipelineModel, spend: SpendModel, persons: DataFrame) -> DataFrame:

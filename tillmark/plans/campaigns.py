@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from tillmark.functions.expressions import literal
+from tillmark.functions.expressions import literal, named
 from tillmark.marketing.audiences import reactivation_targets, second_order_audience
 from tillmark.marketing.experiments import holdout_split
 from tillmark.operators.reshaping import stack_tables, union_all
@@ -41,7 +41,7 @@ def campaign_audiences(shop: Shop, control_share: float = 0.1) -> DataFrame:
     )
     split = {name: holdout_split(audience, name, control_share) for name, audience in zip(CAMPAIGNS, audiences)}
     next_day = f"CAST(date_add({literal(anchor_date(totals, 'last_seen_date'))}, 1) AS {TIMESTAMP})"
-    return stack_tables(split, "campaign").selectExpr(*_DRAW, "segment", "category", "arm", f"{next_day} AS assigned_at")
+    return stack_tables(split, "campaign").select(*_DRAW, "segment", "category", "arm", *named(assigned_at=next_day))
 
 
 @temporary_tables()
@@ -59,9 +59,10 @@ def launch_campaigns(shop: Shop, contacts: DataFrame, output_dir: str, control_s
     draft.replace(ASSIGNMENTS, drawn.join(contacts.select(*_DRAW).distinct(), _DRAW, "left_anti"))
 
     new = draft.read(ASSIGNMENTS)
-    treated = new.where("arm = 'treatment'")
-    tables = {name: treated.where(f"campaign = {literal(name)}").select(PERSON, "segment", "category") for name in CAMPAIGNS}
+    treated = new.where("arm = 'treatment'").drop("arm", "assigned_at")
+    tables = {name: treated.where(f"campaign = {literal(name)}").drop("campaign") for name in CAMPAIGNS}
     tables[CAMPAIGN_CONTACTS.name] = union_all([contacts, new.select(*CAMPAIGN_CONTACTS.columns)])
     run_together(shop.spark, draft.replace, tables)
-    logger.info("newly drawn in %s: %s", output_dir, sorted(map(tuple, new.groupBy("campaign", "arm").count().collect())))
+    counts = new.groupBy("campaign", "arm").count().collect()
+    logger.info("newly drawn in %s: %s", output_dir, sorted(map(tuple, counts)))
     return draft.publish()

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tillmark.errors import DataQualityError
 from tillmark.functions.expressions import first_match, literal, named
 from tillmark.operators.joins import lookup
-from tillmark.operators.reshaping import stack_tables, union_all
+from tillmark.operators.reshaping import union_all
 from tillmark.plans.loading import publish_with_scores
 from tillmark.quality.deliveries import Delivery
 from tillmark.quality.products import CATEGORY, ENGLISH_CATEGORY, clean_products
@@ -64,12 +64,12 @@ def _ingest(records: Mapping[str, DataFrame], translation: DataFrame, warehouse_
         checked = materialize(_check_constraints(rows, spec, draft), "checked")
         judged = materialize(_settle_keys(checked, spec, draft.read(name)), "judged")
         draft.append(name, judged.where(is_accepted).select(*spec.columns))
-        return judged.select("record_id", "verdict", "bad_column", "csv_text")
+        return judged.select("record_id", *named(source_table=literal(name)), "verdict", "bad_column", "csv_text")
 
     verdicts = {}
     for level in LOAD_LEVELS:
         verdicts |= run_together(draft.spark, add, {spec.name: spec for spec in level})
-    every = stack_tables(verdicts, "source_table").select("record_id", "source_table", "verdict", "bad_column", "csv_text")
+    every = union_all(verdicts.values())
     draft.replace(RECORD_VERDICTS, every.drop("csv_text"))
     draft.replace(REFUSED_RECORDS, every.where(f"NOT {is_accepted}"))
     logger.info("records for %s: %s", warehouse_dir, sorted(map(tuple, verdict_counts(draft).collect())))
@@ -103,7 +103,8 @@ def _settle_keys(checked: DataFrame, spec: TableSpec, stored: DataFrame) -> Data
     identity = f"to_json(struct({', '.join(spec.key)})) AS row_key", f"struct({', '.join(spec.columns)}) AS row"
     sound = checked.where("verdict IS NULL")
     rivals = union_all([sound, stored.join(sound.select(*spec.key).distinct(), list(spec.key), "left_semi")])
-    holders = rivals.selectExpr("record_id", *identity).groupBy("row_key").agg(*named(holder="min(struct(record_id, row))"))
+    by_key = rivals.selectExpr("record_id", *identity).groupBy("row_key")
+    holders = by_key.agg(*named(holder="min(struct(record_id, row))"))
     settled = first_match([("holder.record_id = record_id", ACCEPTED), ("holder.row = row", "copy")], "conflict")
     return lookup(checked.selectExpr("*", *identity), holders, "row_key", "left").selectExpr(
         *(f"coalesce(verdict, {settled}) AS verdict" if column == "verdict" else column for column in checked.columns)

@@ -184,7 +184,8 @@ def write_csv(df: DataFrame, path: str) -> int:
     The format has no fractions of a second. Any that are cut off are counted and logged as a warning.
     """
     written = Observation()
-    fractions = {name: f"count_if(extract(SECOND FROM {name}) % 1 > 0)" for name, kind in df.dtypes if kind == TIMESTAMP}
+    times = [name for name, kind in df.dtypes if kind == TIMESTAMP]
+    fractions = {name: f"count_if(extract(SECOND FROM {name}) % 1 > 0)" for name in times}
     df.observe(written, *named(n_rows="count(*)", **fractions)).write.options(
         **_GRAMMAR,
         ignoreLeadingWhiteSpace=False,

@@ -72,8 +72,9 @@ def start_second_purchases(stream: Stream) -> RunningStream:
     earliest = two_least("purchase").alias("earliest")
     newly_earliest = "array_except(now.earliest, coalesce(before.earliest, array()))"
     first, second = f"earliest[0].{PURCHASED_AT}", f"earliest[1].{PURCHASED_AT}"
+    persons = stream.read_fixed(ACCOUNTS, accounts)
     buyers = (
-        match_totals(purchases, stream.read_fixed(ACCOUNTS, accounts), "customer_id", *named(n="count(purchase)"), earliest)
+        match_totals(purchases, persons, "customer_id", *named(n="count(purchase)"), earliest)
         .where(f"{gain('n')} > 0")
         .selectExpr(PERSON, f"{gain('n')} AS n", f"posexplode_outer({newly_earliest}) AS (place, purchase)")
         .groupBy(PERSON)

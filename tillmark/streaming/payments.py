@@ -30,7 +30,9 @@ def start_payment_ingest(stream: Stream) -> RunningStream:
     )
     tables = {
         PAYMENTS.name: Upserted(PAYMENTS.key, lambda rows: rows.where("status IS NULL").select(*kept.columns)),
-        REFUSED_RECORDS: Upserted(CSV_RECORDS.key, lambda rows: rows.where("status IS NOT NULL").select(*refused.columns)),
+        REFUSED_RECORDS: Upserted(
+            CSV_RECORDS.key, lambda rows: rows.where("status IS NOT NULL").select(*refused.columns)
+        ),
     }
     return stream.publish(union_all([kept, refused]), tables)
 
