@@ -26,7 +26,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute ``df`` now and continue from a Parquet copy of it.
 
     Unlike a cache, the copy outlives lost executors. Later steps read only the columns they need, and the
@@ -35,7 +35,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
     path = scratch_path(spark, label)
     with single_use_shuffles(spark):
-        df.write.parquet(path)
+        df.write.parquet(path, compression=compression)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
     _tables_of_block.get([]).append(table)
