@@ -59,3 +59,14 @@ def test_copied_reordered_and_edited_items_are_found_and_chance_phrases_are_not(
     flags = flag_contaminated(documents(cluster_spark, rows), benchmark, settings).collect()
     expected = dict.fromkeys(by_id(rows), (False, 0, None, 0.0)) | {n: flag for n, (_, flag) in enumerate(leaks)}
     assert sorted(flags) == [(doc_id, *flag) for doc_id, flag in expected.items()]
+
+
+def test_stock_phrases_count_towards_coverage_without_making_candidates(spark):
+    rng = random.Random(2)
+    short_stock, long_stock = prose(rng, 9), prose(rng, 12)
+    own = [prose(rng, 11).split() for _ in range(40)]
+    items = [(n, " ".join([long_stock if n >= 20 else short_stock, *words])) for n, words in enumerate(own)]
+    texts = [short_stock, f"{' '.join(own[3][2:6])} and {short_stock}", long_stock]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    flags = flag_contaminated(documents(spark, list(enumerate(texts))), benchmark)
+    assert sorted(flags.collect()) == [(0, False, 0, None, 0), (1, True, 1, 3, 13 / 20), (2, True, 20, 20, 12 / 23)]

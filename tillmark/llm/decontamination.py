@@ -19,16 +19,18 @@ from tillmark.llm.tasks import Columns, map_blocks
 from tillmark.llm.tiling import greedy_tiles
 from tillmark.llm.words import hash_strings, split_words
 from tillmark.operators.joins import lookup
-from tillmark.sources.scratch import materialize, release
+from tillmark.sources.scratch import materialize, materialize_step, release
 
 _VALID_TEXT = "make_valid_utf8(text) AS text"
 _TILE = "struct<item_start: int, doc_start: int, length: int>"
+# A seed that the benchmark uses more often than this is a stock phrase, such as "which of the following".
+_STOCK_PHRASE_USES = 16
 
 
 class Contamination(NamedTuple):
     """Tiles have ``min_match`` words or more. They must cover ``min_coverage`` of an item, and ``min_words`` or all.
 
-    Up to ``max_broadcast_seeds`` benchmark seeds, of 24 bytes each, are broadcast. More are joined by a shuffle.
+    Up to ``max_broadcast_seeds`` benchmark seeds, of 28 bytes each, are broadcast. More are joined by a shuffle.
     """
 
     min_match: int = 4
@@ -96,24 +98,47 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: Contamina
 def _candidates(texts: DataFrame, items: DataFrame, settings: Contamination) -> DataFrame:
     """The pairs of ``doc_id`` and ``item`` whose shared seeds touch enough words. Tiles cannot cover any others."""
     width = settings.min_match
-    item_seeds = materialize(
-        _seeds(items.select("item", "text"), "item", width).selectExpr(
-            "item", f"size(seeds) + {width - 1} AS n_words", "posexplode(seeds) AS (place, seed)"
-        ),
-        "seeds",
-    )
+    item_seeds = materialize_step("seeds", _telling_seeds, items, settings)
     doc_seeds = _seeds(texts, "doc_id", width).selectExpr("doc_id", "explode(seeds) AS seed")
     if item_seeds.count() <= settings.max_broadcast_seeds:
         shared = doc_seeds.join(F.broadcast(item_seeds), "seed")
     else:
         shared = lookup(doc_seeds, item_seeds, "seed")
-    touched = f"size(array_distinct(flatten(transform(collect_set(place), at -> sequence(at, at + {width - 1})))))"
-    pairs = shared.groupBy("doc_id", "item", "n_words").agg(*named(n_touched=touched))
+    touched = f"{_words_touched('collect_set(place)', width)} + n_assumed"
+    pairs = shared.groupBy("doc_id", "item", "n_words", "n_assumed").agg(*named(n_touched=touched))
     candidates = materialize(pairs.where(settings.is_enough("n_touched")).select("doc_id", "item"), "candidates")
     release(item_seeds)
     return candidates
 
 
+def _words_touched(places: str, width: int) -> str:
+    return f"size(array_distinct(flatten(transform({places}, at -> sequence(at, at + {width - 1})))))"
+
+
+def _telling_seeds(items: DataFrame, settings: Contamination) -> DataFrame:
+    """Each item's seeds, without the stock phrases of the benchmark unless these alone could make it count.
+
+    Such a phrase would pair all its items with every document that has it. Its ``n_assumed`` words are taken
+    to match instead, so no candidate is lost.
+    """
+    seeds = materialize(
+        _seeds(items.select("item", "text"), "item", settings.min_match).selectExpr(
+            "item", f"size(seeds) + {settings.min_match - 1} AS n_words", "posexplode(seeds) AS (place, seed)"
+        ),
+        "seeds",
+    )
+    stock = seeds.groupBy("seed").agg(*named(is_stock=f"count(*) > {_STOCK_PHRASE_USES}")).where("is_stock")
+    n_stock = _words_touched("collect_list(IF(is_stock, place, NULL))", settings.min_match)
+    return (
+        lookup(seeds, stock, "seed", "left")
+        .groupBy("item", "n_words")
+        .agg(*named(n_stock=n_stock, seeds="collect_list(struct(place, seed, is_stock))"))
+        .selectExpr("item", "n_words", f"IF({settings.is_enough('n_stock')}, 0, n_stock) AS n_assumed", "inline(seeds)")
+        .where("is_stock IS NULL OR n_assumed = 0")
+        .drop("is_stock")
+    )
+
+
 def _seeds(texts: DataFrame, key: str, width: int) -> DataFrame:
     def of_block(block: pa.RecordBatch) -> Columns:
         words, offsets = _plain_words(block["text"])
