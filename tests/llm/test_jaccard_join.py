@@ -12,7 +12,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import by_id, documents, edited, odd_rows, prose
 from tillmark.llm.components import connected_components
-from tillmark.llm.jaccard_join import ChosenPaths, near_duplicate_classes
+from tillmark.llm.jaccard_join import ChosenPaths, drop_near_duplicates, near_duplicate_classes
 from tillmark.llm.shingles import jaccard_matrix, shingle_sets, sketches
 
 
@@ -49,9 +49,12 @@ def test_classes_and_link_counts_are_exact_in_large_groups_chains_and_odd_rows(c
     texts = [edited(rng, original, n % 6) for n in range(300)] + chain + chain[:3]
     texts += [f"{passage} {prose(rng, 30)}" for _ in range(100)] + ["two words", "two  words\n", "two", "words two"]
     rng.shuffle(texts)
-    rows = [*enumerate(texts), *odd_rows()]
+    rows = [(-1, original), *enumerate(texts), *odd_rows()]
     settings = ChosenPaths(bucket_limit=20, tile_docs=40)
-    assert_same_rows(near_duplicate_classes(documents(cluster_spark, rows), settings).collect(), classes_of(rows))
+    docs, expected = documents(cluster_spark, rows), classes_of(rows)
+    assert_same_rows(near_duplicate_classes(docs, settings).collect(), expected)
+    kept = drop_near_duplicates(docs, settings).select("doc_id").collect()
+    assert_same_rows(kept, {(class_id,) for _, class_id, _ in expected})
 
 
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):

@@ -3,8 +3,8 @@
 1. Documents with the same set of shingles collapse into one representative with a sketch of MinHash tokens.
 2. Every bucket samples a few token positions and splits by the tokens there. Small buckets are compared by
    brute force, large ones split again, and enough independent runs are made to reach the target recall.
-3. Buckets put out only enough edges to connect their similar members. Each connected group is then compared
-   exactly, in tiles of bounded size, which count every link once and put out no pairs either.
+3. Buckets put out only enough edges to connect their similar members. The links within each connected group
+   are then established exactly, and counted without being listed.
 """
 
 import math
@@ -20,10 +20,11 @@ from tillmark.functions.expressions import literal, named
 from tillmark.llm.arrays import binary_array, bytes_of
 from tillmark.llm.components import EDGES, connected_components, spanning_edges
 from tillmark.llm.documents import one_row_per_id
-from tillmark.llm.shingles import SKETCH_SIZE, digests, jaccard_matrix, shingle_sets, sketches
+from tillmark.llm.group_links import Comparison, links_within_groups
+from tillmark.llm.shingles import SKETCH_SIZE, digests, shingle_sets, sketches
 from tillmark.llm.tasks import Columns, map_blocks, map_sorted, numbers
 from tillmark.operators.joins import lookup
-from tillmark.sources.scratch import materialize, release
+from tillmark.sources.scratch import materialize, materialize_step, release
 
 # Buckets are split this many times between two shuffles that count their members.
 _SPLITS_PER_SHUFFLE = 3
@@ -73,17 +74,17 @@ def near_duplicate_classes(docs: DataFrame, settings: ChosenPaths = ChosenPaths(
     links only to texts of the same words, and a null or blank one to nothing. Rows without an id or with the
     same id are treated as in :func:`one_row_per_id`, and other columns are ignored.
     """
-    return _classes(one_row_per_id(docs.select("doc_id", "text")), settings)
+    return _classes(one_row_per_id(docs.select("doc_id", "text")), settings, count_links=True)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: ChosenPaths = ChosenPaths()) -> DataFrame:
     """The first document of each of the :func:`near_duplicate_classes`, with all its columns."""
     docs = one_row_per_id(docs)
-    copies = materialize(_classes(docs, settings).where("doc_id <> class_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti")
+    copies = _classes(docs, settings, count_links=False).where("doc_id <> class_id")
+    return docs.join(materialize(copies.select("doc_id"), "copies"), "doc_id", "left_anti")
 
 
-def _classes(docs: DataFrame, settings: ChosenPaths) -> DataFrame:
+def _classes(docs: DataFrame, settings: ChosenPaths, count_links: bool) -> DataFrame:
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     sketched = materialize(
         map_blocks(
@@ -100,8 +101,11 @@ def _classes(docs: DataFrame, settings: ChosenPaths) -> DataFrame:
         "sets",
     )
     groups = _candidate_groups(sets.select("doc_id", "sketch"), settings)
-    links = _compare_groups(groups, sets.select("doc_id", "n_shingles", "n_copies"), texts, settings)
-    release(groups)
+    parents = groups.selectExpr("parent AS doc_id", "parent").distinct()
+    members = materialize(groups.unionByName(parents).join(sets.drop("digest", "sketch"), "doc_id"), "members")
+    comparison = Comparison(settings.threshold, settings.shingle_words, settings.tile_docs, settings.tile_shingles)
+    links = materialize_step("links", links_within_groups, members, texts, comparison, count_links)
+    release(groups, members)
     linked_sets = (
         sets.join(links.groupBy("doc_id").agg(*named(n_near="sum(n_near)")), "doc_id", "left")
         .where("n_near > 0 OR n_copies > 1")
@@ -174,41 +178,3 @@ def _brute_force(rows: pa.RecordBatch, min_shared_tokens: int) -> Columns:
         firsts = firsts[(tokens[firsts] == tokens[firsts + distance]).sum(axis=1) >= min_shared_tokens]
         pairs.append(np.stack([firsts, firsts + distance]))
     return spanning_edges(*doc_ids[np.concatenate(pairs, axis=1)])
-
-
-def _compare_groups(groups: DataFrame, sets: DataFrame, texts: DataFrame, settings: ChosenPaths) -> DataFrame:
-    """Per tile and linked set: ``n_near`` documents that it links to there, and the least set that it reaches."""
-    parents = groups.selectExpr("parent AS doc_id", "parent").distinct()
-    members = materialize(groups.unionByName(parents).join(sets, "doc_id"), "members")
-    n_parts = f"int(ceil(greatest(count(*) / {settings.tile_docs}, sum(n_shingles) / {settings.tile_shingles})))"
-    tiles = (
-        lookup(members, members.groupBy("parent").agg(*named(n_parts=n_parts)), "parent")
-        # The ids alone are often small enough to broadcast, which spares all other texts the shuffle.
-        .join(texts.join(members, "doc_id", "left_semi"), "doc_id")
-        .selectExpr("*", "pmod(hash(doc_id), n_parts) AS part", "explode(sequence(0, n_parts - 1)) AS other")
-        .selectExpr("parent", "least(part, other) AS low", "greatest(part, other) AS high", "part", "doc_id", "n_copies", "text")
-    )
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, settings)
-
-    links = materialize(tiles.groupBy("parent", "low", "high").applyInArrow(compare, f"{EDGES}, n_near long"), "links")
-    release(members)
-    return links
-
-
-def _compare_tile(tile: pa.Table, settings: ChosenPaths) -> pa.Table:
-    doc_ids, n_copies, parts, low, high = numbers(tile, "doc_id", "n_copies", "part", "low", "high")
-    left, right = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-    is_diagonal = low[0] == high[0]
-    texts = tile["text"].combine_chunks()
-    left_sets = shingle_sets(texts.take(left), settings.shingle_words)
-    right_sets = left_sets if is_diagonal else shingle_sets(texts.take(right), settings.shingle_words)
-    is_link = (jaccard_matrix(left_sets, right_sets) >= settings.threshold) & (left[:, None] != right)
-
-    n_near, parents = np.zeros(len(tile), np.int64), doc_ids.copy()
-    n_near[left], n_near[right] = is_link @ n_copies[right], n_copies[left] @ is_link
-    rows, columns = np.nonzero(is_link)
-    edges, by_id = spanning_edges(doc_ids[left[rows]], doc_ids[right[columns]]), np.argsort(doc_ids)
-    parents[by_id[np.searchsorted(doc_ids, edges["doc_id"], sorter=by_id)]] = edges["parent"]
-    return pa.table({"doc_id": doc_ids, "parent": parents, "n_near": n_near}).filter(n_near > 0)
