@@ -1,13 +1,12 @@
 """The five stages in a row, and every query on empty tables."""
 
-import inspect
 import random
 
 import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import documents, edited, odd_rows, prose
-from tillmark.llm import queries
+from tillmark.llm.__main__ import corpus_queries, main
 from tillmark.session import run_together
 from tillmark.sources.scratch import materialize
 
@@ -50,8 +49,12 @@ def empty_corpus(spark, tmp_path_factory):
 
 
 def test_empty_tables_give_empty_results(spark, empty_corpus):
-    own = {name: query for name, query in inspect.getmembers(queries) if inspect.getmodule(query) is queries}
-    assert len(own) == 10
-    own["pipeline"] = corpus_pipeline.run
-    results = run_together(spark, lambda _, query: query(spark, empty_corpus).collect(), own)
-    assert results == dict.fromkeys(results, [])
+    queries = corpus_queries() | {"pipeline": corpus_pipeline.run}
+    results = run_together(spark, lambda _, query: query(spark, empty_corpus).collect(), queries)
+    assert list(results.values()) == [[]] * 11
+
+
+def test_the_command_line_writes_a_whole_result(spark, typical_dir, tmp_path):
+    main(["host_quality_verdicts", typical_dir, str(tmp_path / "verdicts")])
+    n_documents = spark.read.parquet(f"{typical_dir}/documents.parquet").count()
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == n_documents
