@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from tillmark.functions.expressions import literal, named
-from tillmark.schema import ORDERS, TIMESTAMP
+from tillmark.schema import ORDER_UPDATES, ORDERS, TIMESTAMP
 from tillmark.sources.files import Files
 from tillmark.sources.scratch import materialize, temporary_tables
 from tillmark.sources.shop import Shop, read_table
