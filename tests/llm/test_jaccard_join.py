@@ -7,7 +7,6 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import by_id, documents, edited, odd_rows, prose

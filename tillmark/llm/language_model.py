@@ -25,7 +25,7 @@ from tillmark.llm.arrays import (
     starts_run,
     values_of,
 )
-from tillmark.llm.ngram_trie import PROBABILITIES, Codes, Smoothing, Trie, build_trie
+from tillmark.llm.ngram_trie import PROBABILITIES, Smoothing, Trie, build_trie
 from tillmark.llm.shards import map_shards, to_every_shard, with_answers
 from tillmark.llm.stores import read_arrow, write_arrow
 from tillmark.llm.tasks import MEGABYTE, Columns, blocks, map_rows
