@@ -15,8 +15,6 @@ from tillmark.segmentation.purchases import stored_purchases
 from tillmark.segmentation.rfm import SCORES, rfm_customer_segments
 from tillmark.sources.shop import Shop
 
-VIEW_NAMES = (SCORES, "segment_category_analysis", "segment_satisfaction", "segment_geography")
-
 
 def order_categories(items: DataFrame, categories: DataFrame, has_copies: bool = True) -> DataFrame:
     """Per order and ``category`` of its known products: ``spend``, the item prices without freight.
@@ -106,7 +104,12 @@ class CustomerBase:
 
     def views(self) -> dict[str, DataFrame]:
         """The four views under their published names."""
-        return dict(zip(VIEW_NAMES, (self.segments, self.category_analysis, self.satisfaction, self.geography)))
+        return {
+            SCORES: self.segments,
+            "segment_category_analysis": self.category_analysis,
+            "segment_satisfaction": self.satisfaction,
+            "segment_geography": self.geography,
+        }
 
 
 def register_views(shop: Shop) -> dict[str, DataFrame]:
