@@ -10,7 +10,7 @@ import pytest
 from tests.comparison import assert_same_rows
 from tests.shops import write_csv_file
 from tillmark.schema import CUSTOMERS, PAYMENTS, REVIEWS
-from tillmark.sources.csv import MAX_FIELD_CHARACTERS, read_csv_records, read_text_csv, read_typed_csv, write_csv
+from tillmark.sources.csv import read_csv_records, read_text_csv, read_typed_csv, write_csv
 
 PLAIN = ["a", " ", ",", '"', "\\", "#", "é", "😀", "\t", "\0", "\uffff"]
 WITH_RETURNS = [*PLAIN, "\r"]
@@ -74,11 +74,12 @@ def test_each_part_has_its_own_header_and_line_ends(session, tmp_path):
     [
         ('1,2,"stray\n' + "x,y,z\n" * 3000, "ends inside a quoted field"),
         ('1,2,"stray\nx,y,z\n1,2,"quoted"\n1,"two\nlines",3\n', "(?i)malformed|unescaped quote"),
-        ('1,2,"stray\n' + "x,y,z\n" * (MAX_FIELD_CHARACTERS // 5) + '1,2,5"\n', "(?i)malformed|exceeds"),
+        ('1,2,"stray\n' + "x,y,z\n" * 3000 + '1,2,5"\n', "(?i)malformed|exceeds"),
     ],
     ids=["unclosed", "closed by another field", "closed far away"],
 )
-def test_a_stray_quote_is_an_error_and_cannot_gather_a_large_file(session, tmp_path, records, complaint):
+def test_a_stray_quote_is_an_error_and_cannot_gather_a_large_file(session, tmp_path, monkeypatch, records, complaint):
+    monkeypatch.setattr("tillmark.sources.csv.MAX_FIELD_CHARACTERS", 10_000)
     with pytest.raises(Exception, match=complaint):
         read_bytes(session, tmp_path, f"a,b,c\n{records}").collect()
 

@@ -3,7 +3,10 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
 from tillmark.session import run_together
+from tillmark.sources.files import Files
 from tillmark.sources.scratch import materialize, materialize_step, release, temporary_tables
 
 
@@ -34,4 +37,6 @@ def test_a_table_that_was_only_read_is_never_removed(spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "input"))
     table = spark.read.parquet(str(tmp_path / "input"))
     release(table)
+    with pytest.raises(PermissionError):
+        Files(spark, str(tmp_path)).remove_temporary(str(tmp_path / "input"))
     assert table.count() == 3

@@ -31,6 +31,7 @@ logger = logging.getLogger(__name__)
 
 # A longer field is an error. It keeps a stray quote from drawing the rest of a large file into one value.
 MAX_FIELD_CHARACTERS = 4_000_000
+_RECORDS_PER_PART = 1_000_000
 
 _GRAMMAR = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n", "header": True}
 
@@ -99,16 +100,18 @@ def _layouts(spark: SparkSession, paths: Sequence[str], strict: bool) -> dict[_L
     )
     is_odd = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
     may_close = f"({has_quote} AND value RLIKE {literal(_END_OF_RECORD)})"
-    surveyed = lines.groupBy("file").agg(
+    quotes_final_return = r"""endswith(value, '\r"') OR endswith(value, '\r"\r')"""
+    telling = lines.where(f"place.file_block_start = 0 OR NOT is_whole OR {may_close} OR {quotes_final_return}")
+    per_file = telling.groupBy("file").agg(
         *named(
             header="min_by(value, place)",
             spans_lines="NOT every(is_whole)",
-            quotes_final_return=r"""any(endswith(value, '\r"') OR endswith(value, '\r"\r'))""",
+            quotes_final_return=f"any({quotes_final_return})",
             ends_closed=f"max_by({may_close}, place) FILTER (WHERE NOT is_whole AND {is_odd} OR {may_close})",
         )
     )
     layouts = defaultdict(list)
-    for file, *layout, ends_closed in sorted(surveyed.collect()):
+    for file, *layout, ends_closed in sorted(per_file.collect()):
         if ends_closed is False:
             if strict:
                 raise DataQualityError(f"{file} ends inside a quoted field")
@@ -191,6 +194,7 @@ def write_csv(df: DataFrame, path: str) -> int:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         timestampNTZFormat=TIMESTAMP_FORMAT,
+        maxRecordsPerFile=_RECORDS_PER_PART,
     ).csv(path)
     counts = written.get
     for name in filter(counts.get, fractions):

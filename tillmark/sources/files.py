@@ -6,6 +6,8 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 class FileInfo(NamedTuple):
     """A file's full path, its size in bytes and when it was last modified."""
@@ -87,8 +89,11 @@ class Files:
         """Make a fresh, uniquely named folder that is removed again when this application ends."""
         folder = self.make_folder(f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self._fs.deleteOnExit(self._path(folder))
+        _temporary_folders.add(folder)
         return folder
 
-    def remove_folder(self, path: str) -> None:
-        """Remove a scratch folder that this application has made, without waiting for its end."""
+    def remove_temporary(self, path: str) -> None:
+        """Remove an entry of one of this application's temporary folders early. Any other path is refused."""
+        if self._path(path).getParent().toString() not in _temporary_folders:
+            raise PermissionError(f"{path} is not in a temporary folder of this application")
         self._fs.delete(self._path(path), True)

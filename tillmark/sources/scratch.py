@@ -46,7 +46,7 @@ def release(*tables: DataFrame) -> None:
     """Free the space of tables that :func:`materialize` returned. Any other DataFrame is left alone."""
     for table in tables:
         if path := _folders.pop(table, None):
-            Files(table.sparkSession, path).remove_folder(path)
+            Files(table.sparkSession, path).remove_temporary(path)
 
 
 @contextmanager
