@@ -124,7 +124,8 @@ def _seed_ranks(stretches: DataFrame, seed_bytes: int) -> DataFrame:
     """
     layout = "doc_id long, start long, origin long, has_copies boolean, core long, piece binary"
     cut = map_blocks(stretches, lambda block: _cut_pieces(block, seed_bytes), layout, MEGABYTE // 2)
-    pieces = materialize(cut, "pieces")
+    # This is the largest table, and its neighbouring rows overlap, which a stronger codec than the default exploits.
+    pieces = materialize(cut, "pieces", compression="zstd")
     origins = _spread_hot_cores(pieces.where("origin IS NULL").drop("origin"), seed_bytes)
     layout = "doc_id long, origin long, has_copies boolean, skip int, length int, rank long"
     ranked = materialize(map_sorted(origins, ["core"], lambda rows: _rank_seeds(rows, seed_bytes), layout), "seeds")
