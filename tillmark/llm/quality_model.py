@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.expressions import named
 from tillmark.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from tillmark.llm.signals import count_signals
-from tillmark.llm.tasks import MEGABYTE, blocks, map_blocks, ship_library
+from tillmark.llm.tasks import MEGABYTE, blocks, map_blocks, prepare_executors
 
 # Every feature but the number of words is one count of a text divided by another.
 _RATIOS = {
@@ -63,7 +63,7 @@ def fit_quality_model(
 
 def quality_score(spark: SparkSession, model: AdditiveModel, text: str = "text") -> Column:
     """The probability, from 0 to 1, that a text is good. A null text scores like an empty one."""
-    ship_library(spark)
+    prepare_executors(spark)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:

@@ -1,6 +1,6 @@
 """Encode documents with a SentencePiece model and decode them again, in one scan and without that library."""
 
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillmark.llm.arrays import binary_array, bytes_of, list_array, offsets_of, segment_sums
 from tillmark.llm.piece_model import SPACE_MARK, Kind, Piece, PieceModel, parse_piece_model
-from tillmark.llm.tasks import MEGABYTE, Columns, map_blocks, map_partitions
+from tillmark.llm.tasks import MEGABYTE, Columns, blocks, map_partitions
 from tillmark.llm.viterbi import Lattice, code_points
 from tillmark.llm.word_cache import WordCache, read_tokenizer
 
@@ -28,17 +28,19 @@ def encode_documents(docs: DataFrame, model_path: str, verify: bool = False) ->
     """
     content = read_tokenizer(docs.sparkSession, model_path)
 
-    def encode(block: pa.RecordBatch) -> Columns:
-        codec, texts = _codec(content), block["text"].fill_null("")
-        ids = codec.encode(texts)
-        checks = {"round_trip": pc.equal(codec.decode(ids), texts.cast(pa.large_binary()))} if verify else {}
-        return {"n_tokens": pc.list_value_length(ids), "ids": ids, **checks}
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        codec = PieceCodec(parse_piece_model(content))
+        cache = WordCache(codec.encode_words)
+        for block in blocks(batches, 2 * MEGABYTE):
+            texts = block["text"].fill_null("")
+            ids = codec.encode(texts, cache)
+            checks = {"round_trip": pc.equal(codec.decode(ids), texts.cast(pa.large_binary()))} if verify else {}
+            yield {"doc_id": block["doc_id"], "n_tokens": pc.list_value_length(ids), "ids": ids, **checks}
 
-    return map_blocks(
+    return map_partitions(
         docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text"),
         encode,
         "doc_id long, n_tokens long, ids array<int>" + (", round_trip boolean" if verify else ""),
-        4 * MEGABYTE,
     )
 
 
@@ -50,11 +52,12 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     """
     content = read_tokenizer(encoded.sparkSession, model_path)
 
-    def decode(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"], "text": _codec(content).decode(batch["ids"])}
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        codec = PieceCodec(parse_piece_model(content))
+        return ({"doc_id": batch["doc_id"], "text": codec.decode(batch["ids"])} for batch in batches)
 
     id_lists = encoded.selectExpr("bigint(doc_id) AS doc_id", "ids")
-    decoded = map_partitions(id_lists, lambda batches: map(decode, batches), "doc_id long, text binary")
+    decoded = map_partitions(id_lists, decode, "doc_id long, text binary")
     return decoded.selectExpr("doc_id", "make_valid_utf8(string(text)) AS text")
 
 
@@ -64,12 +67,12 @@ class PieceCodec:
     def __init__(self, model: PieceModel):
         self._model = model
         self._lattice = Lattice(model)
-        self._cache = WordCache(self._encode_words)
         self._surfaces = pa.array(map(_surface, model.pieces), pa.binary())
         self._opens_word = np.array([piece.kind == Kind.NORMAL and piece.text[0] == " " for piece in model.pieces])
         self._byte_pieces = np.array(sorted(model.ids_of(Kind.BYTE), key=lambda number: model.pieces[number].text))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, cache: WordCache | None = None) -> pa.Array:
+        """A ``cache`` of :meth:`encode_words` carries known words over from one call to the next."""
         if self._model.squeeze_spaces:
             texts = pc.utf8_trim(pc.replace_substring_regex(texts, "  +", " "), " ")
         data, offsets = bytes_of(pc.replace_substring(texts, SPACE_MARK, " "))
@@ -78,7 +81,7 @@ class PieceCodec:
             data, offsets = np.insert(data, offsets[:-1][has_text], _SPACE), offsets + offsets_of(has_text)
         starts_word = data == _SPACE
         starts_word[1:] &= data[:-1] != _SPACE
-        return self._cache.encode(data, offsets, starts_word)
+        return (cache or WordCache(self.encode_words)).encode(data, offsets, starts_word)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         ids = id_lists.flatten().fill_null(-1).to_numpy()
@@ -92,7 +95,8 @@ class PieceCodec:
         has_prefix[np.flatnonzero(has_prefix)] = self._opens_word[ids[first_pieces]]
         return binary_array(np.delete(data, offsets[:-1][has_prefix]), offsets - offsets_of(has_prefix))
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of single words, each with its leading spaces."""
         data, offsets = bytes_of(words)
         lead_bytes = np.flatnonzero(data >> 6 != 2)
         word_starts = np.searchsorted(lead_bytes, offsets)
@@ -119,9 +123,3 @@ def _surface(piece: Piece) -> bytes:
         case Kind.CONTROL:
             return b""
     return piece.text.encode()
-
-
-@lru_cache(maxsize=1)
-def _codec(content: bytes) -> PieceCodec:
-    """One codec for each Python worker, so that its words serve the following tasks too."""
-    return PieceCodec(parse_piece_model(content))

@@ -22,11 +22,17 @@ from tillmark.sources.scratch import scratch_path
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 MEGABYTE = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @cache
-def ship_library(spark: SparkSession) -> None:
-    """Send this package to the executors, so that it need not be installed on them."""
+def prepare_executors(spark: SparkSession) -> None:
+    """Send this package to the executors, so that it need not be installed there, and keep their batches small.
+
+    A batch is held several times over outside the JVM's heap. A session that has chosen a size keeps it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * MEGABYTE)
     package = Path(tillmark.__file__).parent
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as files:
@@ -41,12 +47,15 @@ def map_partitions(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like ``mapInArrow``, for a function that yields arrays by column name."""
-    ship_library(df.sparkSession)
+    prepare_executors(df.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        # Workers are reused, and would otherwise hold on to their peak through all later stages.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return df.mapInArrow(run, schema)
 
