@@ -42,10 +42,11 @@ def match_totals(rows: DataFrame, facts: DataFrame, key: str, *totals: Column) -
     the totals as they were last given, and is null the first time.
     """
     fact = f"struct({', '.join(column for column in facts.columns if column != key)}) AS fact"
+    # In a batch without facts Spark could merge a count(*) with a count among the totals, changing the state's layout.
     folded = (
         union_all([rows, facts.selectExpr(key, fact)])
         .groupBy(key)
-        .agg(*named(age="-count(*)", fact="max(fact)"), *totals)
+        .agg(*named(age="sum(-1L)", fact="max(fact)"), *totals)
     )
     return (
         folded.groupBy(key)
