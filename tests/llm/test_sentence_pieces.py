@@ -57,6 +57,14 @@ def test_a_unigram_model_gives_the_ids_of_the_library(normaliser):
     assert_same_as_library(unigram_model(normaliser), texts)
 
 
+def test_very_long_words_give_the_ids_of_the_library(content):
+    rng = random.Random(3)
+    runs = ["a" * 200_001, " " * 20_000 + "x", "=" * 8193 + "-" * 9000, "ha" * 10_000]
+    unbroken = ["".join(rng.choices("acgt", k=length)) for length in [50_000, *range(1000, 1200, 4)]]
+    assert_same_as_library(content, runs + unbroken)
+    assert_same_as_library(unigram_model(b""), ["".join(rng.choices("abé", k=20_000)), "a" * 9000, "ab"])
+
+
 def test_a_model_with_normalisation_rules_is_refused():
     with pytest.raises(ValueError, match="normalisation rules"):
         parse_piece_model(unigram_model(message(2, b"rules")))

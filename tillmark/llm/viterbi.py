@@ -5,6 +5,8 @@ but a sequence of pieces is the BPE encoding exactly if no two neighbours would
 (Berglund and van der Merwe, 2023). Forbidding those transitions leaves one path, so one search serves both.
 """
 
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +17,8 @@ from tillmark.llm.piece_model import Kind, PieceModel
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _TABLE_BITS = 20
 _WORDS_AT_ONCE = 8192
+# A step costs about as much for one word as for dozens, so the few longest go alone if they exceed this length.
+_LONG_WORD, _MOST_ALONE = 1024, 32
 # SentencePiece scores an unknown character this far below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
@@ -64,7 +68,11 @@ class Lattice:
         cuts = np.flatnonzero(is_cut)
         longest_first = np.argsort(-np.diff(cuts), kind="stable")
         chosen = np.full(len(letters), -1, np.int32)
-        for first in range(0, len(longest_first), _WORDS_AT_ONCE):
+        n_alone = min(np.count_nonzero(np.diff(cuts) > _LONG_WORD), _MOST_ALONE)
+        for word in longest_first[:n_alone]:
+            own = slice(cuts[word], cuts[word + 1])
+            chosen[own] = self._segment_alone(letters[own])
+        for first in range(n_alone, len(longest_first), _WORDS_AT_ONCE):
             words = longest_first[first : first + _WORDS_AT_ONCE]
             starts, ends = cuts[words], cuts[words + 1] - cuts[words]
             columns, pieces, widths = self._forward(letters, starts, ends)
@@ -108,6 +116,40 @@ class Lattice:
             best[nodes], pieces[nodes], widths[nodes] = totals[taken], options[taken], depth - winners
         return columns, pieces, widths
 
+    def _segment_alone(self, letters: np.ndarray) -> np.ndarray:
+        """The same search for one long word: its substrings are probed in batches, and its maxima taken in turn."""
+
+        @lru_cache(1 << 16)
+        def may_follow(left: int, right: int) -> bool:
+            return not (self._borders and self._borders.would_merge(np.array([left]), np.array([right]))[0])
+
+        scores, n_nodes = self.scores.tolist(), len(letters) + 1
+        best, pieces, widths = (memoryview(np.full(n_nodes, initial)) for initial in (-np.inf, self.unknown, 1))
+        best[0] = 0.0
+        for end, width, piece in self._edges(letters):
+            total = best[end - width] + scores[piece]
+            if total > best[end] and may_follow(pieces[end - width], piece):
+                best[end], pieces[end], widths[end] = total, piece, width
+        chosen, end = np.full(len(letters), -1, np.int32), len(letters)
+        while end:
+            chosen[end - 1], end = pieces[end], end - widths[end]
+        return chosen
+
+    def _edges(self, letters: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """The end, width and id of every piece within one word, by their ends and then the longest first."""
+        for done in range(0, len(letters), _WORDS_AT_ONCE):
+            lead = min(done, self._longest - 1)
+            stretch = letters[done - lead : done + _WORDS_AT_ONCE]
+            options, hashes = np.full((len(stretch), self._longest), -1), stretch
+            options[:, -1] = self.unknown
+            for width in range(1, self._longest + 1):
+                starts, found = self.find(hashes)
+                options[starts + width - 1, -width] = found
+                hashes = hashes[:-1] * _HASH_BASE + stretch[width:]
+            lasts, ranks = np.nonzero(options[lead:] >= 0)
+            columns = done + lasts + 1, self._longest - ranks, options[lead + lasts, ranks]
+            yield from zip(*(column.tolist() for column in columns))
+
 
 class _Borders:
     """Which pieces of a BPE model may stand side by side, judged from the merges that build each of them."""
