@@ -7,10 +7,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import by_id, documents, edited, odd_rows, prose
 from tillmark.llm.components import connected_components
+from tillmark.llm.group_links import in_core
 from tillmark.llm.jaccard_join import ChosenPaths, drop_near_duplicates, near_duplicate_classes
 from tillmark.llm.shingles import jaccard_matrix, shingle_sets, sketches
 
@@ -65,6 +67,22 @@ def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     assert len(linked) >= 0.99 * 600 and max(row.doc_id for row in linked) < 600
 
 
+@pytest.mark.parametrize("all_linked", [True, False])
+def test_edits_of_an_absent_original_form_one_core_although_a_pivot_is_a_stranger(all_linked):
+    rng = random.Random(4)
+    original, strangers = prose(rng, 220), [prose(rng, 220) for _ in range(5)]
+    texts = [strangers[0], *(edited(rng, original, 2) for _ in range(200))]
+
+    def core_of(members, pivots):
+        sets = (shingle_sets(pa.array(side, pa.string()), 5) for side in (members, pivots))
+        return in_core(*sets, 0.8, all_linked).tolist()
+
+    assert core_of(texts, texts[:5]) == [False] + [True] * 200
+    assert all(similarity(a, b) >= 0.8 for a, b in combinations(map(shingles, texts[1:]), 2))
+    assert sum(core_of(strangers, strangers)) <= 1
+    assert core_of([], texts[:5]) == []
+
+
 def test_more_recall_takes_more_runs():
     runs = [ChosenPaths(recall=recall).n_runs() for recall in (0.5, 0.9, 0.99, 0.999)]
     assert runs == sorted(set(runs)) and ChosenPaths(threshold=1).n_runs() == 1

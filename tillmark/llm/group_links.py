@@ -1,8 +1,9 @@
 """The exact links among the members of groups of similar texts, in tasks of bounded size.
 
 A group that is too large for one task is cut into parts, and every pair of parts is a tile. Before that, each
-member is compared with the group's first. Jaccard distance is a metric, so those close to it are all linked to
-each other: they form a core that needs no tiles of its own, and a tight group costs time linear in its size.
+member is compared with the consensus of a few pivots, which is about the text that all were copied from. Jaccard
+distance is a metric, so those close to it are all linked to each other: they form a core that needs no tiles of
+its own, and a tight group costs time linear in its size.
 """
 
 from typing import NamedTuple
@@ -10,15 +11,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.functions.expressions import named
 from tillmark.llm.components import EDGES, spanning_edges
-from tillmark.llm.shingles import jaccard_matrix, shingle_sets
+from tillmark.llm.shingles import ShingleSets, consensus, jaccard_matrix, shingle_sets
 from tillmark.llm.tasks import numbers
 from tillmark.operators.joins import lookup
 from tillmark.sources.scratch import materialize
 
 _TILE_COLUMNS = ("part", "doc_id", "n_copies", "text")
+_N_PIVOTS = 5
 
 
 class Comparison(NamedTuple):
@@ -39,16 +42,18 @@ def links_within_groups(members: DataFrame, texts: DataFrame, comparison: Compar
     """Edges from ``doc_id`` to ``parent`` that connect all linked members; a member's ``n_near`` add up to its links.
 
     ``members`` has ``doc_id``, ``n_shingles``, the ``n_copies`` that it stands for, and its group's first as
-    ``parent``. Without ``count_links``, a link to that first member is enough for the core, and counts are void.
+    ``parent``. Without ``count_links``, the core need only be connected, and counts are void.
     """
-    sizes = members.groupBy("parent").agg(*named(n_parts=comparison.n_parts()))
+    pivots = ", ".join(f"min(IF(pmod(xxhash64(doc_id), {_N_PIVOTS}) = {k}, doc_id, NULL))" for k in range(_N_PIVOTS))
+    sizes = members.groupBy("parent").agg(*named(n_parts=comparison.n_parts(), pivots=f"array({pivots})"))
+    sized = lookup(members, sizes, "parent").selectExpr("*", "array_contains(pivots, doc_id) IS TRUE AS is_pivot")
     # The ids alone are often small enough to broadcast, which spares all other texts the shuffle.
-    with_texts = lookup(members, sizes, "parent").join(texts.join(members, "doc_id", "left_semi"), "doc_id")
-    closeness = (1 + comparison.threshold) / 2 if count_links else comparison.threshold
-    marked = _mark_cores(materialize(with_texts, "members"), comparison.shingle_words, closeness)
+    with_texts = sized.drop("pivots").join(texts.join(members, "doc_id", "left_semi"), "doc_id")
+    marked = _mark_cores(materialize(with_texts, "members"), comparison, count_links)
 
     parts = named(n_loose=comparison.n_parts("NOT in_core"), n_core=comparison.n_parts("in_core"))
-    layouts = marked.groupBy("parent").agg(*parts, *named(core_copies="sum(IF(in_core, n_copies, 0))"))
+    core = named(core_first="min(IF(in_core, doc_id, NULL))", core_copies="sum(IF(in_core, n_copies, 0))")
+    layouts = marked.groupBy("parent").agg(*parts, *core)
     placed = lookup(marked, materialize(layouts, "layouts"), "parent")
     part = "IF(in_core, n_loose + pmod(hash(doc_id), n_core), pmod(hash(doc_id), n_loose))"
     tiles = (
@@ -61,26 +66,39 @@ def links_within_groups(members: DataFrame, texts: DataFrame, comparison: Compar
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, comparison)
 
-    cores = placed.where("in_core").selectExpr("doc_id", "parent", "core_copies - n_copies AS n_near")
+    cores = placed.where("in_core").selectExpr("doc_id", "core_first AS parent", "core_copies - n_copies AS n_near")
     return tiles.applyInArrow(compare, f"{EDGES}, n_near long").unionByName(cores)
 
 
-def _mark_cores(members: DataFrame, shingle_words: int, closeness: float) -> DataFrame:
-    """Add ``in_core``: whether a member of a group of several parts has that similarity to the group's first."""
+def in_core(members: ShingleSets, pivots: ShingleSets, threshold: float, all_linked: bool) -> np.ndarray:
+    """Which members of a group are sure to be ``all_linked`` to each other, or else at least connected by links.
+
+    The connected ones gather around the pivot with the most links to other pivots, and around those.
+    """
+    if all_linked:
+        return jaccard_matrix(members, consensus(pivots))[:, 0] >= (1 + threshold) / 2
+    is_link = jaccard_matrix(pivots, pivots) >= threshold
+    is_central = is_link[is_link.sum(axis=1).argmax()]
+    return (jaccard_matrix(members, pivots)[:, is_central] >= threshold).any(axis=1)
+
+
+def _mark_cores(members: DataFrame, comparison: Comparison, all_linked: bool) -> DataFrame:
+    """Replace ``is_pivot`` by :func:`in_core`. Each part gets its group's pivots; a group of one part has no core."""
 
     def measure(part: pa.Table) -> pa.Table:
         (is_pivot,) = numbers(part, "is_pivot")
-        own, pivot = part.filter(~is_pivot), part.filter(is_pivot)
-        own_sets, pivot_set = (shingle_sets(side["text"].combine_chunks(), shingle_words) for side in (own, pivot))
-        in_core = pa.array(jaccard_matrix(own_sets, pivot_set)[:, 0] >= closeness)
-        return own.drop_columns(["part", "is_pivot"]).append_column("in_core", in_core)
+        own, pivots = part.filter(~is_pivot), part.filter(is_pivot).sort_by("doc_id")
+        sets = (shingle_sets(side["text"].combine_chunks(), comparison.shingle_words) for side in (own, pivots))
+        marks = pa.array(in_core(*sets, comparison.threshold, all_linked))
+        return own.drop_columns(["part", "is_pivot"]).append_column("in_core", marks)
 
-    small, large = members.where("n_parts = 1").selectExpr("*", "false AS in_core"), members.where("n_parts > 1")
+    small = members.where("n_parts = 1").drop("is_pivot").selectExpr("*", "false AS in_core")
+    large = members.where("n_parts > 1")
     if large.isEmpty():
         return small
-    dealt = large.selectExpr("*", "pmod(hash(doc_id), n_parts) AS part", "false AS is_pivot")
-    pivots = large.where("doc_id = parent").selectExpr("*", "explode(sequence(0, n_parts - 1))", "true")
-    measured = dealt.union(pivots).groupBy("parent", "part").applyInArrow(measure, small.schema.toNullable())
+    dealt = large.withColumn("is_pivot", F.lit(False)).selectExpr("*", "pmod(hash(doc_id), n_parts) AS part")
+    shared = large.where("is_pivot").selectExpr("*", "explode(sequence(0, n_parts - 1)) AS part")
+    measured = dealt.unionByName(shared).groupBy("parent", "part").applyInArrow(measure, small.schema.toNullable())
     return small.unionByName(materialize(measured, "cores"))
 
 

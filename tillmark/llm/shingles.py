@@ -56,8 +56,15 @@ def sketches(sets: ShingleSets) -> np.ndarray:
     return mix(least).astype(np.uint16)
 
 
+def consensus(sets: ShingleSets) -> ShingleSets:
+    """One set, of the shingles that more than half of ``sets`` hold."""
+    hashes, n_holders = np.unique(sets.hashes, return_counts=True)
+    agreed = hashes[2 * n_holders > len(sets.sizes)]
+    return ShingleSets(agreed, np.array([0, len(agreed)]))
+
+
 def jaccard_matrix(left: ShingleSets, right: ShingleSets) -> np.ndarray:
-    """The exact similarity of each set of ``left`` to each of ``right``; none may be empty."""
+    """The exact similarity of each set of ``left`` to each of ``right``; only one side may have empty sets."""
     shingles, distinct = dense_ids(np.concatenate([left.hashes, right.hashes]))
     on_left, on_right = np.split(shingles, [len(left.hashes)])
     left_rows, right_rows = owners_of(left.offsets), owners_of(right.offsets)
