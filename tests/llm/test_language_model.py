@@ -97,6 +97,21 @@ def test_a_sharded_model_scores_like_the_plain_one_also_when_loaded_again(cluste
     assert mapped.nbytes > 10_000 and pa.total_allocated_bytes() <= allocated
 
 
+def test_a_context_before_a_third_of_all_tokens_is_spread_evenly_and_changes_no_score(cluster_spark, tmp_path):
+    rng = random.Random(3)
+    rows = [(n, " ".join(f"of the w{rng.randrange(20_000)}" for _ in range(40))) for n in range(300)]
+    # This context is as common but has one successor, so most shards that are asked about it have never seen it.
+    rows += [(300, "and so on " * 3000), (301, " ".join(f"and so w{n}" for n in range(100)))]
+    plain = PlainModel([text for doc_id, text in rows if doc_id % 7])
+    docs, is_training = documents(cluster_spark, rows), F.expr("doc_id % 7 <> 0")
+
+    model, numbered = fit_language_model(docs, str(tmp_path), is_training, shard_rows=4000, block_bytes=20_000)
+    expected = [(doc_id, *plain.scores(text)) for doc_id, text in rows]
+    assert_same_rows(score_blocks(numbered, model).drop("is_training").collect(), expected)
+    n_trigrams = [len(read_arrow(model.path(shard))["trigram"][0]) for shard in range(model.n_shards)]
+    assert model.n_shards >= 10 and max(n_trigrams) < 1.2 * np.mean(n_trigrams)
+
+
 def test_held_out_documents_are_likelier_than_under_word_counts_alone(spark, typical_dir):
     held = queries.language_model_scores(spark, typical_dir).where("held_out").toPandas()
     assert held.base_score.sum() < held.score.sum() < 0

@@ -1,8 +1,9 @@
 """Learn a trigram model from a corpus of any size, and score documents with it.
 
 The model keeps every trigram and grows with the corpus, so it is never broadcast. It is a folder of Elias-Fano
-tries, sharded by the hash of a trigram's first two words. Each block of documents sends its distinct trigrams to
-their shards: with counts to build the tries, and later as questions, whose answers it sums for each document.
+tries, sharded by the hash of a trigram's first two words, or of all three where those two are very common. Each
+block of documents sends its distinct trigrams to their shards: with counts to build the tries, and later as
+questions, whose answers it sums for each document.
 """
 
 import json
@@ -25,10 +26,11 @@ from tillmark.llm.arrays import (
     starts_run,
     values_of,
 )
-from tillmark.llm.ngram_trie import PROBABILITIES, Smoothing, Trie, build_trie
+from tillmark.llm.common_contexts import count_common_contexts, find_contexts
+from tillmark.llm.ngram_trie import PROBABILITIES, Smoothing, Trie, build_trie, context_codes
 from tillmark.llm.shards import map_shards, to_every_shard, with_answers
 from tillmark.llm.stores import read_arrow, write_arrow
-from tillmark.llm.tasks import MEGABYTE, Columns, blocks, map_rows
+from tillmark.llm.tasks import MEGABYTE, Columns, blocks, map_rows, numbers
 from tillmark.llm.varints import pack, unpack
 from tillmark.llm.vocabulary import Vocabulary, count_words, number_words, training_tokens, word_blocks
 from tillmark.sources.files import Files
@@ -50,6 +52,10 @@ class LanguageModel(NamedTuple):
     def path(self, shard: int) -> str:
         return f"{self.vocabulary.folder}/trie-{shard:07d}.arrow"
 
+    @property
+    def contexts_path(self) -> str:
+        return f"{self.vocabulary.folder}/common-contexts.arrow"
+
 
 def fit_language_model(
     docs: DataFrame,
@@ -99,15 +105,19 @@ def score_blocks(numbered: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document: ``n_tokens``, ``n_known``, and the log10 probability ``score``, also from word counts alone."""
 
     def ask(block: pa.RecordBatch) -> Columns:
-        message = _Trigrams(block, model.n_shards).message()
+        message = _Trigrams(block, model.n_shards, read_arrow(model.contexts_path)).message()
         return {**message, "block": pa.repeat(block["block"][0], len(message["shard"]))}
 
     def answer(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        trie = Trie(read_arrow(model.path(shard)))
+        trie, common = Trie(read_arrow(model.path(shard))), read_arrow(model.contexts_path)
+        bigrams, backoffs = numbers(common, "bigram", "backoff")
         for batch in blocks(batches, MEGABYTE // 8, "third"):
             words, offsets = _unpack_trigrams(batch)
-            codes = {name: binary_array(column, offsets) for name, column in trie.look_up(*words)._asdict().items()}
-            yield {"block": batch["block"], "shard": batch["shard"], **codes}
+            codes = trie.look_up(*words)
+            spread, contexts = find_contexts(common, *words[:2])
+            codes.bigram[spread], codes.backoff[spread] = bigrams[contexts], backoffs[contexts]
+            cells = {name: binary_array(column, offsets) for name, column in codes._asdict().items()}
+            yield {"block": batch["block"], "shard": batch["shard"], **cells}
 
     questions = map_rows(numbered.drop("doc_ids", "counts"), ask, f"block long, {_TRIGRAMS}")
     layout = "block long, shard int, bigram binary, backoff binary, trigram binary"
@@ -118,13 +128,16 @@ def score_blocks(numbered: DataFrame, model: LanguageModel) -> DataFrame:
 class _Trigrams:
     """A block's distinct trigrams in the order in which they are sent: one around each token, ends on both sides."""
 
-    def __init__(self, block: pa.RecordBatch, n_shards: int, chosen: np.ndarray | slice = slice(None)):
+    def __init__(self, block: pa.RecordBatch, n_shards: int, common: pa.Table, only_training: bool = False):
         self.tokens, self._ids = unpack(block["tokens"])[0], unpack(block["ids"], rising=True)[0]
         end = self.tokens[-1]
-        second = self.tokens[chosen]
+        second = self.tokens[training_tokens(block)] if only_training else self.tokens
         words = np.roll(second, 1), second, np.where(second == end, end, np.roll(second, -1))
         hashes = mix(self._ids).astype(np.uint32)
-        shards = (3 * hashes[words[0]] + hashes[second]).astype(np.int64) * n_shards >> 32
+        addresses = 3 * hashes[words[0]] + hashes[second]
+        spread, _ = find_contexts(common, self._ids[words[0]], self._ids[second])
+        addresses[spread] += 5 * hashes[words[2][spread]]
+        shards = addresses.astype(np.int64) * n_shards >> 32
         self.order = row_order(shards, *words)
         words = [column[self.order] for column in words]
         runs = run_offsets(*words)
@@ -155,35 +168,59 @@ def _opens_context(first: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _build_tries(numbered: DataFrame, model: LanguageModel) -> LanguageModel:
+    common = count_common_contexts(numbered, model.vocabulary.n_tokens, model.n_shards)
+
     def send(block: pa.RecordBatch) -> Columns:
-        trigrams = _Trigrams(block, model.n_shards, training_tokens(block))
+        trigrams = _Trigrams(block, model.n_shards, common, only_training=True)
         opens = _opens_context(trigrams.words[0], trigrams.offsets)
         first_counts = pack(unpack(block["counts"])[0][trigrams.words[0][opens]], offsets_of(opens)[trigrams.offsets])
         return {**trigrams.message(), "counts": pack(trigrams.counts, trigrams.offsets), "first_counts": first_counts}
 
     def build(shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        # Merging as the messages arrive bounds a shard by its distinct trigrams, however common its contexts are.
-        held = [np.empty(0, np.int64)] * 5
-        for batch in blocks(batches, 4 * MEGABYTE, "third"):
-            words, offsets = _unpack_trigrams(batch)
-            first_counts = unpack(batch["first_counts"])[0][np.cumsum(_opens_context(words[0], offsets)) - 1]
-            *words, counts, first_counts = map(np.append, held, [*words, unpack(batch["counts"])[0], first_counts])
-            order = row_order(*words)
-            words = [column[order] for column in words]
-            runs = run_offsets(*words)
-            totals = segment_sums(counts[order], runs), first_counts[order[runs[:-1]]]
-            held = [*(column[runs[:-1]] for column in words), *totals]
-        trie = build_trie(held[:3], *held[3:], model.smoothing)
+        *words, counts, first_counts = _merge_messages(batches)
+        spread, contexts = find_contexts(common, *words[:2])
+        totals = np.zeros_like(counts)
+        totals[spread] = common["count"].to_numpy()[contexts]
+        trie = build_trie(words, counts, first_counts, totals, model.smoothing)
         write_arrow(model.path(shard), trie)
-        yield {"n_bytes": [trie.nbytes]}
+        contexts, n_successors = np.unique(contexts, return_counts=True)
+        yield {"n_bytes": [trie.nbytes], "context": [contexts], "n_successors": [n_successors]}
 
     messages = map_rows(numbered.drop("doc_ids"), send, f"{_TRIGRAMS}, counts binary, first_counts binary")
-    sizes = map_shards(to_every_shard(messages, model.n_shards), model.n_shards, build, "n_bytes long")
-    return model._replace(n_bytes=sizes.agg(F.sum("n_bytes")).first()[0])
+    layout = "n_bytes long, context array<long>, n_successors array<long>"
+    tries = materialize(map_shards(to_every_shard(messages, model.n_shards), model.n_shards, build, layout), "tries")
+    write_arrow(model.contexts_path, _with_codes(common, tries, model.smoothing))
+    n_bytes = tries.agg(F.sum("n_bytes")).first()[0]
+    release(tries)
+    return model._replace(n_bytes=n_bytes)
+
+
+def _merge_messages(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """A shard's sorted trigrams, their counts and ``c(u)``. Merging on arrival bounds it by its distinct trigrams."""
+    held = [np.empty(0, np.int64)] * 5
+    for batch in blocks(batches, 4 * MEGABYTE, "third"):
+        words, offsets = _unpack_trigrams(batch)
+        first_counts = unpack(batch["first_counts"])[0][np.cumsum(_opens_context(words[0], offsets)) - 1]
+        *words, counts, first_counts = map(np.append, held, [*words, unpack(batch["counts"])[0], first_counts])
+        order = row_order(*words)
+        words = [column[order] for column in words]
+        runs = run_offsets(*words)
+        totals = segment_sums(counts[order], runs), first_counts[order[runs[:-1]]]
+        held = [*(column[runs[:-1]] for column in words), *totals]
+    return held
+
+
+def _with_codes(common: pa.Table, tries: DataFrame, smoothing: Smoothing) -> pa.Table:
+    """Add each common context's ``bigram`` and ``backoff``, for which its successors are summed over all ``tries``."""
+    pieces = tries.selectExpr("inline(arrays_zip(context, n_successors))")
+    sums = pieces.groupBy("context").agg(F.sum("n_successors").alias("n_successors")).toArrow()
+    n_successors = np.bincount(*numbers(sums, "context", "n_successors"), minlength=len(common))
+    bigram, backoff = context_codes(*numbers(common, "count", "first_count"), n_successors, smoothing)
+    return common.append_column("bigram", pa.array(bigram)).append_column("backoff", pa.array(backoff))
 
 
 def _sum_block(block: pa.RecordBatch, model: LanguageModel) -> Columns:
-    trigrams, answers = _Trigrams(block, model.n_shards), block["answers"].flatten()
+    trigrams, answers = _Trigrams(block, model.n_shards, read_arrow(model.contexts_path)), block["answers"].flatten()
     tokens, counts, lengths = trigrams.tokens, unpack(block["counts"])[0], values_of(block["lengths"])[0]
     offsets, added = offsets_of(lengths), model.smoothing.added_count
 

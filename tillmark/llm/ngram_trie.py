@@ -51,8 +51,21 @@ def quantise(probabilities: np.ndarray) -> np.ndarray:
     return np.rint((_ZERO_CODE - 1) * np.sqrt(exponents / _LEAST_EXPONENT)).astype(np.uint8)
 
 
-def build_trie(words: list[np.ndarray], counts: np.ndarray, first_counts: np.ndarray, smoothing: Smoothing) -> pa.Table:
-    """The trie of sorted, distinct trigrams, given as three columns of ``words``, their counts and ``c(u)``."""
+def context_codes(
+    counts: np.ndarray, first_counts: np.ndarray, n_successors: np.ndarray, smoothing: Smoothing
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``bigram`` and ``backoff`` of :class:`Codes` for contexts, given ``c(u v)`` and ``c(u)``."""
+    bigram = smoothing.trust(first_counts) * counts / first_counts
+    return quantise(bigram), quantise(smoothing.discount * n_successors / counts)
+
+
+def build_trie(
+    words: list[np.ndarray], counts: np.ndarray, first_counts: np.ndarray, totals: np.ndarray, smoothing: Smoothing
+) -> pa.Table:
+    """The trie of sorted, distinct trigrams, given as three columns of ``words``, their counts and ``c(u)``.
+
+    ``totals`` is ``c(u v)`` for a trigram whose context also lies in other shards, and 0 for any other.
+    """
     arrays, parents = {}, np.array([0, len(counts)])
     nodes_of_level = [run_offsets(*words[: level + 1]) for level in range(3)]
     for level, nodes in enumerate(nodes_of_level):
@@ -64,10 +77,9 @@ def build_trie(words: list[np.ndarray], counts: np.ndarray, first_counts: np.nda
         parents = nodes
 
     pairs = nodes_of_level[1]
-    pair_counts, n_successors, word_counts = segment_sums(counts, pairs), np.diff(pairs), first_counts[pairs[:-1]]
+    pair_counts, n_successors = np.maximum(segment_sums(counts, pairs), totals[pairs[:-1]]), np.diff(pairs)
     arrays |= Codes(
-        quantise(smoothing.trust(word_counts) * pair_counts / word_counts),
-        quantise(smoothing.discount * n_successors / pair_counts),
+        *context_codes(pair_counts, first_counts[pairs[:-1]], n_successors, smoothing),
         quantise((counts - smoothing.discount) / np.repeat(pair_counts, n_successors)),
     )._asdict()
     return pa.table({name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()})

@@ -96,7 +96,7 @@ def map_sorted(
     return map_partitions(ordered, lambda batches: map(work, whole_groups(batches, *keys)), schema)
 
 
-def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+def numbers(batch: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
     """Numeric columns as NumPy arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
 
