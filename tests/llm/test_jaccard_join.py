@@ -11,6 +11,7 @@ import pytest
 
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import by_id, documents, edited, odd_rows, prose
+from tillmark.llm import group_links
 from tillmark.llm.components import connected_components
 from tillmark.llm.group_links import in_core
 from tillmark.llm.jaccard_join import ChosenPaths, drop_near_duplicates, near_duplicate_classes
@@ -58,6 +59,33 @@ def test_classes_and_link_counts_are_exact_in_large_groups_chains_and_odd_rows(c
     assert_same_rows(kept, {(class_id,) for _, class_id, _ in expected})
 
 
+def test_pages_of_one_template_keep_every_link_whatever_their_share_of_own_text(cluster_spark):
+    rng = random.Random(5)
+    template = prose(rng, 84)
+    texts = [f"{template} {prose(rng, n % 25)}" for n in range(300)]
+    rows = list(enumerate(texts + [f"{text} again" for text in texts[:25]] + texts[10:20]))
+    docs, expected, settings = documents(cluster_spark, rows), classes_of(rows), ChosenPaths(tile_docs=12)
+    assert_same_rows(near_duplicate_classes(docs, settings).collect(), expected)
+    kept = drop_near_duplicates(docs, settings).select("doc_id").collect()
+    assert_same_rows(kept, {(class_id,) for _, class_id, _ in expected})
+
+
+def test_pages_that_share_only_a_template_are_not_compared_with_each_other(cluster_spark, monkeypatch):
+    rng, n_dealt, deal = random.Random(6), [], group_links._deal_to_tiles
+
+    def deal_and_count(members):
+        n_dealt.append(deal(members).count())
+        return deal(members)
+
+    monkeypatch.setattr(group_links, "_deal_to_tiles", deal_and_count)
+    template = prose(rng, 84)
+    texts = [f"{template} {prose(rng, 14)}" for _ in range(400)]
+    rows = list(enumerate([*texts, f"{texts[0]} again"]))
+    found = near_duplicate_classes(documents(cluster_spark, rows), ChosenPaths(tile_docs=20))
+    assert_same_rows(found.where("n_links > 0").collect(), [(0, 0, 1), (400, 0, 1)])
+    assert n_dealt[0] < 2 * len(rows)
+
+
 def test_pairs_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     rng, texts = random.Random(1), []
     for n_kept in [84] * 300 + [83] * 100:

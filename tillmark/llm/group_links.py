@@ -4,6 +4,9 @@ A group that is too large for one task is cut into parts, and every pair of part
 member is compared with the consensus of a few pivots, which is about the text that all were copied from. Jaccard
 distance is a metric, so those close to it are all linked to each other: they form a core that needs no tiles of
 its own, and a tight group costs time linear in its size.
+
+Pages that share a long template and little else are the opposite case. Members with enough shingles that no other
+member holds are remote: no two of them can be linked, so they need no tiles of their own either.
 """
 
 from typing import NamedTuple
@@ -13,15 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.expressions import named
+from tillmark.functions.expressions import literal, named
+from tillmark.llm.arrays import mix, owners_of
 from tillmark.llm.components import EDGES, spanning_edges
 from tillmark.llm.shingles import ShingleSets, consensus, jaccard_matrix, shingle_sets
-from tillmark.llm.tasks import numbers
+from tillmark.llm.tasks import Columns, map_blocks, numbers
 from tillmark.operators.joins import lookup
 from tillmark.sources.scratch import materialize
 
 _TILE_COLUMNS = ("part", "doc_id", "n_copies", "text")
 _N_PIVOTS = 5
+# The tiles of up to this many parts cost less than counting the holders of their shingles would.
+_FEW_PARTS = 4
 
 
 class Comparison(NamedTuple):
@@ -49,19 +55,17 @@ def links_within_groups(members: DataFrame, texts: DataFrame, comparison: Compar
     sized = lookup(members, sizes, "parent").selectExpr("*", "array_contains(pivots, doc_id) IS TRUE AS is_pivot")
     # The ids alone are often small enough to broadcast, which spares all other texts the shuffle.
     with_texts = sized.drop("pivots").join(texts.join(members, "doc_id", "left_semi"), "doc_id")
-    marked = _mark_cores(materialize(with_texts, "members"), comparison, count_links)
+    marked = _mark_remote(_mark_cores(materialize(with_texts, "members"), comparison, count_links), comparison)
 
-    parts = named(n_loose=comparison.n_parts("NOT in_core"), n_core=comparison.n_parts("in_core"))
+    parts = named(
+        n_loose=comparison.n_parts("NOT (in_core OR is_remote)"),
+        n_remote=comparison.n_parts("is_remote"),
+        n_core=comparison.n_parts("in_core"),
+    )
     core = named(core_first="min(IF(in_core, doc_id, NULL))", core_copies="sum(IF(in_core, n_copies, 0))")
     layouts = marked.groupBy("parent").agg(*parts, *core)
     placed = lookup(marked, materialize(layouts, "layouts"), "parent")
-    part = "IF(in_core, n_loose + pmod(hash(doc_id), n_core), pmod(hash(doc_id), n_loose))"
-    tiles = (
-        placed.where("n_loose > 0")
-        .selectExpr("*", f"{part} AS part", "explode(sequence(0, n_loose + IF(in_core, 0, n_core) - 1)) AS other")
-        .select("parent", *named(low="least(part, other)", high="greatest(part, other)"), *_TILE_COLUMNS)
-        .groupBy("parent", "low", "high")
-    )
+    tiles = _deal_to_tiles(placed).groupBy("parent", "low", "high")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, comparison)
@@ -102,6 +106,67 @@ def _mark_cores(members: DataFrame, comparison: Comparison, all_linked: bool) ->
     return small.unionByName(materialize(measured, "cores"))
 
 
+def _mark_remote(members: DataFrame, comparison: Comparison) -> DataFrame:
+    """Add ``is_remote``, and leave out the members that share too few shingles to have any link.
+
+    If ``p`` of a member's ``n`` shingles are private, its similarity to any other is at most ``(n - p) / n``, and
+    at most ``(n - p) / (n + p)`` to one whose private share is as large.
+    """
+    sizes = members.groupBy("parent").agg(*named(n_outside=comparison.n_parts("NOT in_core")))
+    crowded = materialize(sizes.where(f"n_outside > {_FEW_PARTS}").select("parent"), "crowded")
+    if crowded.isEmpty():
+        return members.selectExpr("*", "false AS is_remote")
+    holders = map_blocks(
+        lookup(members.select("parent", "doc_id", "text"), crowded, "parent"),
+        lambda block: _count_holders(block, comparison.shingle_words),
+        "shingle long, doc_id long, n_holders long",
+    )
+    private = (
+        holders.groupBy("shingle")
+        .agg(*named(doc_id="min(doc_id)", n_holders="sum(n_holders)"))
+        .where("n_holders = 1")
+        .groupBy("doc_id")
+        .agg(*named(n_private="count(*)"))
+    )
+    n_shared, threshold = "(n_shingles - n_private)", literal(comparison.threshold)
+    return (
+        members.join(materialize(private, "private"), "doc_id", "left")
+        .fillna(0, "n_private")
+        .where(f"in_core OR {n_shared} / n_shingles >= {threshold}")
+        .selectExpr("*", f"NOT in_core AND {n_shared} / (n_shingles + n_private) < {threshold} AS is_remote")
+    )
+
+
+def _count_holders(block: pa.RecordBatch, shingle_words: int) -> Columns:
+    """Each distinct shingle of each group in a block, with the number of members that hold it and one of them."""
+    sets, (doc_ids, parents) = shingle_sets(block["text"], shingle_words), numbers(block, "doc_id", "parent")
+    rows = owners_of(sets.offsets)
+    shingles, firsts, n_holders = np.unique(sets.hashes ^ mix(parents)[rows], return_index=True, return_counts=True)
+    return {"shingle": shingles.view(np.int64), "doc_id": doc_ids[rows[firsts]], "n_holders": n_holders}
+
+
+def _deal_to_tiles(members: DataFrame) -> DataFrame:
+    """A member's row for each tile, from part ``low`` to part ``high``, in which it must be compared.
+
+    A group's parts are numbered loose, remote, core. A loose part meets all; the others skip their own kind.
+    """
+    kinds = members.select(
+        "*",
+        *named(
+            first_part="CASE WHEN in_core THEN n_loose + n_remote WHEN is_remote THEN n_loose ELSE 0 END",
+            n_own="CASE WHEN in_core THEN n_core WHEN is_remote THEN n_remote ELSE n_loose END",
+        ),
+    )
+    n_skipped = "IF(in_core OR is_remote, n_own, 0)"
+    n_met = f"n_loose + n_remote + n_core - {n_skipped}"
+    others = f"transform(sequence(0, {n_met} - 1), k -> IF(k < first_part, k, k + {n_skipped}))"
+    return (
+        kinds.where(f"{n_met} > 0")
+        .selectExpr("*", "first_part + pmod(hash(doc_id), n_own) AS part", f"explode({others}) AS other")
+        .select("parent", *named(low="least(part, other)", high="greatest(part, other)"), *_TILE_COLUMNS)
+    )
+
+
 def _compare_tile(tile: pa.Table, comparison: Comparison) -> pa.Table:
     """Per member with links in a tile: the documents that these reach, and the least member that they lead to."""
     doc_ids, n_copies, parts, low, high = numbers(tile, "doc_id", "n_copies", "part", "low", "high")
