@@ -30,15 +30,25 @@ def chunks_of(lines, window, radius):
 
 
 def deduplicated(rows, chunking):
-    seen = set()
+    seen, seen_pairs = set(), set()
     for doc_id, text in by_id(rows).items():
-        lines, kept = (text or "").split("\n"), []
+        lines, goes = (text or "").split("\n"), []
         for chunk in chunks_of(lines, chunking.window, chunking.radius):
-            kept += () if chunk in seen and sum(bool(line.strip()) for line in chunk) > 1 else chunk
+            goes += [chunk in seen and sum(bool(line.strip()) for line in chunk) > 1] * len(chunk)
             seen.add(chunk)
+        for at, pair in enumerate(pairwise(lines)):
+            if pair in seen_pairs and all(line.strip() for line in pair):
+                goes[at] = goes[at + 1] = True
+            seen_pairs.add(pair)
+        kept = [line for line, gone in zip(lines, goes) if not gone]
         yield doc_id, text and "\n".join(kept), len(lines) - len(kept)
 
 
+def shortened(spark, texts):
+    found = remove_repeated_chunks(documents(spark, list(enumerate(texts)))).collect()
+    return [(row.text, row.n_removed_lines) for row in sorted(found)]
+
+
 @pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, radius=2, fingerprint_bits=6)])
 def test_later_copies_of_a_block_go_wherever_it_stands(cluster_spark, chunking):
     rng = random.Random(0)
@@ -60,3 +70,14 @@ def test_later_copies_of_a_block_go_wherever_it_stands(cluster_spark, chunking):
     assert all("Share this page" in found[n].text for n in range(40, 50)) and found[50].text == ""
     assert result.columns == docs.columns and found[1].repeats == found[1].lines == "extra"
     assert not re.search("Python|Arrow|Pandas", physical_plan(result))
+
+
+def test_short_blocks_between_unique_lines_go_whole(spark):
+    texts, expected = [], []
+    for size in range(2, 7):
+        block = [f"line {n} of {size}" for n in range(size)]
+        for copy in range(12):
+            own = [f"own line {n} of page {len(texts)}" for n in range(7)]
+            texts.append("\n".join([*own[: 1 + copy % 6], *block, *own[1 + copy % 6 :]]))
+            expected.append(("\n".join(own), size) if copy else (texts[-1], 0))
+    assert shortened(spark, texts) == expected

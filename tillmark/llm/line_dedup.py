@@ -2,7 +2,9 @@
 
 Each text is cut into chunks of lines at the local minima of a rolling hash over its line hashes. A cut depends
 on a few neighbouring lines alone, so a block is cut alike wherever it stands, and an inserted line disturbs
-only the chunks beside it. Fingerprints find the chunks that may repeat; their bytes decide.
+only the chunks beside it. A short block, or the edge of a long one, shares its chunk with other text, so a second
+pass compares all pairs of consecutive lines that lie in no repeated chunk. In both passes, fingerprints find what
+may repeat and the bytes decide.
 """
 
 from typing import NamedTuple
@@ -17,6 +19,7 @@ from tillmark.operators.joins import lookup
 from tillmark.sources.scratch import materialize, release
 
 _LINES = r"split(text, '\n')"
+_HASHES = rf"transform({_LINES}, line -> IF(line RLIKE r'\S', xxhash64(line), 0L))"
 
 
 class Chunking(NamedTuple):
@@ -48,7 +51,7 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     )
     chunks = let(
         f"transform(sequence(0, size(cuts) - 2), k -> {chunk})",
-        hashes=rf"transform({_LINES}, line -> IF(line RLIKE r'\S', xxhash64(line), 0L))",
+        hashes=_HASHES,
         rolling=f"transform(hashes, (newest, i) -> {' ^ '.join(['newest', *rotated])})",
         cuts=f"filter(sequence(0, size(hashes)), i -> i = 0 OR i = size(hashes) OR {is_cut})",
     )
@@ -56,38 +59,35 @@ def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     return multi_line.selectExpr("doc_id", f"inline({chunks})").where("n_filled > 1").drop("n_filled")
 
 
+def line_pairs(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
+    """Every two consecutive lines that are not blank, with the columns of :func:`line_chunks`."""
+    pair = f"""named_struct(
+        'first_line', i,
+        'n_lines', 2,
+        'fingerprint', shiftrightunsigned(xxhash64(hashes[i], hashes[i + 1]), {64 - fingerprint_bits}))"""
+    starts = "filter(sequence(0, size(hashes) - 2), i -> hashes[i] != 0 AND hashes[i + 1] != 0)"
+    pairs = let(f"transform({starts}, i -> {pair})", hashes=_HASHES)
+    return docs.where(F.col("text").contains("\n")).selectExpr("doc_id", f"inline({pairs})")
+
+
 def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Per document that has any, the sorted ``repeats``: chunks whose bytes equal those of an earlier chunk.
+    """Per document that has any, the sorted ``repeats``: chunks and pairs whose bytes equal those of an earlier one.
 
-    Earlier means a smaller ``doc_id``, which must be a key, or an earlier line of the same document.
+    Earlier means a smaller ``doc_id``, which must be a key, or an earlier line of the same document. Repeats may
+    overlap, but none lies within another.
     """
-    chunks = materialize(line_chunks(docs, chunking), "chunks")
-    shared = chunks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    places = (
-        lookup(chunks, shared, "fingerprint")
-        .groupBy("doc_id")
-        .agg(*named(places="collect_list(struct(first_line, n_lines, fingerprint))"))
-    )
-    content = r"array_join(slice(lines, place.first_line + 1, place.n_lines), '\n')"
-    cut_out = let(f"transform(places, place -> struct(place AS place, {content} AS content))", lines=_LINES)
-    suspects = materialize(
-        docs.select("doc_id", "text")
-        .join(places, "doc_id")
-        .selectExpr("doc_id", f"inline({cut_out})")
-        .select("doc_id", "place.*", "content"),
-        "suspects",
-    )
-    originals = suspects.groupBy("fingerprint", *named(original="binary(content)")).agg(
-        *named(origin="min(struct(doc_id, first_line))")
-    )
+    chunks = _later_copies(docs, line_chunks(docs, chunking))
+    # A pair within a repeated chunk goes with it, and cannot be the first of its kind.
+    settled = chunks.selectExpr("doc_id", "explode(sequence(first_line, first_line + n_lines - 2)) AS first_line")
+    unsettled = line_pairs(docs, chunking.fingerprint_bits).join(settled, ["doc_id", "first_line"], "left_anti")
+    pairs = _later_copies(docs, unsettled)
     repeats = materialize(
-        lookup(suspects, originals, "fingerprint")
-        .where("binary(content) = original AND struct(doc_id, first_line) > origin")
+        chunks.unionByName(pairs)
         .groupBy("doc_id")
         .agg(*named(repeats="sort_array(collect_list(struct(first_line, n_lines)))")),
         "repeats",
     )
-    release(chunks, suspects)
+    release(chunks, pairs)
     return repeats
 
 
@@ -96,20 +96,52 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """The documents without their :func:`repeated_chunks`, with the number of removed lines in column ``count_as``.
 
-    The first occurrence of a chunk stays, and so does a line that repeats on its own. Null and empty texts are
+    The first occurrence of a block stays, and so does a line that repeats on its own. Null and empty texts are
     unchanged, and a text that loses all its lines becomes empty. Rows without an id or with the same id are
     treated as in :func:`one_row_per_id`. Other columns pass through, unless one is named ``count_as``.
     """
     docs = one_row_per_id(docs)
-    repeats = unused_name(docs, "repeats")
+    repeats, kept = unused_name(docs, "repeats"), unused_name(docs, "kept_lines")
     gap = let(
-        f"slice(lines, start + 1, coalesce(get({repeats}, k).first_line, size(lines)) - start)",
+        f"slice(lines, start + 1, greatest(coalesce(get({repeats}, k).first_line, size(lines)) - start, 0))",
         start=f"coalesce(get({repeats}, k - 1).first_line + get({repeats}, k - 1).n_lines, 0)",
     )
-    rest = let(rf"array_join(flatten(transform(sequence(0, size({repeats})), k -> {gap})), '\n')", lines=_LINES)
+    rest = let(f"flatten(transform(sequence(0, size({repeats})), k -> {gap}))", lines=_LINES)
     changes = {
-        "text": F.expr(f"IF({repeats} IS NULL, text, {rest})"),
-        count_as: F.expr(f"coalesce(aggregate({repeats}.n_lines, 0L, (total, n) -> total + n), 0L)"),
+        "text": F.expr(rf"IF({kept} IS NULL, text, array_join({kept}, '\n'))"),
+        count_as: F.expr(f"IF({kept} IS NULL, 0L, size({_LINES}) - size({kept}))"),
     }
     found = repeated_chunks(docs.select("doc_id", "text"), chunking).withColumnRenamed("repeats", repeats)
-    return docs.join(found, "doc_id", "left").withColumns(changes).drop(repeats)
+    shortened = docs.join(found, "doc_id", "left").withColumn(kept, F.expr(f"IF({repeats} IS NULL, NULL, {rest})"))
+    return shortened.withColumns(changes).drop(repeats, kept)
+
+
+def _later_copies(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The document, place and length of each of ``blocks`` whose bytes equal those of an earlier one."""
+    blocks = materialize(blocks, "blocks")
+    shared = blocks.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    places = (
+        lookup(blocks, shared, "fingerprint")
+        .groupBy("doc_id")
+        .agg(*named(places="collect_list(struct(first_line, n_lines, fingerprint))"))
+    )
+    content = r"array_join(slice(lines, place.first_line + 1, place.n_lines), '\n')"
+    cut_out = let(f"transform(places, place -> struct(place AS place, {content} AS content))", lines=_LINES)
+    suspects = materialize(
+        docs.select("doc_id", "text")
+        .join(places, "doc_id")
+        .selectExpr("doc_id", f"inline({cut_out})")
+        .select("doc_id", "place.*", "content"),
+        "suspects",
+    )
+    originals = suspects.groupBy("fingerprint", *named(original="binary(content)")).agg(
+        *named(origin="min(struct(doc_id, first_line))")
+    )
+    copies = materialize(
+        lookup(suspects, originals, "fingerprint")
+        .where("binary(content) = original AND struct(doc_id, first_line) > origin")
+        .select("doc_id", "first_line", "n_lines"),
+        "copies",
+    )
+    release(blocks, suspects)
+    return copies
