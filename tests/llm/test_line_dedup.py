@@ -9,14 +9,18 @@ import xxhash
 
 from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.corpora import by_id, documents, odd_rows, prose
-from tillmark.llm.line_dedup import Chunking, remove_repeated_chunks
+from tillmark.llm.line_dedup import Chunking, line_chunks, remove_repeated_chunks
+
+
+def filled_places(lines):
+    return [at for at, line in enumerate(lines) if line.strip(" \t\v\f\r")]
 
 
 def chunks_of(lines, window, radius):
     def rolling(end):
         value = 0
         for age, line in enumerate(reversed(lines[max(end - window + 1, 0) : end + 1])):
-            own = xxhash.xxh64_intdigest(line.encode(), seed=42) if line.strip(" \t\v\f\r") else 0
+            own = xxhash.xxh64_intdigest(line.encode(), seed=42)
             value ^= (own << age | own >> 64 - age) % 2**64
         return value - 2**64 * (value >> 63)
 
@@ -29,19 +33,27 @@ def chunks_of(lines, window, radius):
     return [tuple(lines[start:end]) for start, end in pairwise([0, *cuts, len(lines)])]
 
 
-def deduplicated(rows, chunking):
-    seen, seen_pairs = set(), set()
+def chunk_places(rows, chunking):
+    for doc_id, text in rows:
+        lines = text.split("\n")
+        filled = filled_places(lines)
+        if len(filled) > 1:
+            for chunk in chunks_of([lines[at] for at in filled], chunking.window, chunking.radius):
+                own, filled = filled[: len(chunk)], filled[len(chunk) :]
+                yield doc_id, own[0], own[-1] - own[0] + 1
+
+
+def deduplicated(rows):
+    seen = set()
     for doc_id, text in by_id(rows).items():
-        lines, goes = (text or "").split("\n"), []
-        for chunk in chunks_of(lines, chunking.window, chunking.radius):
-            goes += [chunk in seen and sum(bool(line.strip()) for line in chunk) > 1] * len(chunk)
-            seen.add(chunk)
-        for at, pair in enumerate(pairwise(lines)):
-            if pair in seen_pairs and all(line.strip() for line in pair):
-                goes[at] = goes[at + 1] = True
-            seen_pairs.add(pair)
-        kept = [line for line, gone in zip(lines, goes) if not gone]
-        yield doc_id, text and "\n".join(kept), len(lines) - len(kept)
+        lines, gone = (text or "").split("\n"), set()
+        filled = filled_places(lines)
+        bounds = [0, *filled[1:], len(lines)]
+        for n, (first, last) in enumerate(pairwise(filled)):
+            if (pair := tuple(lines[first : last + 1])) in seen:
+                gone.update(range(bounds[n], bounds[n + 2]))
+            seen.add(pair)
+        yield doc_id, text and "\n".join(line for at, line in enumerate(lines) if at not in gone), len(gone)
 
 
 def shortened(spark, texts):
@@ -65,7 +77,7 @@ def test_later_copies_of_a_block_go_wherever_it_stands(cluster_spark, chunking):
     result = remove_repeated_chunks(docs, chunking)
     found = {row.doc_id: row for row in result.collect()}
 
-    assert_same_rows([(*row[:2], row.n_removed_lines) for row in found.values()], deduplicated(rows, chunking))
+    assert_same_rows([(*row[:2], row.n_removed_lines) for row in found.values()], deduplicated(rows))
     assert found[0].text == texts[0] and all(found[n].n_removed_lines >= 15 for n in range(1, 40))
     assert all("Share this page" in found[n].text for n in range(40, 50)) and found[50].text == ""
     assert result.columns == docs.columns and found[1].repeats == found[1].lines == "extra"
@@ -81,3 +93,16 @@ def test_short_blocks_between_unique_lines_go_whole(spark):
             texts.append("\n".join([*own[: 1 + copy % 6], *block, *own[1 + copy % 6 :]]))
             expected.append(("\n".join(own), size) if copy else (texts[-1], 0))
     assert shortened(spark, texts) == expected
+
+
+@pytest.mark.parametrize("chunking", [Chunking(), Chunking(window=3, radius=2, fingerprint_bits=6)])
+def test_blank_lines_hide_no_block(spark, chunking):
+    rng = random.Random(1)
+    pool = [*(prose(rng, 4) for _ in range(25)), *["", "", " ", "\r"] * 5]
+    texts = ["\n".join(rng.choices(pool, k=rng.randrange(30))) for _ in range(200)]
+    rows = list(enumerate([*texts, *texts[:20], *(f"top {n}\n{texts[n]}\n\nend {n}" for n in range(20, 40))]))
+    docs = documents(spark, rows)
+
+    found = remove_repeated_chunks(docs, chunking).collect()
+    assert_same_rows([(*row[:2], row.n_removed_lines) for row in found], deduplicated(rows))
+    assert_same_rows([row[:3] for row in line_chunks(docs, chunking).collect()], chunk_places(rows, chunking))

@@ -43,6 +43,16 @@ def test_each_stage_drops_its_own_kind_of_document(spark, tmp_path):
     assert sorted(row.doc_id for row in encoded) == sorted(kept) and all(row.round_trip for row in encoded)
 
 
+def test_exact_copies_go_although_blank_lines_part_their_paragraphs(spark, tmp_path):
+    rng = random.Random(0)
+    layouts = [("", "\n\n"), ("\n", "\n \n\n"), ("\r\n", "\r\n\r\n")]
+    texts = [edge + gap.join(prose(rng, 60) for _ in range(n)) + edge for edge, gap in layouts for n in range(1, 11)]
+    docs = documents(spark, list(enumerate(texts * 2)))
+    for stage in (corpus_pipeline.deduplicate_lines, corpus_pipeline.deduplicate_documents):
+        docs = materialize(stage(spark, docs, str(tmp_path)), "stage")
+    assert {row.doc_id: row.text for row in docs.collect()} == dict(enumerate(texts))
+
+
 @pytest.fixture(scope="module")
 def empty_corpus(spark, tmp_path_factory):
     return write_corpus(spark, tmp_path_factory.mktemp("empty_corpus"), [], [], [])

@@ -5,6 +5,9 @@ on a few neighbouring lines alone, so a block is cut alike wherever it stands, a
 only the chunks beside it. A short block, or the edge of a long one, shares its chunk with other text, so a second
 pass compares all pairs of consecutive lines that lie in no repeated chunk. In both passes, fingerprints find what
 may repeat and the bytes decide.
+
+Blank lines count for neither cuts nor pairs. They stay or go with the line before them, or at the start of a text
+with the line after them. A block's bytes reach from its first to its last line that is not blank.
 """
 
 from typing import NamedTuple
@@ -19,14 +22,13 @@ from tillmark.operators.joins import lookup
 from tillmark.sources.scratch import materialize, release
 
 _LINES = r"split(text, '\n')"
-_HASHES = rf"transform({_LINES}, line -> IF(line RLIKE r'\S', xxhash64(line), 0L))"
 
 
 class Chunking(NamedTuple):
     """The rolling hash spans ``window`` lines, and a chunk ends where it is least within ``radius`` lines.
 
-    Chunks have more than ``radius`` lines, and ``2 * radius + 1`` on average. Fewer ``fingerprint_bits`` send
-    more chunks to the byte comparison and never change the result.
+    Chunks have more than ``radius`` lines that are not blank, and ``2 * radius + 1`` on average. Fewer
+    ``fingerprint_bits`` send more chunks to the byte comparison and never change the result.
     """
 
     window: int = 2
@@ -35,39 +37,23 @@ class Chunking(NamedTuple):
 
 
 def line_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """Each chunk with several lines that are not blank: its document, place, length and ``fingerprint``."""
+    """Each chunk of the texts with several lines that are not blank: its document, place, length, ``fingerprint``."""
     window, radius, bits = chunking
     aged = {age: f"coalesce(get(hashes, i - {age}), 0L)" for age in range(1, window)}
     rotated = [f"(shiftleft({old}, {age}) | shiftrightunsigned({old}, {64 - age}))" for age, old in aged.items()]
     is_least = [f"get(rolling, i - 1) < get(rolling, i - 1 + {step})" for step in range(-radius, radius + 1) if step]
     is_cut = " AND ".join([f"size(hashes) - i > {radius}", *is_least])
-    chunk = let(
-        f"""named_struct(
-            'first_line', cuts[k],
-            'n_lines', size(own),
-            'n_filled', size(array_remove(own, 0L)),
-            'fingerprint', shiftrightunsigned(xxhash64(own), {64 - bits}))""",
-        own="slice(hashes, cuts[k] + 1, cuts[k + 1] - cuts[k])",
-    )
     chunks = let(
-        f"transform(sequence(0, size(cuts) - 2), k -> {chunk})",
-        hashes=_HASHES,
+        f"transform(sequence(0, size(cuts) - 2), k -> {_block('cuts[k]', 'cuts[k + 1] - cuts[k]', bits)})",
         rolling=f"transform(hashes, (newest, i) -> {' ^ '.join(['newest', *rotated])})",
         cuts=f"filter(sequence(0, size(hashes)), i -> i = 0 OR i = size(hashes) OR {is_cut})",
     )
-    multi_line = docs.where(F.col("text").contains("\n"))
-    return multi_line.selectExpr("doc_id", f"inline({chunks})").where("n_filled > 1").drop("n_filled")
+    return _blocks(docs, chunks)
 
 
 def line_pairs(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
-    """Every two consecutive lines that are not blank, with the columns of :func:`line_chunks`."""
-    pair = f"""named_struct(
-        'first_line', i,
-        'n_lines', 2,
-        'fingerprint', shiftrightunsigned(xxhash64(hashes[i], hashes[i + 1]), {64 - fingerprint_bits}))"""
-    starts = "filter(sequence(0, size(hashes) - 2), i -> hashes[i] != 0 AND hashes[i + 1] != 0)"
-    pairs = let(f"transform({starts}, i -> {pair})", hashes=_HASHES)
-    return docs.where(F.col("text").contains("\n")).selectExpr("doc_id", f"inline({pairs})")
+    """Each line that is not blank together with the next such line, in the columns of :func:`line_chunks`."""
+    return _blocks(docs, f"transform(sequence(0, size(hashes) - 2), k -> {_block('k', '2', fingerprint_bits)})")
 
 
 def repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -102,9 +88,12 @@ def remove_repeated_chunks(
     """
     docs = one_row_per_id(docs)
     repeats, kept = unused_name(docs, "repeats"), unused_name(docs, "kept_lines")
+    # The blank lines that open a gap go with the repeat before them. A wholly blank first gap goes too.
     gap = let(
-        f"slice(lines, start + 1, greatest(coalesce(get({repeats}, k).first_line, size(lines)) - start, 0))",
+        "IF(first_filled = 0, array(), slice(gap, IF(k = 0, 1, first_filled), size(gap)))",
         start=f"coalesce(get({repeats}, k - 1).first_line + get({repeats}, k - 1).n_lines, 0)",
+        gap=f"slice(lines, start + 1, greatest(coalesce(get({repeats}, k).first_line, size(lines)) - start, 0))",
+        first_filled=r"int(array_position(transform(gap, line -> line RLIKE r'\S'), true))",
     )
     rest = let(f"flatten(transform(sequence(0, size({repeats})), k -> {gap}))", lines=_LINES)
     changes = {
@@ -112,10 +101,34 @@ def remove_repeated_chunks(
         count_as: F.expr(f"IF({kept} IS NULL, 0L, size({_LINES}) - size({kept}))"),
     }
     found = repeated_chunks(docs.select("doc_id", "text"), chunking).withColumnRenamed("repeats", repeats)
-    shortened = docs.join(found, "doc_id", "left").withColumn(kept, F.expr(f"IF({repeats} IS NULL, NULL, {rest})"))
+    shortened = _join_texts(docs, found, "left").withColumn(kept, F.expr(f"IF({repeats} IS NULL, NULL, {rest})"))
     return shortened.withColumns(changes).drop(repeats, kept)
 
 
+def _blocks(docs: DataFrame, blocks: str) -> DataFrame:
+    """A row for each of ``blocks``, an array made from the places (``filled``) and ``hashes`` of non-blank lines."""
+    of_text = let(
+        f"IF(size(filled) > 1, {blocks}, array())",
+        lines=_LINES,
+        filled=r"filter(sequence(0, size(lines) - 1), i -> lines[i] RLIKE r'\S')",
+        hashes="transform(filled, i -> xxhash64(lines[i]))",
+    )
+    return docs.where(F.col("text").contains("\n")).selectExpr("doc_id", f"inline({of_text})")
+
+
+def _block(first: str, n_filled: str, bits: int) -> str:
+    """The place, length and fingerprint of ``n_filled`` lines of ``filled``, from its index ``first``."""
+    return f"""named_struct(
+        'first_line', filled[{first}],
+        'n_lines', filled[{first} + {n_filled} - 1] - filled[{first}] + 1,
+        'fingerprint', shiftrightunsigned(xxhash64(slice(hashes, {first} + 1, {n_filled})), {64 - bits}))"""
+
+
+def _join_texts(docs: DataFrame, places: DataFrame, how: str = "inner") -> DataFrame:
+    """Join by ``doc_id`` without sorting the texts. ``places`` grows with the corpus, so it is hashed by partition."""
+    return docs.join(places.hint("shuffle_hash"), "doc_id", how)
+
+
 def _later_copies(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     """The document, place and length of each of ``blocks`` whose bytes equal those of an earlier one."""
     blocks = materialize(blocks, "blocks")
@@ -128,8 +141,7 @@ def _later_copies(docs: DataFrame, blocks: DataFrame) -> DataFrame:
     content = r"array_join(slice(lines, place.first_line + 1, place.n_lines), '\n')"
     cut_out = let(f"transform(places, place -> struct(place AS place, {content} AS content))", lines=_LINES)
     suspects = materialize(
-        docs.select("doc_id", "text")
-        .join(places, "doc_id")
+        _join_texts(docs.select("doc_id", "text"), places)
         .selectExpr("doc_id", f"inline({cut_out})")
         .select("doc_id", "place.*", "content"),
         "suspects",
