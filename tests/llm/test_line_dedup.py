@@ -106,3 +106,11 @@ def test_blank_lines_hide_no_block(spark, chunking):
     found = remove_repeated_chunks(docs, chunking).collect()
     assert_same_rows([(*row[:2], row.n_removed_lines) for row in found], deduplicated(rows))
     assert_same_rows([row[:3] for row in line_chunks(docs, chunking).collect()], chunk_places(rows, chunking))
+
+
+def test_a_run_of_equal_lines_keeps_only_its_first(spark):
+    cases = {f"top {n}\n" + f"run {n}\n" * n + "end": (f"top {n}\nrun {n}\nend", n - 1) for n in (3, 6, 93, 20_000)}
+    cases["spaced\n\n" * 8 + "end"] = ("spaced\n\nend", 14)
+    cases["twice\ntwice"] = ("twice\ntwice", 0)
+    cases["later\n" + "run 6\n" * 4 + "page"] = ("later\npage", 4)
+    assert shortened(spark, cases) == list(cases.values())

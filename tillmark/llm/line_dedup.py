@@ -82,7 +82,8 @@ def remove_repeated_chunks(
 ) -> DataFrame:
     """The documents without their :func:`repeated_chunks`, with the number of removed lines in column ``count_as``.
 
-    The first occurrence of a block stays, and so does a line that repeats on its own. Null and empty texts are
+    The first occurrence of a block stays, and so does a line that repeats on its own. A run of three or more equal
+    lines repeats its own first pair, so that at most its first line stays. Null and empty texts are
     unchanged, and a text that loses all its lines becomes empty. Rows without an id or with the same id are
     treated as in :func:`one_row_per_id`. Other columns pass through, unless one is named ``count_as``.
     """
