@@ -84,3 +84,20 @@ def test_format_and_context_tell_personal_values_from_their_look_alikes(find):
     ]
     cases |= dict(zip(harmless, harmless))
     assert [row.redacted for row in find(list(enumerate(cases))).collect()] == list(cases.values())
+
+
+def test_a_plain_at_disguises_no_address_whatever_else_the_text_holds(find):
+    # The addresses are made up for the test.
+    cases = {
+        "ask jane.doe at example.com today": "ask <EMAIL> today",
+        "ask jane.doe AT example.com today": "ask <EMAIL> today",
+        "reach me at jane.doe at example.com today": "reach me at <EMAIL> today",
+        "email: jane at example.org, thanks": "email: <EMAIL>, thanks",
+        "ask jane at example [dot] org today": "ask <EMAIL> today",
+        "ask jane at example(dot)org today": "ask <EMAIL> today",
+        "email me at jane.doe@example.com today": "email me at <EMAIL> today",
+    }
+    harmless = ["it is sold at example.com now", "contact us at example.com now", "we met at 10.30 sharp"]
+    cases |= dict(zip(harmless, harmless))
+    cases |= {f"{text}; a dot here": f"{redacted}; a dot here" for text, redacted in cases.items()}
+    assert [row.redacted for row in find(list(enumerate(cases))).collect()] == list(cases.values())

@@ -44,12 +44,17 @@ BASE_RULES = {
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]"): f"length({_DIGITS}) IN (9, 10, 11, 12, 13, 14, 15)",
 }
 
+_AT = r"(?: ?[\[(]at[\])] ?| at | @ )"
+_DOT = r"(?: ?[\[(]dot[\])] ?| dot |\.)"
+# In "reach me at jo.k at example.org", a match from "me" would use up the name of the address.
+_LEADS_TO_ADDRESS = rf"[a-z]++ at [\w.+-]++{_AT}[\w-]++{_DOT}[a-z]"
+
 # Loose formats, whose matches overlap and are often harmless.
 GENERATORS = (
     Generator(
         "email",
-        r"(?i)(?<![\w.+-])[\w.+-]++(?: ?[\[(]at[\])] ?| at | @ )[\w-]++(?:(?: ?[\[(]dot[\])] ?| dot |\.)[\w-]++){1,4}",
-        r"text RLIKE r'(?i)[\[(]at[\])]| (?:dot|@) '",
+        rf"(?i)(?<![\w.+-])(?!{_LEADS_TO_ADDRESS})[\w.+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,4}}",
+        rf"text RLIKE r'(?i){_AT}[\w-]++{_DOT}[\w-]'",
     ),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])", "contains(text, ':')"),
     Generator("card", r"(?<!\w)\d{4}([ .-]?)\d{4,6}\1\d{4,5}(?:\1\d{1,4})?(?!\w)"),
@@ -107,6 +112,9 @@ FEATURES = {
     "has_thousands": _matches("value", r"^\d{1,3}(?:[ .]\d{3}){1,6}$"),
     "has_brackets": _matches("value", r"[\[(]"),
     "has_known_ending": _matches("value", r"(?i)\W(?:com|org|net|edu|gov|de|fr|es|uk|io)$"),
+    "has_compound_name": _matches("value", rf"(?i)^[a-z-]*+[\d._+][\w.+-]*+{_AT}"),
+    "has_pronoun_as_name": _matches("value", "(?i)^(?:me|us|you|him|her|it|them) at "),
+    "reads_as_prose": _matches("value", r"(?i)^[\w.+-]++ at [\w.-]++$"),
     "check_digits_hold": f"int(CASE span.kind WHEN 'card' THEN {_IS_CARD_NUMBER} "
     f"WHEN 'bank_account' THEN {_IS_IBAN} ELSE false END)",
     "follows_own_cue": f"CASE span.kind {_OWN_CUES} END",

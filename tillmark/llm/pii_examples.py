@@ -27,6 +27,12 @@ _PASSWORDS = ["~" * 18, "*" * 12, "&&&&&&##!", "&&&&&&&#"]
 _FORMS = [
     ("email", ["", "contact "], ["&&&&&.## [at] &&&&& [dot] com", "&&&&(at)&&&&&&.org", "&&&&& at &&&& dot net"]),
     (None, [""], ["look at the dot &&&&&", "&&&&& at a dot &&&&&&", "&&& at &&&& dot &&&&"]),
+    ("email", ["", "", "contact "], ["&&&&.&&& at &&&&&&&.com", "&&&&&## at &&&&.org", "&_&&&&&& at &&.&&&&&.edu"]),
+    ("email", ["contact ", "email: ", "write to "], ["&&&& at &&&&&&&.com", "&&&&&&& at &&&&.&&&.org"]),
+    ("email", ["", "contact "], ["&&&&& at &&&&&& [dot] com", "&&&&.&& at &&&&&(dot)org"]),
+    (None, ["", "it is "], ["available at &&&&&&&.com", "&&&& at &&&&&.org", "&&&&&& at www.&&&&&.net"]),
+    (None, ["", "contact ", "write to "], ["us at &&&&&&&.com", "them at &&&&.org", "me at &&&&.&&&&"]),
+    (None, ["", "contact "], ["&&&&& at 1#.3#", "&&&& at &&&&&&.html", "v%.# at %.##", "&&&_&&& at &&&&&.py"]),
     ("ip", ["", "client "], ["2001:db8:~~~~:~~~:~~~~:~~:~~~~:~~~~", "fe80::~~~~:~~~:~~~~:~~~~", "2001:db8::~~~~"]),
     (None, ["", "at "], ["1#:3#:0#", "%:2#:4#", "%:%:%", "0#:1#:2#:1#"]),
     ("card", ["", "card ", "## "], ["4111111111111111", "5555 5555 5555 4444", "3782-822463-10005"]),
