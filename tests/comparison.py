@@ -52,3 +52,15 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_rows(df: DataFrame) -> int:
+    """Run ``df``, whose session must not adapt its plans, and count the rows that all its shuffles wrote."""
+    df.collect()
+    n_rows, nodes = 0, [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(number) for number in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            n_rows += node.metrics().apply("shuffleRecordsWritten").value()
+    return n_rows

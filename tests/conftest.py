@@ -52,6 +52,14 @@ def small_splits(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def fixed_plans(spark: SparkSession) -> SparkSession:
+    """A session that runs each plan as it was first made."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
