@@ -6,10 +6,10 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.comparison import assert_same_rows
-from tillmark.operators import distributions
+from tests.comparison import assert_same_rows, shuffled_rows
+from tillmark.operators import distributions, joins
 from tillmark.operators.contingency import chi_square, crosstab
-from tillmark.operators.joins import fits_broadcast, hot_keys, lookup
+from tillmark.operators.joins import fits_broadcast, flag_matches, hot_keys, likely_matches, lookup
 from tillmark.operators.ranking import exact_percentiles, quantile_score
 from tillmark.operators.reshaping import literal_table, order_by_list, side_by_side
 
@@ -153,3 +153,13 @@ def test_order_by_list_keeps_absent_labels_and_drops_unlisted_ones(spark):
 
 def test_side_by_side_gives_nulls_for_an_empty_part(spark):
     assert side_by_side(spark.range(4, 5).toDF("a"), spark.range(0).toDF("b")).collect() == [(4, None)]
+
+
+@pytest.mark.parametrize("n_words", [2, 1 << 20], ids=["overfull", "roomy"])
+def test_rows_are_matched_exactly_and_stay_where_they_are(fixed_plans, monkeypatch, n_words):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", n_words)
+    rows = fixed_plans.range(5000).selectExpr("id", "string(nullif(id, 0)) AS k")
+    keys = column_of(fixed_plans, [None, "7", "absent", *map(str, range(7, 700, 7))], "string").toDF("k")
+    matched = flag_matches(likely_matches(rows, keys), keys, "k", "is_match").where("is_match")
+    assert shuffled_rows(matched) <= keys.count()
+    assert sorted(row.id for row in matched.collect()) == list(range(7, 700, 7))
