@@ -97,3 +97,10 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "anything")
+
+
+def test_ids_are_stored_in_little_more_than_half_their_length(spark, current, tmp_path):
+    ids, draft = spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS id"), current().draft()
+    draft.replace("ids", ids)
+    assert_same_rows(draft.publish().read("ids").collect(), ids.collect())
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 0.65 * 32 * 20_000

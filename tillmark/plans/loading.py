@@ -15,7 +15,7 @@ from tillmark.schema import CLEAN_TABLES, ITEMS, LOAD_LEVELS, PAYMENTS, REVIEWS
 from tillmark.segmentation.purchases import PURCHASES, delivered_orders
 from tillmark.segmentation.rfm import SCORES, rfm_customer_segments
 from tillmark.segmentation.views import register_views
-from tillmark.session import run_together
+from tillmark.session import run_together, setting
 from tillmark.sources.files import Files
 from tillmark.sources.scratch import temporary_tables
 from tillmark.sources.shop import Shop
@@ -72,7 +72,9 @@ def publish_snapshot(
 def publish_with_scores(draft: Draft) -> Snapshot:
     """Derive the purchases and scores of a warehouse whose tables meet every constraint, and publish it."""
     loaded = Shop.of(draft)
-    draft.replace(PURCHASES, delivered_orders(loaded.orders, loaded.customers, loaded.payments, has_copies=False))
+    # Spark picks what to broadcast by the size of its files, and these hold about twice as much as Snappy's would.
+    with setting(draft.spark, "spark.sql.sources.fileCompressionFactor", "2"):
+        draft.replace(PURCHASES, delivered_orders(loaded.orders, loaded.customers, loaded.payments, has_copies=False))
     draft.replace(SCORES, rfm_customer_segments(draft.read(PURCHASES)))
     counts = dict(row_counts(loaded.tables(CLEAN_TABLES)).collect())
     logger.info("version %d of %s: %s", draft.version, draft.root, counts)
