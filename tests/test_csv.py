@@ -146,3 +146,10 @@ def test_another_layout_fails_the_read(spark, tmp_path, header, row, complaint,
     path = write_csv_file(tmp_path / "t.csv", header, [("x", "two\nlines", "z"), tuple(row)], line_end)
     with pytest.raises(Exception, match=complaint):
         read_text_csv(spark, path, "abc").collect()
+
+
+@pytest.mark.parametrize("alphabet", [WITH_RETURNS, WITH_BREAKS], ids=["returns", "multiline"])
+def test_any_text_survives_in_gzipped_parts(session, tmp_path, alphabet):
+    rows, path = random_rows(alphabet), str(tmp_path / "t")
+    assert write_csv(session.createDataFrame(rows, list("abc")), path, "gzip") == len(rows)
+    assert_same_rows(read_text_csv(session, path, "abc").collect(), rows)
