@@ -82,7 +82,7 @@ def data_profile_report(shop: Shop, output_dir: str) -> DataFrame:
     No malformed record or unfit value in a CSV table stops the job. The sections cover the well-formed records,
     with null for what a load could not type, and ``column_fitness`` and ``unfit_values`` report on the rest.
     """
-    delivery = Delivery(shop, RAW_TABLES | RECORD_TABLES)
+    delivery = Delivery(shop, RAW_TABLES | RECORD_TABLES, keeps_text=False)
     parsed = run_together(shop.spark, lambda name, _: delivery.records(name), RECORD_TABLES)
     sections = _profile_sections(delivery)
     if from_csv := {name: records for name, records in parsed.items() if records is not None}:

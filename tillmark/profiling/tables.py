@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from tillmark.functions.arithmetic import percent
 from tillmark.functions.expressions import literal, named, stack
+from tillmark.operators.copies import count_copies
 from tillmark.operators.reshaping import stack_tables
+from tillmark.session import run_together
 
 
 def _missing_conditions(df: DataFrame) -> dict[str, str]:
@@ -22,8 +24,7 @@ def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     def overview(df: DataFrame) -> DataFrame:
         gaps = " + ".join(f"int({condition})" for condition in _missing_conditions(df).values())
         return (
-            df.groupBy(*df.columns)
-            .agg(*named(_copies="count(*)"))
+            count_copies(df, "_copies")
             .agg(
                 *named(
                     n_rows="coalesce(sum(_copies), 0)", n_distinct="count(*)", n_gaps=f"sum(_copies * ({gaps}))"
@@ -37,7 +38,8 @@ def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
 
-    return stack_tables({name: overview(df) for name, df in tables.items()})
+    spark = next(iter(tables.values())).sparkSession
+    return stack_tables(run_together(spark, lambda _, df: overview(df), tables))
 
 
 def missing_by_column(tables: Mapping[str, DataFrame]) -> DataFrame:
