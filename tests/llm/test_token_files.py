@@ -73,3 +73,12 @@ def test_files_hold_every_document_in_order_of_id(cluster_spark, tmp_path):
         expected.append((doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")), ids))
         start += len(ids)
     assert sorted(read_token_files(cluster_spark, str(folder)).collect()) == expected
+
+
+def test_a_word_is_encoded_once_whatever_mark_follows_it(spark, monkeypatch):
+    definition, given = read_tokenizer(spark, tokenizer_path(BYTE_PAIR_MODEL)), []
+    library, encoder = Tokenizer.from_buffer(definition), TextEncoder(definition)
+    monkeypatch.setattr(encoder, "_ids", lambda words, ids=encoder._ids: given.extend(words) or ids(words))
+    for text in ("One word, a word. A word?!", "One word\n\nA word; it's (a word) 'll: word..."):
+        assert encoder.encode(pa.array([text])).to_pylist() == [library.encode(text, add_special_tokens=False).ids]
+    assert [word for word in given if "word" in word] == [" word"]

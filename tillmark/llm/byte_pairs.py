@@ -13,6 +13,7 @@ from tillmark.llm.word_cache import WordCache
 _WORDS_PER_CALL = 1000
 # The last byte but one of the UTF-8 sequences among which all white space outside ASCII lies.
 _WIDE_SPACE_BYTES = (0xC2, 0x9A, 0xA0, 0x80, 0x81)
+_MARKS = b'\n!"),.:;?'
 
 
 class TextEncoder:
@@ -27,6 +28,8 @@ class TextEncoder:
         sizes |= {number: len(token.content.encode()) for number, token in added.items()}
         self.vocabulary_size = max(sizes) + 1
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(self.vocabulary_size)])
+        in_added = "".join(token.content for token in added.values()).encode()
+        self._is_mark = np.isin(np.arange(256), [mark for mark in _MARKS if mark not in in_added])
         splitter = tokenizer.pre_tokenizer
         keeps_words_apart = (
             tokenizer.normalizer is None
@@ -46,6 +49,10 @@ class TextEncoder:
         spaces = 2 + np.flatnonzero((data[2:] == ord(" ")) & (data[1:-1] > ord(" ")))
         starts_word = np.zeros(len(data), bool)
         starts_word[spaces] = ~np.isin(data[spaces - 2], _WIDE_SPACE_BYTES)
+        # It also cuts between a letter and a mark, so a word need not be encoded anew for each mark that follows it.
+        is_letter = (data[:-1] | 0x20) - np.uint8(ord("a")) < 26
+        ends = 1 + np.flatnonzero(is_letter & (data[1:] <= max(_MARKS)) & (data[1:] != ord(" ")))
+        starts_word[ends] = self._is_mark[data[ends]]
         return self._cache.encode(data, offsets, starts_word)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

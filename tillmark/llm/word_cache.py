@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from tillmark.errors import ConfigurationError
@@ -41,12 +42,22 @@ class WordCache:
         is_cut = np.append(starts_word, True)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        n_known = len(self._words)
-        entries, self._words = dense_ids(pa.concat_arrays([self._words, binary_array(data, cuts)]))
-        if len(self._words) > n_known:
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[n_known:])])
-        ids, word_offsets = values_of(self._ids.take(entries[n_known:]))
+        numbers, words = dense_ids(binary_array(data, cuts))
+        ids, word_offsets = values_of(self._ids_of(words).take(numbers))
         while len(self._words) > _MAX_WORDS or self._words.nbytes + self._ids.nbytes > _MAX_BYTES:
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
         return list_array(ids, word_offsets[np.searchsorted(cuts, offsets)])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which the new ones are encoded and kept."""
+        # The cache is the larger side, so the hash table is built of the given words.
+        places = pc.index_in(self._words, value_set=words).fill_null(len(words)).to_numpy()
+        entries = np.full(len(words) + 1, -1)
+        entries[places] = np.arange(len(places))
+        if len(new := np.flatnonzero(entries[:-1] < 0)):
+            entries[new] = len(places) + np.arange(len(new))
+            new_words = words.take(new)
+            self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+            self._words = pa.concat_arrays([self._words, new_words])
+        return self._ids.take(entries[:-1])
